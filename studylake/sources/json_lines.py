@@ -1,0 +1,35 @@
+"""Turn lines of JSON text into typed columns, parsing each line once."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studylake.sources.schemas import Schema
+
+IS_RECORD = "is_record"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+
+def parse_lines(lines: DataFrame, text: str, schema: Schema, columns: Sequence[str]) -> DataFrame:
+    """Select ``columns`` from every line, good or bad, plus ``is_record``: whether it is one JSON object.
+
+    A name that the schema doesn't declare is a column of ``lines``. Only the keys behind the requested columns
+    are converted, because Spark can't prune inside a JSON parse that several columns share.
+    """
+    fields = {name: schema[name] for name in columns if name in schema}
+    keys = dict.fromkeys(key for field in fields.values() for key in field.keys)
+    raw_schema = ", ".join(f"`{key}` string" for key in (*keys, "_unparsed"))
+    record = F.from_json(text, raw_schema, STRICT_JSON | {"columnNameOfCorruptRecord": "_unparsed"})
+    # Exploding a one-element array keeps Spark from copying the parse into every filter that follows.
+    parsed = lines.withColumn("_record", F.explode(F.array(record)))
+    values = {name: field.read(*[f"_record.`{key}`" for key in field.keys]) for name, field in fields.items()}
+    values[IS_RECORD] = F.expr("_record IS NOT NULL AND _record._unparsed IS NULL")
+    return parsed.withColumns(values).selectExpr(*[f"`{name}`" for name in dict.fromkeys(columns)], IS_RECORD)
+
+
+def parse_records(lines: DataFrame, text: str, schema: Schema, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`parse_lines`, without the bad lines."""
+    return parse_lines(lines, text, schema, columns).where(IS_RECORD).drop(IS_RECORD)
