@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.operators.joins import lookup_join
-from studylake.sources.json_lines import IS_RECORD, STRICT_JSON, parse_lines
+from studylake.sources.json_lines import IS_RECORD, from_json_sql, parse_lines
 from studylake.storage.scratch import materialize
 
 
@@ -20,9 +20,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def field_profile(lines: DataFrame) -> DataFrame:
     """Per log and top-level key: how many records have it, and how often it is null or empty."""
-    records = lines.select(
-        "log_name", F.explode(F.array(F.from_json("raw_line", "map<string,string>", STRICT_JSON))).alias("record")
-    )
+    parsed = from_json_sql("raw_line", "map<string,string>")
+    records = lines.selectExpr("log_name", f"explode(array({parsed})) AS record")
     entries = records.where("record IS NOT NULL").selectExpr(
         "log_name", "posexplode_outer(record) AS (position, field_name, value)"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from studylake.session import task_slots
+from studylake.session import input_bytes, task_slots
 from studylake.storage.location import Location
 
 # Compressed input that a stream batch may hold for each task slot of the cluster.
@@ -26,7 +26,7 @@ def read_ip_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 def spread_for_parsing(table: DataFrame) -> DataFrame:
     """Deal out a table that is too small to be split over half the cluster. Larger ones are never shuffled."""
-    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    size = input_bytes(table)
     tasks = min(task_slots(table.sparkSession), size // _WORTH_A_TASK_BYTES)
     return table.repartition(tasks) if tasks >= 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else table
 

@@ -1,4 +1,7 @@
-"""Turn lines of JSON text into typed columns, parsing each line once."""
+"""Turn lines of JSON text into typed columns.
+
+A record is a line that holds one JSON object. Single quotes and unescaped control characters are tolerated.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,35 @@ from pyspark.sql import functions as F
 from studylake.sources.schemas import Schema
 
 IS_RECORD = "is_record"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_OPTIONS = {
+    "allowUnquotedControlChars": "true",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": 2**31 - 1,
+    "columnNameOfCorruptRecord": "_unparsed",
+}
+# Nearly every record has this key, so asking for it is a quick way to learn that a line is a record.
+_COMMON_KEY = "dn"
+
+
+def from_json_sql(text: str, data_type: str) -> str:
+    """SQL that parses a column as the given type, by the same rules as :func:`parse_lines`."""
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _OPTIONS.items())
+    return f"from_json({text}, '{data_type}', map({options}))"
+
+
+def _with_raw_record(lines: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+    """Add ``_record`` with the text of each key. For a bad line it is null or has ``_unparsed`` set.
+
+    ``json_tuple`` is the quickest parser but answers a bad line and an empty record alike, with nulls. Only those
+    lines get a second look by ``from_json``.
+    """
+    found = ", ".join(f"_found_{number}" for number in range(len(keys)))
+    named = ", ".join(f"_found_{number} AS `{key}`" for number, key in enumerate(keys))
+    second_look = from_json_sql(text, ", ".join(f"`{key}` string" for key in (*keys, "_unparsed")))
+    record = f"if(coalesce({found}) IS NULL, {second_look}, struct({named}, string(NULL) AS _unparsed))"
+    first_look = lines.selectExpr("*", f"json_tuple({text}, {', '.join(map(repr, keys))}) AS ({found})")
+    # Exploding a one-element array keeps Spark from copying the expression into every filter that follows.
+    return first_look.selectExpr("*", f"explode(array({record})) AS _record")
 
 
 def parse_lines(lines: DataFrame, text: str, schema: Schema, columns: Sequence[str]) -> DataFrame:
@@ -19,15 +50,13 @@ def parse_lines(lines: DataFrame, text: str, schema: Schema, columns: Sequence[s
     A name that the schema doesn't declare is a column of ``lines``. Only the keys behind the requested columns
     are converted, because Spark can't prune inside a JSON parse that several columns share.
     """
-    fields = {name: schema[name] for name in columns if name in schema}
-    keys = dict.fromkeys(key for field in fields.values() for key in field.keys)
-    raw_schema = ", ".join(f"`{key}` string" for key in (*keys, "_unparsed"))
-    record = F.from_json(text, raw_schema, STRICT_JSON | {"columnNameOfCorruptRecord": "_unparsed"})
-    # Exploding a one-element array keeps Spark from copying the parse into every filter that follows.
-    parsed = lines.withColumn("_record", F.explode(F.array(record)))
-    values = {name: field.read(*[f"_record.`{key}`" for key in field.keys]) for name, field in fields.items()}
+    keys = dict.fromkeys(key for name in columns if name in schema for key in schema[name].keys)
+    values = {
+        name: schema[name].read(*[f"_record.`{key}`" for key in schema[name].keys]) if name in schema else name
+        for name in columns
+    }
     values[IS_RECORD] = F.expr("_record IS NOT NULL AND _record._unparsed IS NULL")
-    return parsed.withColumns(values).selectExpr(*[f"`{name}`" for name in dict.fromkeys(columns)], IS_RECORD)
+    return _with_raw_record(lines, text, list(keys) or [_COMMON_KEY]).select(*values.values()).toDF(*values)
 
 
 def parse_records(lines: DataFrame, text: str, schema: Schema, columns: Sequence[str]) -> DataFrame:

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studylake.functions.days import Days
+from studylake.session import input_bytes, task_slots
 from studylake.storage.location import Location
 
 COMPRESSION = "snappy"
 DAY_AND_SITE = ("dt", "dn")
+_TINY_INPUT_BYTES = 8 << 20
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 Partition = tuple[str | None, ...]
@@ -43,7 +45,12 @@ def in_partitions(partitions: Collection[Partition]) -> Column:
 
 
 def cluster_for_writing(rows: DataFrame, columns: Sequence[str] = DAY_AND_SITE) -> DataFrame:
-    """Gather each partition's rows into few tasks. Large partitions are split, so files are evenly sized."""
+    """Gather each partition's rows into few tasks. Large partitions are split, so files are evenly sized.
+
+    Spark would leave all files of a tiny input to one task, so such an input is dealt out by partition instead.
+    """
+    if input_bytes(rows) < _TINY_INPUT_BYTES:
+        return rows.repartition(task_slots(rows.sparkSession), *columns)
     return rows.hint("rebalance", *columns)
 
 
