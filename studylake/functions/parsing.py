@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark hands very small and very large JSON numbers over in exponent form, so that form is accepted too.
 _DECIMAL = r"^-?\d+(\.\d+)?(E-?\d{1,3})?\z"
 _TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_IPV4 = r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\z"
+_OCTET = r"(?:[01]?\d?\d|2[0-4]\d|25[0-5])"
+_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 
 def text(*columns: str) -> Column:
@@ -58,13 +61,12 @@ def utc_time(column: str) -> Column:
     return F.expr(f"CASE WHEN {column} RLIKE r'{_TIME}' THEN try_cast(concat({column}, 'Z') AS TIMESTAMP) END")
 
 
-def tab_fields(column: str) -> Column:
-    """The tab-separated fields of a message. Empty fields at its end don't count."""
-    return F.expr(rf"split(trim(TRAILING '\t' FROM {column}), '\t')")
+def flag(column: str) -> Column:
+    """Whether the text is exactly ``1``."""
+    return F.col(column) == "1"
 
 
 def ipv4_number(column: str) -> Column:
     """A dotted IPv4 address as an unsigned 32-bit number; null if it isn't one."""
-    octets = [f"CAST(substring_index(substring_index({column}, '.', {n}), '.', -1) AS BIGINT)" for n in (1, 2, 3, 4)]
-    number = " + ".join(f"shiftleft({octet}, {bits})" for octet, bits in zip(octets, (24, 16, 8, 0)))
-    return F.expr(f"CASE WHEN {column} RLIKE r'{_IPV4}' THEN if(greatest({', '.join(octets)}) < 256, {number}, NULL) END")
+    octets = [F.substring_index(F.substring_index(column, ".", n), ".", -1).cast("bigint") for n in (1, 2, 3, 4)]
+    return F.when(F.col(column).rlike(_IPV4), reduce(lambda number, octet: number * 256 + octet, octets))

@@ -16,19 +16,21 @@ from studylake.jobs import members, quiz, sales
 from studylake.jobs.loads import load_deliveries
 from studylake.session import run_together
 from studylake.sources.logs import RawLogs
-from studylake.sources.schemas import LOGS, MEMBER_LOGS, QUIZ_LOGS, SALES_LOGS
+from studylake.sources.schemas import LOGS, MEMBER_LOGS, QUIZ_LOGS, SALES_LOGS, UNDATED_LOGS
 from studylake.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def run_warehouse(logs: RawLogs, warehouse: Warehouse, days: Days = None) -> DataFrame:
+def run_warehouse(
+    logs: RawLogs, warehouse: Warehouse, days: Days = None, load_dates: Collection[str] | None = None
+) -> DataFrame:
     """Run every layer for the given days, each from the stored layer before it, and return :func:`headlines`.
 
     The three subject areas run side by side, and a failed step stops only the steps that build on it. Finished
     steps are recorded for this set of days and deliveries: a restart skips them, and a new delivery starts afresh.
     """
-    deliveries = logs.deliveries(LOGS)
+    deliveries = logs.deliveries(LOGS, load_dates)
     scope = json.dumps([None if days is None else sorted(days), deliveries], sort_keys=True)
     record = warehouse.location / "runs" / "daily" / hashlib.sha256(scope.encode()).hexdigest()[:16]
 
@@ -63,6 +65,14 @@ def run_warehouse(logs: RawLogs, warehouse: Warehouse, days: Days = None) -> Dat
     return headlines(warehouse, days)
 
 
+def run_deliveries(logs: RawLogs, warehouse: Warehouse, load_dates: Collection[str]) -> DataFrame:
+    """Load some deliveries and run the warehouse for every day that they have a record of, so late lines count."""
+    load_deliveries(logs, warehouse, logs.deliveries(LOGS, load_dates))
+    tables = [warehouse.cleaned(log) for log in LOGS if log not in UNDATED_LOGS]
+    days = {day for table in tables for date in load_dates for day, _ in table.partitions_of(date) if day is not None}
+    return run_warehouse(logs, warehouse, sorted(days), load_dates)
+
+
 def headlines(warehouse: Warehouse, days: Days = None) -> DataFrame:
     """Per day and site of the wide tables: members, new history versions, answer rows, cart rows and paid rows."""
     versions = warehouse.payment_history.read().withColumn("dt", day_text("start_time"))

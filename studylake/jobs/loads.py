@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions.ratios import money_total
@@ -14,7 +14,7 @@ from studylake.plans.log_quality import rejected_lines
 from studylake.session import run_together
 from studylake.sources.logs import TIE_BREAK, RawLogs
 from studylake.sources.schemas import LOGS, UNDATED_LOGS
-from studylake.storage.appended import Deliveries
+from studylake.storage.appended import AppendedTable, Deliveries, Load
 from studylake.storage.partitioned import PartitionedTable
 from studylake.storage.warehouse import Warehouse
 
@@ -25,57 +25,74 @@ _LOGS_WITH_LINES = ("regtype", "base_ad", "base_website")
 _PROFILE_VERSION = ("uid", "dn", "dt", "regupdatetime")
 
 
-def _masked_profiles(logs: RawLogs, load_dates: Collection[str]) -> DataFrame:
+def _records(logs: RawLogs, log: str, load: Load) -> DataFrame:
+    extra = ["load_date", TIE_BREAK] if log in _LOGS_WITH_LINES else ["load_date"]
+    return logs.records(log, *LOGS[log], *extra, load_dates=load.dates)
+
+
+def _profile_version() -> Column:
+    return F.struct(*_PROFILE_VERSION).alias("version")
+
+
+def _rival_deliveries(logs: RawLogs, profiles: AppendedTable, load: Load) -> list[str]:
+    """The stored deliveries that have a line for the same account, day and update time as one of the load's."""
+    if not profiles.exists():
+        return []
+    new = logs.records("member", *_PROFILE_VERSION, load_dates=load.dates).select(_profile_version()).distinct()
+    new, days = materialize_measuring(new, F.collect_set("version.dt"))
+    stored = profiles.read(days or []).select(_profile_version(), "load_date").distinct()
+    rivals = stored.join(new, "version", "left_semi").select("load_date").distinct()
+    return [row.load_date.isoformat() for row in rivals.collect()]
+
+
+def _masked_profiles(logs: RawLogs, profiles: AppendedTable, load: Load) -> DataFrame:
     """Member records whose ties are settled now, because their unmasked lines must not be stored.
 
-    A record that loses to another line delivered so far gets an empty ``tie_break``, and any other its load date.
-    The greatest of those values therefore marks the greatest line, also over many separate loads.
+    A record that loses to another line loaded so far gets the ``tie_break`` -1, and any other the number of its
+    load. The greatest of those values therefore marks the greatest line, also over many separate loads.
     """
-    version = F.struct(*_PROFILE_VERSION).alias("version")
-    delivered = logs.records("member", *_PROFILE_VERSION, "load_date", TIE_BREAK)
+    compared = [*load.dates, *_rival_deliveries(logs, profiles, load)]
     winners = (
-        delivered.where(F.col("load_date") <= max(load_dates, default=None))
-        .groupBy(version)
+        logs.records("member", *_PROFILE_VERSION, TIE_BREAK, load_dates=compared)
+        .groupBy(_profile_version())
         .agg(F.min(TIE_BREAK).alias("least"), F.max(TIE_BREAK).alias("greatest"))
         .where("least <> greatest")
         .select("version", F.sha2("greatest", 256).alias("winner"))
     )
     columns = [*LOGS["member"], "load_date"]
-    records = logs.records("member", *columns, TIE_BREAK, load_dates=load_dates)
-    masked = records.select(*columns, version, F.sha2(TIE_BREAK, 256).alias("line"))
+    records = logs.records("member", *columns, TIE_BREAK, load_dates=load.dates)
+    masked = records.select(*columns, _profile_version(), F.sha2(TIE_BREAK, 256).alias("line"))
     judged = lookup_join(masked, winners, ["version"], "left")
-    return judged.selectExpr(*columns, f"if(line <> winner, '', CAST(load_date AS STRING)) AS {TIE_BREAK}")
-
+    return judged.selectExpr(*columns, f"if(line <> winner, -1, {load.number}) AS {TIE_BREAK}")
 
-def _rows_to_store(logs: RawLogs, log: str, load_dates: Collection[str]) -> DataFrame:
-    if log == "member":
-        return _masked_profiles(logs, load_dates)
-    extra = ["load_date", TIE_BREAK] if log in _LOGS_WITH_LINES else ["load_date"]
-    return logs.records(log, *LOGS[log], *extra, load_dates=load_dates)
 
-
-def load_deliveries(logs: RawLogs, warehouse: Warehouse, deliveries: dict[str, Deliveries]) -> None:
+def load_deliveries(logs: RawLogs, warehouse: Warehouse, deliveries: Mapping[str, Deliveries]) -> None:
     """Append the given deliveries of each daily log, unless they are stored already. Undated logs are replaced."""
 
-    def load(log: str) -> None:
-        if log not in UNDATED_LOGS:
-            warehouse.cleaned(log).append(deliveries[log], partial(_rows_to_store, logs, log))
-        # Undated logs come once, so a day without them must not empty their tables.
-        elif deliveries[log] or not warehouse.undated(log).exists():
-            warehouse.undated(log).replace(_rows_to_store(logs, log, deliveries[log]))
+    def store(log: str) -> None:
+        if log in UNDATED_LOGS:
+            # Undated logs come once, so a day without them must not empty their tables.
+            if deliveries[log] or not warehouse.undated(log).exists():
+                warehouse.undated(log).replace(_records(logs, log, Load(0, sorted(deliveries[log]))))
+            return
+        table = warehouse.cleaned(log)
+        rows_of = partial(_masked_profiles, logs, table) if log == "member" else partial(_records, logs, log)
+        table.append(deliveries[log], rows_of)
 
     largest_first = sorted(deliveries, key=lambda log: -sum(deliveries[log].values()))
-    run_together(logs.spark, [partial(load, log) for log in largest_first])
+    run_together(logs.spark, [partial(store, log) for log in largest_first])
 
 
-def load_logs(logs: RawLogs, warehouse: Warehouse, names: Collection[str]) -> DataFrame:
-    """Load every delivery of the named logs that isn't stored yet, and return :func:`load_summary`."""
-    deliveries = logs.deliveries(names)
+def load_logs(
+    logs: RawLogs, warehouse: Warehouse, names: Collection[str], load_dates: Collection[str] | None = None
+) -> DataFrame:
+    """Load the named logs' new deliveries, all or those of ``load_dates``, and return :func:`load_summary`."""
+    deliveries = logs.deliveries(names, load_dates)
     load_deliveries(logs, warehouse, deliveries)
     return load_summary(warehouse, deliveries)
 
 
-def load_summary(warehouse: Warehouse, deliveries: dict[str, Deliveries]) -> DataFrame:
+def load_summary(warehouse: Warehouse, deliveries: Mapping[str, Deliveries]) -> DataFrame:
     """Per log, day and site: the rows stored (``loaded``). Bad lines are ``rejected`` under a null day and site."""
 
     def stored(log: str) -> DataFrame:
@@ -95,11 +112,13 @@ def load_summary(warehouse: Warehouse, deliveries: dict[str, Deliveries]) -> Dat
     return counts.selectExpr("log_name", "dt", "dn", "loaded", dropped).where("loaded <> 0 OR rejected <> 0")
 
 
-def load_buckets(logs: RawLogs, warehouse: Warehouse, buckets: int | None = None) -> None:
+def load_buckets(
+    logs: RawLogs, warehouse: Warehouse, buckets: int | None = None, load_dates: Collection[str] | None = None
+) -> None:
     """Append new deliveries of carts and course payments to two tables with matching buckets by order id."""
-    deliveries = logs.deliveries(BUCKETED_LOGS)
+    deliveries = logs.deliveries(BUCKETED_LOGS, load_dates)
     appends = [
-        partial(warehouse.bucketed(log, buckets).append, deliveries[log], partial(_rows_to_store, logs, log))
+        partial(warehouse.bucketed(log, buckets).append, deliveries[log], partial(_records, logs, log))
         for log in BUCKETED_LOGS
     ]
     run_together(logs.spark, appends)
@@ -109,7 +128,7 @@ def bucket_summary(warehouse: Warehouse) -> DataFrame:
     """Rows, distinct orders, rows with a time, and the amount in each partition of the bucketed tables."""
     summaries = (
         warehouse.bucketed(log)
-        .read_buckets()
+        .read()
         .groupBy(F.lit(log).alias("log_name"), "dt", "dn")
         .agg(
             F.count("*").alias("row_count"),

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions.days import Days
-from studylake.plans.answer_detail import AnswerJoin
+from studylake.plans.answer_detail import CHAPTER_WIDE_KEYS, DETAIL_COLUMNS, AnswerJoin
 from studylake.plans.quiz_catalog import DIMENSIONS, Dimension
 from studylake.plans.quiz_reports import DAILY_REPORTS
 from studylake.session import run_together
@@ -33,19 +33,30 @@ def write_dimensions(
 
 
 def _write_detail(join: AnswerJoin, warehouse: Warehouse, days: Days) -> None:
-    # The answers are grouped by partition while they are narrow, so the wide rows are never shuffled.
-    warehouse.wide(DETAIL_TABLE).replace(join.detail(cluster_for_writing), days, clustered=True)
-
-
-def write_detail(warehouse: Warehouse, days: Days = None) -> None:
-    """Replace the given days of the wide answer table, from the stored answers and dimensions."""
-    join = AnswerJoin(warehouse, days=days, dimension_rows=lambda stored, _: warehouse.wide(stored.name).read(days))
+    # The answers are arranged for writing while they are narrow, so the wide rows are never shuffled or sorted.
+    rows = join.detail(lambda answers: cluster_for_writing(answers).sortWithinPartitions("dt", "dn", "questionid"))
+    warehouse.wide(DETAIL_TABLE).replace(rows, days, clustered=True)
+
+
+def write_detail(warehouse: Warehouse, days: Days = None, *, whole_chapter: bool = False) -> None:
+    """Replace the given days of the wide answer table, from the stored answers and dimensions.
+
+    With ``whole_chapter``, an answer is repeated for every question of its chapter instead of matching only its own.
+    """
+    join = AnswerJoin(
+        warehouse,
+        days=days,
+        dimension_rows=lambda dimension, _: warehouse.wide(dimension.name).read(days),
+        keys=CHAPTER_WIDE_KEYS if whole_chapter else None,
+    )
     _write_detail(join, warehouse, days)
 
 
-def write_detail_from_logs(logs: RawLogs, warehouse: Warehouse, days: Days = None) -> None:
-    """Like :func:`write_detail`, straight from the raw logs."""
-    _write_detail(AnswerJoin(logs, days=days), warehouse, days)
+def write_detail_from_logs(
+    logs: RawLogs, warehouse: Warehouse, days: Days = None, columns: Sequence[str] = tuple(DETAIL_COLUMNS)
+) -> None:
+    """Like :func:`write_detail`, straight from the raw logs, with all columns or only some."""
+    _write_detail(AnswerJoin(logs, columns, days), warehouse, days)
 
 
 def write_reports(warehouse: Warehouse, days: Days = None) -> None:
@@ -69,5 +80,7 @@ def write_report_from_logs(logs: RawLogs, warehouse: Warehouse, name: str, days:
 
 def report_sizes(warehouse: Warehouse, days: Days = None) -> DataFrame:
     """The number of stored rows per report, day and site."""
-    stored = (warehouse.report(name).read(days).selectExpr(f"'{name}' AS report", "dt", "dn") for name in DAILY_REPORTS)
+    stored = (
+        warehouse.report(name).read(days).selectExpr(f"'{name}' AS report", "dt", "dn") for name in DAILY_REPORTS
+    )
     return reduce(DataFrame.union, stored).groupBy("report", "dt", "dn").agg(F.count("*").alias("row_count"))

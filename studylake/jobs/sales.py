@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from studylake.functions.days import Days
 from studylake.jobs.loads import load_deliveries
 from studylake.operators.joins import hot_values, lookup_join, plain_join, salted_join
 from studylake.plans.sales import Join, carts_with_payments, with_courses
+from studylake.session import run_together
 from studylake.sources.logs import RawLogs, RecordSource
 from studylake.sources.schemas import SALES_LOGS
-from studylake.storage.partitioned import Partition, PartitionedTable, in_partitions
+from studylake.storage.partitioned import Partition, PartitionedTable, empty_frame, in_partitions
 from studylake.storage.scratch import materialize
 from studylake.storage.warehouse import Warehouse
 
 DETAIL_TABLE = "sales_detail"
+_JOURNAL = "load_date date, dt string, dn string, detail_rows bigint, paid_rows bigint"
 
 
 def _spread_hot_courses(orders: DataFrame, courses: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -75,18 +79,23 @@ def write_bucketed_detail(courses: RecordSource, warehouse: Warehouse, days: Day
     warehouse.wide(DETAIL_TABLE).replace(bucketed_detail(courses, warehouse, days), days, clustered=True)
 
 
-def refresh_partitions(warehouse: Warehouse, partitions: Collection[Partition]) -> DataFrame:
-    """Rebuild some partitions of the sales detail from the cleaned tables, and return their numbers of rows."""
-    days, sites = [dt for dt, _ in partitions], [dn for _, dn in partitions]
-    touched = in_partitions(partitions)
-    carts, payments, courses = (warehouse.records(log, days=days).where(touched) for log in SALES_LOGS)
-    detail = warehouse.wide(DETAIL_TABLE)
-    detail.replace_partitions(with_courses(carts_with_payments(carts, payments), courses), partitions)
+def refresh_partitions(warehouse: Warehouse, partitions: Collection[Partition], pending: Sequence[str] = ()) -> None:
+    """Rebuild some partitions of the sales detail from the cleaned tables, without the ``pending`` deliveries."""
+    days = [dt for dt, _ in partitions]
+    wanted = in_partitions(partitions) & ~F.col("load_date").cast("string").isin(list(pending))
+    carts, payments, courses = (warehouse.cleaned(log).read(days).where(wanted) for log in SALES_LOGS)
+    detail = with_courses(carts_with_payments(carts, payments), courses)
+    warehouse.wide(DETAIL_TABLE).replace_partitions(detail, partitions)
+
 
+def partition_sizes(warehouse: Warehouse, partitions: Collection[Partition]) -> DataFrame:
+    """The stored rows, and the paid ones among them, in each of some partitions of the sales detail."""
+    days, sites = [dt for dt, _ in partitions], [dn for _, dn in partitions]
     names = pa.table([days, sites], schema=pa.schema({"dt": pa.string(), "dn": pa.string()}))
-    stored = detail.read(days).where(touched).selectExpr("dt", "dn", "paymoney", "true AS is_row")
+    stored = warehouse.wide(DETAIL_TABLE).read(days).where(in_partitions(partitions))
     return (
-        stored.unionByName(warehouse.spark.createDataFrame(names), allowMissingColumns=True)
+        stored.selectExpr("dt", "dn", "paymoney", "true AS is_row")
+        .unionByName(warehouse.spark.createDataFrame(names), allowMissingColumns=True)
         .groupBy("dt", "dn")
         .agg(F.count("is_row").alias("detail_rows"), F.count("paymoney").alias("paid_rows"))
     )
@@ -98,20 +107,22 @@ def refresh_by_delivery(logs: RawLogs, warehouse: Warehouse) -> DataFrame:
     Returns the journal: the partitions that each delivery touched, with their numbers of rows at that time.
     """
     journal = PartitionedTable(warehouse.location / "runs" / "sales_refresh", ["load_date"])
+    finished = journal.location / "_finished"
     deliveries = logs.deliveries(SALES_LOGS)
+    dates = sorted(set().union(*deliveries.values()).difference(finished.find()))
 
-    def refresh(date: str | None) -> None:
+    def load(date: str) -> None:
         delivery = {log: {date: lines[date]} if date in lines else {} for log, lines in deliveries.items()}
         load_deliveries(logs, warehouse, delivery)
+
+    def refresh(date: str) -> None:
         touched = {p for log in SALES_LOGS for p in warehouse.cleaned(log).partitions_of(date) if p[0] is not None}
-        journal.write(refresh_partitions(warehouse, touched).select(F.lit(date).cast("date").alias("load_date"), "*"))
-
-    for date in sorted(set().union(*deliveries.values())):
-        finished = journal.location / "_finished" / date
-        if not finished.exists():
-            refresh(date)
-            finished.touch()
-    if not journal.exists():
-        # Nothing has been delivered yet. An empty step still creates the tables.
-        refresh(None)
-    return journal.read()
+        refresh_partitions(warehouse, touched, pending=[later for later in dates if later > date])
+        sizes = partition_sizes(warehouse, touched).select(F.lit(date).cast("date").alias("load_date"), "*")
+        journal.write(sizes, clustered=True)
+        (finished / date).touch()
+
+    # While the partitions of one delivery are rebuilt, the next one is already being loaded.
+    for loaded, upcoming in zip([None, *dates], [*dates, None]):
+        run_together(logs.spark, [partial(step, date) for step, date in ((refresh, loaded), (load, upcoming)) if date])
+    return journal.read() if journal.exists() else empty_frame(logs.spark, StructType.fromDDL(_JOURNAL))

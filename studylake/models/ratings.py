@@ -23,7 +23,7 @@ def _update(matches: DataFrame, ratings: dict[str, Lookup], kind: str) -> Lookup
     rated = matches.withColumns({side: F.lit(1.0) for side in _SIDES if side not in ratings})
     for side, lookup in ratings.items():
         key = ["dn", _SIDES[side][0]]
-        rated = lookup.select(*key, **{side: "rating"}).join_to(rated, key)
+        rated = lookup.select(*key, **{side: "rating"}).join_to(rated, key, stored=matches)
     entity, wins = _SIDES[kind]
     return Lookup.of(
         rated.groupBy("dn", entity).agg(

@@ -68,14 +68,25 @@ class Lookup:
         picked = [*columns, *(f"{old} AS {new}" for new, old in renamed.items())]
         return Lookup(self.rows.selectExpr(*picked), self.size_bytes)
 
-    def join_to(self, facts: DataFrame, on: Sequence[str], how: str = "inner", also: Column | None = None) -> DataFrame:
+    def join_to(
+        self,
+        facts: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        also: Column | None = None,
+        *,
+        stored: DataFrame | None = None,
+    ) -> DataFrame:
         """``facts`` joined with the lookup on equal columns and, if given, a further condition.
 
-        ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The salted join looks for hot keys first, so
+        it stores ``facts``, unless ``stored`` names a table that they and their keys come from.
         """
         if self.is_small:
             return plain_join(facts, F.broadcast(self.rows), on, how, also)
-        return salted_join(facts if facts.isStreaming else materialize(facts), self.rows, on, how, also)
+        if stored is None and not facts.isStreaming:
+            facts = materialize(facts)
+        return salted_join(facts, self.rows, on, how, also, stored=stored)
 
 
 def plain_join(
@@ -101,20 +112,26 @@ def hot_values(rows: DataFrame, value: Column) -> list:
 
 
 def salted_join(
-    facts: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", also: Column | None = None
+    facts: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    also: Column | None = None,
+    *,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads the hot keys of ``facts``, null ones too, over the whole cluster.
 
     Only the partners of hot keys are copied, once per salt. A row's salt is a hash of its content, so a retried
-    task sends it to the same place again. ``facts`` is read twice, first only for its keys. A stream's hot keys
-    can't be known ahead, so all of its keys get a few salts.
+    task sends it to the same place again. Hot keys are found in one more pass over ``stored``, or else over
+    ``facts``. A stream's hot keys can't be known ahead, so all of its keys get a few salts.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched partners")
     key = F.xxhash64(*on)
     if facts.isStreaming:
         salts = F.lit(_SALTS_PER_SLOT)
-    elif hot := hot_values(facts, key):
+    elif hot := hot_values(facts if stored is None else stored, key):
         salts = F.when(key.isin(hot), _SALTS_PER_SLOT * task_slots(facts.sparkSession)).otherwise(1)
     else:
         return plain_join(facts, other, on, how, also)

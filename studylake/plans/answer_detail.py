@@ -83,13 +83,22 @@ class AnswerJoin:
     def detail(self, prepare: Callable[[DataFrame], DataFrame] = lambda answers: answers) -> DataFrame:
         """One row per answer and combination of matches. An answer without a match in any dimension is left out.
 
-        ``prepare`` may store or rearrange the answers while they are still narrow.
+        Dimensions too large to broadcast are joined first. Then ``prepare`` may store or rearrange the rows while
+        they are still narrow, and the remaining joins leave them in place.
         """
-        steps = [lambda: prepare(self.answers()), *(partial(self._lookup, name) for name in self._keys)]
-        rows, *lookups = run_together(self._source.spark, steps)
-        for lookup, keys in zip(lookups, self._keys.values()):
-            rows = lookup.join_to(rows, [*keys, *SNAPSHOT])
-        return rows.selectExpr(*self._columns, *SNAPSHOT)
+        lookups = run_together(self._source.spark, [partial(self._lookup, name) for name in self._keys])
+        joins = [(lookup, [*keys, *SNAPSHOT]) for lookup, keys in zip(lookups, self._keys.values())]
+        large = [(lookup, keys) for lookup, keys in joins if not lookup.is_small]
+        rows = answers = materialize(self.answers()) if large else self.answers()
+        for lookup, keys in large:
+            rows = lookup.join_to(rows, keys, stored=answers)
+        rows = prepare(rows)
+        for lookup, keys in joins:
+            if lookup.is_small:
+                rows = lookup.join_to(rows, keys)
+        tables = {name: DETAIL_COLUMNS[name].table for name in self._columns}
+        unpacked = [name if table == "answer" else f"{table}.{name}" for name, table in tables.items()]
+        return rows.selectExpr(*unpacked, *SNAPSHOT)
 
     def audit(self) -> DataFrame:
         """Per day, site and outcome: the answers that the join loses, keeps or multiplies, and the rows they give."""
@@ -111,7 +120,10 @@ class AnswerJoin:
         return rows.selectExpr(*[f"{field} AS {column}" for column, field in fields.items()], *SNAPSHOT)
 
     def _lookup(self, name: str) -> Lookup:
-        return Lookup.of(self._dimension(name))
+        """A dimension with its columns in one struct, which the later joins copy at once instead of one by one."""
+        columns = fields_from(name, DETAIL_COLUMNS, self._columns)
+        packed = {name: f"struct({', '.join(columns)})"} if columns else {}
+        return Lookup.of(self._dimension(name)).select(*self._keys[name], *SNAPSHOT, **packed)
 
     def _match_counts(self, name: str) -> Lookup:
         return Lookup.of(self._dimension(name).groupBy(*self._keys[name], *SNAPSHOT).agg(F.count("*").alias(name)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.operators.joins import lookup_join
-from studylake.sources.json_lines import IS_RECORD, from_json_sql, parse_lines
+from studylake.sources.lines import IS_RECORD, from_json_sql, parse_json
 from studylake.storage.scratch import materialize
 
 
@@ -14,7 +14,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that aren't one JSON object, each with a ``reason``: blank, broken_object or not_object."""
     first_character = r"substring(trim(LEADING ' \t\n\r' FROM raw_line), 1, 1)"
     reason = f"CASE {first_character} WHEN '' THEN 'blank' WHEN '{{' THEN 'broken_object' ELSE 'not_object' END"
-    bad = parse_lines(lines, "raw_line", {}, lines.columns).where(f"NOT {IS_RECORD}")
+    bad = parse_json(lines, "raw_line", {}, lines.columns).where(f"NOT {IS_RECORD}")
     return bad.selectExpr("log_name", "load_date", f"{reason} AS reason", "raw_line")
 
 

@@ -6,7 +6,7 @@ exact when a late play joins two sessions, without holding a list of videos anyw
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.operators.intervals import with_range_start
@@ -17,9 +17,10 @@ SESSION = ["uid", "session_start", "session_end"]
 SPAN = [*SESSION, "cwareid", "videoid"]
 # Whatever starts within one slot belongs to one session, so a learner's timeline needs one row per slot.
 _SLOT = f"DIV {PAUSE_MILLIS // 2} AS slot"
+_LEAST_BIGINT = -(2**63)
 
 
-def _sums() -> list:
+def _sums() -> list[Column]:
     return [F.sum("plays").alias("plays"), F.sum("totaltime").alias("totaltime")]
 
 
@@ -35,13 +36,18 @@ def play_spans(messages: DataFrame) -> DataFrame:
     return spans.drop("slot")
 
 
-def within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored spans that lie near enough to the same learner's new ones to be merged with them."""
+def within_reach(stored: DataFrame, new: DataFrame, first_start: int) -> DataFrame:
+    """The stored spans that lie near enough to the same learner's new ones to be merged with them.
+
+    No new span begins before ``first_start``. That plain bound lets Parquet skip the older files unread.
+    """
     reach = new.groupBy(F.col("uid").alias("learner")).agg(
         F.expr(f"CAST(min(session_start) AS DECIMAL(20,0)) - {PAUSE_MILLIS} AS earliest"),
         F.expr(f"CAST(max(session_end) AS DECIMAL(20,0)) + {PAUSE_MILLIS} AS latest"),
     )
-    return stored.join(reach, F.expr("uid = learner AND session_end >= earliest AND session_start <= latest"), "left_semi")
+    is_near = F.expr("uid = learner AND session_end >= earliest AND session_start <= latest")
+    recent = stored.where(F.col("session_end") >= max(first_start - PAUSE_MILLIS, _LEAST_BIGINT))
+    return recent.join(reach, is_near, "left_semi")
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:

@@ -3,3 +3,22 @@
 They suit notebooks and trial runs. A job's tables go to a temporary warehouse or consumer group in the shared
 checkpoint folder; use :mod:`studylake.jobs`, :mod:`studylake.streaming` or the command line to keep them.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+from studylake.queries import logs, members, models, quiz, sales, streams, traffic, video
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by its name."""
+    return {
+        name: query
+        for module in (logs, members, quiz, sales, traffic, video, streams, models)
+        for name, query in getmembers(module, isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

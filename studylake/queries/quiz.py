@@ -8,7 +8,7 @@ from studylake.jobs import quiz as jobs
 from studylake.jobs.topic_days import merge_practice_progress
 from studylake.plans import exams, practice, quiz_catalog
 from studylake.plans.answer_detail import AnswerJoin
-from studylake.plans.quiz_reports import ROLLUP_COLUMNS, hierarchy_rollup
+from studylake.plans.quiz_reports import REPORT_COLUMNS, ROLLUP_COLUMNS, hierarchy_rollup
 from studylake.sources.logs import RawLogs
 from studylake.sources.topics import QUIZ_TOPIC, FolderTopics
 from studylake.storage.warehouse import Warehouse
@@ -69,9 +69,12 @@ def answer_join_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quiz_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all seven daily quiz reports from the stored wide answer table; their numbers of rows."""
+    """Write all seven daily quiz reports from the stored wide answer table; their numbers of rows.
+
+    The temporary warehouse serves nothing else, so its wide table holds only the columns that the reports read.
+    """
     warehouse = Warehouse.temporary(spark)
-    jobs.write_detail_from_logs(RawLogs(spark, folder), warehouse)
+    jobs.write_detail_from_logs(RawLogs(spark, folder), warehouse, columns=REPORT_COLUMNS)
     jobs.write_reports(warehouse)
     return jobs.report_sizes(warehouse)
 

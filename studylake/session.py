@@ -31,6 +31,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def task_slots(spark: SparkSession) -> int:
     """Number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

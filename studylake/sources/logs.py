@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.functions.days import Days, on_days
 from studylake.sources.inputs import bounded_reader, read_table, spread_for_parsing, stream_table
-from studylake.sources.json_lines import parse_records
-from studylake.sources.schemas import ACTIVITY_LOGS, LOGS
+from studylake.sources.lines import json_records
+from studylake.sources.schemas import ACTIVITY_LOGS, LOGS, UNDATED_LOGS
 
 TIE_BREAK = "tie_break"
 _LINES = "load_date date, raw_line string"
 
 
+def _delivered_on(load_dates: Collection[str]) -> Column:
+    return F.col("load_date").isin([F.lit(date).cast("date") for date in load_dates])
+
+
 class RecordSource(Protocol):
     """Anything that serves cleaned records: the raw logs themselves, or the warehouse that they were loaded into."""
 
@@ -44,9 +48,10 @@ class RawLogs:
             return spread_for_parsing(self._activity(log))
         return self._catalog().where(f"log_name = '{log}'").drop("log_name")
 
-    def all_lines(self, logs: Iterable[str] | None = None) -> DataFrame:
+    def all_lines(self, logs: Collection[str] | None = None) -> DataFrame:
         """``log_name``, ``load_date`` and ``raw_line`` of some logs, or of all, declared or not."""
-        named = [self._activity(log).withColumn("log_name", F.lit(log)) for log in ACTIVITY_LOGS if log in (logs or LOGS)]
+        activities = [log for log in ACTIVITY_LOGS if logs is None or log in logs]
+        named = [self._activity(log).withColumn("log_name", F.lit(log)) for log in activities]
         if logs is None:
             named.append(self._catalog())
         elif in_catalog := [log for log in logs if log not in ACTIVITY_LOGS]:
@@ -63,16 +68,22 @@ class RawLogs:
         """See :meth:`RecordSource.records`. ``load_dates`` picks deliveries before any line is parsed."""
         lines = self.lines(log)
         if load_dates is not None:
-            lines = lines.where(F.col("load_date").isin([F.lit(date).cast("date") for date in load_dates]))
+            lines = lines.where(_delivered_on(load_dates))
         if TIE_BREAK in columns:
             lines = lines.withColumn(TIE_BREAK, F.col("raw_line"))
-        return on_days(parse_records(lines, "raw_line", LOGS[log], columns or list(LOGS[log])), days)
+        return on_days(json_records(lines, "raw_line", LOGS[log], columns or list(LOGS[log])), days)
+
+    def deliveries(self, logs: Collection[str], load_dates: Collection[str] | None = None) -> dict[str, dict[str, int]]:
+        """For each log, the number of lines per load date. Nothing is parsed for this.
 
-    def deliveries(self, logs: Collection[str]) -> dict[str, dict[str, int]]:
-        """For each log, the number of lines per load date. Nothing is parsed for this."""
+        ``load_dates`` spares a look at all earlier deliveries. Undated logs are always listed in full.
+        """
+        lines = self.all_lines(logs)
+        if load_dates is not None:
+            lines = lines.where(_delivered_on(load_dates) | F.col("log_name").isin(*UNDATED_LOGS))
         found: dict[str, dict[str, int]] = {log: {} for log in logs}
-        for log, load_date, lines in self.all_lines(logs).groupBy("log_name", "load_date").count().collect():
-            found[log][load_date.isoformat()] = lines
+        for log, load_date, count in lines.groupBy("log_name", "load_date").count().collect():
+            found[log][load_date.isoformat()] = count
         return found
 
     def _activity(self, log: str) -> DataFrame:

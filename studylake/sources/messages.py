@@ -1,111 +1,84 @@
-"""Read the payloads of the four topics. Batch jobs, stream jobs and the quarantine share these rules."""
+"""Read the payloads of the four topics. Batch jobs, stream jobs and the quarantine share these rules.
+
+Each reader takes the columns that the caller needs: fields of the payload, or the message's own, like ``arrived_at``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studylake.functions.labels import platform_name
-from studylake.functions.parsing import optional_integer, tab_fields, utc_time
-from studylake.sources.json_lines import IS_RECORD, parse_lines, parse_records
-from studylake.sources.schemas import PAGE_VIEW, VIDEO_PLAY
+from studylake.sources.lines import IS_RECORD, json_records, parse_json, parse_tabs
+from studylake.sources.schemas import PAGE_VIEW, PRACTICE_ANSWER, REGISTRATION, VIDEO_PLAY, Schema
 from studylake.sources.topics import LEARN_TOPIC, PAGE_TOPIC, QUIZ_TOPIC, REGISTER_TOPIC
 
 PAGE_PATH = ("last_page_id", "page_id", "next_page_id")
-_IS_VALID = "is_valid"
+_PRACTICE_IDS = ("userid", "courseid", "pointid")
 # Whole seconds from ts to te. The decimal form only serves times so far apart that bigint would overflow.
 _PLAY_SECONDS = "coalesce(try_subtract(te, ts) DIV 1000, (CAST(te AS DECIMAL(20,0)) - ts) DIV 1000)"
 
 
-def _split(messages: DataFrame, count: int) -> DataFrame:
-    fields = messages.withColumn("_fields", F.explode(F.array(tab_fields("payload"))))
-    return fields.withColumn(IS_RECORD, F.expr(f"array_size(_fields) <=> {count}"))
-
-
-def _check_registrations(messages: DataFrame, *columns: str) -> DataFrame:
-    coded = _split(messages, 3).withColumn("app_code", F.get("_fields", 1))
-    return coded.withColumns(
-        {"app_name": platform_name("app_code"), "event_time": utc_time("get(_fields, 2)"), _IS_VALID: F.lit(True)}
-    )
-
+class _Layout(NamedTuple):
+    """How a topic's payloads are parsed, and the condition on some ``checked`` fields that makes one usable."""
 
-def _check_practice_answers(messages: DataFrame, *columns: str) -> DataFrame:
-    answers = _split(messages, 6).withColumns(
-        {
-            "userid": optional_integer("get(_fields, 0)"),
-            "courseid": optional_integer("get(_fields, 1)"),
-            "pointid": optional_integer("get(_fields, 2)"),
-            "questionid": F.get("_fields", 3),
-            "is_right": F.get("_fields", 4) == "1",
-            "createtime": F.get("_fields", 5),
-        }
-    )
-    return answers.withColumn(_IS_VALID, F.expr("userid IS NOT NULL AND courseid IS NOT NULL AND pointid IS NOT NULL"))
+    parse: Callable[[DataFrame, str, Schema, Sequence[str]], DataFrame]
+    schema: Schema
+    checked: Sequence[str] = ()
+    is_valid: str = "true"
 
+    def read(self, messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return self.parse(messages, "payload", self.schema, [*columns, *self.checked])
 
-def _check_page_views(messages: DataFrame, *columns: str) -> DataFrame:
-    views = parse_lines(messages, "payload", PAGE_VIEW, [*columns, *PAGE_PATH])
-    return views.withColumn(_IS_VALID, F.expr(" AND ".join(f"{page} <> ''" for page in PAGE_PATH)))
+    def usable(self, messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return self.read(messages, columns).where(f"{IS_RECORD} AND {self.is_valid}")
 
 
-def _check_plays(messages: DataFrame, *columns: str) -> DataFrame:
-    fields = [name for name in columns if name != "seconds"] + ["ts", "te", "ps", "pe"]
-    return parse_lines(messages, "payload", VIDEO_PLAY, fields).withColumns(
-        {"seconds": F.expr(_PLAY_SECONDS), _IS_VALID: F.expr("ts <= te AND 0 <= ps AND ps <= pe")}
-    )
-
-
-_CHECKS: dict[str, Callable[..., DataFrame]] = {
-    REGISTER_TOPIC: _check_registrations,
-    QUIZ_TOPIC: _check_practice_answers,
-    PAGE_TOPIC: _check_page_views,
-    LEARN_TOPIC: _check_plays,
+_LAYOUTS = {
+    REGISTER_TOPIC: _Layout(parse_tabs, REGISTRATION),
+    QUIZ_TOPIC: _Layout(
+        parse_tabs, PRACTICE_ANSWER, _PRACTICE_IDS, " AND ".join(f"{name} IS NOT NULL" for name in _PRACTICE_IDS)
+    ),
+    PAGE_TOPIC: _Layout(parse_json, PAGE_VIEW, PAGE_PATH, " AND ".join(f"{name} <> ''" for name in PAGE_PATH)),
+    LEARN_TOPIC: _Layout(parse_json, VIDEO_PLAY, ("ts", "te", "ps", "pe"), "ts <= te AND 0 <= ps AND ps <= pe"),
 }
 
 
-def _usable(topic: str, messages: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return _CHECKS[topic](messages, *columns).where(f"{IS_RECORD} AND {_IS_VALID}").select(*columns)
-
-
 def registrations(messages: DataFrame, *columns: str) -> DataFrame:
-    """Sign-ups: three tab-separated fields. Offers ``app_code``, ``app_name`` and ``event_time``.
-
-    Here and below, ``columns`` may also name the message's own columns, such as ``arrived_at``.
-    """
-    return _usable(REGISTER_TOPIC, messages, columns)
+    """Sign-ups: messages with three tab-separated fields. Offers the fields of ``REGISTRATION``."""
+    return _LAYOUTS[REGISTER_TOPIC].usable(messages, columns).select(*columns)
 
 
 def practice_answers(messages: DataFrame, *columns: str) -> DataFrame:
-    """Practice answers: six tab-separated fields that start with three integers.
-
-    Offers ``userid``, ``courseid``, ``pointid``, ``questionid``, ``is_right`` and ``createtime``.
-    """
-    return _usable(QUIZ_TOPIC, messages, columns)
+    """Practice answers: six tab-separated fields, the first three integers. Offers those of ``PRACTICE_ANSWER``."""
+    return _LAYOUTS[QUIZ_TOPIC].usable(messages, columns).select(*columns)
 
 
 def page_views(messages: DataFrame, *columns: str) -> DataFrame:
     """Page views that name their previous, current and next page. Offers the fields of ``PAGE_VIEW``."""
-    return _usable(PAGE_TOPIC, messages, columns)
-
-
-def device_links(messages: DataFrame) -> DataFrame:
-    """``uid`` and ``device_id`` of the page records that name both, whether or not they name their pages."""
-    return parse_records(messages, "payload", PAGE_VIEW, ["uid", "device_id"]).where("uid <> '' AND device_id <> ''")
+    return _LAYOUTS[PAGE_TOPIC].usable(messages, columns).select(*columns)
 
 
 def plays(messages: DataFrame, *columns: str) -> DataFrame:
     """Video plays that run forwards in time and position. Offers the fields of ``VIDEO_PLAY`` and ``seconds``."""
-    return _usable(LEARN_TOPIC, messages, columns)
+    played = _LAYOUTS[LEARN_TOPIC].usable(messages, [name for name in columns if name != "seconds"])
+    return played.withColumn("seconds", F.expr(_PLAY_SECONDS)).select(*columns)
+
+
+def device_links(messages: DataFrame) -> DataFrame:
+    """``uid`` and ``device_id`` of the page records that name both, whether or not they name their pages."""
+    return json_records(messages, "payload", PAGE_VIEW, ["uid", "device_id"]).where("uid <> '' AND device_id <> ''")
 
 
 def with_outcome(topic: str, messages: DataFrame) -> DataFrame:
     """Every message with its ``outcome``: ``null``, ``malformed``, ``invalid``, or ``ok`` if the jobs use it."""
+    layout = _LAYOUTS[topic]
     outcome = (
         F.when(F.isnull("payload"), "null")
         .when(~F.col(IS_RECORD), "malformed")
-        .when(F.col(_IS_VALID), "ok")
+        .when(F.expr(layout.is_valid), "ok")
         .otherwise("invalid")
     )
-    return _CHECKS[topic](messages, *messages.columns).select(*messages.columns, outcome.alias("outcome"))
+    return layout.read(messages, messages.columns).select(*messages.columns, outcome.alias("outcome"))

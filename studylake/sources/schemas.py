@@ -1,4 +1,4 @@
-"""The declared columns of every log and JSON topic. Keys that aren't declared here are never loaded."""
+"""The declared columns of every log and topic. Keys that aren't declared here are never loaded."""
 
 from __future__ import annotations
 
@@ -9,12 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import Column
 
 from studylake.functions import parsing
-from studylake.functions.labels import registration_source_name
+from studylake.functions.labels import platform_name, registration_source_name
 from studylake.functions.masking import mask_name, mask_password, mask_phone
 
 
 class Field(NamedTuple):
-    """How one column is made from the raw text of one or more JSON keys."""
+    """How one column is made from the raw text of one or more keys."""
 
     read: Callable[..., Column]
     keys: tuple[str, ...]
@@ -158,6 +158,13 @@ LOGS = MEMBER_LOGS | QUIZ_LOGS | SALES_LOGS
 ACTIVITY_LOGS = ("member", "regtype", "payment", "answer", "cart", "course_pay")
 UNDATED_LOGS = tuple(log for log, schema in LOGS.items() if "dt" not in schema)
 
+REGISTRATION: Schema = _text("uid app_code") | {"app_name": Field(platform_name, ("app_code",))} | _time("event_time")
+PRACTICE_ANSWER: Schema = (
+    _optional_int("userid courseid pointid")
+    | _text("questionid")
+    | {"is_right": Field(parsing.flag, ("istrue",))}
+    | _text("createtime")
+)
 PAGE_VIEW: Schema = _text("uid app_id device_id ip last_page_id page_id next_page_id")
 VIDEO_PLAY: Schema = (
     _int("uid cwareid videoid chapterid edutypeid subjectid speed ps pe") | _optional_int("ts te") | _text("sourceType")

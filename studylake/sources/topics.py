@@ -19,6 +19,8 @@ PAGE_TOPIC = "page_topic"
 LEARN_TOPIC = "learn_topic"
 TOPICS = (REGISTER_TOPIC, QUIZ_TOPIC, PAGE_TOPIC, LEARN_TOPIC)
 MESSAGE_SCHEMA = "msg_partition bigint, msg_offset bigint, arrived_at timestamp_ntz, payload string"
+# Kafka messages that a stream batch may hold for each task slot of the cluster.
+MESSAGES_PER_SLOT = 100_000
 
 
 class Topics(Protocol):
@@ -69,13 +71,14 @@ class KafkaTopics:
 
     spark: SparkSession
     brokers: str
-    messages_per_batch: int = 1_000_000
+    messages_per_batch: int | None = None
 
     def read(self, topic: str) -> DataFrame:
         return kafka_messages(self.spark.read.format("kafka").options(**self._subscription(topic)).load())
 
     def stream(self, topic: str) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", self.messages_per_batch)
+        bound = self.messages_per_batch or MESSAGES_PER_SLOT * task_slots(self.spark)
+        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", bound)
         return kafka_messages(reader.options(**self._subscription(topic)).load())
 
     def publish(self, topic: str, entries: DataFrame) -> None:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,20 +28,27 @@ Deliveries = Mapping[str, int]
 """Number of lines per load date (``yyyy-MM-dd``)."""
 
 
+class Load(NamedTuple):
+    """The deliveries that a table takes in together. Loads are numbered in the order in which they begin."""
+
+    number: int
+    dates: list[str]
+
+
 class AppendedTable(PartitionedTable):
     """A table partitioned by day and site that grows by one load at a time.
 
-    A load is a numbered set of deliveries. It is noted in ``_loads`` before any row is written, and owns the
-    folder ``load=<number>`` inside each partition that it touches. A load that was stopped is written over by
-    the next run, so nothing is lost or doubled, and a late record never rewrites the day that it joins.
+    A load is noted in ``_loads`` before any row is written, and owns the folder ``load=<number>`` inside each
+    partition that it touches. A load that was stopped is written over by the next run, so nothing is lost or
+    doubled, and a late record never rewrites the day that it joins.
     """
 
     def __init__(self, location: Location):
         super().__init__(location)
         self._ledger = location / "_loads"
 
-    def append(self, deliveries: Deliveries, rows_of: Callable[[Collection[str]], DataFrame]) -> None:
-        """Store the deliveries that aren't stored yet. ``rows_of`` gives the rows of some load dates."""
+    def append(self, deliveries: Deliveries, rows_of: Callable[[Load], DataFrame]) -> None:
+        """Store the deliveries that aren't stored yet. ``rows_of`` gives the rows of a load."""
         loads = self._loads()
         known = {date: lines for load in loads.values() for date, lines in load.items()}
         changed = sorted(date for date, lines in deliveries.items() if known.get(date, lines) != lines)
@@ -54,7 +62,7 @@ class AppendedTable(PartitionedTable):
         finished = set(self._ledger.find("*.done"))
         for number, load in loads.items():
             if f"{number}.done" not in finished:
-                self._write_load(rows_of(sorted(load)).withColumn("load", F.lit(number)))
+                self._write_load(rows_of(Load(number, sorted(load))).withColumn("load", F.lit(number)))
                 (self._ledger / f"{number}.done").touch()
 
     def deliveries(self) -> Deliveries:

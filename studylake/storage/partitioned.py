@@ -8,7 +8,7 @@ from functools import reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,15 +18,18 @@ from studylake.storage.location import Location
 
 COMPRESSION = "snappy"
 DAY_AND_SITE = ("dt", "dn")
+SCHEMA_FILE = "_schema.json"
 _TINY_INPUT_BYTES = 8 << 20
+# Enough that table partitions seldom share one, which lets Spark pack them into tasks of even size.
+_FEWEST_SHUFFLE_PARTITIONS = 128
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 Partition = tuple[str | None, ...]
 
 
-def empty_frame(location: Location, schema: StructType) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """What a table without any files holds."""
-    return location.spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
 
 
 def partition_values(folder: str) -> Partition:
@@ -49,9 +52,10 @@ def cluster_for_writing(rows: DataFrame, columns: Sequence[str] = DAY_AND_SITE)
 
     Spark would leave all files of a tiny input to one task, so such an input is dealt out by partition instead.
     """
+    slots = task_slots(rows.sparkSession)
     if input_bytes(rows) < _TINY_INPUT_BYTES:
-        return rows.repartition(task_slots(rows.sparkSession), *columns)
-    return rows.hint("rebalance", *columns)
+        return rows.repartition(slots, *columns)
+    return rows.hint("rebalance", max(slots, _FEWEST_SHUFFLE_PARTITIONS), *columns)
 
 
 class PartitionedTable:
@@ -64,7 +68,7 @@ class PartitionedTable:
     def __init__(self, location: Location, partition_by: Sequence[str] = DAY_AND_SITE):
         self.location = location
         self.partition_by = tuple(partition_by)
-        self._schema_file = location / "_schema.json"
+        self._schema_file = location / SCHEMA_FILE
 
     def exists(self) -> bool:
         return self._schema_file.exists()
@@ -86,19 +90,19 @@ class PartitionedTable:
         else:
             paths = [folder.path for day, folder in self._day_folders().items() if day in days]
         if not paths:
-            return empty_frame(self.location, schema)
+            return empty_frame(self.location.spark, schema)
         rows = self.location.spark.read.schema(schema).option("basePath", self.location.path).parquet(*paths)
         return rows.selectExpr(*[f"`{name}`" for name in schema.names])
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has anything for, and leave all others alone."""
-        self._replace(rows, {}, clustered=False)
-
-    def replace(self, rows: DataFrame, days: Days = None, *, clustered: bool = False) -> None:
-        """Make ``rows`` the content of the given days, or of the whole table, and leave other days alone.
+    def write(self, rows: DataFrame, *, clustered: bool = False) -> None:
+        """Replace the partitions that ``rows`` has anything for, and leave all others alone.
 
         ``clustered`` says that the rows already come grouped by partition, which saves a shuffle.
         """
+        self._replace(rows, {}, clustered)
+
+    def replace(self, rows: DataFrame, days: Days = None, *, clustered: bool = False) -> None:
+        """Make ``rows`` the content of the given days, or of the whole table, and leave other days alone."""
         self._replace(rows, {p: f for p, f in self._folders().items() if days is None or p[0] in days}, clustered)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
@@ -114,8 +118,10 @@ class PartitionedTable:
                 rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(folder.path)
 
     def _overwrite(self, rows: DataFrame, levels: Sequence[str]) -> None:
+        # The very first attempt at a write has nothing to replace, and an append moves fewer folders.
+        mode = "overwrite" if self.exists() else "append"
         self._declare(rows.schema)
-        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", compression=COMPRESSION)
+        writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", compression=COMPRESSION)
         writer.partitionBy(*levels).parquet(self.location.path)
 
     def _declare(self, schema: StructType) -> None:

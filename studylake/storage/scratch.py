@@ -14,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from studylake.session import is_local
 from studylake.storage.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> Location:
     path = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if path:
         return Location(spark, path)
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="studylake-"))
     return shared_folder(spark)

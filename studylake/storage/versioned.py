@@ -81,7 +81,7 @@ class VersionedTable:
     def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
         schema = StructType(self.schema.fields[:]).add(_SEGMENT, "string")
         if not segments:
-            return empty_frame(self.location, schema)
+            return empty_frame(self.location.spark, schema)
         reader = self.location.spark.read.schema(schema).option("basePath", self.location.path)
         return reader.parquet(*[self._folder(segment).path for segment in segments])
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studylake.sources.json_lines import parse_records
+from studylake.sources.lines import json_records
 from studylake.sources.logs import RawLogs
 from studylake.sources.schemas import LOGS
 from studylake.storage.versioned import UpsertTable
@@ -37,7 +37,7 @@ class CartStatus(TableJob):
 
     def _seconds(self, log: str, name: str) -> DataFrame:
         lines = self.logs.line_stream(log, self.files_per_batch)
-        records = parse_records(lines, "raw_line", LOGS[log], [*_ORDER, "createtime"]).dropna()
+        records = json_records(lines, "raw_line", LOGS[log], [*_ORDER, "createtime"]).dropna()
         return records.selectExpr(*_ORDER, f"unix_seconds(createtime) AS {name}")
 
     def rows(self) -> DataFrame:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -13,12 +13,14 @@ from typing import ClassVar, Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from studylake.session import run_together, session_settings, task_slots
+from studylake.session import is_local, run_together, session_settings, task_slots
 from studylake.storage.location import Location
 from studylake.storage.scratch import scratch_folder
 from studylake.storage.versioned import KeyedTable
 
 BATCH_INTERVAL = "3 seconds"
+_POLL_SECONDS = 1
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _FEW_STATE_PARTITIONS = 4
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -76,21 +78,55 @@ class StreamJob(ABC):
 
     def catch_up(self) -> DataFrame:
         """Handle every message that is there now, in bounded batches, and return :meth:`result`."""
-        query = self.start(interval=None)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        run_jobs([self], interval=None)
         return self.result()
 
     def _state_settings(self) -> dict[str, str]:
         if self.state == "small":
-            return {"spark.sql.shuffle.partitions": str(_FEW_STATE_PARTITIONS)}
+            return {_PARTITIONS_SETTING: str(_FEW_STATE_PARTITIONS)}
         if self.state == "large":
-            return {"spark.sql.shuffle.partitions": str(task_slots(self.group.spark)), **_ROCKSDB}
+            return {_PARTITIONS_SETTING: str(_state_partitions(self.group.spark)), **_ROCKSDB}
         return {}
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """The number of parts of a large state, which its first batch fixes for good.
+
+    A value that the session sets is kept. Otherwise a cluster, which may still grow, gets at least Spark's default.
+    """
+    if chosen := spark.conf.get(_PARTITIONS_SETTING, None):
+        return int(chosen)
+    return task_slots(spark) if is_local(spark) else max(task_slots(spark), int(spark.conf.get(_PARTITIONS_SETTING)))
+
+
+def run_jobs(
+    jobs: Sequence[StreamJob],
+    interval: str | None = BATCH_INTERVAL,
+    after_batch: Callable[[StreamJob], None] | None = None,
+) -> None:
+    """Run jobs side by side until all have ended. If one fails or the caller is interrupted, all are stopped.
+
+    ``after_batch`` is called with a job soon after it has handled new messages, for instance to print its table.
+    """
+    with ExitStack() as stops:
+        running: dict[StreamJob, StreamingQuery] = {}
+        for job in jobs:
+            running[job] = job.start(interval)
+            stops.callback(running[job].stop)
+        reported = dict.fromkeys(jobs, -1)
+        while running:
+            for job, query in list(running.items()):
+                if query.awaitTermination(_POLL_SECONDS / len(running)):
+                    del running[job]
+                if after_batch and (batch_id := _last_filled_batch(query)) > reported[job]:
+                    reported[job] = batch_id
+                    after_batch(job)
+
+
+def _last_filled_batch(query: StreamingQuery) -> int:
+    return max((progress.batchId for progress in query.recentProgress if progress.numInputRows), default=-1)
+
+
 class TableJob(StreamJob):
     """A job that hands each batch's new or changed rows to :meth:`store`."""
 

@@ -81,6 +81,8 @@ class ProvinceViews(_ViewCounts):
 class ProvinceLeaders(ProvinceViews):
     """:class:`ProvinceViews` that also replaces a table of the three leading provinces after each batch."""
 
+    name = "province_ranking"
+
     def __init__(self, topics: Topics, group: ConsumerGroup, ranges: DataFrame):
         super().__init__(topics, group, ranges)
         self.leaders = VersionedTable(group / "province_leaders", "province string, num bigint, rk int")

@@ -113,7 +113,8 @@ class StudySessions(TableJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with materialized(sessions.play_spans(batch)) as new:
-            nearby = self.spans.read(lambda stored: sessions.within_reach(stored, new))
+            first_start = new.agg(F.min("session_start")).first()[0] or 0
+            nearby = self.spans.read(lambda stored: sessions.within_reach(stored, new, first_start))
             with materialized(sessions.span_changes(nearby, new)) as changes:
                 self.sessions.update(sessions.session_changes(changes), batch_id)
                 self.spans.update(changes, batch_id)
