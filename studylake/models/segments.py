@@ -54,7 +54,8 @@ class SegmentModel:
         centers = [np.zeros(len(HABITS))]
         if any(factors):
             positions = habits.select(array_to_vector(F.array(*_position(means, factors))).alias("features"))
-            centers = KMeans(k=segments, seed=1, maxIter=100, tol=0.01).fit(positions).clusterCenters()
+            # Only the row solver copes with fewer different positions than segments.
+            centers = KMeans(k=segments, solver="row", seed=1, maxIter=100, tol=0.01).fit(positions).clusterCenters()
         rows = [
             {"segment": number, "center": list(center), "means": means, "factors": factors}
             for number, center in enumerate(sorted(centers, key=sum))

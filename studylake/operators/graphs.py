@@ -37,8 +37,8 @@ def find_roots(parents: DataFrame, scope: Sequence[str] = ()) -> Lookup:
         # The waiting node nearest to a root always arrives, so without progress only loops are left.
         if waiting in (0, waited):
             break
-    roots = pointers.rows.selectExpr(*scope, "node", "if(arrived, root, NULL) AS root", "if(arrived, depth, NULL) AS depth")
-    return Lookup(roots, pointers.size_bytes)
+    found = [F.when(F.col("arrived"), F.col(name)).alias(name) for name in ("root", "depth")]
+    return Lookup(pointers.rows.select(*scope, "node", *found), pointers.size_bytes)
 
 
 def _undirected(edges: DataFrame, one: str, other: str) -> Lookup:

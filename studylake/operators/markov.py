@@ -59,7 +59,8 @@ def _iterate(shares: DataFrame, target: str) -> DataFrame:
     while not bounds.rows.where(f"high - low > {_TOLERANCE}").isEmpty():
         ahead = bounds.select("low", "high", next_state="state").join_to(shares, ["next_state"], "left")
         expected = [
-            F.sum(F.col("share") * F.coalesce(bound, is_target.cast("double"))).alias(bound) for bound in ("low", "high")
+            F.sum(F.col("share") * F.coalesce(bound, is_target.cast("double"))).alias(bound)
+            for bound in ("low", "high")
         ]
         bounds = Lookup.of(ahead.groupBy("state").agg(*expected))
     return bounds.rows.selectExpr("state", "least((low + high) / 2, 1D) AS chance")

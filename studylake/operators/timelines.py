@@ -57,13 +57,10 @@ def daily_balances(
     0 on the days that are filled in. ``balances`` maps new columns to the change that each is the running sum of.
     """
     timeline = Window.partitionBy(*keys).orderBy(day)
-    running = changes.withColumns(
-        {name: F.sum(change).over(timeline) for name, change in balances.items()} | {"_next": F.lead(day).over(timeline)}
-    ).withColumnRenamed(day, "_changed")
+    sums = {name: F.sum(change).over(timeline) for name, change in balances.items()}
+    running = changes.withColumns(sums | {"_next": F.lead(day).over(timeline)}).withColumnRenamed(day, "_changed")
     days = F.lit(list(calendar)).cast("array<string>")
     unchanged = F.filter(days, lambda d: (d >= F.col("_changed")) & (F.isnull("_next") | (d < F.col("_next"))))
     moves = [name for name in changes.columns if name not in (*keys, day)]
-    filled = running.withColumn(day, F.explode(unchanged))
-    return filled.withColumns({name: F.expr(f"if({day} = _changed, {name}, 0)") for name in moves}).drop(
-        "_changed", "_next"
-    )
+    on_own_day = {name: F.when(F.col(day) == F.col("_changed"), F.col(name)).otherwise(0) for name in moves}
+    return running.withColumn(day, F.explode(unchanged)).withColumns(on_own_day).drop("_changed", "_next")

@@ -31,7 +31,8 @@ def attempts(answers: DataFrame, *keys: str) -> DataFrame:
 
 
 def _scored_answers(source: RecordSource, *columns: str) -> DataFrame:
-    return source.records("answer", "dn", "paperviewid", "score", *columns).where("dn IS NOT NULL AND score IS NOT NULL")
+    answers = source.records("answer", "dn", "paperviewid", "score", *columns)
+    return answers.where("dn IS NOT NULL AND score IS NOT NULL")
 
 
 def standings(source: RecordSource) -> DataFrame:

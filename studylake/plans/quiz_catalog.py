@@ -105,7 +105,11 @@ MAJOR = Dimension(
 PAPER = Dimension(
     "quiz_paper",
     "paper_view",
-    (Partner("center_paper", "paperviewid", "left"), Partner("center", "centerid", "left"), Partner("paper", "paperid")),
+    (
+        Partner("center_paper", "paperviewid", "left"),
+        Partner("center", "centerid", "left"),
+        Partner("paper", "paperid"),
+    ),
     taken("paper_view", "paperviewid paperid paperviewname paperparam openstatus explainurl iscontest contesttime")
     | taken("paper_view", "conteststarttime contestendtime contesttimelimit dayiid status")
     | taken("paper_view", "paper_view_creator=creator paper_view_createtime=createtime paperviewcatid modifystatus")

@@ -47,7 +47,8 @@ def score_range(detail: DataFrame) -> DataFrame:
 
 def extreme_scores(detail: DataFrame, *, highest: bool, limit: int = EXTREME_SCORES) -> DataFrame:
     """The answers with each paper's highest or lowest distinct scores of a day, over all sites. Ties all stay."""
-    ranked = top_values(detail.select(*_SCORE_DETAILS, *SNAPSHOT), ["dt", "paperviewid"], "score", limit, highest=highest)
+    answers = detail.select(*_SCORE_DETAILS, *SNAPSHOT)
+    ranked = top_values(answers, ["dt", "paperviewid"], "score", limit, highest=highest)
     return ranked.select(*_SCORE_DETAILS, "rk", *SNAPSHOT)
 
 
@@ -74,7 +75,10 @@ def score_segments(detail: DataFrame) -> DataFrame:
     return lists.agg(_joined_in_order("part", "userids")).select(*_PAPER, "score_segment", "userids", *SNAPSHOT)
 
 
-def _two_way_rate(detail: DataFrame, keys: tuple[str, ...], counts: dict[str, str], rated: str, keep_all: bool):
+def _two_way_rate(
+    detail: DataFrame, keys: tuple[str, ...], counts: dict[str, str], rated: str, keep_all: bool
+) -> DataFrame:
+    """Two ``counts``, each of the rows that meet its condition, and the share of the ``rated`` one, in one pass."""
     one, other = counts
     groups = detail.groupBy(*keys, *SNAPSHOT).agg(*[F.expr(f"count_if({test}) AS {n}") for n, test in counts.items()])
     kept = groups.where(f"{one} + {other} > 0" if keep_all else f"{one} > 0 AND {other} > 0")

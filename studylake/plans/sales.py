@@ -51,15 +51,17 @@ def _course_orders(source: RecordSource) -> DataFrame:
 
 def revenue_per_course(source: RecordSource) -> DataFrame:
     """Orders, the share of them paid on the same day, and revenue, per course and day."""
-    totals = (
-        _course_orders(source)
-        .groupBy(*COURSE_KEY)
-        .agg(F.count("orderid").alias("orders"), F.count("paid").alias("paid_orders"), money_total("paid").alias("revenue"))
+    courses = _course_orders(source).groupBy(*COURSE_KEY)
+    totals = courses.agg(
+        F.count("orderid").alias("orders"),
+        F.count("paid").alias("paid_orders"),
+        F.try_divide(F.count("paid"), F.count("orderid")).alias("pay_rate"),
+        money_total("paid").alias("revenue"),
     )
     listed = source.records("sale_course", *COURSE_KEY, "coursename")
     names = listed.groupBy(*COURSE_KEY).agg(F.max("coursename").alias("coursename"))
     return totals.join(names, COURSE_KEY, "left").selectExpr(
-        "courseid", "coursename", "orders", "paid_orders", "try_divide(paid_orders, orders) AS pay_rate", "revenue", "dt", "dn"
+        "courseid", "coursename", "orders", "paid_orders", "pay_rate", "revenue", "dt", "dn"
     )
 
 

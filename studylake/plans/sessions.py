@@ -53,7 +53,9 @@ def within_reach(stored: DataFrame, new: DataFrame, first_start: int) -> DataFra
 def merge_spans(spans: DataFrame) -> DataFrame:
     """Give each span the start and end of its whole session. ``spans`` is read twice."""
     slotted = spans.selectExpr("*", f"session_start {_SLOT}")
-    slots = slotted.groupBy("uid", "slot").agg(F.min("session_start").alias("first"), F.max("session_end").alias("last"))
+    slots = slotted.groupBy("uid", "slot").agg(
+        F.min("session_start").alias("first"), F.max("session_end").alias("last")
+    )
     sessions = with_range_start(slots, ["uid"], "first", "last", PAUSE_MILLIS).select(
         "uid",
         "slot",

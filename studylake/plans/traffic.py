@@ -74,9 +74,8 @@ def conversion_by_province(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     counts = views.groupBy("province").agg(
         F.count("*").alias("num"), *[F.count_if(F.col("page_id") == page).alias(name) for name, page in steps]
     )
-    return counts.withColumns(
-        {"order_rate": ratio_or_zero("order_views", "course_views"), "pay_rate": ratio_or_zero("pay_views", "order_views")}
-    )
+    order_rate, pay_rate = ratio_or_zero("order_views", "course_views"), ratio_or_zero("pay_views", "order_views")
+    return counts.withColumns({"order_rate": order_rate, "pay_rate": pay_rate})
 
 
 def ordered_funnel(messages: DataFrame) -> DataFrame:
@@ -104,7 +103,9 @@ def ordered_funnel(messages: DataFrame) -> DataFrame:
         F.expr("count_if(first_course < last_order) AS then_ordered"),
         F.expr(f"count_if({between('first_order')} OR {between('last_order')}) AS then_paid"),
     )
-    unclear = devices.where("first_order <= first_course AND first_course < last_payment AND last_payment <= last_order")
+    unclear = devices.where(
+        "first_order <= first_course AND first_course < last_payment AND last_payment <= last_order"
+    )
     completed = lookup_join(views.where(F.col("page_id") == ORDER_PAGE), unclear, device).where(between("arrived_at"))
     more = completed.groupBy("dt", "app_id").agg(F.count_distinct("device_id").alias("more"))
     funnel = settled.join(more, ["dt", "app_id"], "left")
@@ -123,7 +124,8 @@ def purchase_chances(messages: DataFrame) -> DataFrame:
     moves = materialize(views.groupBy("state", "next_state").agg(F.count("*").alias("weight")))
     chances = reach_chances(moves.where(F.col("state") != OUTSIDE), PAYMENT_PAGE)
     pages = moves.groupBy("state").agg(F.sum("weight").alias("num")).join(chances, "state", "left")
-    return pages.selectExpr("state AS page_id", "num", f"if(state = '{PAYMENT_PAGE}', 1D, coalesce(chance, 0D)) AS chance")
+    chance = F.when(F.col("state") == PAYMENT_PAGE, 1.0).otherwise(F.coalesce("chance", F.lit(0.0)))
+    return pages.select(F.col("state").alias("page_id"), "num", chance.alias("chance"))
 
 
 def device_groups(messages: DataFrame) -> DataFrame:

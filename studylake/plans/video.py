@@ -93,7 +93,8 @@ def video_progress(new_stretches: DataFrame, watched: DataFrame) -> DataFrame:
 
 def watched_ranges(messages: DataFrame) -> DataFrame:
     """Each learner's plays of a video, merged into separate ranges wherever they overlap or touch."""
-    starts = learner_plays(messages).groupBy(*LEARNER_VIDEO, "ps").agg(F.max("pe").alias("pe"), F.count("*").alias("plays"))
+    by_start = learner_plays(messages).groupBy(*LEARNER_VIDEO, "ps")
+    starts = by_start.agg(F.max("pe").alias("pe"), F.count("*").alias("plays"))
     ranges = with_range_start(starts, LEARNER_VIDEO, "ps", "pe").groupBy(*LEARNER_VIDEO, "range_start")
     return ranges.agg(F.max("pe").alias("range_end"), F.sum("plays").alias("plays"))
 

@@ -1,2 +1,3 @@
-SELECT {optional_int: courseid}, {text: orderid coursename}, {money: discount sellmoney}, {time: createtime}, {label: dt dn}
+SELECT {optional_int: courseid}, {text: orderid coursename}, {money: discount sellmoney},
+       {time: createtime}, {label: dt dn}
 FROM {records: cart_log}

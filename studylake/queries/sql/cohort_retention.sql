@@ -1,6 +1,7 @@
 WITH seen AS (
     SELECT *, try_strptime(dt, '%Y%m%d')::DATE AS day
-    FROM (SELECT 'profile' AS kind, uid, dn, dt FROM {member_clean} UNION SELECT 'answer', userid, dn, dt FROM {answer_clean})
+    FROM (SELECT 'profile' AS kind, uid, dn, dt FROM {member_clean}
+          UNION SELECT 'answer', userid, dn, dt FROM {answer_clean})
     WHERE dn IS NOT NULL AND strftime(day, '%Y%m%d') = dt
 ), accounts AS (
     SELECT uid, dn, min(day) AS joined, count(*) OVER (PARTITION BY dn, min(day)) AS cohort_size

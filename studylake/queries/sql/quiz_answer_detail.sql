@@ -11,9 +11,9 @@ JOIN (SELECT * EXCLUDE (paperdifficult, paperuseshow, courseid, chapterid, chapt
                RENAME (status AS paper_status, sequence AS paper_sequence, stage AS paper_stage)
       FROM {quiz_paper_dim}) USING (paperviewid, dt, dn)
 JOIN (SELECT questionid, questypeid, quesviewtype, splitscore, lecture, quesskill, vdeoaddr, dt, dn,
-             COLUMNS(['parentid', 'content', 'answer', 'analysis', 'limitminute', 'creator', 'createtime', 'modifystatus',
-                      'attanswer', 'questag', 'vanalysisaddr', 'difficulty', 'description', 'splitscoretype'])
-                 AS 'question_\0'
+             COLUMNS(['parentid', 'content', 'answer', 'analysis', 'limitminute', 'creator', 'createtime',
+                      'modifystatus', 'attanswer', 'questag', 'vanalysisaddr', 'difficulty', 'description',
+                      'splitscoretype']) AS 'question_\0'
       FROM {quiz_question_dim}) USING (questionid, dt, dn)
 JOIN (SELECT * EXCLUDE (sequence, showstatus, status, chapter_creator, chapter_createtime, chapter_courseid)
       FROM {quiz_chapter_dim}) USING (chapterid, questionid, dt, dn)

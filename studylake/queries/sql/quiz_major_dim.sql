@@ -5,4 +5,5 @@ FROM (SELECT {int: majorid businessid siteid}, {text: majorname shortname status
 JOIN (SELECT {int: siteid}, {text: sitename domain multicastserver templateserver multicastgateway multicastport},
              {label: dt dn}
       FROM {records: website}) USING (siteid, dt, dn)
-JOIN (SELECT {int: businessid}, {text: businessname}, {label: dt dn} FROM {records: business}) USING (businessid, dt, dn)
+JOIN (SELECT {int: businessid}, {text: businessname}, {label: dt dn}
+      FROM {records: business}) USING (businessid, dt, dn)

@@ -1,6 +1,7 @@
 WITH ordered AS (
     SELECT *, row_number() OVER in_order AS nth,
-           greatest(pe - greatest(ps, max(pe) OVER (in_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)), 0) AS fresh
+           greatest(pe - greatest(ps, max(pe) OVER (in_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)), 0)
+               AS fresh
     FROM {plays}
     WINDOW in_order AS (PARTITION BY userid, cwareid, videoid ORDER BY ps, pe, ts, te, msg_partition, msg_offset)
 )

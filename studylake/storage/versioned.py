@@ -130,10 +130,15 @@ class KeyedTable(VersionedTable, ABC):
             changes.write.format("noop").mode("append").save()
             return
         self._remove_superseded(current)
-        current.append(self._commit(changes, number, number, 0, batch_id))
-        while len(newest := current[-SEGMENTS_PER_FOLD:]) == SEGMENTS_PER_FOLD and newest[0].folds == newest[-1].folds:
-            folded = self._combine(self._scan(newest))
-            current[-SEGMENTS_PER_FOLD:] = [self._commit(folded, newest[0].first, number, newest[0].folds + 1, batch_id)]
+        self._fold([*current, self._commit(changes, number, number, 0, batch_id)])
+
+    def _fold(self, segments: list[_Segment]) -> None:
+        """Rewrite the newest segments as one, if there are enough of them that were folded equally often."""
+        older, newest = segments[:-SEGMENTS_PER_FOLD], segments[-SEGMENTS_PER_FOLD:]
+        first, last = newest[0], newest[-1]
+        if len(newest) == SEGMENTS_PER_FOLD and first.folds == last.folds:
+            rows = self._combine(self._scan(newest))
+            self._fold([*older, self._commit(rows, first.first, last.last, first.folds + 1, last.batch_id)])
 
     @abstractmethod
     def _combine(self, rows: DataFrame) -> DataFrame:

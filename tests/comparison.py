@@ -1,12 +1,16 @@
-"""Compare Spark results with SQL over the same input folder."""
+"""Compare Spark results with each other and with SQL over the same input folder."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from studylake.queries.definitions import sql_definition
@@ -26,6 +30,12 @@ def defined_rows(name: str, folder: str | Path) -> list[dict]:
     return run_sql(sql_definition(name), folder).to_pylist()
 
 
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as sorted tuples, with nulls first."""
+    found = [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
 def _normalized(table: pa.Table) -> pa.Table:
     fields = [pa.field(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
     names = sorted(table.column_names, key=lambda name: (pa.types.is_floating(table[name].type), name))
@@ -46,6 +56,18 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             raise AssertionError(f"{name}: {ours.slice(row, 1).to_pylist()} != {theirs.slice(row, 1).to_pylist()}")
 
 
-def assert_as_defined(actual: DataFrame, name: str, folder: str | Path) -> None:
+def assert_as_defined(actual: DataFrame | pa.Table, name: str, folder: str | Path) -> None:
     """The result equals the named SQL definition over the folder."""
     assert_same_table(actual, run_sql(sql_definition(name), folder))
+
+
+def run_ahead(request: pytest.FixtureRequest, work: Callable[[str], Any]) -> Iterator[dict[str, Future]]:
+    """For a fixture: start ``work`` on the ``name`` of each selected test that uses it, several at a time.
+
+    A job on a tiny input mostly waits for its own steps, so this takes about half the time of one after another.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["name"] for item in users)
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(work, name) for name in names}
+        pool.shutdown(cancel_futures=True)
