@@ -105,7 +105,7 @@ ARGUMENTS = {
     "--buckets": {"type": int, "help": "number of buckets of new tables; ten by default"},
     "--with-history": _FLAG | {"help": "also merge the days' payments into the payment history"},
     "--whole-chapter": _FLAG | {"help": "repeat each answer for every question of its chapter"},
-    "--strategy": {"choices": (*sales.COURSE_JOINS, "bucketed"), "default": "adaptive", "help": "how to join"},
+    "--strategy": {"choices": (*sales.STRATEGIES, "bucketed"), "default": "adaptive", "help": "how to join"},
     "--brokers": {"help": "Kafka brokers; without them, topics are tables in the input folder"},
     "--batch-size": {"type": int, "help": "the most messages (Kafka) or files (folder) in one batch"},
     "--base": {"required": True, "help": "folder of the consumer groups' tables and checkpoints"},

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from studylake.functions.days import Days
 from studylake.jobs.loads import load_deliveries
 from studylake.operators.joins import hot_values, lookup_join, plain_join, salted_join
-from studylake.plans.sales import Join, carts_with_payments, with_courses
+from studylake.plans.sales import carts_with_payments, with_courses
 from studylake.session import run_together
 from studylake.sources.logs import RawLogs, RecordSource
 from studylake.sources.schemas import SALES_LOGS
@@ -25,25 +25,37 @@ DETAIL_TABLE = "sales_detail"
 _JOURNAL = "load_date date, dt string, dn string, detail_rows bigint, paid_rows bigint"
 
 
-def _spread_hot_courses(orders: DataFrame, courses: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    return salted_join(materialize(orders), courses.hint("merge"), on, how)
+def _adaptive(carts: DataFrame, payments: DataFrame, courses: DataFrame) -> DataFrame:
+    """Spark picks each join's strategy, and splits oversized shuffle partitions at run time."""
+    return with_courses(carts_with_payments(carts, payments), courses)
 
 
-COURSE_JOINS: dict[str, Join] = {
-    # Spark picks the strategy, and splits oversized shuffle partitions at run time.
-    "adaptive": plain_join,
-    # The course list is never broadcast, and the carts of hot courses are salted.
-    "hot_course": _spread_hot_courses,
-    # The course list is measured and broadcast, so carts are never shuffled by course.
-    "small_catalog": lookup_join,
-}
+def _hot_course(carts: DataFrame, payments: DataFrame, courses: DataFrame) -> DataFrame:
+    """The course list is never broadcast, and the carts of hot courses and hot orders are salted."""
+    salted = partial(salted_join, stored=carts)
+    return with_courses(carts_with_payments(carts, payments, salted), courses.hint("merge"), salted)
 
 
-def write_detail(source: RecordSource, warehouse: Warehouse, days: Days = None, strategy: str = "adaptive") -> None:
-    """Replace the given days of the sales detail, joining courses in one of the ways of ``COURSE_JOINS``."""
+def _small_catalog(carts: DataFrame, payments: DataFrame, courses: DataFrame) -> DataFrame:
+    """The course list is measured and broadcast, so carts are never shuffled by course. Hot orders are salted."""
+    return with_courses(carts_with_payments(carts, payments, salted_join), courses, lookup_join)
+
+
+STRATEGIES = {"adaptive": _adaptive, "hot_course": _hot_course, "small_catalog": _small_catalog}
+
+
+def joined_detail(source: RecordSource, days: Days = None, strategy: str = "adaptive") -> DataFrame:
+    """The sales detail of the given days, joined in one of the ways of ``STRATEGIES``."""
     carts, payments, courses = (source.records(log, days=days) for log in SALES_LOGS)
-    detail = with_courses(carts_with_payments(carts, payments), courses, COURSE_JOINS[strategy])
-    warehouse.wide(DETAIL_TABLE).replace(detail, days)
+    if strategy != "adaptive" and isinstance(source, RawLogs):
+        # The search for hot keys reads the carts once more, and they should be parsed only once.
+        carts = materialize(carts.drop("coursename"))
+    return STRATEGIES[strategy](carts, payments, courses)
+
+
+def write_detail(source: RecordSource, warehouse: Warehouse, days: Days = None, strategy: str = "adaptive") -> None:
+    """Replace the given days of the sales detail with :func:`joined_detail`."""
+    warehouse.wide(DETAIL_TABLE).replace(joined_detail(source, days, strategy), days)
 
 
 def _join_buckets(carts: DataFrame, payments: DataFrame, on: Sequence[str], how: str) -> DataFrame:

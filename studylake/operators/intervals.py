@@ -1,14 +1,14 @@
 """Unions, coverage and overlap of integer intervals.
 
-The window operators sort each key's rows in one task. Callers aggregate to distinct positions first, so that
-a key's size depends on the length of the axis and not on the traffic.
+``reached_before`` and ``with_range_start`` sort each key's rows in one task. Callers first reduce a key to one row
+per position, or thin it out with ``group_nested``, so that its size depends on the axis and not on the traffic.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 
@@ -29,6 +29,16 @@ def with_range_start(rows: DataFrame, keys: Sequence[str], start: str, end: str,
     return marked.withColumn("range_start", F.max(F.expr(f"CASE WHEN {apart} THEN {start} END")).over(so_far))
 
 
+def group_nested(rows: DataFrame, keys: Sequence[str], start: str, end: str, block: int) -> GroupedData:
+    """Group each interval with the later ones inside it, which add nothing to a union. It ends at ``outer_end``.
+
+    Only intervals that start in the same ``block`` of positions are compared, so a hot key is split over many tasks.
+    """
+    so_far = Window.partitionBy(*keys, "block").orderBy(start, end).rowsBetween(Window.unboundedPreceding, 0)
+    blocks = rows.withColumn("block", F.expr(f"{start} DIV {block}"))
+    return blocks.withColumn("outer_end", F.max(end).over(so_far)).groupBy(*keys, "block", "outer_end")
+
+
 def merge_range_arrays(rows: DataFrame, starts: str, ends: str) -> DataFrame:
     """Turn two arrays that hold the starts and ends of any intervals into those of their union, ascending.
 

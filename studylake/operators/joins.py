@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +18,9 @@ BROADCAST_SETTING = "spark.studylake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 _SALTS_PER_SLOT = 8
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+"""A way to join: facts, the other side, the key columns and the kind of join."""
+
 
 def _row_bytes(schema: StructType) -> Column:
     """The uncompressed size of a row: a word per field plus the content of fields that vary in length."""

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.functions.ratios import money_total
-from studylake.operators.joins import lookup_join, plain_join
+from studylake.operators.joins import Join, lookup_join, plain_join
 from studylake.sources.logs import RecordSource
 
 COURSE_KEY = ["courseid", "dt", "dn"]
@@ -20,8 +18,6 @@ DETAIL_COLUMNS = """
 """.split()
 TOP_TEACHERS = 3
 
-Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
-
 
 def carts_with_payments(carts: DataFrame, payments: DataFrame, join: Join = plain_join) -> DataFrame:
     """Every dated cart with each payment of its order on the same day and site, or with nulls."""

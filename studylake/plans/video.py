@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from studylake.functions.days import day_date, day_text
 from studylake.operators.intervals import (
     first_coverage,
+    group_nested,
     merge_range_arrays,
     overlap_length,
     overlap_peaks,
@@ -24,6 +25,7 @@ SEGMENT_SECONDS = 30
 DAY_MILLIS = 86_400_000
 # Sketches keep 2^13 learners: they are exact below that, and about 1.1% off above.
 SKETCH_BITS = 13
+_NESTING_BLOCK_SECONDS = 120
 _COVERAGE_BLOCK_SECONDS = 240
 _PEAK_SLOT_MILLIS = 600_000
 
@@ -34,12 +36,12 @@ def learner_plays(messages: DataFrame, *columns: str) -> DataFrame:
 
 
 def stretches(messages: DataFrame) -> DataFrame:
-    """One row per learner, video and distinct pair of positions.
+    """The plays that may cover something new, each with the ``plays`` and ``totaltime`` of those that it stands for.
 
-    Of the plays of one stretch only the earliest can cover anything new, so its ``first_seconds`` is all that has
-    to be known beside the sums. A learner's rows are then bounded by the video's length.
+    A repeat of an earlier play, or one that lies inside it, can only add to those two sums. ``first_seconds`` is how
+    long the play itself took.
     """
-    return (
+    distinct = (
         learner_plays(messages, "ts", "te", "seconds")
         .groupBy(*LEARNER_VIDEO, "ps", "pe")
         .agg(
@@ -48,6 +50,14 @@ def stretches(messages: DataFrame) -> DataFrame:
             F.min_by("seconds", F.struct("ts", "te")).alias("first_seconds"),
         )
     )
+    outer_start = F.when(F.col("pe") == F.col("outer_end"), F.col("ps"))
+    outer = group_nested(distinct, LEARNER_VIDEO, "ps", "pe", _NESTING_BLOCK_SECONDS).agg(
+        F.min(outer_start).alias("ps"),
+        F.sum("plays").alias("plays"),
+        F.sum("totaltime").alias("totaltime"),
+        F.min_by("first_seconds", outer_start).alias("first_seconds"),
+    )
+    return outer.drop("block").withColumnRenamed("outer_end", "pe")
 
 
 def _with_times(rows: DataFrame, new_length: Column, is_first: Column) -> DataFrame:

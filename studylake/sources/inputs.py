@@ -42,6 +42,6 @@ def bounded_reader(spark: SparkSession, schema: str, files_per_batch: int | None
 def stream_table(spark: SparkSession, folder: str, table: str, schema: str, files_per_batch: int | None) -> DataFrame:
     """A table as a stream, from its oldest file on."""
     path = f"{folder}/{table}.parquet"
-    # A file stream accepts a single file, or a folder that doesn't exist yet, only as a pattern.
-    pattern = path if Location(spark, path).is_folder() else f"{folder}/{{{table}.parquet}}"
+    # A file stream accepts a single file only as a pattern.
+    pattern = f"{folder}/{{{table}.parquet}}" if Location(spark, path).is_file() else path
     return bounded_reader(spark, schema, files_per_batch).parquet(pattern)

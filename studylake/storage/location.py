@@ -35,8 +35,8 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
-    def is_folder(self) -> bool:
-        return self.file_system.isDirectory(self.hadoop_path)
+    def is_file(self) -> bool:
+        return self.file_system.isFile(self.hadoop_path)
 
     def find(self, pattern: str = "*") -> list[str]:
         """Sorted paths, relative to this folder, that match a glob pattern."""

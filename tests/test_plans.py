@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from studylake.jobs import loads, sales
-from studylake.plans import members, quiz_reports, traffic
+from studylake.plans import members, quiz_reports, traffic, video
 from studylake.plans.answer_detail import AnswerJoin
 from studylake.sources.inputs import read_ip_regions
 from studylake.sources.logs import RawLogs
@@ -64,6 +64,25 @@ def test_top_payers_are_cut_down_before_the_shuffle(spark, plan_of):
     assert plan.index("Exchange hashpartitioning") < plan.index("row_number(), 3, Partial")
 
 
+def test_hot_courses_and_orders_are_salted(spark_without_broadcast, awkward, plan_of):
+    plan = plan_of(sales.joined_detail(RawLogs(spark_without_broadcast, awkward), strategy="hot_course"))
+    assert ["_salt" in line for line in plan.splitlines() if "Join" in line] == [True] * 2
+
+
+def test_a_small_course_list_spares_the_shuffle_by_course(spark, awkward, plan_of):
+    plan = plan_of(sales.joined_detail(RawLogs(spark, awkward), strategy="small_catalog"))
+    assert "BroadcastHashJoin [courseid" in plan
+    assert "hashpartitioning(courseid" not in plan
+
+
+def test_a_busy_learners_plays_are_thinned_out_before_they_meet_in_one_task(spark):
+    play = "named_struct('ts', 0, 'te', 1000, 'ps', id DIV 100, 'pe', id DIV 100 + id % 100)"
+    messages = spark.range(120_000).selectExpr(f"to_json({play}) AS payload")
+    assert video.stretches(messages).count() < 2400
+    times = video.video_times(messages).first()
+    assert (times.plays, times.totaltime, times.completetime) == (120_000, 120_000, 1199 + 99)
+
+
 def test_bucketed_sales_need_no_shuffle_and_read_only_their_day(spark, warehouse, tmp_path, plan_of):
     orders = [("2024-03-02", {"orderid": n, "dt": samples.DAYS[n % 2], "dn": "campus"}) for n in range(4000)]
     logs = RawLogs(spark, samples.write_input(tmp_path / "input", {"cart": orders, "course_pay": orders}))

@@ -7,7 +7,7 @@ from math import ceil
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from studylake.sources.inputs import read_ip_regions
 from studylake.sources.logs import RawLogs
@@ -183,6 +183,11 @@ def test_a_failed_batch_moves_no_position_and_groups_are_independent(spark, read
     assert tuples(job.result()) == [(PAGE_TOPIC, 0, 42, 2)]
 
 
+def test_a_missing_topic_is_an_error_and_not_an_empty_result(reader):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        pages.PagePaths(*reader).catch_up()
+
+
 def test_running_jobs_pick_up_new_messages_until_they_are_interrupted(spark, reader, tmp_path):
     def sign_ups(codes, first_offset):
         add_messages(tmp_path, REGISTER_TOPIC, in_order([f"1\t{code}\tt" for code in codes], first_offset))
