@@ -13,27 +13,44 @@ from studylake.storage.warehouse import Warehouse
 
 
 def member_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Member profiles as typed rows, with name, phone and password masked."""
+    """Member profiles as typed rows, with name, phone and password masked.
+
+    One row per record, repeats included. A name keeps its first character, a phone its first three and last four of
+    eleven, and a shorter phone nothing.
+    """
     return RawLogs(spark, folder).records("member")
 
 
 def regtype_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Registration records as typed rows, with the name of their source."""
+    """Registration records as typed rows, with the name of their source.
+
+    One row per record. Older senders put the domain under ``webA``, which is read where ``domain`` is missing.
+    """
     return RawLogs(spark, folder).records("regtype")
 
 
 def payment_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Membership payments as typed rows with exact amounts."""
+    """Membership payments as typed rows with exact amounts.
+
+    One row per record. Refunds are negative, and an unreadable or oversized amount is null.
+    """
     return RawLogs(spark, folder).records("payment")
 
 
 def answer_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Exam answers as typed rows, with scores rounded to one decimal."""
+    """Exam answers as typed rows, with scores rounded to one decimal.
+
+    One row per record. An answer that doesn't say whether it was right reads as wrong.
+    """
     return RawLogs(spark, folder).records("answer")
 
 
 def member_logs_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the six member logs; rows loaded and lines rejected per log, day and site."""
+    """Load the six member logs; rows loaded and lines rejected per log, day and site.
+
+    Late records go to their own day. Bad lines have neither day nor site, so they are counted under nulls, and the
+    two counts add up to the lines delivered.
+    """
     return loads.load_logs(RawLogs(spark, folder), Warehouse.temporary(spark), MEMBER_LOGS)
 
 
@@ -48,22 +65,36 @@ def sales_logs_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_bucketed_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Store carts and course payments in matching buckets by order id; the content of each partition."""
+    """Store carts and course payments in matching buckets by order id; the content of each partition.
+
+    The two tables can then be joined again and again without a shuffle. The summary has rows, distinct orders, rows
+    with a time and the total amount.
+    """
     warehouse = Warehouse.temporary(spark)
     loads.load_buckets(RawLogs(spark, folder), warehouse)
     return loads.bucket_summary(warehouse)
 
 
 def log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line that the loads reject, with its log and the reason."""
+    """Every line that the loads reject, with its log and the reason.
+
+    A line is ``blank``, a ``broken_object`` or ``not_object``. A record with missing or unreadable fields is
+    loaded, not rejected.
+    """
     return loads.quarantine_bad_lines(RawLogs(spark, folder), Warehouse.temporary(spark))
 
 
 def log_field_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON keys that each log really has and how often they are empty, to catch renamed or misspelled ones."""
+    """The JSON keys that each log really has and how often they are empty, to catch renamed or misspelled ones.
+
+    One row per log and top-level key, whether the schema declares it or not.
+    """
     return field_profile(RawLogs(spark, folder).all_lines())
 
 
 def warehouse_daily_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every layer of the warehouse; the headline figures per day and site."""
+    """Run every layer of the warehouse; the headline figures per day and site.
+
+    The figures are counted from the stored tables, so a day that failed to load shows at a glance.
+    """
     return run_warehouse(RawLogs(spark, folder), Warehouse.temporary(spark))

@@ -11,27 +11,42 @@ from studylake.storage.scratch import scratch_folder
 
 
 def skill_and_difficulty(spark: SparkSession, folder: str) -> DataFrame:
-    """Learners' skill and questions' difficulty, rated against each other."""
+    """Learners' skill and questions' difficulty, rated against each other.
+
+    A right answer to a hard question counts for more, so learners who took different papers can be compared.
+    """
     return ratings.skills_and_difficulties(RawLogs(spark, folder))
 
 
 def answer_correct_model(spark: SparkSession, folder: str) -> DataFrame:
-    """For the latest day's answers, the chance of being right as learned from the days before."""
+    """For the latest day's answers, the chance of being right as learned from the days before.
+
+    One row per site, learner and question. New learners and questions count as average.
+    """
     return answers.predict_latest_day(RawLogs(spark, folder), answers.AnswerModel(scratch_folder(spark)))
 
 
 def cart_payment_model(spark: SparkSession, folder: str) -> DataFrame:
-    """For the latest day's orders, the chance of being paid as learned from the days before."""
+    """For the latest day's orders, the chance of being paid as learned from the days before.
+
+    ``paid`` is what really happened. Orders with a low chance are the ones worth a reminder.
+    """
     return carts.score_latest_day(RawLogs(spark, folder), carts.CartModel(scratch_folder(spark)))
 
 
 def learner_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Video learners in five segments with similar study habits."""
+    """Video learners in five segments with similar study habits.
+
+    Habits are plays, videos, active days and time played. Segment 0 is the least active.
+    """
     messages = FolderTopics(spark, folder).read(LEARN_TOPIC)
     return segments.segment_learners(messages, segments.SegmentModel(scratch_folder(spark)))
 
 
 def courseware_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Five unseen coursewares for each learner, from what similar learners play."""
+    """Five unseen coursewares for each learner, from what similar learners play.
+
+    The latest day is held out, to measure how many learners went on to something recommended.
+    """
     messages = FolderTopics(spark, folder).read(LEARN_TOPIC)
     return courseware.recommend_before_latest_day(messages, courseware.CoursewareModel(scratch_folder(spark)))

@@ -27,12 +27,19 @@ def _report(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def quiz_chapter_dim(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's chapters with their list, knowledge points and questions."""
+    """Each day's chapters with their list, knowledge points and questions.
+
+    One row per chapter, point and question. As in all five dimensions, partners must be of the same day and site,
+    and an id that is listed twice gives two rows.
+    """
     return _dimension(spark, folder, quiz_catalog.CHAPTER)
 
 
 def quiz_course_dim(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's site courses with their course and subjects."""
+    """Each day's site courses with their course and subjects.
+
+    One row per site course and subject. A course without a subject has none.
+    """
     return _dimension(spark, folder, quiz_catalog.COURSE)
 
 
@@ -42,7 +49,10 @@ def quiz_major_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quiz_paper_dim(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's paper views with their paper and, where they have one, their center."""
+    """Each day's paper views with their paper and, where they have one, their center.
+
+    A view that two centers offer has two rows, and one without its paper has none.
+    """
     return _dimension(spark, folder, quiz_catalog.PAPER)
 
 
@@ -52,19 +62,29 @@ def quiz_question_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_number_strip(spark: SparkSession, folder: str) -> DataFrame:
-    """Chapter and knowledge point titles without their leading numbers and dots."""
+    """Chapter and knowledge point titles without their leading numbers and dots.
+
+    Only the first run of digits goes, so ``1.2 Limits.`` becomes ``2 Limits``.
+    """
     return quiz_catalog.plain_titles(RawLogs(spark, folder))
 
 
 def quiz_answer_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide answer table: every answer with its course, major, paper, question and chapter."""
+    """The wide answer table: every answer with its course, major, paper, question and chapter.
+
+    All quiz reports are made from it. An answer that one dimension doesn't know is left out, and one with several
+    matches is repeated; :func:`answer_join_audit` counts both.
+    """
     warehouse = Warehouse.temporary(spark)
     jobs.write_detail_from_logs(RawLogs(spark, folder), warehouse)
     return warehouse.wide(jobs.DETAIL_TABLE).read()
 
 
 def answer_join_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Which answers the wide answer table loses or multiplies, and through which dimension."""
+    """Which answers the wide answer table loses or multiplies, and through which dimension.
+
+    One row per day, site and outcome. An answer that several dimensions lack counts under the first of them.
+    """
     return AnswerJoin(RawLogs(spark, folder), columns=()).audit()
 
 
@@ -80,7 +100,10 @@ def quiz_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paper_averages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each paper's mean score and mean answering time per day."""
+    """Each paper's mean score and mean answering time per day.
+
+    Means are rounded half up from the exact quotient, so they don't depend on the order of rows.
+    """
     return _report(spark, folder, "paper_averages")
 
 
@@ -90,60 +113,99 @@ def paper_score_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paper_best_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The answers with the three highest scores of each paper and day."""
+    """The answers with the three highest scores of each paper and day.
+
+    Scores are ranked over all sites together. Every answer that ties stays, so there may be far more than three.
+    """
     return _report(spark, folder, "paper_best_scores")
 
 
 def paper_worst_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The answers with the three lowest scores of each paper and day."""
+    """The answers with the three lowest scores of each paper and day.
+
+    The counterpart of :func:`paper_best_scores`, for finding learners who need help.
+    """
     return _report(spark, folder, "paper_worst_scores")
 
 
 def paper_score_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """The learners in each 20-point score band of every paper and day."""
+    """The learners in each 20-point score band of every paper and day.
+
+    Ids are joined with commas in ascending order, once per answer. Missing and impossible scores have a null band.
+    """
     return _report(spark, folder, "paper_score_segments")
 
 
 def paper_pass_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Each paper's passes, fails and pass rate per day."""
+    """Each paper's passes, fails and pass rate per day.
+
+    Exactly 60 fails. Only papers with at least one pass and one fail that day are listed.
+    """
     return _report(spark, folder, "paper_pass_rate")
 
 
 def question_error_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Each question's wrong answers, right answers and error rate per day."""
+    """Each question's wrong answers, right answers and error rate per day.
+
+    Only questions that were answered both right and wrong that day are listed.
+    """
     return _report(spark, folder, "question_error_rate")
 
 
 def quiz_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Answers, learners, scores and passes at every level from site down to chapter."""
+    """Answers, learners, scores and passes at every level from site down to chapter.
+
+    ``depth`` runs from 1 for a site over business line, major and course to 5 for a chapter. A learner counts once
+    in each row, so learners don't add up from one depth to the next.
+    """
     return hierarchy_rollup(AnswerJoin(RawLogs(spark, folder), ROLLUP_COLUMNS).detail())
 
 
 def paper_standings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every learner's total, rank and percentile on each paper."""
+    """Every learner's total, rank and percentile on each paper.
+
+    Only the latest answer to each question counts. Equal totals share a rank, and ``beats`` is the share of the
+    paper's learners with a lower total.
+    """
     return exams.standings(RawLogs(spark, folder))
 
 
 def paper_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated score quartiles and typical and long answering times of every paper."""
+    """Estimated score quartiles and typical and long answering times of every paper.
+
+    Each estimate is a real value whose position is off by at most a thousandth of the paper's answers.
+    """
     return exams.quantiles(RawLogs(spark, folder))
 
 
 def question_discrimination(spark: SparkSession, folder: str) -> DataFrame:
-    """How well each question tells strong learners from weak ones."""
+    """How well each question tells strong learners from weak ones.
+
+    It is the correlation between a right answer and the learner's rate on all other questions. A value near or
+    below 0 points to a flawed question.
+    """
     return exams.discrimination(RawLogs(spark, folder))
 
 
 def question_roots(spark: SparkSession, folder: str) -> DataFrame:
-    """Sub-questions followed up to their root, with the answers that each question family got."""
+    """Sub-questions followed up to their root, with the answers that each question family got.
+
+    A question whose parent isn't listed is a root. Parents that lead into a loop give nulls.
+    """
     return exams.question_families(RawLogs(spark, folder))
 
 
 def learner_weak_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Each learner's three weakest knowledge points, next to how all learners do on them."""
+    """Each learner's three weakest knowledge points, next to how all learners do on them.
+
+    Points are ordered by mastery as exact fractions, and ties by course and point.
+    """
     return practice.weak_points(FolderTopics(spark, folder).read(QUIZ_TOPIC))
 
 
 def quiz_progress_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge practice answers into the stored question sets; what every learner added each day."""
+    """Merge practice answers into the stored question sets; what every learner added each day.
+
+    One row per learner, knowledge point and day with an answer, with the running counts through that day.
+    """
     return merge_practice_progress(FolderTopics(spark, folder), Warehouse.temporary(spark))

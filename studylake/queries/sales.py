@@ -13,7 +13,10 @@ from studylake.storage.warehouse import Warehouse
 
 
 def sales_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """Every cart with its course and its same-day payment, built from the cleaned tables."""
+    """Every cart with its course and its same-day payment, built from the cleaned tables.
+
+    A cart without course or payment stays, with nulls. A repeated course or payment repeats the cart's row.
+    """
     logs, warehouse = RawLogs(spark, folder), Warehouse.temporary(spark)
     loads.load_deliveries(logs, warehouse, logs.deliveries(SALES_LOGS))
     jobs.write_detail(warehouse, warehouse)
@@ -28,14 +31,20 @@ def sales_detail_hot_course(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_detail_small_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales detail with the course list broadcast, once it has been measured and found small."""
+    """The sales detail with the course list broadcast, once it has been measured and found small.
+
+    If it turns out larger, the join is salted instead.
+    """
     warehouse = Warehouse.temporary(spark)
     jobs.write_detail(RawLogs(spark, folder), warehouse, strategy="small_catalog")
     return warehouse.wide(jobs.DETAIL_TABLE).read()
 
 
 def sales_detail_bucketed(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales detail from carts and payments that are stored in buckets by order id."""
+    """The sales detail from carts and payments that are stored in buckets by order id.
+
+    Matching buckets are joined in place, so neither table is shuffled.
+    """
     logs, warehouse = RawLogs(spark, folder), Warehouse.temporary(spark)
     loads.load_buckets(logs, warehouse)
     jobs.write_bucketed_detail(logs, warehouse)
@@ -43,20 +52,33 @@ def sales_detail_bucketed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_late_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the sales logs one delivery at a time; the sales detail partitions that each one refreshed."""
+    """Load the sales logs one delivery at a time; the sales detail partitions that each one refreshed.
+
+    A late payment joins a cart that was loaded days before. The counts are as of each delivery.
+    """
     return jobs.refresh_by_delivery(RawLogs(spark, folder), Warehouse.temporary(spark))
 
 
 def course_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders, same-day payment rate and revenue per course and day."""
+    """Orders, same-day payment rate and revenue per course and day.
+
+    A payment that was logged twice counts once.
+    """
     return sales.revenue_per_course(RawLogs(spark, folder))
 
 
 def teacher_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """The three teachers of each subject whose courses earn most."""
+    """The three teachers of each subject whose courses earn most.
+
+    Revenue covers same-day payments of all days, each once. Teachers with equal revenue share a rank.
+    """
     return sales.top_teachers(RawLogs(spark, folder))
 
 
 def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Every order checked against its payments, to find unpaid, double, wrong and stray ones."""
+    """Every order checked against its payments, to find unpaid, double, wrong and stray ones.
+
+    Payments of any day count. The outcome is the first that applies of ``no_cart``, ``unpaid``, ``paid_twice``,
+    ``amount_differs``, ``other_day`` and ``ok``.
+    """
     return sales.reconciled_orders(RawLogs(spark, folder))

@@ -21,22 +21,34 @@ def register_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_window_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The last minute's sign-ups per platform, every six seconds of arrival time."""
+    """The last minute's sign-ups per platform, every six seconds of arrival time.
+
+    Every sign-up counts in ten overlapping windows, and none is dropped as late.
+    """
     return registrations.RegisterWindows(*_new_reader(spark, folder)).catch_up()
 
 
 def register_event_time_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Sign-ups in sliding windows by the time they happened, with late messages set aside."""
+    """Sign-ups in sliding windows by the time they happened, with late messages set aside.
+
+    A sign-up counts if the time that it states is valid and within ten minutes of its arrival.
+    """
     return registrations.RegisterEventWindows(*_new_reader(spark, folder)).catch_up()
 
 
 def quiz_mastery_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Every learner's answered questions, correct rate and mastery per knowledge point."""
+    """Every learner's answered questions, correct rate and mastery per knowledge point.
+
+    Mastery is the correct rate times the share of the point's 30 questions that were tried.
+    """
     return practice.PointMastery(*_new_reader(spark, folder)).catch_up()
 
 
 def page_conversion_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Views per page, and the conversion from course page to order page to payment page."""
+    """Views per page, and the conversion from course page to order page to payment page.
+
+    Only those three pages have a ``jump_rate``: their views as a whole percentage of those of the page before.
+    """
     return pages.PageConversion(*_new_reader(spark, folder)).catch_up()
 
 
@@ -46,7 +58,10 @@ def page_transitions_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def province_views_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Running page view totals per province."""
+    """Running page view totals per province.
+
+    Views from invalid or unlisted addresses count as ``unknown``.
+    """
     return pages.ProvinceViews(*_new_reader(spark, folder), read_ip_regions(spark, folder)).catch_up()
 
 
@@ -56,7 +71,10 @@ def province_leaders_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def video_learn_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Every learner's watched ranges and total, covered and effective time per video."""
+    """Every learner's watched ranges and total, covered and effective time per video.
+
+    Plays of earlier batches come first, so effective time, unlike the other columns, depends on the batches.
+    """
     return video.VideoProgress(*_new_reader(spark, folder)).catch_up()
 
 
@@ -66,25 +84,40 @@ def play_time_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def study_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Each learner's video plays, grouped into study sessions."""
+    """Each learner's video plays, grouped into study sessions.
+
+    A pause of more than half an hour ends a session. A late play may join two sessions into one.
+    """
     return video.StudySessions(*_new_reader(spark, folder)).catch_up()
 
 
 def cart_payment_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Carts with their payments, flagged where they were left unpaid for half an hour."""
+    """Carts with their payments, flagged where they were left unpaid for half an hour.
+
+    A cart counts as abandoned until its payment arrives, however late that is.
+    """
     return carts.CartStatus(RawLogs(spark, folder), ConsumerGroup.temporary(spark)).catch_up()
 
 
 def raw_landing_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The page topic's raw messages, read back from their daily archive folders."""
+    """The page topic's raw messages, read back from their daily archive folders.
+
+    Nothing is parsed, so broken messages can be replayed after a fix. Only null payloads are left out.
+    """
     return archive.RawLanding(*_new_reader(spark, folder), PAGE_TOPIC).catch_up()
 
 
 def topic_quarantine_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Per topic, how many messages are usable and how many were diverted for which reason."""
+    """Per topic, how many messages are usable and how many were diverted for which reason.
+
+    A message is ``null``, ``malformed`` if it can't be parsed, ``invalid`` if its values can't be used, or ``ok``.
+    """
     return hygiene.TopicQuarantine(*_new_reader(spark, folder)).catch_up()
 
 
 def topic_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Each video play message once, although producers send some of them again."""
+    """Each video play message once, although producers send some of them again.
+
+    Messages are the same if their payloads are, in whichever partitions and however far apart they come.
+    """
     return hygiene.DistinctMessages(*_new_reader(spark, folder)).catch_up()

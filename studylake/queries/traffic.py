@@ -16,41 +16,65 @@ def _page_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_code_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Sign-ups per raw app code."""
+    """Sign-ups per raw app code.
+
+    Codes are taken exactly as sent, which shows what hides behind the platform ``Other``.
+    """
     return traffic.app_code_counts(FolderTopics(spark, folder).read(REGISTER_TOPIC))
 
 
 def page_region_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page view with the country, province, city and provider of its address."""
+    """Every page view with the country, province, city and provider of its address.
+
+    An invalid or unlisted address is ``unknown``; no view is lost or doubled.
+    """
     return traffic.located_views(_page_messages(spark, folder), read_ip_regions(spark, folder))
 
 
 def province_conversion(spark: SparkSession, folder: str) -> DataFrame:
-    """Provinces compared by their conversion from course page to order page to payment page."""
+    """Provinces compared by their conversion from course page to order page to payment page.
+
+    The rates compare numbers of views, not visitors, so they may exceed 1.
+    """
     return traffic.conversion_by_province(_page_messages(spark, folder), read_ip_regions(spark, folder))
 
 
 def province_daily_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Every day's views, running totals and ranking per province."""
+    """Every day's views, running totals and ranking per province.
+
+    A province stays in the ranking on days without views. Ties go by name.
+    """
     ranges = read_ip_regions(spark, folder)
     return merge_province_standings(FolderTopics(spark, folder), ranges, Warehouse.temporary(spark))
 
 
 def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """The devices that go from course page to order page to payment page in that order, per day and app."""
+    """The devices that go from course page to order page to payment page in that order, per day and app.
+
+    Each step must arrive strictly after the one before. Other pages may lie between them.
+    """
     return traffic.ordered_funnel(_page_messages(spark, folder))
 
 
 def page_purchase_chance(spark: SparkSession, folder: str) -> DataFrame:
-    """For every page, the chance that a visitor reaches the payment page before leaving."""
+    """For every page, the chance that a visitor reaches the payment page before leaving.
+
+    Visitors are taken to move on from a page as all its views did, over paths of any length.
+    """
     return traffic.purchase_chances(_page_messages(spark, folder))
 
 
 def busy_addresses_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """The few addresses, such as gateways and robots, that send enough views to distort the province ranking."""
+    """The few addresses, such as gateways and robots, that send enough views to distort the province ranking.
+
+    Every address with 0.5% of the views is found, and none with less than 0.25%.
+    """
     return traffic.busy_addresses(_page_messages(spark, folder))
 
 
 def shared_device_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts that are linked through shared devices, to find account sharing and duplicate sign-ups."""
+    """Accounts that are linked through shared devices, to find account sharing and duplicate sign-ups.
+
+    One row per account seen on a device. Chains of any length count, and a group is named after its least uid.
+    """
     return traffic.device_groups(_page_messages(spark, folder))

@@ -17,30 +17,49 @@ def _play_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def play_new_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """For every play, the seconds of the video that the learner hadn't watched before."""
+    """For every play, the seconds of the video that the learner hadn't watched before.
+
+    Plays count in order of arrival: after 10-20, the play 5-15 has 5 new seconds and 12-18 none.
+    """
     return video.new_coverage(_play_messages(spark, folder))
 
 
 def video_watched_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """Each learner's plays of a video, merged into separate watched ranges."""
+    """Each learner's plays of a video, merged into separate watched ranges.
+
+    Ranges that touch are one: 10-20 and 20-30 give 10-30.
+    """
     return video.watched_ranges(_play_messages(spark, folder))
 
 
 def video_learn_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    """Total, effective and covered time per learner and video, from all plays at once."""
+    """Total, effective and covered time per learner and video, from all plays at once.
+
+    Total time is the time spent, and covered time the length of video seen. Effective time is the part of the total
+    that went to new material, with plays taken in order of position.
+    """
     return VideoProgress(FolderTopics(spark, folder), ConsumerGroup.temporary(spark)).rebuild_times()
 
 
 def video_retention_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """For each half minute of every video, how many learners watched it and how often it was played."""
+    """For each half minute of every video, how many learners watched it and how often it was played.
+
+    Drops show where learners give up, and many plays per viewer where they rewind.
+    """
     return video.retention_curve(_play_messages(spark, folder))
 
 
 def peak_concurrent_plays(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's peak number of videos playing at once, per source type."""
+    """Each day's peak number of videos playing at once, per source type.
+
+    It serves capacity planning. Plays begun the day before count while they run.
+    """
     return video.concurrency_peaks(_play_messages(spark, folder))
 
 
 def active_learners_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct learners per subject, for each day and for the last seven days."""
+    """Estimated distinct learners per subject, for each day and for the last seven days.
+
+    Longer periods follow from the stored daily sketches without reading plays again.
+    """
     return video.audience_sizes(write_audience_sketches(FolderTopics(spark, folder), Warehouse.temporary(spark)))

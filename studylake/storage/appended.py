@@ -79,7 +79,7 @@ class AppendedTable(PartitionedTable):
         return {int(name.removesuffix(".json")): json.loads((self._ledger / name).read_text()) for name in names}
 
     def _write_load(self, rows: DataFrame) -> None:
-        self._overwrite(cluster_for_writing(rows), _LEVELS)
+        self._write(cluster_for_writing(rows), _LEVELS)
 
 
 class BucketedTable(AppendedTable):
@@ -116,9 +116,9 @@ class BucketedTable(AppendedTable):
 
     def _write_load(self, rows: DataFrame) -> None:
         rows = rows.select(*[name for name in rows.columns if name not in _LEVELS], *_LEVELS)
+        self._declare(rows.schema)
         if not self._bucket_file.exists():
             self._bucket_file.create_text(str(self.buckets))
-        self._declare(rows.schema)
         self._register()
         numbered = rows.withColumn("_bucket", F.pmod(F.hash(self.column), self.buckets))
         clustered = cluster_for_writing(numbered, (*DAY_AND_SITE, "_bucket")).drop("_bucket")

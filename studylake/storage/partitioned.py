@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from operator import or_
 from urllib.parse import unquote
@@ -18,7 +18,7 @@ from studylake.storage.location import Location
 
 COMPRESSION = "snappy"
 DAY_AND_SITE = ("dt", "dn")
-SCHEMA_FILE = "_schema.json"
+TABLE_FILE = "_table.json"
 _TINY_INPUT_BYTES = 8 << 20
 # Enough that table partitions seldom share one, which lets Spark pack them into tasks of even size.
 _FEWEST_SHUFFLE_PARTITIONS = 128
@@ -59,36 +59,40 @@ def cluster_for_writing(rows: DataFrame, columns: Sequence[str] = DAY_AND_SITE)
 
 
 class PartitionedTable:
-    """A table whose partitions are replaced as a whole, which makes every write repeatable.
+    """A table whose partitions are replaced as a whole by Spark's dynamic overwrite, so every write is repeatable.
 
     The schema is kept beside the data. Partition values therefore stay text (``00000000`` is not read as 0),
-    and an empty table still has its columns.
+    and an empty table still has its columns. A folder that holds anything else is never written to.
     """
 
     def __init__(self, location: Location, partition_by: Sequence[str] = DAY_AND_SITE):
         self.location = location
         self.partition_by = tuple(partition_by)
-        self._schema_file = location / SCHEMA_FILE
+        self._declaration = location / TABLE_FILE
+        self._outdated = location / "_outdated"
+        self._pattern = "/".join(f"{column}=*" for column in self.partition_by)
+
+    @staticmethod
+    def stored_at(location: Location) -> PartitionedTable:
+        """An existing table, however it is partitioned."""
+        return PartitionedTable(location, json.loads((location / TABLE_FILE).read_text())["partition_by"])
 
     def exists(self) -> bool:
-        return self._schema_file.exists()
+        return self._declaration.exists()
 
     def schema(self) -> StructType:
         if not self.exists():
             raise FileNotFoundError(f"no table at {self.location.path}; run the job that writes it first")
-        return StructType.fromJson(json.loads(self._schema_file.read_text()))
+        return StructType.fromJson(json.loads(self._declaration.read_text())["schema"])
 
     def days(self) -> list[str]:
-        """The business days that have a folder, oldest first."""
-        return sorted(day for day in self._day_folders() if day is not None)
+        """The business days that have rows, oldest first."""
+        return sorted({partition[0] for partition in self._current_folders()} - {None})
 
     def read(self, days: Days = None) -> DataFrame:
-        """The stored rows. With ``days``, no other day's folder is even listed."""
+        """The stored rows. With ``days``, no other day's files are even listed."""
         schema = self.schema()
-        if days is None:
-            paths = [self.location.path]
-        else:
-            paths = [folder.path for day, folder in self._day_folders().items() if day in days]
+        paths = [f.path for partition, f in self._current_folders().items() if days is None or partition[0] in days]
         if not paths:
             return empty_frame(self.location.spark, schema)
         rows = self.location.spark.read.schema(schema).option("basePath", self.location.path).parquet(*paths)
@@ -99,25 +103,36 @@ class PartitionedTable:
 
         ``clustered`` says that the rows already come grouped by partition, which saves a shuffle.
         """
-        self._replace(rows, {}, clustered)
+        self._write(rows if clustered else cluster_for_writing(rows, self.partition_by), self.partition_by)
 
     def replace(self, rows: DataFrame, days: Days = None, *, clustered: bool = False) -> None:
         """Make ``rows`` the content of the given days, or of the whole table, and leave other days alone."""
-        self._replace(rows, {p: f for p, f in self._folders().items() if days is None or p[0] in days}, clustered)
+        self._replace(rows, lambda partition: days is None or partition[0] in days, clustered)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make ``rows`` the content of exactly these partitions."""
-        self._replace(rows, {p: f for p, f in self._folders().items() if p in partitions}, clustered=False)
+        self._replace(rows, lambda partition: partition in partitions, clustered=False)
 
-    def _replace(self, rows: DataFrame, folders: dict[Partition, Location], clustered: bool) -> None:
-        former_files = {folder: folder.find("part-*") for folder in folders.values()}
-        self._overwrite(rows if clustered else cluster_for_writing(rows, self.partition_by), self.partition_by)
-        # A dynamic overwrite skips partitions that no longer have rows, so those are written empty.
-        for folder, files in former_files.items():
-            if files and (folder / files[0]).exists():
-                rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(folder.path)
+    def _replace(self, rows: DataFrame, is_replaced: Callable[[Partition], bool], clustered: bool) -> None:
+        """Write, and note one file of each replaced partition that got no rows and was therefore left as it was.
 
-    def _overwrite(self, rows: DataFrame, levels: Sequence[str]) -> None:
+        Readers skip such a partition for as long as that file exists, which is until rows are written to it again.
+        """
+        folders = [name for name in self.location.find(self._pattern) if is_replaced(partition_values(name))]
+        former_files = [f"{name}/{file}" for name in folders for file in (self.location / name).find("part-*")[:1]]
+        self.write(rows, clustered=clustered)
+        for file in former_files:
+            if (self.location / file).exists():
+                (self._outdated / file).touch()
+
+    def _current_folders(self) -> dict[Partition, Location]:
+        """The folders to read, by their partition values. Without outdated ones, the top level is enough."""
+        noted = self._outdated.find(f"{self._pattern}/part-*")
+        outdated = {file.rpartition("/")[0] for file in noted if (self.location / file).exists()}
+        names = self.location.find(self._pattern if outdated else self._pattern.partition("/")[0])
+        return {partition_values(name): self.location / name for name in names if name not in outdated}
+
+    def _write(self, rows: DataFrame, levels: Sequence[str]) -> None:
         # The very first attempt at a write has nothing to replace, and an append moves fewer folders.
         mode = "overwrite" if self.exists() else "append"
         self._declare(rows.schema)
@@ -125,14 +140,11 @@ class PartitionedTable:
         writer.partitionBy(*levels).parquet(self.location.path)
 
     def _declare(self, schema: StructType) -> None:
-        if not self.exists():
-            self._schema_file.create_text(schema.toNullable().json())
-        elif self.schema().simpleString() != schema.simpleString():
-            raise ValueError(f"{schema.simpleString()} doesn't match the table at {self.location.path}")
-
-    def _day_folders(self) -> dict[str | None, Location]:
-        return {partition_values(name)[0]: self.location / name for name in self.location.find("dt=*")}
-
-    def _folders(self) -> dict[Partition, Location]:
-        names = self.location.find("/".join(f"{column}=*" for column in self.partition_by))
-        return {partition_values(name): self.location / name for name in names}
+        if self.exists():
+            if self.schema().simpleString() != schema.simpleString():
+                raise ValueError(f"{schema.simpleString()} doesn't match the table at {self.location.path}")
+        elif self.location.find("[!_.]*"):
+            raise FileExistsError(f"{self.location.path} holds other data; a new table needs a folder of its own")
+        else:
+            declared = {"schema": schema.toNullable().jsonValue(), "partition_by": self.partition_by}
+            self._declaration.create_text(json.dumps(declared))

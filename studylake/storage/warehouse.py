@@ -8,7 +8,7 @@ from studylake.functions.days import Days
 from studylake.sources.schemas import LOGS, UNDATED_LOGS
 from studylake.storage.appended import AppendedTable, BucketedTable
 from studylake.storage.location import Location
-from studylake.storage.partitioned import DAY_AND_SITE, SCHEMA_FILE, PartitionedTable
+from studylake.storage.partitioned import DAY_AND_SITE, TABLE_FILE, PartitionedTable
 from studylake.storage.scratch import scratch_folder
 from studylake.storage.versioned import VersionedTable
 
@@ -57,8 +57,8 @@ class Warehouse:
 
     def create_views(self) -> list[str]:
         """Make every stored table a temporary view named ``<layer>_<table>`` for Spark SQL, and return the names."""
-        folders = [path.rpartition("/")[0] for path in self.location.find(f"{{cleaned,wide,reports}}/*/{SCHEMA_FILE}")]
-        views = {folder.replace("/", "_"): PartitionedTable(self.location / folder).read() for folder in folders}
+        folders = [path.rpartition("/")[0] for path in self.location.find(f"{{cleaned,wide,reports}}/*/{TABLE_FILE}")]
+        views = {name.replace("/", "_"): PartitionedTable.stored_at(self.location / name).read() for name in folders}
         views["wide_payment_history"] = self.payment_history.read()
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)

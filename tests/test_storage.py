@@ -32,6 +32,18 @@ def test_replacing_a_day_leaves_other_days_and_empties_vanished_sites(spark, fol
     assert folder.find("dt=d1/*/part-*") == untouched
     assert tuples(table.read(["d2", "d3"])) == [(4, "d2", "a")]
     assert table.read(["d3"]).dtypes == table.read().dtypes
+    table.replace(spark.createDataFrame([(5, "d2", "b")], DAILY))
+    assert tuples(PartitionedTable.stored_at(folder).read()) == [(5, "d2", "b")]
+    assert table.days() == ["d2"]
+
+
+def test_a_folder_with_other_data_is_left_alone(spark, folder):
+    rows = spark.createDataFrame([(1, "d1", "a")], DAILY)
+    rows.write.partitionBy("dt", "dn").parquet(folder.path)
+    files = folder.find("*/*/*")
+    with pytest.raises(FileExistsError):
+        PartitionedTable(folder).replace(rows)
+    assert folder.find("*/*/*") == files
 
 
 def test_partition_values_come_back_exactly(spark, folder):
