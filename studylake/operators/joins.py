@@ -15,7 +15,7 @@ from studylake.session import run_together, task_slots
 from studylake.storage.scratch import materialize, materialize_measuring
 
 BROADCAST_SETTING = "spark.studylake.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 << 20
+DEFAULT_BROADCAST_BYTES = 64 << 20
 _SALTS_PER_SLOT = 8
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
@@ -125,9 +125,11 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads the hot keys of ``facts``, null ones too, over the whole cluster.
 
-    Only the partners of hot keys are copied, once per salt. A row's salt is a hash of its content, so a retried
-    task sends it to the same place again. Hot keys are found in one more pass over ``stored``, or else over
-    ``facts``. A stream's hot keys can't be known ahead, so all of its keys get a few salts.
+    Only the partners of hot keys are copied, once per salt. A row's salt is a hash of its content and its input
+    partition: exact copies are spread too, and a retried task sends every row to the same place again.
+
+    Hot keys are found in one more pass over ``stored``, or else over ``facts``. A stream's hot keys can't be known
+    ahead, so all of its keys get a few salts.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched partners")
@@ -138,6 +140,6 @@ def salted_join(
         salts = F.when(key.isin(hot), _SALTS_PER_SLOT * task_slots(facts.sparkSession)).otherwise(1)
     else:
         return plain_join(facts, other, on, how, also)
-    spread = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    spread = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
     copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return plain_join(spread, copies, [*on, "_salt"], how, also).drop("_salt")

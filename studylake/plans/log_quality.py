@@ -19,21 +19,23 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def field_profile(lines: DataFrame) -> DataFrame:
-    """Per log and top-level key: how many records have it, and how often it is null or empty."""
+    """Per log and top-level key: how many records have it, and how often it is null or empty.
+
+    Most records of a log have the same shape, that is, the same keys with the same ones empty. Shapes are counted
+    first, and only those are taken apart into keys.
+    """
     parsed = from_json_sql("raw_line", "map<string,string>")
-    records = lines.selectExpr("log_name", f"explode(array({parsed})) AS record")
-    entries = records.where("record IS NOT NULL").selectExpr(
-        "log_name", "posexplode_outer(record) AS (position, field_name, value)"
-    )
-    # Every record has exactly one first entry; for an empty record it is a row of nulls.
-    keys = materialize(
-        entries.groupBy("log_name", "field_name").agg(
-            F.expr("count_if(coalesce(position, 0) = 0) AS comes_first"),
-            F.expr("count(*) AS present"),
-            F.expr("count_if(value IS NULL) AS null_values"),
-            F.expr("count_if(value = '') AS empty_values"),
+    records = lines.selectExpr("log_name", f"explode(array({parsed})) AS record").where("record IS NOT NULL")
+    is_empty = F.transform(F.map_values("record"), lambda value: value == "").alias("is_empty")
+    shapes = materialize(records.groupBy("log_name", F.map_keys("record").alias("field_name"), is_empty).count())
+    keys = (
+        shapes.select("log_name", "count", F.inline(F.arrays_zip("field_name", "is_empty")))
+        .groupBy("log_name", "field_name")
+        .agg(
+            F.expr("sum(count) AS present"),
+            F.expr("sum(if(is_empty IS NULL, count, 0)) AS null_values"),
+            F.expr("sum(if(is_empty, count, 0)) AS empty_values"),
         )
     )
-    sizes = keys.groupBy("log_name").agg(F.sum("comes_first").alias("records"))
-    profile = lookup_join(keys.where("field_name IS NOT NULL"), sizes, ["log_name"])
+    profile = lookup_join(keys, shapes.groupBy("log_name").agg(F.sum("count").alias("records")), ["log_name"])
     return profile.select("log_name", "field_name", "records", "present", "null_values", "empty_values")

@@ -25,10 +25,11 @@ def read_ip_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spread_for_parsing(table: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to be split over half the cluster. Larger ones are never shuffled."""
+    """Deal out a Parquet table that is too small to be split over half the cluster. Larger ones aren't shuffled."""
     size = input_bytes(table)
     tasks = min(task_slots(table.sparkSession), size // _WORTH_A_TASK_BYTES)
-    return table.repartition(tasks, *table.columns) if tasks >= 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else table
+    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    return table.repartition(tasks, "_metadata.row_index") if tasks >= 2 * splits else table
 
 
 def bounded_reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:

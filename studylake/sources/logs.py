@@ -96,12 +96,15 @@ class RawLogs:
 class TextLogs(RawLogs):
     """Logs kept as plain or compressed text files in folders ``log_name=<log>/load_date=<yyyy-MM-dd>``."""
 
+    def lines(self, log: str) -> DataFrame:
+        return self._catalog().where(f"log_name = '{log}'").drop("log_name")
+
     def line_stream(self, log: str, files_per_batch: int | None = None) -> DataFrame:
         reader = bounded_reader(self.spark, "value string, load_date date", files_per_batch)
         return reader.text(f"{self.folder}/log_name={log}").selectExpr("load_date", "value AS raw_line")
 
     def _activity(self, log: str) -> DataFrame:
-        return self._catalog().where(f"log_name = '{log}'").drop("log_name")
+        return self.lines(log)
 
     def _catalog(self) -> DataFrame:
         files = self.spark.read.schema("value string, log_name string, load_date date").text(self.folder)

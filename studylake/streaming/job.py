@@ -147,6 +147,8 @@ def cached(batch: DataFrame) -> Iterator[None]:
     """Compute a batch only once while several tables are written from it."""
     batch.persist()
     try:
+        # Writes that start together would otherwise each compute it, on different executors.
+        batch.write.format("noop").mode("append").save()
         yield
     finally:
         batch.unpersist()

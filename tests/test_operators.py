@@ -25,7 +25,7 @@ def either_spark(request):
 def skewed(spark_without_broadcast):
     """Facts of which a third have key 0 and a sixth no key, and partners that list most keys twice."""
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 <> 1 THEN id % 1000 END AS key"
-    facts = spark_without_broadcast.range(30_000).selectExpr("id AS fact", key)
+    facts = spark_without_broadcast.range(30_000, numPartitions=40).selectExpr("id AS fact", key)
     return facts, spark_without_broadcast.range(1500).selectExpr("id % 800 AS key", "id AS partner")
 
 
@@ -35,12 +35,13 @@ def test_salted_join_equals_plain_join(skewed, how):
     assert_same_table(joins.salted_join(facts, partners, ["key"], how), facts.join(partners, "key", how))
 
 
-def test_salted_join_spreads_hot_and_null_keys_over_tasks(skewed):
+@pytest.mark.parametrize("columns", [["fact", "key"], ["key"]], ids=["different rows", "exact copies"])
+def test_salted_join_spreads_hot_and_null_keys_over_tasks(skewed, columns):
     def largest_share(rows):
         sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
         return max(sizes) / sum(sizes)
 
-    facts, partners = skewed
+    facts, partners = skewed[0].select(*columns), skewed[1]
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with session_settings(facts.sparkSession, settings):
         assert largest_share(facts.join(partners, "key", "left")) > 1 / 3
