@@ -165,10 +165,11 @@ def _load_buckets(call: Call) -> DataFrame:
     return loads.bucket_summary(call.warehouse)
 
 
-@command("quarantine", *_LOGS, "--warehouse")
+@command("quarantine", *_LOGS, "--warehouse", "--load-dates")
 def _quarantine(call: Call) -> DataFrame:
     """Keep the lines that the loads reject, and count them."""
-    return loads.quarantine_bad_lines(call.logs, call.warehouse).groupBy("log_name", "reason").count()
+    rejected = loads.quarantine_bad_lines(call.logs, call.warehouse, call.args.load_dates)
+    return rejected.groupBy("log_name", "reason").count()
 
 
 @command("member-wide", *_DAYS, "--with-history")

@@ -12,7 +12,7 @@ from studylake.functions.ratios import money_total
 from studylake.operators.joins import lookup_join
 from studylake.plans.log_quality import rejected_lines
 from studylake.session import run_together
-from studylake.sources.logs import TIE_BREAK, RawLogs
+from studylake.sources.logs import TIE_BREAK, RawLogs, delivered_on
 from studylake.sources.schemas import LOGS, UNDATED_LOGS
 from studylake.storage.appended import AppendedTable, Deliveries, Load
 from studylake.storage.partitioned import PartitionedTable
@@ -63,8 +63,8 @@ def _masked_profiles(logs: RawLogs, profiles: AppendedTable, load: Load) -> Data
     columns = [*LOGS["member"], "load_date"]
     records = logs.records("member", *columns, TIE_BREAK, load_dates=load.dates)
     masked = records.select(*columns, _profile_version(), F.sha2(TIE_BREAK, 256).alias("line"))
-    judged = lookup_join(masked, winners, ["version"], "left")
-    return judged.selectExpr(*columns, f"if(line <> winner, -1, {load.number}) AS {TIE_BREAK}")
+    with_winner = lookup_join(masked, winners, ["version"], "left")
+    return with_winner.selectExpr(*columns, f"if(line <> winner, -1, {load.number}) AS {TIE_BREAK}")
 
 
 def load_deliveries(logs: RawLogs, warehouse: Warehouse, deliveries: Mapping[str, Deliveries]) -> None:
@@ -142,8 +142,9 @@ def bucket_summary(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries)
 
 
-def quarantine_bad_lines(logs: RawLogs, warehouse: Warehouse) -> DataFrame:
-    """Store every line that the loads reject, in a folder per log and load date, and return the quarantine."""
+def quarantine_bad_lines(logs: RawLogs, warehouse: Warehouse, load_dates: Collection[str] | None = None) -> DataFrame:
+    """Store the rejected lines of all or some deliveries, in a folder per log and load date; return the quarantine."""
+    lines = logs.all_lines() if load_dates is None else logs.all_lines().where(delivered_on(load_dates))
     quarantine = PartitionedTable(warehouse.location / "quarantine", ["log_name", "load_date"])
-    quarantine.write(rejected_lines(logs.all_lines()))
+    quarantine.write(rejected_lines(lines))
     return quarantine.read()

@@ -49,7 +49,7 @@ def _undirected(edges: DataFrame, one: str, other: str) -> Lookup:
 def least_connected(edges: DataFrame, one: str, other: str) -> Lookup:
     """For each ``node`` that isn't the least of its connected group, that least node as ``root``.
 
-    Each pass hooks every node to its least smaller neighbour and contracts the resulting trees. The number of
+    Each pass hooks every node to its least smaller neighbour and merges each tree into its root. The number of
     nodes left at least halves every two passes.
     """
     remaining = _undirected(edges, one, other)

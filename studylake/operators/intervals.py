@@ -1,4 +1,4 @@
-"""Unions, coverage and overlap of integer intervals.
+"""Unions and overlap of integer intervals.
 
 ``reached_before`` and ``with_range_start`` sort each key's rows in one task. Callers first reduce a key to one row
 per position, or thin it out with ``group_nested``, so that its size depends on the axis and not on the traffic.
@@ -59,39 +59,6 @@ def overlap_length(starts: str, ends: str, start: str, end: str) -> Column:
     return F.expr(f"coalesce(aggregate({shared}, 0L, (total, length) -> total + length), 0)")
 
 
-def first_coverage(
-    rows: DataFrame, keys: Sequence[str], start: str, end: str, order: Sequence[str], block: int, blocks: int
-) -> DataFrame:
-    """The ``order`` columns of each interval that is the first to cover something, and the ``covered`` length.
-
-    Positions are non-negative, and ``order`` identifies a row. The axis is cut into ``blocks`` blocks, the last
-    one open-ended, and of equal pieces only the earliest is kept. A group therefore holds at most
-    ``block * (block + 1) / 2`` pieces within the usual length, however often its key occurs.
-    """
-    last = blocks - 1
-    numbers = f"sequence(least({start} DIV {block}, {last}), least(({end} - 1) DIV {block}, {last}))"
-    pieces = (
-        rows.where(f"{start} < {end}")
-        .withColumn("block", F.explode(F.expr(numbers)))
-        .groupBy(
-            *keys,
-            "block",
-            F.expr(f"greatest({start}, block * {block}) AS low"),
-            F.expr(f"if(block = {last}, {end}, least({end}, (block + 1) * {block})) AS high"),
-        )
-        .agg(F.min(F.struct(*order)).alias("owner"))
-    )
-    groups = pieces.groupBy(*keys, "block").agg(F.expr("sort_array(collect_list(struct(owner, low, high))) AS pieces"))
-    # Between two neighbouring cuts nothing starts or ends, so one piece owns the whole stretch.
-    stretches = groups.selectExpr("pieces", "sort_array(array_union(pieces.low, pieces.high)) AS cuts").selectExpr(
-        """inline(transform(cuts, (cut, i) -> struct(
-               get(filter(pieces, piece -> piece.low <= cut AND cut < piece.high), 0).owner AS owner,
-               get(cuts, i + 1) - cut AS length)))"""
-    )
-    owned = stretches.where("owner IS NOT NULL").select("owner.*", "length")
-    return owned.groupBy(*order).agg(F.sum("length").alias("covered"))
-
-
 def overlap_peaks(rows: DataFrame, keys: Sequence[str], start: str, end: str, width: int) -> DataFrame:
     """For each ``slot`` of ``width`` positions in which intervals start: ``starts``, ``peak`` and ``peak_at``.
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.functions.days import day_date, day_text
+from studylake.operators.coverage import first_coverage
 from studylake.operators.intervals import (
-    first_coverage,
     group_nested,
     merge_range_arrays,
     overlap_length,
@@ -16,7 +16,7 @@ from studylake.operators.intervals import (
     with_range_start,
 )
 from studylake.sources.messages import plays
-from studylake.storage.scratch import materialize
+from studylake.storage.scratch import materialize_measuring
 
 LEARNER_VIDEO = ["userid", "cwareid", "videoid"]
 VIDEO_TIMES = ["totaltime", "effecttime", "completetime"]
@@ -26,7 +26,6 @@ DAY_MILLIS = 86_400_000
 # Sketches keep 2^13 learners: they are exact below that, and about 1.1% off above.
 SKETCH_BITS = 13
 _NESTING_BLOCK_SECONDS = 120
-_COVERAGE_BLOCK_SECONDS = 240
 _PEAK_SLOT_MILLIS = 600_000
 
 
@@ -112,9 +111,9 @@ def watched_ranges(messages: DataFrame) -> DataFrame:
 def new_coverage(messages: DataFrame) -> DataFrame:
     """Every play with the seconds of its video that none of the learner's plays that arrived earlier covers."""
     arrival = ["arrived_at", "msg_partition", "msg_offset"]
-    rows = materialize(learner_plays(messages, *arrival))
-    blocks = LONGEST_VIDEO_SECONDS // _COVERAGE_BLOCK_SECONDS + 1
-    covered = first_coverage(rows, LEARNER_VIDEO, "ps", "pe", arrival, _COVERAGE_BLOCK_SECONDS, blocks)
+    rows, last_end = materialize_measuring(learner_plays(messages, *arrival), F.max("pe"))
+    intervals = rows.withColumn("owner", F.struct(*arrival)).withColumnsRenamed({"ps": "low", "pe": "high"})
+    covered = first_coverage(intervals, LEARNER_VIDEO, last_end).select("owner.*", "covered")
     return rows.join(covered, arrival, "left").selectExpr(
         "msg_partition", "msg_offset", *LEARNER_VIDEO, "ps", "pe", "coalesce(covered, 0) AS new_seconds"
     )

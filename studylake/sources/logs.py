@@ -18,7 +18,8 @@ TIE_BREAK = "tie_break"
 _LINES = "load_date date, raw_line string"
 
 
-def _delivered_on(load_dates: Collection[str]) -> Column:
+def delivered_on(load_dates: Collection[str]) -> Column:
+    """Whether a line came on one of the dates (``yyyy-MM-dd``). Spark can skip other files with it."""
     return F.col("load_date").isin([F.lit(date).cast("date") for date in load_dates])
 
 
@@ -68,7 +69,7 @@ class RawLogs:
         """See :meth:`RecordSource.records`. ``load_dates`` picks deliveries before any line is parsed."""
         lines = self.lines(log)
         if load_dates is not None:
-            lines = lines.where(_delivered_on(load_dates))
+            lines = lines.where(delivered_on(load_dates))
         if TIE_BREAK in columns:
             lines = lines.withColumn(TIE_BREAK, F.col("raw_line"))
         return on_days(json_records(lines, "raw_line", LOGS[log], columns or list(LOGS[log])), days)
@@ -80,7 +81,7 @@ class RawLogs:
         """
         lines = self.all_lines(logs)
         if load_dates is not None:
-            lines = lines.where(_delivered_on(load_dates) | F.col("log_name").isin(*UNDATED_LOGS))
+            lines = lines.where(delivered_on(load_dates) | F.col("log_name").isin(*UNDATED_LOGS))
         found: dict[str, dict[str, int]] = {log: {} for log in logs}
         for log, load_date, count in lines.groupBy("log_name", "load_date").count().collect():
             found[log][load_date.isoformat()] = count

@@ -72,19 +72,20 @@ class KafkaTopics:
     spark: SparkSession
     brokers: str
     messages_per_batch: int | None = None
+    connector: str = "kafka"
 
     def read(self, topic: str) -> DataFrame:
-        return kafka_messages(self.spark.read.format("kafka").options(**self._subscription(topic)).load())
+        return kafka_messages(self.spark.read.format(self.connector).options(**self._subscription(topic)).load())
 
     def stream(self, topic: str) -> DataFrame:
         bound = self.messages_per_batch or MESSAGES_PER_SLOT * task_slots(self.spark)
-        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", bound)
+        reader = self.spark.readStream.format(self.connector).option("maxOffsetsPerTrigger", bound)
         return kafka_messages(reader.options(**self._subscription(topic)).load())
 
     def publish(self, topic: str, entries: DataFrame) -> None:
         records = entries.selectExpr("CAST(msg_partition AS INT) AS partition", "payload AS value")
         options = {"kafka.bootstrap.servers": self.brokers, "kafka.acks": "all", "topic": topic}
-        records.write.format("kafka").options(**options).save()
+        records.write.format(self.connector).mode("append").options(**options).save()
 
     def _subscription(self, topic: str) -> dict[str, str]:
         return {

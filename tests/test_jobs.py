@@ -123,7 +123,8 @@ def test_sales_refresh_resumes_and_a_repeat_changes_nothing(logs, warehouse, awk
 
 
 def test_a_second_quarantine_run_doubles_nothing(logs, warehouse, awkward):
-    loads.quarantine_bad_lines(logs, warehouse)
+    first_delivery = loads.quarantine_bad_lines(logs, warehouse, ["2024-02-28"])
+    assert tuples(first_delivery, "log_name", "reason") == [("unheard_of", "not_object")]
     assert_as_defined(loads.quarantine_bad_lines(logs, warehouse), "log_quarantine", awkward)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from studylake.operators import graphs, intervals, joins, markov, timelines
 from studylake.operators.addresses import AddressBook
+from studylake.operators.coverage import first_coverage
 from studylake.operators.frequent import frequent_values
 from studylake.session import session_settings
 from tests import brute_force
@@ -95,13 +96,21 @@ def _span_frame(spark, spans):
     return spark.createDataFrame(spans, "number bigint, key bigint, first bigint, last bigint")
 
 
-def test_first_coverage_gives_each_position_to_the_earliest_interval(spark, spans):
+@pytest.mark.parametrize(("block", "most_cuts"), [(16, 20), (3, 4)], ids=["one step", "three steps"])
+def test_first_coverage_gives_each_position_to_the_earliest_interval(spark, spans, block, most_cuts):
     owners = {}
     for number, key, start, end in spans:
         for position in range(start, end):
             owners.setdefault((key, position), number)
-    covered = intervals.first_coverage(_span_frame(spark, spans), ["key"], "first", "last", ["number"], 16, 6)
-    assert dict(covered.collect()) == Counter(owners.values())
+    rows = _span_frame(spark, spans).toDF("owner", "key", "low", "high")
+    assert dict(first_coverage(rows, ["key"], 180, block, most_cuts).collect()) == Counter(owners.values())
+
+
+def test_first_coverage_is_exact_for_the_longest_possible_intervals(spark):
+    end = 2**63 - 1
+    spans = [(0, 10**12, 10**15), (1, 5, 10**12 + 7), (2, end - 3, end), (3, 0, end), (4, 9, end - 1)]
+    rows = spark.createDataFrame(spans, "owner int, low bigint, high bigint")
+    assert tuples(first_coverage(rows, [], end)) == list(enumerate([10**15 - 10**12, 10**12 - 5, 3, end - 10**15 + 2]))
 
 
 @pytest.mark.parametrize("gap", [0, 3])
