@@ -67,6 +67,12 @@ class VersionedTable:
         self._remove_superseded(current)
         self._commit(rows, 0, last + 1, 0, batch_id)
 
+    def superseded(self) -> list[str]:
+        """The folders of former versions, which no reader needs. Only the writer that made one ever removes it."""
+        committed = {_Segment.parse(name) for name in self._commits.find("[0-9]*")}
+        folders = [self._folder(segment) for segment in sorted(committed.difference(self._segments()))]
+        return [folder.path for folder in folders if folder.exists()]
+
     def _segments(self) -> list[_Segment]:
         """The segments that make up the current content, oldest first."""
         current: list[_Segment] = []

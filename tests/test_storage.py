@@ -110,6 +110,7 @@ def test_a_writer_removes_only_versions_that_it_wrote_itself(spark, folder):
         table.replace(spark.sql(f"SELECT {value} AS value"))
     assert earlier < set(folder.find("*=*"))
     assert len(folder.find("*=*")) == 3
+    assert [spark.read.parquet(path).first().value for path in table.superseded()] == [0, 3]
 
 
 def test_keyed_tables_apply_each_batch_once_and_fold_their_segments(spark, folder):
