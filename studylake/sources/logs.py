@@ -98,7 +98,7 @@ class TextLogs(RawLogs):
     """Logs kept as plain or compressed text files in folders ``log_name=<log>/load_date=<yyyy-MM-dd>``."""
 
     def lines(self, log: str) -> DataFrame:
-        return self._catalog().where(f"log_name = '{log}'").drop("log_name")
+        return self._files().where(F.col("log_name") == log).drop("log_name")
 
     def line_stream(self, log: str, files_per_batch: int | None = None) -> DataFrame:
         reader = bounded_reader(self.spark, "value string, load_date date", files_per_batch)
@@ -108,5 +108,8 @@ class TextLogs(RawLogs):
         return self.lines(log)
 
     def _catalog(self) -> DataFrame:
+        return self._files().where(~F.col("log_name").isin(*ACTIVITY_LOGS))
+
+    def _files(self) -> DataFrame:
         files = self.spark.read.schema("value string, log_name string, load_date date").text(self.folder)
         return files.selectExpr("log_name", "load_date", "value AS raw_line")

@@ -119,6 +119,7 @@ def test_logs_can_be_plain_or_compressed_text_files(spark, tmp_path):
     logs = TextLogs(spark, str(tmp_path))
     assert logs.deliveries(["payment", "base_ad"]) == {"payment": {"2024-02-28": 3, "2024-02-29": 3}, "base_ad": {}}
     assert tuples(logs.records("payment", "uid", "paymoney", load_dates=["2024-02-29"])) == [(4, Decimal("1.5"))]
+    assert tuples(logs.all_lines(), "log_name") == [("payment",)] * 6
     stream = logs.line_stream("payment").writeStream.format("memory").queryName("payment_lines")
     stream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/_checkpoint").start().awaitTermination()
     assert tuples(spark.table("payment_lines")) == tuples(logs.lines("payment"))
