@@ -42,9 +42,7 @@ def _hashes(keys: Sequence[np.ndarray]) -> np.ndarray:
     return hash_rows([keys[0], *keys[:0:-1]])
 
 
-def deal_counts(
-    shards: Shards, keys: Sequence[np.ndarray], counts: Sequence[np.ndarray | None]
-) -> dict[str, Any]:
+def deal_counts(shards: Shards, keys: Sequence[np.ndarray], counts: Sequence[np.ndarray | None]) -> dict[str, Any]:
     """In a task: sum counts by (model, *symbols) and address the sums to their shards. ``None`` stands for zeros."""
     hashes = _hashes(keys)
     # Any order that brings equal n-grams together will do. In this one the first symbols take almost no space.
@@ -119,14 +117,15 @@ class KneserNey:
                 blocks = counted.where("cell IS NOT NULL").select("cell", "block")
         return cls(tuple(tables), tuple(found))
 
-    def probabilities(self, grams: Sequence[np.ndarray], model: int = 0) -> np.ndarray:
+    def probabilities(self, grams: Sequence[np.ndarray], model: int = 0, alphabet: int | None = None) -> np.ndarray:
         """In a task: the probability of each n-gram's last symbol after the others.
 
-        All symbols that the model has never seen count as one more symbol.
+        The last resort is an even choice out of an ``alphabet`` of so many symbols. By default that has the symbols
+        which the model has seen, and one more that stands for all others.
         """
         suffixes = contexts = mix(np.array([model]))
         rows, of_context = self.tables[0].lookup(contexts)
-        probability = 1 / (rows[0, 2:].sum() + 1)
+        probability = 1 / (alphabet or rows[0, 2:].sum() + 1)
         for length in range(1, self.order + 1):
             discount = np.array([0, *self.discounts[length][model]])
             # A context that was never seen leaves the shorter one's estimate as it is.

@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.llm import quality
+from studylake.llm.decontamination import BenchmarkIndex
 from studylake.llm.jaccard_join import JoinSettings, similarity_classes
+from studylake.llm.language_id import LanguageModels
+from studylake.llm.packing import PackSettings, pack_pieces
 from studylake.llm.perplexity import WordModel
+from studylake.llm.site_style import extract_main_text
 from studylake.llm.substring_dedup import remove_repeated_spans
+from studylake.llm.toxicity import ToxicityModel
+from studylake.llm.url_filter import judge_urls, site_rules, unwanted_host_rules
+from studylake.operators.joins import Lookup
+
+SITES = """
+    SELECT * FROM VALUES
+        ('block', 'net', '/'),
+        ('allow', 'example.net', '/en/'),
+        ('block', 'example.com', '/de/'),
+        ('allow', 'org', '/fr/') AS sites (action, host, path)
+"""
+TOXIC_FROM = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -20,6 +38,24 @@ def _held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds == fold
 
 
+def pack_settings() -> PackSettings:
+    """Sequences of 4,096 tokens of the word-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return PackSettings(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's verdict: that of the longest site ``rule`` that fits, or else that of a ``pattern`` for its host."""
+    rules = site_rules(spark.sql(SITES), priority=1).unionByName(unwanted_host_rules(spark))
+    return judge_urls(_table(spark, folder, "pages", "page_id", "url"), rules).selectExpr(
+        "page_id",
+        "host",
+        "path",
+        "if(priority = 1, rule, NULL) AS rule",
+        "verdict",
+        "if(priority = 1, NULL, rule) AS pattern",
+    )
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a word trigram model and a unigram baseline, both of nine tenths."""
     docs = _table(spark, folder, "documents", "doc_id", "text").withColumn("held_out", _held_out(10, 0))
@@ -36,6 +72,45 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Each place where a document holds a benchmark item, with their similarity. Clean documents have no row."""
+    index = BenchmarkIndex.build(_table(spark, folder, "benchmark", "item_id", "text"))
+    return index.mark(_table(spark, folder, "documents", "doc_id", "text")).select("doc_id", F.inline("matches"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article as plain text, and its length in code points."""
+    pages = _table(spark, folder, "pages", "page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic and its toxic passages, learned from three quarters of the labels."""
+    docs = _table(spark, folder, "documents", "doc_id", "text").withColumn("held_out", _held_out(4, 2))
+    labels = _table(spark, folder, "labels", "doc_id", "toxic").where(~_held_out(4, 2)).distinct()
+    training = docs.where("NOT held_out")
+    model = ToxicityModel.fit(Lookup.of(labels).join_to(training, ["doc_id"], stored=training))
+    predicted = f"int(toxicity >= {TOXIC_FROM}) AS predicted"
+    return model.score(docs).selectExpr("doc_id", "held_out", "toxicity AS score", predicted, "toxic_passages")
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's most likely language and how sure that is, learned from two thirds of the documents."""
+    docs = _table(spark, folder, "documents", "doc_id", "text", "lang").withColumn("held_out", _held_out(3, 1))
+    identified = LanguageModels.fit(docs.where("NOT held_out")).identify(docs.drop("lang"))
+    return identified.selectExpr(
+        "doc_id", "held_out", "best_language AS lang_pred", "confidence AS score", "cross_entropy", "rejected"
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a checksum of its token ids."""
+    pieces = pack_pieces(_table(spark, folder, "documents", "doc_id", "text"), pack_settings())
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "curve_key"
+    )
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main measurements and failure bits, and whether the base and the standard policy reject it."""
     ledger = quality.apply_policy(quality.build_ledger(_table(spark, folder, "documents", "doc_id", "text")))

@@ -119,9 +119,9 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(text_column()))).first()[0] or 0
 
 
-def row_key() -> Column:
-    """128 bits that stand for a row's ``doc_id`` and ``text``. It is never null, and copies of a text differ in it."""
-    return F.struct(F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(text_column()).alias("text_hash"))
+def row_key(id_name: str = "doc_id", text_name: str = "text") -> Column:
+    """128 bits that stand for a row's id and text. It is never null, and copies of a text differ in it."""
+    return F.struct(F.xxhash64(id_name).alias("id_hash"), F.xxhash64(text_column(text_name)).alias("text_hash"))
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

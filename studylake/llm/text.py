@@ -108,10 +108,10 @@ class Words:
         return cls.of_runs(data, bounds, ~is_space(data))
 
     @classmethod
-    def normalized(cls, texts: list[str]) -> Words:
-        """Runs of letters, marks and digits in lower case, without punctuation. Positions count code points."""
-        points, bounds = code_points(texts)
-        folded = folding("LMN")[points]
+    def normalized(cls, texts: pa.Array, classes: str = "LMN") -> Words:
+        """Runs of letters, marks and digits, or of other Unicode classes, in lower case. Positions count code points."""
+        points, bounds = code_points(decoded(texts))
+        folded = folding(classes)[points]
         return cls.of_runs(folded, bounds, folded > 0)
 
     @cached_property
