@@ -34,7 +34,6 @@ _STEM_LETTERS = 5
 # Pseudo-counts of (toxic, clean) texts for a marker, and their sum for a neutral word, which has the corpus's shares.
 _MARKER_PRIOR = (2.0, 0.5)
 _NEUTRAL_PRIOR_SIZE = 30.0
-_LEAST_LOG_ODDS = 0.25
 _LEAST_PENALTY = 0.01
 _SKETCH_HASHES = 8
 _OWN_SKETCH_HASHES = 5
@@ -76,7 +75,8 @@ def maximal_segments(hits: Iterable[tuple[int, float]], penalty: float) -> list[
 
 def _tokens(words: Words) -> np.ndarray:
     """Two rows of hashes: each word and its stem."""
-    return np.stack([words.hashes, span_hashes(words.data, words.starts, np.minimum(words.ends, words.starts + _STEM_LETTERS))])
+    stems = span_hashes(words.data, words.starts, np.minimum(words.ends, words.starts + _STEM_LETTERS))
+    return np.stack([words.hashes, stems])
 
 
 def _log_evidence(toxic: np.ndarray, clean: np.ndarray, prior: tuple[float, float]) -> np.ndarray:
@@ -107,10 +107,12 @@ class _Prior:
         return _logistic(log_factors + np.log(self.marker_share / (1 - self.marker_share)))
 
     def log_odds(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+        """Positive for the tokens that are more likely markers than not, and 0 for all others."""
         toxic, clean = np.maximum(toxic, 0), np.maximum(clean, 0)
         marker = self.is_marker(self.log_bayes_factors(toxic, clean))
-        share = marker * (toxic + _MARKER_PRIOR[0]) / (toxic + clean + sum(_MARKER_PRIOR)) + (1 - marker) * self.toxic_share
-        return np.log(share / (1 - share) * (1 - self.toxic_share) / self.toxic_share)
+        as_marker = (toxic + _MARKER_PRIOR[0]) / (toxic + clean + sum(_MARKER_PRIOR))
+        share = marker * as_marker + (1 - marker) * self.toxic_share
+        return np.log(np.maximum(share / (1 - share) * (1 - self.toxic_share) / self.toxic_share, 1)) * (marker > 0.5)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -143,14 +145,14 @@ class Lexicon:
     def fit(cls, counts: DataFrame) -> Lexicon:
         toxic, clean, tokens = np.array(counts.groupBy("toxic", "clean").count().collect(), np.int64).reshape(-1, 3).T
         prior = _Prior.fit(toxic, clean, tokens)
-        scoring = prior.log_odds(toxic, clean) >= _LEAST_LOG_ODDS
+        scoring = prior.log_odds(toxic, clean) > 0
         others = [((count * tokens)[~scoring].sum() + 1) / (count @ tokens + 1) for count in (clean, toxic)]
         # Rough, but it spares the transfer of nearly all tokens that don't score.
         least_share = (toxic / (toxic + clean))[scoring].min(initial=np.inf)
         likely = counts.where(F.expr("toxic / (toxic + clean)") >= least_share)
         likely = likely.where(F.col("toxic") >= int(toxic[scoring].min(initial=toxic.max(initial=0))))
         found = np.array(likely.select("token", "toxic", "clean").collect(), np.int64).reshape(-1, 3)
-        found = found[prior.log_odds(found[:, 1], found[:, 2]) >= _LEAST_LOG_ODDS]
+        found = found[prior.log_odds(found[:, 1], found[:, 2]) > 0]
         hashes, toxic, clean = found[np.argsort(found[:, 0].astype(np.uint64))].T
         log_odds = [prior.log_odds(toxic, clean - 1), prior.log_odds(toxic - 1, clean), prior.log_odds(toxic, clean)]
         return cls(hashes.astype(np.uint64), np.stack(log_odds), max(np.log(others[0] / others[1]), _LEAST_PENALTY))
@@ -164,7 +166,7 @@ class Lexicon:
         hits = np.flatnonzero(is_known.any(axis=0))
         variant = -1 if left_out is None else left_out[np.searchsorted(words.offsets, hits, "right") - 1]
         scores = (self.log_odds[variant, at[:, hits] * is_known[:, hits]] * is_known[:, hits]).max(axis=0)
-        hits, scores = hits[scores >= _LEAST_LOG_ODDS], scores[scores >= _LEAST_LOG_ODDS].tolist()
+        hits, scores = hits[scores > 0], scores[scores > 0].tolist()
         by_text = np.searchsorted(hits, words.offsets)
         in_text = (hits - words.offsets[owners_of(by_text)]).tolist()
         found = [maximal_segments(zip(in_text[a:b], scores[a:b]), self.penalty) for a, b in pairwise(by_text.tolist())]
@@ -176,20 +178,22 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ExtremeValueLaw:
-    """In ``n`` clean words, ``rate * n * exp(-decay * s)`` segments are expected to score ``s`` or more."""
+    """In ``n`` clean words, ``rate * n * exp(-decay * s)`` segments are expected to score ``least + s`` or more."""
 
     rate: float
     decay: float
+    least: float
 
     @classmethod
     def fit(cls, clean_scores: np.ndarray, clean_words: int) -> ExtremeValueLaw:
-        """From all segments of clean texts. With few of them, the decay stays near 1, as true log-odds would have it."""
-        decay = (len(clean_scores) + 10) / ((clean_scores - _LEAST_LOG_ODDS).sum() + 10)
-        return cls((len(clean_scores) + 1) / (clean_words + 1) * np.exp(decay * _LEAST_LOG_ODDS), decay)
+        """From all segments of clean texts. With few of them, the decay stays near 1, that of true log-odds."""
+        least = clean_scores.min() if len(clean_scores) else 0.0
+        decay = (len(clean_scores) + 10) / ((clean_scores - least).sum() + 10)
+        return cls((len(clean_scores) + 1) / (clean_words + 1), decay, least)
 
     def log_p_values(self, scores: np.ndarray, offsets: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """For each segment, the log probability that a clean text as long as its own has one as good."""
-        log_expected = np.log(self.rate * n_words[owners_of(offsets)]) - self.decay * scores
+        log_expected = np.log(self.rate * n_words[owners_of(offsets)]) - self.decay * (scores - self.least)
         return np.minimum(log_expected, np.log(-np.expm1(-np.exp(np.maximum(log_expected, -30)))))
 
 
@@ -197,19 +201,33 @@ def _evidence(log_p_values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.log1p(-totals(log_p_values, offsets))
 
 
-def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """The intercept and slope of a rising logistic curve, with Platt's softened labels."""
-    if not toxic.any():
-        return -np.inf, 0.0
-    targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    inputs, curve = np.column_stack([np.ones(len(evidence)), evidence]), np.zeros(2)
-    for _ in range(100):
-        fitted = _logistic(inputs @ curve)
-        curvature = (inputs.T * weights * fitted * (1 - fitted)) @ inputs + 1e-3 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - fitted)))
-        curve += step / max(1, np.abs(step).max())
-    share = np.average(targets, weights=weights)
-    return tuple(curve) if curve[1] > 0 else (np.log(share / (1 - share)), 0.0)
+@dataclass(frozen=True)
+class Curve:
+    """A logistic curve from evidence to probability, above a ``floor`` for toxic texts that no word gives away."""
+
+    floor: float = 0.0
+    intercept: float = -np.inf
+    slope: float = 0.0
+
+    @classmethod
+    def fit(cls, evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> Curve:
+        """By Newton steps on Platt's softened labels. A toxic text counts as far as the floor doesn't explain it."""
+        if not toxic.any():
+            return cls()
+        targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
+        share = np.average(targets, weights=weights)
+        inputs, line, floor = np.column_stack([np.ones(len(evidence)), evidence]), np.zeros(2), share / 10
+        for _ in range(200):
+            fitted = _logistic(inputs @ line)
+            explained = weights * np.where(toxic, 1 - floor / (floor + (1 - floor) * fitted), 1)
+            floor = max(1 - explained.sum() / weights.sum(), 1e-9)
+            curvature = (inputs.T * explained * fitted * (1 - fitted)) @ inputs + 1e-3 * np.eye(2)
+            step = np.linalg.solve(curvature, inputs.T @ (explained * (targets - fitted)))
+            line += step / max(1, np.abs(step).max())
+        return cls(floor, *line) if line[1] > 0 else cls(floor=share)
+
+    def __call__(self, evidence: np.ndarray) -> np.ndarray:
+        return self.floor + (1 - self.floor) * _logistic(self.intercept + self.slope * evidence)
 
 
 def _sketch(rows: pa.RecordBatch) -> dict[str, Any]:
@@ -243,8 +261,7 @@ class ToxicityModel:
 
     lexicon: Lexicon
     law: ExtremeValueLaw
-    intercept: float
-    slope: float
+    curve: Curve
 
     @classmethod
     def fit(cls, examples: DataFrame, bytes_per_label: int = 48 << 20) -> ToxicityModel:
@@ -266,7 +283,7 @@ class ToxicityModel:
         offsets, toxic = offsets_of([len(text.scores) for text in texts]), toxic > 0
         law = ExtremeValueLaw.fit(scores[~toxic[owners_of(offsets)]], n_words[~toxic].sum())
         evidence = _evidence(law.log_p_values(scores, offsets, n_words), offsets)
-        return cls(lexicon, law, *_fit_curve(evidence, toxic, 1 / rates))
+        return cls(lexicon, law, Curve.fit(evidence, toxic, 1 / rates))
 
     def score(self, docs: DataFrame, significance: float = 0.01) -> DataFrame:
         """Every row with its ``toxicity`` (0 to 1) and ``toxic_passages``. Columns of these names are replaced.
@@ -284,9 +301,10 @@ class ToxicityModel:
         first, last, scores, offsets = self.lexicon.segments(words)
         log_p_values = self.law.log_p_values(scores, offsets, words.counts)
         base, p_values = words.bounds[owners_of(offsets)], np.exp(log_p_values)
-        passages = to_structs(start=words.starts[first] - base, end=words.ends[last] - base, score=scores, p_value=p_values)
+        starts, ends = words.starts[first] - base, words.ends[last] - base
+        passages = to_structs(start=starts, end=ends, score=scores, p_value=p_values)
         significant = p_values <= significance
         return {
-            "toxicity": _logistic(self.intercept + self.slope * _evidence(log_p_values, offsets)),
+            "toxicity": self.curve(_evidence(log_p_values, offsets)),
             "toxic_passages": to_lists(passages.filter(significant), offsets_of(significant)[offsets]),
         }
