@@ -56,12 +56,15 @@ class Location:
             stream.close()
 
     def create_text(self, content: str) -> None:
+        self.create(content.encode())
+
+    def create(self, content: bytes) -> None:
         """Create a small file that appears complete or not at all."""
         folder, _, name = self.path.rpartition("/")
         draft = Location(self.spark, f"{folder}/.{name}.{uuid4().hex}")
         stream = self.file_system.create(draft.hadoop_path)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self.file_system.rename(draft.hadoop_path, self.hadoop_path):

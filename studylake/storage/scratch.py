@@ -6,9 +6,13 @@ optimizer its real size and survives the loss of any executor.
 
 from __future__ import annotations
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from importlib.resources import files
 from typing import Any
 from uuid import uuid4
 
@@ -39,6 +43,25 @@ def scratch_folder(spark: SparkSession) -> Location:
     return folder
 
 
+@cache
+def ship_library(spark: SparkSession) -> None:
+    """Let executors import the library even if it is installed only where the application was started."""
+    name = __package__.partition(".")[0]
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as entries:
+        waiting = [(name, files(name))]
+        while waiting:
+            path, entry = waiting.pop()
+            if entry.is_dir():
+                waiting += [(f"{path}/{child.name}", child) for child in entry.iterdir()]
+            elif path.endswith(".py"):
+                entries.writestr(path, entry.read_bytes())
+    folder = scratch_folder(spark)
+    target = folder / f"{folder.hadoop_path.getName()}.zip"
+    target.create(archive.getvalue())
+    spark.sparkContext.addPyFile(target.hadoop_path.toUri().toString())
+
+
 def _write_and_read(frame: DataFrame, folder: Location) -> DataFrame:
     frame.write.mode("append").parquet(folder.path)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
