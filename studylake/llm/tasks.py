@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from functools import cache
-from importlib.resources import files
 from itertools import pairwise
 from typing import Any
 
@@ -21,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from studylake.llm.arrays import offsets_of, run_offsets
 from studylake.session import session_settings
-from studylake.storage.scratch import materialize, materialized, scratch_folder
+from studylake.storage.scratch import materialize, materialized, ship_library
 
 CHUNK_BYTES = 2 << 20
 ROW_KEY_TYPE = "struct<id_hash: bigint, text_hash: bigint>"
@@ -39,29 +35,6 @@ Store = Callable[[DataFrame], DataFrame]
 """Computes a frame once and returns the stored copy."""
 
 
-@cache
-def _ship_library(spark: SparkSession) -> None:
-    """Let executors import the library even if it is installed only where the application was started."""
-    name = __package__.partition(".")[0]
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as entries:
-        waiting = [(name, files(name))]
-        while waiting:
-            path, entry = waiting.pop()
-            if entry.is_dir():
-                waiting += [(f"{path}/{child.name}", child) for child in entry.iterdir()]
-            elif path.endswith(".py"):
-                entries.writestr(path, entry.read_bytes())
-    folder = scratch_folder(spark)
-    target = folder / f"{folder.hadoop_path.getName()}.zip"
-    stream = target.file_system.create(target.hadoop_path)
-    try:
-        stream.write(archive.getvalue())
-    finally:
-        stream.close()
-    spark.sparkContext.addPyFile(target.uri)
-
-
 def _chunks(batch: pa.RecordBatch, sized_by: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Slices of about ``chunk_bytes``. A row is never cut, however long it is."""
     starts = offsets_of(pc.binary_length(batch[sized_by]).fill_null(0).to_numpy())[:-1]
@@ -70,7 +43,7 @@ def _chunks(batch: pa.RecordBatch, sized_by: str, chunk_bytes: int) -> Iterator[
 
 
 def _typed(spark: SparkSession, kernel: Kernel, schema: str) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
-    _ship_library(spark)
+    ship_library(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return lambda rows: pa.RecordBatch.from_pydict(dict(kernel(rows)), arrow_schema)
 
