@@ -13,7 +13,7 @@ The index is built by tasks in parts of bounded size, which workers map into mem
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, pairwise
@@ -77,7 +77,7 @@ def simhashes(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, end
     return fingerprints.view(np.uint64).ravel()
 
 
-def _mask(bits: Any) -> np.uint64:
+def _mask(bits: Iterable[int]) -> np.uint64:
     return np.uint64(sum(1 << bit for bit in bits))
 
 
@@ -191,8 +191,20 @@ def _promising_windows(gain: np.ndarray, offsets: np.ndarray, size: int) -> Iter
         yield starts[first : first + step], ends[first : first + step]
 
 
+def _best_apart(starts: np.ndarray, ends: np.ndarray, items: np.ndarray, similarities: np.ndarray) -> list[int]:
+    """From the most similar window down, those that overlap no window already taken for the same item."""
+    chosen, taken = [], set()
+    for window in np.lexsort((starts, -similarities)).tolist():
+        item, span = int(items[window]), range(starts[window], ends[window])
+        # An item's windows in one text are equally long, so two that overlap do so at an end.
+        if (item, span[0]) not in taken and (item, span[-1]) not in taken:
+            chosen.append(window)
+            taken.update((item, place) for place in span)
+    return chosen
+
+
 def _search_part(part: Arrays, settings: MatchSettings, shingles: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """The start, end, item and similarity of the best of each run of overlapping windows that match one item."""
+    """The start, end, item and similarity of each match."""
     weights, is_known = _weights(part["known"], part["known_weights"], shingles)
     # A window with less than `percent` of its weight in the benchmark can't pass verification and needs no fingerprint.
     gain = offsets_of(weights * (100 * is_known - settings.percent))
@@ -204,11 +216,8 @@ def _search_part(part: Arrays, settings: MatchSettings, shingles: np.ndarray, of
                 overlap, union = _overlap_and_union(part, shingles, weights, starts[windows], ends[windows], items)
                 passes = 100 * overlap >= settings.percent * union
                 found.append([column[passes] for column in (starts[windows], ends[windows], items, overlap / union)])
-    starts, ends, items, similarities = columns = [np.concatenate(column) for column in zip(*found)]
-    order = np.lexsort((starts, items))
-    opens_run = np.ones(len(order), bool)
-    opens_run[1:] = (np.diff(items[order]) != 0) | (starts[order[1:]] >= ends[order[:-1]])
-    best = order[np.lexsort((-similarities[order], np.cumsum(opens_run)))][opens_run]
+    columns = [np.concatenate(column) for column in zip(*found)]
+    best = _best_apart(*columns)
     return [column[best] for column in columns]
 
 
