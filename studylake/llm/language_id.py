@@ -79,7 +79,9 @@ class Calibration:
         if len(truth) < _FEWEST_PIECES:
             return cls((np.inf,) * n_languages)
         seen = np.bincount(truth, lengths, n_languages)
-        usual = np.where(seen > 0, np.bincount(truth, bits[own], n_languages) / np.maximum(seen, 1), np.inf)
+        usual = np.bincount(truth, bits[own], n_languages) / np.maximum(seen, 1)
+        # A language without held-back texts is judged like the hardest one that has some.
+        usual[seen == 0] = usual.max()
         excess = bits[own] / lengths - usual[truth]
         # Multiplied by the length, the squared excess is linear in it, and short pieces don't drown the long ones.
         line = np.linalg.lstsq(np.column_stack([lengths, np.ones(len(lengths))]), excess**2 * lengths, rcond=None)[0]
