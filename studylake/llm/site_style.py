@@ -36,6 +36,8 @@ _LEAST_PAGE_SHARE = 0.01
 _UNSEEN_PAGES = 4
 _ATTENUATION = 0.9
 _MOSTLY_LINKS = 0.8
+# A template accompanies the main node on most of its pages. What is rarer may just be part of a much copied article.
+_TEMPLATE_SHARE = 0.6
 
 _FEATURES = (
     "host string, node bigint, parent bigint, depth int, label string, is_furniture boolean, "
@@ -52,7 +54,8 @@ class Rating(NamedTuple):
 
     importance: float = 1.0
     content: float = 1.0
-    mean_chars: float | None = None
+    mean_chars: float = 0.0
+    pages: float = 0.0
 
 
 _UNRATED = Rating()
@@ -154,15 +157,25 @@ def _weights(nodes: list[Node], ratings: Mapping[Node, Rating]) -> dict[Node, fl
     """How much important prose each container holds, on this page and on the host's average page."""
     weights = dict.fromkeys(nodes, 0.0)
     for node in reversed(nodes):
-        importance, content, mean_chars = ratings[node]
+        importance, content, mean_chars, pages = ratings[node]
         if node.chars:
-            amount = (node.chars + (node.chars if mean_chars is None else mean_chars)) / 2
+            amount = (node.chars + (mean_chars if pages else node.chars)) / 2
             weights[node] += amount * (1 - node.link_chars / node.chars) * importance * content
         if _is_paragraph(node):
             weights[node.parent] += weights.pop(node)
     return weights
 
 
+def _main_node(page: Page, weights: Mapping[Node, float], furniture: set[Node]) -> Node:
+    """The weightiest container. If the markup declares a main part that has a headline, those within it come first."""
+    declared = set()
+    for node in page.nodes:
+        if (node.tag in ("article", "main") or node.parent in declared) and node not in furniture:
+            declared.add(node)
+    is_headed = any(block.tag == "h1" and block.node in declared for block in page.blocks)
+    return max(weights, key=lambda node: (is_headed and node in declared and weights[node] > 0, weights[node]))
+
+
 def _article_range(page: Page, main: Node, weights: Mapping[Node, float], is_kept: list[bool]) -> range:
     """The blocks from the article's headline to its last part."""
     top = main
@@ -189,14 +202,9 @@ def main_text(page: Page, site: Mapping[int, Rating], threshold: float = NOISE_T
     """A page's article, one block per line, given the ratings of its host's nodes."""
     dropped, ratings = _furniture(page), {node: site.get(node.key, _UNRATED) for node in page.nodes}
     weights = _weights([node for node in page.nodes if node not in dropped], ratings)
-    declared = set()
-    for node in page.nodes:
-        if node.tag in ("article", "main") or node.parent in declared:
-            declared.add(node)
-    headed = _with_ancestors([block.node for block in page.blocks if block.tag == "h1" and block.node not in dropped])
-    is_declared = bool(declared & headed)
-    main = max(weights, key=lambda node: (is_declared and node in declared and weights[node] > 0, weights[node]))
-    trunk = _with_ancestors([main])
+    main = _main_node(page, weights, dropped)
+    trunk, least_pages = _with_ancestors([main]), _TEMPLATE_SHARE * ratings[main].pages
+    ratings = {node: rating if rating.pages >= least_pages else _UNRATED for node, rating in ratings.items()}
     for node in page.nodes:
         is_noise = node.tag == "article" or ratings[node].importance < threshold
         if node.parent in dropped or is_noise and node not in trunk:
