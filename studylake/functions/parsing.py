@@ -6,9 +6,12 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 # Spark hands very small and very large JSON numbers over in exponent form, so that form is accepted too.
 _DECIMAL = r"^-?\d+(\.\d+)?(E-?\d{1,3})?\z"
+MONEY_TYPE = DecimalType(10, 4)
+SCORE_TYPE = DecimalType(4, 1)
 _TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _OCTET = r"(?:[01]?\d?\d|2[0-4]\d|25[0-5])"
 _IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
@@ -37,18 +40,18 @@ def integer(column: str) -> Column:
     return F.coalesce(optional_integer(column), F.lit(0))
 
 
-def _decimal(column: str, data_type: str) -> Column:
-    return F.expr(f"CASE WHEN {column} RLIKE r'{_DECIMAL}' THEN try_cast({column} AS {data_type}) END")
+def _decimal(column: str, data_type: DecimalType) -> Column:
+    return F.expr(f"CASE WHEN {column} RLIKE r'{_DECIMAL}' THEN try_cast({column} AS {data_type.simpleString()}) END")
 
 
 def money(column: str) -> Column:
     """A plain decimal rounded half up to four places; null if it is unreadable or a million or more."""
-    return _decimal(column, "DECIMAL(10,4)")
+    return _decimal(column, MONEY_TYPE)
 
 
 def score(column: str) -> Column:
     """A plain decimal rounded half up to one place; null if it is unreadable or a thousand or more."""
-    return _decimal(column, "DECIMAL(4,1)")
+    return _decimal(column, SCORE_TYPE)
 
 
 def score_or_zero(column: str) -> Column:

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from studylake.sources.schemas import Schema
 
@@ -31,6 +32,16 @@ def from_json_sql(text: str, data_type: str) -> str:
     return f"from_json({text}, '{data_type}', map({options}))"
 
 
+def _rounded_once(found: str, text: str, key: str, data_type: DecimalType) -> str:
+    """SQL for a key's text, read again as a decimal if it lies exactly halfway between two values of that type.
+
+    An unquoted number has passed through a double, which may have moved it onto that point from either side.
+    """
+    halfway = rf"^-?\d+\.(\d{{{data_type.scale}}}5|\d+E-\d)\z"
+    exact = from_json_sql(text, f"`{key}` {data_type.simpleString()}")
+    return f"CASE WHEN {found} RLIKE r'{halfway}' THEN string({exact}.`{key}`) ELSE {found} END"
+
+
 def parse_json(lines: DataFrame, text: str, schema: Schema, columns: Sequence[str]) -> DataFrame:
     """``columns`` of every line, good or bad, plus ``is_record``: whether the line is one JSON object.
 
@@ -43,6 +54,8 @@ def parse_json(lines: DataFrame, text: str, schema: Schema, columns: Sequence[st
     record = from_json_sql(text, ", ".join(f"`{key}` string" for key in (*keys, "_unparsed")))
     second_look = first_look.selectExpr("*", f"CASE WHEN coalesce({found}) IS NULL THEN {record} END AS _record")
     texts = {key: f"coalesce(_found_{key}, _record.`{key}`)" for key in keys}
+    for field in (schema[name] for name in dict.fromkeys(columns) if name in schema and schema[name].rounded_to):
+        texts |= {key: _rounded_once(texts[key], text, key, field.rounded_to) for key in field.keys}
     is_record = f"coalesce({found}) IS NOT NULL OR (_record IS NOT NULL AND _record._unparsed IS NULL)"
     return _convert(second_look, texts, is_record, schema, columns)
 

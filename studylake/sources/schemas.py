@@ -7,6 +7,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column
+from pyspark.sql.types import DecimalType
 
 from studylake.functions import parsing
 from studylake.functions.labels import platform_name, registration_source_name
@@ -14,24 +15,25 @@ from studylake.functions.masking import mask_name, mask_password, mask_phone
 
 
 class Field(NamedTuple):
-    """How one column is made from the raw text of one or more keys."""
+    """How one column is made from the raw text of one or more keys, and the type that it is ``rounded_to``."""
 
     read: Callable[..., Column]
     keys: tuple[str, ...]
+    rounded_to: DecimalType | None = None
 
 
 Schema = dict[str, Field]
 
 
-def _fields(read: Callable[[str], Column], names: str) -> Schema:
-    return {name: Field(read, (name,)) for name in names.split()}
+def _fields(read: Callable[[str], Column], names: str, rounded_to: DecimalType | None = None) -> Schema:
+    return {name: Field(read, (name,), rounded_to) for name in names.split()}
 
 
 _int = partial(_fields, parsing.integer)
 _optional_int = partial(_fields, parsing.optional_integer)
 _text = partial(_fields, parsing.text)
-_money = partial(_fields, parsing.money)
-_score = partial(_fields, parsing.score)
+_money = partial(_fields, parsing.money, rounded_to=parsing.MONEY_TYPE)
+_score = partial(_fields, parsing.score, rounded_to=parsing.SCORE_TYPE)
 _time = partial(_fields, parsing.utc_time)
 
 _SITE = _fields(parsing.non_empty_text, "dn")
@@ -114,7 +116,7 @@ _QUIZ_CATALOG_FIELDS: dict[str, Schema] = {
     ),
     "question": (
         _int("questionid parentid questypeid quesviewtype optnum")
-        | _fields(parsing.score_or_zero, "score splitscore")
+        | _fields(parsing.score_or_zero, "score splitscore", parsing.SCORE_TYPE)
         | _text("content answer analysis limitminute status lecture modifystatus attanswer questag")
         | _text("vanalysisaddr difficulty quesskill vdeoaddr")
     ),
