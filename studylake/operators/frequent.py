@@ -14,7 +14,7 @@ SMALLEST_SHARE = 0.001
 
 
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
-    """``value`` and estimated count ``num`` of the non-null values with about ``min_share`` of the rows or more.
+    """``value``, estimated count ``num`` and ``share`` of the non-null values with about ``min_share`` or more.
 
     Each task keeps a frequent-items sketch, and the sketches are merged in two steps. The result has at most
     ``1 / min_share`` rows.
@@ -31,5 +31,5 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     return (
         merged.select("total", F.inline("top"))
         .where(F.col("count") >= F.col("total") * min_share)
-        .selectExpr("item AS value", "count AS num")
+        .selectExpr("item AS value", "count AS num", "count / total AS share")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,10 +109,14 @@ def lookup_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str
     return Lookup.of(other).join_to(facts, on, how)
 
 
+def _hot_shares(rows: DataFrame, value: Column) -> dict:
+    least = max(1 / (_SALTS_PER_SLOT * task_slots(rows.sparkSession)), SMALLEST_SHARE)
+    return {row.value: row.share for row in frequent_values(rows, value, least).collect()}
+
+
 def hot_values(rows: DataFrame, value: Column) -> list:
     """The values, a thousand at most, whose rows would make one task much slower than the others."""
-    share = max(1 / (_SALTS_PER_SLOT * task_slots(rows.sparkSession)), SMALLEST_SHARE)
-    return [row.value for row in frequent_values(rows, value, share).collect()]
+    return list(_hot_shares(rows, value))
 
 
 def salted_join(
@@ -125,8 +130,8 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads the hot keys of ``facts``, null ones too, over the whole cluster.
 
-    Only the partners of hot keys are copied, once per salt. A row's salt is a hash of its content and its input
-    partition: exact copies are spread too, and a retried task sends every row to the same place again.
+    A hot key gets salts in proportion to its rows, and only its partners are copied, once per salt. A row's salt is a
+    hash of its content and its input partition: exact copies are spread too, and a retried task does the same again.
 
     Hot keys are found in one more pass over ``stored``, or else over ``facts``. A stream's hot keys can't be known
     ahead, so all of its keys get a few salts.
@@ -136,8 +141,9 @@ def salted_join(
     key = F.xxhash64(*on)
     if facts.isStreaming:
         salts = F.lit(_SALTS_PER_SLOT)
-    elif hot := hot_values(facts if stored is None else stored, key):
-        salts = F.when(key.isin(hot), _SALTS_PER_SLOT * task_slots(facts.sparkSession)).otherwise(1)
+    elif hot := _hot_shares(facts if stored is None else stored, key):
+        counts = [ceil(2 * share * _SALTS_PER_SLOT * task_slots(facts.sparkSession)) for share in hot.values()]
+        salts = F.when(key.isin(list(hot)), F.map_from_arrays(F.lit(list(hot)), F.lit(counts))[key]).otherwise(1)
     else:
         return plain_join(facts, other, on, how, also)
     spread = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))

@@ -1,66 +1,103 @@
-"""The chance that a random walk over counted moves ever reaches a target state."""
+"""The chance that a random walk over counted moves ever reaches a target state, by eliminating states.
+
+A state is eliminated by leading every move into it straight on to wherever a walk would leave it. Each pass does that
+for all states that have fewer moves than their neighbours, and for one block of the states with the fewest moves of
+all. The first shortens chains and trees by a third per pass, and the second works through densely linked states. The
+result is exact, so nothing has to converge.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from math import ceil
+
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studylake.operators.joins import Lookup
+from studylake.operators.joins import Lookup, lookup_join
 from studylake.storage.scratch import materialize, materialize_measuring
 
-# Up to this many states the linear system is a matrix of at most 8 MB and is solved directly.
-DIRECT_STATES = 1_000
-_TOLERANCE = 1e-12
+# The states that one task eliminates together, and the moves into them that it redirects.
+BLOCK_STATES = 512
+_MOVES_PER_TASK = 100_000
+_MOVES = "state string, next_state string, share double, is_exit boolean"
 
 
-def reach_chances(moves: DataFrame, target: str, direct_states: int = DIRECT_STATES) -> DataFrame:
+def reach_chances(moves: DataFrame, target: str, block_states: int = BLOCK_STATES) -> DataFrame:
     """``state`` and ``chance`` of the states, other than the target, from which the target can be reached.
 
     ``moves`` has one row per ``state`` and ``next_state`` with a positive ``weight``. A walk ends at the target
     and at any state without moves. Staying in place only delays a walk, so such moves are left out.
     """
+    chances = moves.sparkSession.range(1, numPartitions=1).select(F.lit(target), F.lit(1.0)).toDF("state", "chance")
+    for exits in reversed(list(eliminations(moves, target, block_states))):
+        known = Lookup.of_stored(chances).select("chance", next_state="state")
+        ahead = known.join_to(exits, ["next_state"], stored=exits).groupBy("state")
+        chances = chances.unionByName(materialize(ahead.agg(F.expr("least(sum(share * chance), 1D) AS chance"))))
+    return chances.where(F.col("state") != target)
+
+
+def eliminations(moves: DataFrame, target: str, block_states: int = BLOCK_STATES) -> Iterator[DataFrame]:
+    """For each pass, the ``share`` of the walks from each eliminated ``state`` that go on to a ``next_state``."""
     moves = moves.where((F.col("state") != target) & (F.col("state") != F.col("next_state")))
-    totals, states = materialize_measuring(moves.groupBy("state").agg(F.sum("weight").alias("total")), F.count("*"))
-    if states <= direct_states:
-        return _solve(moves, totals, target)
-    shares = Lookup.of(totals).join_to(moves, ["state"]).selectExpr("state", "next_state", "weight / total AS share")
-    return _iterate(materialize(shares), target)
-
-
-def _solve(moves: DataFrame, totals: DataFrame, target: str) -> DataFrame:
-    total = dict(totals.collect())
-    index = {state: i for i, state in enumerate([*total, target])}
-    shares = np.zeros((len(total), len(index)))
-    for move in moves.where(F.col("next_state").isin(list(index))).collect():
-        shares[index[move.state], index[move.next_state]] = move.weight / total[move.state]
-    onward, direct = shares[:, :-1], shares[:, -1]
-    # Without the states that have no way to the target, the system has exactly one solution.
-    alive = direct > 0
-    while (grown := alive | onward[:, alive].any(axis=1)).sum() > alive.sum():
-        alive = grown
-    chances = np.linalg.solve(np.eye(alive.sum()) - onward[np.ix_(alive, alive)], direct[alive]).clip(0, 1)
-    states = pa.array([state for state in total if alive[index[state]]], pa.string())
-    return moves.sparkSession.createDataFrame(pa.table({"state": states, "chance": chances}))
-
-
-def _iterate(shares: DataFrame, target: str) -> DataFrame:
-    """Close in on the chances from below and from above, one move per pass, until both bounds meet."""
-    is_target = F.col("next_state") == target
-    alive = Lookup.of(shares.where(is_target).select("state"))
-    known = 0
-    while (found := alive.rows.count()) > known:
-        feeding = alive.select(next_state="state").join_to(shares, ["next_state"], "left_semi")
-        known, alive = found, Lookup.of(alive.rows.union(feeding.select("state")).distinct())
-
-    shares = materialize(alive.join_to(shares, ["state"], "left_semi"))
-    bounds = Lookup.of(alive.rows.selectExpr("state", "0D AS low", "1D AS high"))
-    while not bounds.rows.where(f"high - low > {_TOLERANCE}").isEmpty():
-        ahead = bounds.select("low", "high", next_state="state").join_to(shares, ["next_state"], "left")
-        expected = [
-            F.sum(F.col("share") * F.coalesce(bound, is_target.cast("double"))).alias(bound)
-            for bound in ("low", "high")
-        ]
-        bounds = Lookup.of(ahead.groupBy("state").agg(*expected))
-    return bounds.rows.selectExpr("state", "least((low + high) / 2, 1D) AS chance")
+    totals = moves.groupBy("state").agg(F.sum("weight").alias("total"))
+    shares = lookup_join(moves, totals, ["state"]).selectExpr("state", "next_state", "weight / total AS share")
+    remaining, n_moves = materialize_measuring(shares, F.count("*"))
+    while n_moves:
+        pivots = _pivots(remaining, target, block_states, blocks=ceil(n_moves / block_states))
+        leaving = pivots.join_to(remaining, ["state"], "left", stored=remaining)
+        others = leaving.where("block IS NULL").select(*remaining.columns)
+        entering = pivots.select("block", "tasks", next_state="state").join_to(
+            others, ["next_state"], "left", stored=remaining
+        )
+        own = leaving.selectExpr("*", "true AS is_own", "explode(sequence(0L, tasks - 1)) AS task")
+        led_in = entering.where("block IS NOT NULL").selectExpr("*", "false AS is_own", "pmod(hash(state), tasks) AS task")
+        replaced = own.unionByName(led_in).groupBy("block", "task").applyInPandas(_eliminate, _MOVES)
+        untouched = entering.where("block IS NULL").selectExpr(*remaining.columns, "false AS is_exit")
+        summed = replaced.unionByName(untouched).groupBy("state", "next_state", "is_exit").agg(F.sum("share").alias("share"))
+        stored, n_moves = materialize_measuring(summed, F.count_if(~F.col("is_exit")))
+        remaining = stored.where("NOT is_exit").drop("is_exit")
+        yield stored.where("is_exit").drop("is_exit")
+
+
+def _pivots(moves: DataFrame, target: str, block_states: int, blocks: int) -> Lookup:
+    """The states of one pass, each with its ``block`` and that block's number of ``tasks``. No move links two blocks."""
+    ends = moves.selectExpr("explode(array(state, next_state)) AS state").where(F.col("state") != target)
+    ranks = Lookup.of(ends.groupBy("state").count().selectExpr("state", "(count, xxhash64(state) AS lot, state) AS rank"))
+    links = ranks.join_to(moves.where("state <> next_state"), ["state"], stored=moves)
+    links = ranks.select(next_state="state", next_rank="rank").join_to(links, ["next_state"], stored=moves)
+    outranked = links.selectExpr("greatest(rank, next_rank).state AS state").distinct()
+    apart = ranks.rows.join(outranked, "state", "left_anti").withColumn("block", F.pmod("rank.lot", F.lit(blocks)))
+    together = ranks.rows.orderBy("rank").limit(block_states).withColumn("block", F.lit(-1))
+    chosen = apart.unionByName(together).groupBy("state", "rank").agg(F.min("block").alias("block"))
+    tasks = F.ceil(F.sum("rank.count").over(Window.partitionBy("block")) / _MOVES_PER_TASK)
+    return Lookup.of(chosen.select("state", "block", tasks.alias("tasks")))
+
+
+def _matrix(moves: pd.DataFrame, rows: pd.Index, columns: pd.Index) -> np.ndarray:
+    shares, moves = np.zeros((len(rows), len(columns))), moves[moves.next_state.isin(columns)]
+    shares[rows.get_indexer(moves.state), columns.get_indexer(moves.next_state)] = moves.share
+    return shares
+
+
+def _listed(shares: np.ndarray, rows: pd.Index, columns: pd.Index, is_exit: bool) -> pd.DataFrame:
+    at = np.nonzero(shares > 0)
+    return pd.DataFrame({"state": rows[at[0]], "next_state": columns[at[1]], "share": shares[at], "is_exit": is_exit})
+
+
+def _eliminate(moves: pd.DataFrame) -> pd.DataFrame:
+    """From a block's own moves and some into it: the moves that replace the latter, and once the block's exits."""
+    own, led_in = moves[moves.is_own], moves[~moves.is_own]
+    inside, before = pd.Index(own.state).union(led_in.next_state).unique(), pd.Index(led_in.state.unique())
+    beyond = pd.Index(own.next_state).difference(inside)
+    within, outward = _matrix(own, inside, inside), _matrix(own, inside, beyond)
+    # Which state leads to which. Rounding must not invent moves, and traps would make the system singular.
+    leads = np.eye(len(inside), dtype=np.float32) + (within > 0)
+    while np.count_nonzero(further := np.minimum(leads @ leads, 1)) > np.count_nonzero(leads):
+        leads = further
+    within[leads @ outward.any(axis=1) == 0] = 0
+    exits = (np.linalg.inv(np.eye(len(inside)) - within) * (leads > 0)) @ outward
+    found = [_listed(_matrix(led_in, before, inside) @ exits, before, beyond, False)]
+    return pd.concat([*found, _listed(exits * (moves.task.iloc[0] == 0), inside, beyond, True)])

@@ -115,7 +115,7 @@ def ordered_funnel(messages: DataFrame) -> DataFrame:
 def busy_addresses(messages: DataFrame, share: float = BUSY_SHARE) -> DataFrame:
     """The addresses that send a noticeable share of all page views, with their estimated views."""
     views = page_views(messages, "ip").where("ip <> ''")
-    return frequent_values(views, F.col("ip"), share).withColumnRenamed("value", "ip")
+    return frequent_values(views, F.col("ip"), share).selectExpr("value AS ip", "num")
 
 
 def purchase_chances(messages: DataFrame) -> DataFrame:

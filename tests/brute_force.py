@@ -18,11 +18,11 @@ def connected_groups(edges: Iterable[tuple[Hashable, Hashable]]) -> list[set]:
     return groups
 
 
-def reach_chances(moves: Sequence[tuple[str, str]], target: str) -> dict[str, float]:
+def reach_chances(moves: Sequence[tuple[str, str]], target: str, steps: int = 2000) -> dict[str, float]:
     """The chance of ever reaching the target from each state, by following very many moves."""
     weights, totals = Counter(moves), Counter(state for state, _ in moves)
     chances = {target: 1.0}
-    for _ in range(2000):
+    for _ in range(steps):
         following = defaultdict(float)
         for (state, next_state), weight in weights.items():
             following[state] += weight / totals[state] * chances.get(next_state, 0.0)

@@ -65,7 +65,7 @@ def test_lookup_is_measured_by_its_uncompressed_size(spark):
 def test_frequent_values_stand_out_from_more_values_than_the_sketch_tracks(spark):
     rows = spark.range(400_000)
     value = F.expr("CASE WHEN id % 3 = 0 THEN -1 WHEN id < 3000 THEN -2 WHEN id > 399400 THEN -3 ELSE id END")
-    found = dict(frequent_values(rows, value, 0.004).collect())
+    found = dict(frequent_values(rows, value, 0.004).select("value", "num").collect())
     assert found == pytest.approx({-1: 133_334, -2: 2000}, abs=120)
 
 
@@ -147,16 +147,41 @@ def test_connected_groups_of_a_shuffled_chain_a_star_and_random_edges(spark):
     assert tuples(groups.rows) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("direct_states", [markov.DIRECT_STATES, 0], ids=["solved", "iterated"])
-def test_reach_chances_with_returns_traps_and_dead_ends(spark, direct_states):
+@pytest.mark.parametrize("block_states", [markov.BLOCK_STATES, 1])
+def test_reach_chances_with_returns_traps_and_dead_ends(spark, block_states):
     moves = [("a", "b"), ("a", "a"), ("a", "trap"), ("b", "a"), ("trap", "pit"), ("pit", "trap"), ("goal", "a")]
     moves += [("b", "goal")] * 600 + [("b", "exit")] * 400
     counted = spark.createDataFrame(moves, "state string, next_state string").groupBy("state", "next_state")
-    chances = markov.reach_chances(counted.agg(F.count("*").alias("weight")), "goal", direct_states)
+    chances = markov.reach_chances(counted.agg(F.count("*").alias("weight")), "goal", block_states)
     expected = brute_force.reach_chances(moves, "goal")
     assert dict(chances.collect()) == pytest.approx({"a": expected["a"], "b": expected["b"]}, abs=1e-11)
 
 
+def _chances_and_passes(spark, monkeypatch, moves):
+    passes, pivots = [], markov._pivots
+    monkeypatch.setattr(markov, "_pivots", lambda *given, **named: passes.append(1) or pivots(*given, **named))
+    counted = spark.createDataFrame(moves, "state string, next_state string").groupBy("state", "next_state")
+    return dict(markov.reach_chances(counted.agg(F.count("*").alias("weight")), "goal").collect()), len(passes)
+
+
+def test_a_long_chain_takes_few_passes(spark, monkeypatch):
+    names = [*map(str, range(3000)), "goal"]
+    moves = [(names[n], names[n + step]) for n in range(1, 3000) for step in (-1, 1)]
+    chances, passes = _chances_and_passes(spark, monkeypatch, moves)
+    assert chances == pytest.approx({str(n): n / 3000 for n in range(1, 3000)}, abs=1e-9)
+    assert passes <= 6
+
+
+def test_a_site_of_five_thousand_pages_takes_few_passes(spark, monkeypatch):
+    random = Random(5)
+    moves = [(f"p{n}", to) for n in range(5000) for to in ("exit", f"p{n % 50}", f"p{random.randrange(5000)}")]
+    moves += [(f"p{n}", "goal") for n in range(0, 5000, 7)]
+    chances, passes = _chances_and_passes(spark, monkeypatch, moves)
+    expected = brute_force.reach_chances(moves, "goal", steps=120)
+    assert chances == pytest.approx({page: p for page, p in expected.items() if p and page != "goal"}, abs=1e-11)
+    assert passes <= 6
+
+
 def test_a_new_day_closes_the_open_version_and_an_earlier_one_carries_forward(spark):
     def revised(history, day, amount):
         days = spark.createDataFrame([(1001, day, amount)], "uid int, start_time string, paid bigint")
