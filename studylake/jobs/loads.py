@@ -9,87 +9,102 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions.ratios import money_total
-from studylake.operators.joins import lookup_join
+from studylake.operators.joins import Lookup, lookup_join
 from studylake.plans.log_quality import rejected_lines
 from studylake.session import run_together
 from studylake.sources.logs import TIE_BREAK, RawLogs, delivered_on
 from studylake.sources.schemas import LOGS, UNDATED_LOGS
 from studylake.storage.appended import AppendedTable, Deliveries, Load
 from studylake.storage.partitioned import PartitionedTable
-from studylake.storage.scratch import materialize_measuring
+from studylake.storage.scratch import materialize
 from studylake.storage.warehouse import Warehouse
 
 # The bucketed logs, each with the amount that its summary adds up.
 BUCKETED_LOGS = {"cart": "sellmoney", "course_pay": "paymoney"}
-# Logs of which later layers pick one record per key, and whose lines hold nothing that must be masked.
-_LOGS_WITH_LINES = ("regtype", "base_ad", "base_website")
-_PROFILE_VERSION = ("uid", "dn", "dt", "regupdatetime")
+# Of these logs, later layers pick one record per version, and between several the greatest line decides.
+_VERSIONS = {
+    "member": ("uid", "dn", "dt", "regupdatetime"),
+    "regtype": ("uid", "dn", "createtime"),
+    "base_ad": ("adid", "dn"),
+    "base_website": ("siteid", "dn"),
+}
 
 
-def _records(logs: RawLogs, log: str, load: Load) -> DataFrame:
-    extra = ["load_date", TIE_BREAK] if log in _LOGS_WITH_LINES else ["load_date"]
-    return logs.records(log, *LOGS[log], *extra, load_dates=load.dates)
+def _digest(line: str) -> Column:
+    return F.unhex(F.sha2(line, 256)).alias("line")
 
 
-def _profile_version() -> Column:
-    return F.struct(*_PROFILE_VERSION).alias("version")
+def _rival_deliveries(table: AppendedTable, version: Column, new: DataFrame) -> list[str]:
+    """The stored deliveries that have a record of the same version as one of the new records."""
+    stored = table.read()
+    if "dt" in new.schema["version"].dataType.names:
+        stored = table.read([row.dt for row in new.select("dt").where(F.col("dt").isin(table.days())).distinct().collect()])
+    rivals = stored.select(version, "load_date").distinct().join(new.select("version").distinct(), "version", "left_semi")
+    return [row.load_date.isoformat() for row in rivals.select("load_date").distinct().collect()]
 
 
-def _rival_deliveries(logs: RawLogs, profiles: AppendedTable, load: Load) -> list[str]:
-    """The stored deliveries that have a line for the same account, day and update time as one of the load's."""
-    if not profiles.exists():
-        return []
-    new = logs.records("member", *_PROFILE_VERSION, load_dates=load.dates).select(_profile_version()).distinct()
-    new, days = materialize_measuring(new, F.collect_set("version.dt"))
-    stored = profiles.read(days or []).select(_profile_version(), "load_date").distinct()
-    rivals = stored.join(new, "version", "left_semi").select("load_date").distinct()
-    return [row.load_date.isoformat() for row in rivals.collect()]
-
-
-def _masked_profiles(logs: RawLogs, profiles: AppendedTable, load: Load) -> DataFrame:
-    """Member records whose ties are settled now, because their unmasked lines must not be stored.
+def _records(logs: RawLogs, log: str, table: AppendedTable | None, load: Load) -> DataFrame:
+    """The records of a load. Ties are settled now, because raw lines must not be stored.
 
     A record that loses to another line loaded so far gets the ``tie_break`` -1, and any other the number of its
-    load. The greatest of those values therefore marks the greatest line, also over many separate loads.
+    load. The greatest of those values therefore marks the greatest line, also over many separate loads. Digests show
+    which versions are contested, and only their lines are fetched and compared.
     """
-    compared = [*load.dates, *_rival_deliveries(logs, profiles, load)]
-    winners = (
-        logs.records("member", *_PROFILE_VERSION, TIE_BREAK, load_dates=compared)
-        .groupBy(_profile_version())
-        .agg(F.min(TIE_BREAK).alias("least"), F.max(TIE_BREAK).alias("greatest"))
-        .where("least <> greatest")
-        .select("version", F.sha2("greatest", 256).alias("winner"))
-    )
-    columns = [*LOGS["member"], "load_date"]
-    records = logs.records("member", *columns, TIE_BREAK, load_dates=load.dates)
-    masked = records.select(*columns, _profile_version(), F.sha2(TIE_BREAK, 256).alias("line"))
-    with_winner = lookup_join(masked, winners, ["version"], "left")
+    columns = [*LOGS[log], "load_date"]
+    if log not in _VERSIONS:
+        return logs.records(log, *columns, load_dates=load.dates)
+
+    version = F.struct(*_VERSIONS[log]).alias("version")
+    parsed = logs.records(log, *columns, TIE_BREAK, load_dates=load.dates)
+    records = materialize(parsed.select(*columns, _digest(TIE_BREAK))).select("*", version)
+    claims = records.select("version", "line")
+    rivals = _rival_deliveries(table, version, records) if table and table.exists() else []
+    if rivals:
+        earlier = logs.records(log, *_VERSIONS[log], TIE_BREAK, load_dates=rivals).select(version, _digest(TIE_BREAK))
+        claims = claims.unionByName(materialize(earlier))
+    differ = F.expr("min(xxhash64(line)) <> max(xxhash64(line)) AS differ")
+    contested = Lookup.of(claims.groupBy("version").agg(differ).where("differ"))
+    if contested.is_empty:
+        return records.selectExpr(*columns, f"{load.number} AS {TIE_BREAK}")
+
+    contenders = Lookup.of(contested.join_to(claims, ["version"], "left_semi", stored=claims).distinct())
+    lines = logs.all_lines([log]).where(delivered_on([*load.dates, *rivals])).select("raw_line", _digest("raw_line"))
+    by_version = contenders.join_to(lines, ["line"], stored=lines).groupBy("version")
+    with_winner = lookup_join(records, by_version.agg(F.max_by("line", "raw_line").alias("winner")), ["version"], "left")
     return with_winner.selectExpr(*columns, f"if(line <> winner, -1, {load.number}) AS {TIE_BREAK}")
 
 
-def load_deliveries(logs: RawLogs, warehouse: Warehouse, deliveries: Mapping[str, Deliveries]) -> None:
-    """Append the given deliveries of each daily log, unless they are stored already. Undated logs are replaced."""
+def load_deliveries(
+    logs: RawLogs, warehouse: Warehouse, deliveries: Mapping[str, Deliveries], *, reload: bool = False
+) -> None:
+    """Append the given deliveries of each daily log, unless they are stored already. Undated logs are replaced.
+
+    With ``reload``, a stored delivery that has gained lines since is loaded again in its place.
+    """
 
     def store(log: str) -> None:
-        if log in UNDATED_LOGS:
-            # Undated logs come once, so a day without them must not empty their tables.
-            if deliveries[log] or not warehouse.undated(log).exists():
-                warehouse.undated(log).replace(_records(logs, log, Load(0, sorted(deliveries[log]))))
-            return
-        table = warehouse.cleaned(log)
-        rows_of = partial(_masked_profiles, logs, table) if log == "member" else partial(_records, logs, log)
-        table.append(deliveries[log], rows_of)
+        if log not in UNDATED_LOGS:
+            table = warehouse.cleaned(log)
+            table.append(deliveries[log], partial(_records, logs, log, table), reload=reload)
+        # Undated logs come once, so a day without them must not empty their tables.
+        elif deliveries[log] or not warehouse.undated(log).exists():
+            warehouse.undated(log).replace(_records(logs, log, None, Load(0, sorted(deliveries[log]))))
 
     largest_first = sorted(deliveries, key=lambda log: -sum(deliveries[log].values()))
     run_together(logs.spark, [partial(store, log) for log in largest_first])
 
 
 def load_logs(
-    logs: RawLogs, warehouse: Warehouse, names: Collection[str], load_dates: Collection[str] | None = None
+    logs: RawLogs,
+    warehouse: Warehouse,
+    names: Collection[str],
+    load_dates: Collection[str] | None = None,
+    *,
+    reload: bool = False,
 ) -> DataFrame:
     """Load the named logs' new deliveries, all or those of ``load_dates``, and return :func:`load_summary`."""
     deliveries = logs.deliveries(names, load_dates)
-    load_deliveries(logs, warehouse, deliveries)
+    load_deliveries(logs, warehouse, deliveries, reload=reload)
     return load_summary(warehouse, deliveries)
 
 
@@ -114,15 +129,20 @@ def load_summary(warehouse: Warehouse, deliveries: Mapping[str, Deliveries]) ->
 
 
 def load_buckets(
-    logs: RawLogs, warehouse: Warehouse, buckets: int | None = None, load_dates: Collection[str] | None = None
+    logs: RawLogs,
+    warehouse: Warehouse,
+    buckets: int | None = None,
+    load_dates: Collection[str] | None = None,
+    *,
+    reload: bool = False,
 ) -> None:
     """Append new deliveries of carts and course payments to two tables with matching buckets by order id."""
     deliveries = logs.deliveries(BUCKETED_LOGS, load_dates)
-    appends = [
-        partial(warehouse.bucketed(log, buckets).append, deliveries[log], partial(_records, logs, log))
-        for log in BUCKETED_LOGS
-    ]
-    run_together(logs.spark, appends)
+
+    def store(log: str) -> None:
+        warehouse.bucketed(log, buckets).append(deliveries[log], partial(_records, logs, log, None), reload=reload)
+
+    run_together(logs.spark, [partial(store, log) for log in BUCKETED_LOGS])
 
 
 def bucket_summary(warehouse: Warehouse) -> DataFrame:

@@ -16,6 +16,7 @@ from studylake.storage.warehouse import Warehouse
 
 WIDE_TABLE = "member"
 TOP_PAYERS_TABLE = "member_top_payers"
+REPORT_TABLES = (*(f"members_by_{column}" for column in members.HEAD_COUNT_REPORTS), TOP_PAYERS_TABLE)
 
 
 def write_wide(source: RecordSource, warehouse: Warehouse, days: Days = None) -> None:
@@ -46,16 +47,21 @@ def read_head_counts(warehouse: Warehouse, days: Days = None) -> DataFrame:
 def merge_history(warehouse: Warehouse, days: Days = None, *, one_by_one: bool = False) -> None:
     """Merge the stored payments of the given days into the history. Merging a day again changes nothing.
 
-    Only those days' payments are read. ``one_by_one`` stores the history after each day instead of once.
+    Only those days' payments are read, and versions that ended before them are neither read nor written.
+    ``one_by_one`` stores the history after each day instead of once.
     """
     days = sorted(filter(is_day, warehouse.cleaned("payment").days() if days is None else days))
     if not days:
         return
-    history = warehouse.payment_history
     levels = payment_history.vip_levels(warehouse)
     for merged in [[day] for day in days] if one_by_one else [days]:
-        payments = payment_history.daily_payments(warehouse, levels, merged)
-        history.replace(payment_history.revised_history(history.read(), payments, merged[0]))
+        since = f"{merged[0][:4]}-{merged[0][4:6]}-{merged[0][6:]}"
+        _revise_history(warehouse, payment_history.daily_payments(warehouse, levels, merged), since)
+
+
+def _revise_history(warehouse: Warehouse, payments: DataFrame, since: str) -> None:
+    history = warehouse.payment_history
+    history.replace(payment_history.revised_history(history.read(since), payments, since), since)
 
 
 def rebuild_history(source: RecordSource, warehouse: Warehouse, *, on_time_only: bool = False) -> None:
@@ -77,6 +83,6 @@ def repair_history(warehouse: Warehouse, days: Days = None) -> DataFrame:
     payments = payment_history.daily_payments(warehouse, payment_history.vip_levels(warehouse), days)
     late, first_day = materialize_measuring(payments.where("has_late"), F.min("start_time"))
     if first_day:
-        history.replace(payment_history.revised_history(old, late, first_day.replace("-", "")))
+        _revise_history(warehouse, late, first_day)
     affected = (rows.join(late, members.ACCOUNT, "left_semi") for rows in (old, history.read()))
     return payment_history.changed_versions(*affected)

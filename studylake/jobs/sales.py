@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,9 +42,11 @@ def _small_catalog(carts: DataFrame, payments: DataFrame, courses: DataFrame) ->
 
 
 STRATEGIES = {"adaptive": _adaptive, "hot_course": _hot_course, "small_catalog": _small_catalog}
+# It falls back on salting by itself if the course list turns out to be large.
+DEFAULT_STRATEGY = "small_catalog"
 
 
-def joined_detail(source: RecordSource, days: Days = None, strategy: str = "adaptive") -> DataFrame:
+def joined_detail(source: RecordSource, days: Days = None, strategy: str = DEFAULT_STRATEGY) -> DataFrame:
     """The sales detail of the given days, joined in one of the ways of ``STRATEGIES``."""
     carts, payments, courses = (source.records(log, days=days) for log in SALES_LOGS)
     if strategy != "adaptive" and isinstance(source, RawLogs):
@@ -53,7 +55,9 @@ def joined_detail(source: RecordSource, days: Days = None, strategy: str = "adap
     return STRATEGIES[strategy](carts, payments, courses)
 
 
-def write_detail(source: RecordSource, warehouse: Warehouse, days: Days = None, strategy: str = "adaptive") -> None:
+def write_detail(
+    source: RecordSource, warehouse: Warehouse, days: Days = None, strategy: str = DEFAULT_STRATEGY
+) -> None:
     """Replace the given days of the sales detail with :func:`joined_detail`."""
     warehouse.wide(DETAIL_TABLE).replace(joined_detail(source, days, strategy), days)
 
@@ -74,15 +78,21 @@ def _join_buckets(carts: DataFrame, payments: DataFrame, on: Sequence[str], how:
 def bucketed_detail(courses: RecordSource, warehouse: Warehouse, days: Days = None) -> DataFrame:
     """The sales detail from the bucketed tables, without shuffling carts or payments.
 
-    An order id that would swamp its bucket, such as a missing one, is read and joined apart from the buckets.
+    Each day is joined by itself, in one task per bucket. An order id that would swamp its bucket, such as a missing
+    one, is read and joined apart from the buckets.
     """
     tables = warehouse.bucketed("cart"), warehouse.bucketed("course_pay")
     order = F.coalesce("orderid", F.lit(""))
     hot = hot_values(tables[0].read(days), order)
-    orders = carts_with_payments(*(table.read_buckets(days).where(~order.isin(hot)) for table in tables), _join_buckets)
-    if hot:
-        apart = carts_with_payments(*(table.read(days).where(order.isin(hot)) for table in tables), lookup_join)
-        orders = orders.unionByName(apart)
+    stored_days = [day for day in tables[0].days() if days is None or day in days]
+    parts = [
+        carts_with_payments(carts.where(~order.isin(hot)), payments.where(~order.isin(hot)), _join_buckets)
+        for carts, payments in zip(*(table.read_buckets(stored_days) for table in tables))
+    ]
+    if hot or not parts:
+        parts.append(carts_with_payments(*(table.read(days).where(order.isin(hot)) for table in tables), lookup_join))
+    # Spark would give bucket n of all days to one task if it saw that they are bucketed alike. A copy hides that.
+    orders = reduce(DataFrame.unionByName, (part.withColumn("orderid", F.repeat("orderid", 1)) for part in parts))
     return with_courses(orders, courses.records("sale_course", days=days), lookup_join)
 
 
@@ -96,8 +106,7 @@ def refresh_partitions(warehouse: Warehouse, partitions: Collection[Partition],
     days = [dt for dt, _ in partitions]
     wanted = in_partitions(partitions) & ~F.col("load_date").cast("string").isin(list(pending))
     carts, payments, courses = (warehouse.cleaned(log).read(days).where(wanted) for log in SALES_LOGS)
-    detail = with_courses(carts_with_payments(carts, payments), courses)
-    warehouse.wide(DETAIL_TABLE).replace_partitions(detail, partitions)
+    warehouse.wide(DETAIL_TABLE).replace_partitions(STRATEGIES[DEFAULT_STRATEGY](carts, payments, courses), partitions)
 
 
 def partition_sizes(warehouse: Warehouse, partitions: Collection[Partition]) -> DataFrame:

@@ -103,16 +103,17 @@ class AnswerJoin:
 
     def audit(self) -> DataFrame:
         """Per day, site and outcome: the answers that the join loses, keeps or multiplies, and the rows they give."""
-        rows = self.answers()
+        # The outcome depends on the ids alone, so only their distinct combinations are joined.
+        rows = combinations = materialize(self.answers().groupBy(*_ANSWER_IDS.split(), *SNAPSHOT).count())
         match_counts = run_together(self._source.spark, [partial(self._match_counts, name) for name in self._keys])
         outcome = F.when(F.isnull("dt") | F.isnull("dn"), "no_day_or_site")
         for lookup, (name, keys) in zip(match_counts, self._keys.items()):
-            rows = lookup.join_to(rows, [*keys, *SNAPSHOT], "left")
+            rows = lookup.join_to(rows, [*keys, *SNAPSHOT], "left", stored=combinations)
             outcome = outcome.when(F.isnull(name), name.replace("quiz_", "no_"))
         return (
             rows.withColumn("matches", F.expr(f"coalesce({' * '.join(self._keys)}, 0)"))
             .groupBy(*SNAPSHOT, outcome.when(F.col("matches") > 1, "multiplied").otherwise("ok").alias("outcome"))
-            .agg(F.count("*").alias("answers"), F.sum("matches").alias("detail_rows"))
+            .agg(F.sum("count").alias("answers"), F.sum(F.col("count") * F.col("matches")).alias("detail_rows"))
         )
 
     def _dimension(self, name: str) -> DataFrame:

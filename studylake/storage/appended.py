@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studylake.functions.days import Days, on_days
 from studylake.storage.location import Location
 from studylake.storage.partitioned import (
     COMPRESSION,
@@ -18,7 +17,7 @@ from studylake.storage.partitioned import (
     Partition,
     PartitionedTable,
     cluster_for_writing,
-    partition_values,
+    folder_name_of,
 )
 
 DEFAULT_BUCKETS = 10
@@ -29,7 +28,7 @@ Deliveries = Mapping[str, int]
 
 
 class Load(NamedTuple):
-    """The deliveries that a table takes in together. Loads are numbered in the order in which they begin."""
+    """The deliveries that a table takes in together. Loads and reloads are numbered in the order in which they begin."""
 
     number: int
     dates: list[str]
@@ -45,41 +44,67 @@ class AppendedTable(PartitionedTable):
 
     def __init__(self, location: Location):
         super().__init__(location)
+        self._levels = _LEVELS
         self._ledger = location / "_loads"
-
-    def append(self, deliveries: Deliveries, rows_of: Callable[[Load], DataFrame]) -> None:
-        """Store the deliveries that aren't stored yet. ``rows_of`` gives the rows of a load."""
-        loads = self._loads()
-        known = {date: lines for load in loads.values() for date, lines in load.items()}
-        changed = sorted(date for date, lines in deliveries.items() if known.get(date, lines) != lines)
-        if changed:
-            raise ValueError(f"the deliveries of {changed} changed after they were loaded into {self.location.path}")
-
+        # An entry never changes, so each is read once.
+        self._entries: dict[str, Deliveries] = {}
+
+    def append(self, deliveries: Deliveries, rows_of: Callable[[Load], DataFrame], *, reload: bool = False) -> None:
+        """Store the deliveries that aren't stored yet. ``rows_of`` gives the rows of a load.
+
+        A stored delivery that has changed is an error. If it has only gained lines, ``reload`` writes its load again.
+        """
+        known = self.deliveries()
+        changed = {date: lines for date, lines in deliveries.items() if known.get(date, lines) != lines}
+        if refused := sorted(date for date, lines in changed.items() if not reload or lines < known[date]):
+            raise ValueError(
+                f"the deliveries of {refused} changed after they were loaded into {self.location.path}; "
+                "one that has only gained lines can be reloaded"
+            )
+        for folder, (_, load) in self._loads().items():
+            if not changed.keys().isdisjoint(load):
+                self._note({date: changed.get(date, lines) for date, lines in load.items()}, folder)
         new = {date: lines for date, lines in deliveries.items() if date not in known}
-        if new or not loads:
-            (self._ledger / f"{len(loads)}.json").create_text(json.dumps(new, sort_keys=True))
-            loads[len(loads)] = new
+        if new or not self._ledger.find("*.json"):
+            self._note(new)
+
         finished = set(self._ledger.find("*.done"))
-        for number, load in loads.items():
+        for folder, (number, load) in sorted(self._loads().items(), key=lambda entry: entry[1][0]):
             if f"{number}.done" not in finished:
-                self._write_load(rows_of(Load(number, sorted(load))).withColumn("load", F.lit(number)))
+                self._write_load(rows_of(Load(number, sorted(load))).withColumn("load", F.lit(folder)))
                 (self._ledger / f"{number}.done").touch()
 
     def deliveries(self) -> Deliveries:
         """The deliveries that the table has taken in."""
-        return {date: lines for load in self._loads().values() for date, lines in load.items()}
+        return {date: lines for _, load in self._loads().values() for date, lines in load.items()}
 
     def partitions_of(self, load_date: str) -> set[Partition]:
         """The partitions that the load with this delivery wrote to."""
-        numbers = [number for number, load in self._loads().items() if load_date in load]
-        return {partition_values(name)[:2] for n in numbers for name in self.location.find(f"dt=*/dn=*/load={n}")}
+        return self._partitions(self._folders_of([load_date]))
+
+    def read_deliveries(self, load_dates: Collection[str]) -> DataFrame:
+        """The rows of the loads with these deliveries."""
+        return self._scan(self._folders_of(load_dates))
+
+    def _folders_of(self, load_dates: Collection[str]) -> list[str]:
+        loads = [folder for folder, (_, load) in self._loads().items() if not load.keys().isdisjoint(load_dates)]
+        return [name for load in loads for name in self.location.find(f"dt=*/dn=*/load={load}")]
+
+    def _note(self, deliveries: Deliveries, folder: int | None = None) -> None:
+        """Enter a load in the ledger. A reload names the folder that it writes again."""
+        number = len(self._ledger.find("[0-9]*.json"))
+        name = str(number) if folder is None else f"{number}-{folder}"
+        (self._ledger / f"{name}.json").create_text(json.dumps(deliveries, sort_keys=True))
 
-    def _loads(self) -> dict[int, Deliveries]:
-        names = self._ledger.find("[0-9]*.json")
-        return {int(name.removesuffix(".json")): json.loads((self._ledger / name).read_text()) for name in names}
+    def _loads(self) -> dict[int, tuple[int, Deliveries]]:
+        """For each folder, the number and the deliveries of the latest entry that names it."""
+        for name in set(self._ledger.find("[0-9]*.json")).difference(self._entries):
+            self._entries[name] = json.loads((self._ledger / name).read_text())
+        numbered = sorted((list(map(int, name.removesuffix(".json").split("-"))), name) for name in self._entries)
+        return {numbers[-1]: (numbers[0], self._entries[name]) for numbers, name in numbered}
 
     def _write_load(self, rows: DataFrame) -> None:
-        self._write(cluster_for_writing(rows), _LEVELS)
+        self.write(rows)
 
 
 class BucketedTable(AppendedTable):
@@ -99,16 +124,17 @@ class BucketedTable(AppendedTable):
         self.buckets = stored or buckets or DEFAULT_BUCKETS
         self._catalog_name = f"studylake_{hashlib.sha256(location.uri.encode()).hexdigest()[:16]}"
 
-    def read_buckets(self, days: Days = None) -> DataFrame:
-        """The stored rows, one bucket per task. :meth:`read` splits the same files by size instead."""
+    def read_buckets(self, days: Sequence[str]) -> list[DataFrame]:
+        """The stored rows of each day, one bucket per task. :meth:`read` splits the same files by size instead."""
         self._register()
         self.location.spark.catalog.recoverPartitions(self._catalog_name)
-        return on_days(self.location.spark.table(self._catalog_name), days)
+        rows, columns = self.location.spark.table(self._catalog_name), self._restored(self.schema())
+        return [rows.where(F.col("dt") == folder_name_of(day)).selectExpr(*columns) for day in days]
 
     def _register(self) -> None:
         self.location.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._catalog_name} ({self.schema().toDDL()}) USING parquet "
-            f"OPTIONS (compression '{COMPRESSION}', partitionOverwriteMode 'dynamic') "
+            f"CREATE TABLE IF NOT EXISTS {self._catalog_name} ({self._file_schema(self.schema()).toDDL()}) "
+            f"USING parquet OPTIONS (compression '{COMPRESSION}', partitionOverwriteMode 'dynamic') "
             f"PARTITIONED BY ({', '.join(_LEVELS)}) "
             f"CLUSTERED BY ({self.column}) SORTED BY ({self.column}) INTO {self.buckets} BUCKETS "
             f"LOCATION {self.location.uri!r}"
@@ -121,5 +147,6 @@ class BucketedTable(AppendedTable):
             self._bucket_file.create_text(str(self.buckets))
         self._register()
         numbered = rows.withColumn("_bucket", F.pmod(F.hash(self.column), self.buckets))
-        clustered = cluster_for_writing(numbered, (*DAY_AND_SITE, "_bucket")).drop("_bucket")
-        clustered.write.insertInto(self._catalog_name, overwrite=True)
+        clustered = self._as_in_files(cluster_for_writing(numbered, (*DAY_AND_SITE, "_bucket")))
+        columns = self.location.spark.table(self._catalog_name).columns
+        clustered.select(*columns).write.insertInto(self._catalog_name, overwrite=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Callable, Collection, Sequence
 from functools import reduce
@@ -10,19 +11,21 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from studylake.functions.days import Days
-from studylake.session import input_bytes, task_slots
+from studylake.session import task_slots
 from studylake.storage.location import Location
 
 COMPRESSION = "snappy"
 DAY_AND_SITE = ("dt", "dn")
 TABLE_FILE = "_table.json"
-_TINY_INPUT_BYTES = 8 << 20
 # Enough that table partitions seldom share one, which lets Spark pack them into tasks of even size.
 _FEWEST_SHUFFLE_PARTITIONS = 128
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Even with every character escaped, a value of this length fits into a folder name.
+_LONGEST_PLAIN_VALUE = 80
+_DIGEST_MARK = "__"
 
 Partition = tuple[str | None, ...]
 
@@ -32,10 +35,32 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
 
 
-def partition_values(folder: str) -> Partition:
-    """The values in a relative partition path like ``dt=20240226/dn=campus``."""
-    values = (level.partition("=")[2] for level in folder.split("/"))
-    return tuple(None if value == _NULL_FOLDER else unquote(value) for value in values)
+def folder_name(column: str) -> Column:
+    """What a text is called in a partition path: itself, or a digest if it can't safely be a folder name."""
+    is_ascii = rf"length({column}) = octet_length({column}) AND NOT contains({column}, '\u0000')"
+    fits = f"octet_length({column}) > 0 AND octet_length({column}) <= {_LONGEST_PLAIN_VALUE}"
+    is_plain = f"{fits} AND {is_ascii} AND NOT startswith({column}, '{_DIGEST_MARK}')"
+    return F.expr(f"if({is_plain}, {column}, '{_DIGEST_MARK}' || sha2({column}, 256))")
+
+
+def folder_name_of(value: str | None) -> str | None:
+    """:func:`folder_name` of one value."""
+    if value is None:
+        return None
+    is_plain = 0 < len(value) <= _LONGEST_PLAIN_VALUE and value.isascii() and "\0" not in value
+    if is_plain and not value.startswith(_DIGEST_MARK):
+        return value
+    return _DIGEST_MARK + hashlib.sha256(value.encode()).hexdigest()
+
+
+def _names_in(folder: str) -> Partition:
+    """The names in a relative partition path like ``dt=20240226/dn=campus``."""
+    names = (level.partition("=")[2] for level in folder.split("/"))
+    return tuple(None if name == _NULL_FOLDER else unquote(name) for name in names)
+
+
+def _has_digest(folder: str) -> bool:
+    return any(name and name.startswith(_DIGEST_MARK) for name in _names_in(folder))
 
 
 def in_partitions(partitions: Collection[Partition]) -> Column:
@@ -48,14 +73,8 @@ def in_partitions(partitions: Collection[Partition]) -> Column:
 
 
 def cluster_for_writing(rows: DataFrame, columns: Sequence[str] = DAY_AND_SITE) -> DataFrame:
-    """Gather each partition's rows into few tasks. Large partitions are split, so files are evenly sized.
-
-    Spark would leave all files of a tiny input to one task, so such an input is dealt out by partition instead.
-    """
-    slots = task_slots(rows.sparkSession)
-    if input_bytes(rows) < _TINY_INPUT_BYTES:
-        return rows.repartition(slots, *columns)
-    return rows.hint("rebalance", max(slots, _FEWEST_SHUFFLE_PARTITIONS), *columns)
+    """Gather each partition's rows into few tasks. Large partitions are split, so files are evenly sized."""
+    return rows.hint("rebalance", max(task_slots(rows.sparkSession), _FEWEST_SHUFFLE_PARTITIONS), *columns)
 
 
 class PartitionedTable:
@@ -63,6 +82,9 @@ class PartitionedTable:
 
     The schema is kept beside the data. Partition values therefore stay text (``00000000`` is not read as 0),
     and an empty table still has its columns. A folder that holds anything else is never written to.
+
+    No value can fail a write. One that can't be a folder name gets a folder named by its digest, is kept in a column
+    ``exact_<name>`` of the files, and is put back on reading.
     """
 
     def __init__(self, location: Location, partition_by: Sequence[str] = DAY_AND_SITE):
@@ -70,7 +92,9 @@ class PartitionedTable:
         self.partition_by = tuple(partition_by)
         self._declaration = location / TABLE_FILE
         self._outdated = location / "_outdated"
+        self._published = location / "_published"
         self._pattern = "/".join(f"{column}=*" for column in self.partition_by)
+        self._levels = self.partition_by
 
     @staticmethod
     def stored_at(location: Location) -> PartitionedTable:
@@ -87,57 +111,123 @@ class PartitionedTable:
 
     def days(self) -> list[str]:
         """The business days that have rows, oldest first."""
-        return sorted({partition[0] for partition in self._current_folders()} - {None})
+        return sorted({partition[0] for partition in self._partitions(self._current_folders())} - {None})
 
     def read(self, days: Days = None) -> DataFrame:
         """The stored rows. With ``days``, no other day's files are even listed."""
-        schema = self.schema()
-        paths = [f.path for partition, f in self._current_folders().items() if days is None or partition[0] in days]
-        if not paths:
-            return empty_frame(self.location.spark, schema)
-        rows = self.location.spark.read.schema(schema).option("basePath", self.location.path).parquet(*paths)
-        return rows.selectExpr(*[f"`{name}`" for name in schema.names])
+        wanted = set(map(folder_name_of, days or ()))
+        return self._scan([name for name in self._current_folders() if days is None or _names_in(name)[0] in wanted])
 
     def write(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace the partitions that ``rows`` has anything for, and leave all others alone.
 
         ``clustered`` says that the rows already come grouped by partition, which saves a shuffle.
         """
-        self._write(rows if clustered else cluster_for_writing(rows, self.partition_by), self.partition_by)
+        self._replace(rows, lambda _: False, clustered)
 
     def replace(self, rows: DataFrame, days: Days = None, *, clustered: bool = False) -> None:
         """Make ``rows`` the content of the given days, or of the whole table, and leave other days alone."""
-        self._replace(rows, lambda partition: days is None or partition[0] in days, clustered)
+        wanted = set(map(folder_name_of, days or ()))
+        self._replace(rows, lambda names: days is None or names[0] in wanted, clustered)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make ``rows`` the content of exactly these partitions."""
-        self._replace(rows, lambda partition: partition in partitions, clustered=False)
+        wanted = {tuple(map(folder_name_of, partition)) for partition in partitions}
+        self._replace(rows, lambda names: names in wanted, clustered=False)
+
+    def publish(self, name: str) -> None:
+        """Offer the current rows under a name in the session's catalog. Every later write keeps that up to date.
+
+        The name is a view of an external, partitioned table ``<name>_files``.
+        """
+        schema, spark = self.schema(), self.location.spark
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name}_files ({self._file_schema(schema).toDDL()}) USING parquet "
+            f"PARTITIONED BY ({', '.join(self._levels)}) LOCATION {self.location.uri!r}"
+        )
+        marked = [f"startswith({column}, '{_DIGEST_MARK}') IS TRUE" for column in self._text_levels(schema)]
+        has_digest = " OR ".join(["false", *marked])
+        # Apart from the rare digests, the partition columns stay plain, so that a filter on them skips folders.
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {name} AS "
+            f"SELECT {', '.join(f'`{column}`' for column in schema.names)} FROM {name}_files WHERE NOT ({has_digest}) "
+            f"UNION ALL SELECT {', '.join(self._restored(schema))} FROM {name}_files WHERE {has_digest}"
+        )
+        (self._published / name).touch()
+        self._update_catalog()
+
+    def _update_catalog(self) -> None:
+        spark = self.location.spark
+        for table in (f"{name}_files" for name in self._published.find()):
+            if spark.catalog.tableExists(table):
+                spark.catalog.recoverPartitions(table)
+                for folder in self._outdated_folders():
+                    names = ("NULL" if name is None else repr(name) for name in _names_in(folder))
+                    partition = ", ".join(f"{column} = {name}" for column, name in zip(self.partition_by, names))
+                    # The table is external, so this touches no file.
+                    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition})")
 
     def _replace(self, rows: DataFrame, is_replaced: Callable[[Partition], bool], clustered: bool) -> None:
         """Write, and note one file of each replaced partition that got no rows and was therefore left as it was.
 
         Readers skip such a partition for as long as that file exists, which is until rows are written to it again.
         """
-        folders = [name for name in self.location.find(self._pattern) if is_replaced(partition_values(name))]
+        folders = [name for name in self.location.find(self._pattern) if is_replaced(_names_in(name))]
         former_files = [f"{name}/{file}" for name in folders for file in (self.location / name).find("part-*")[:1]]
-        self.write(rows, clustered=clustered)
+        # The very first attempt at a write has nothing to replace, and an append moves fewer folders.
+        mode = "overwrite" if self.exists() else "append"
+        self._declare(rows.schema)
+        arranged = self._as_in_files(rows if clustered else cluster_for_writing(rows, self.partition_by))
+        writer = arranged.write.mode(mode).options(partitionOverwriteMode="dynamic", compression=COMPRESSION)
+        writer.partitionBy(*self._levels).parquet(self.location.path)
         for file in former_files:
             if (self.location / file).exists():
                 (self._outdated / file).touch()
+        self._update_catalog()
 
-    def _current_folders(self) -> dict[Partition, Location]:
-        """The folders to read, by their partition values. Without outdated ones, the top level is enough."""
+    def superseded(self) -> list[str]:
+        """The folders of emptied partitions. No reader needs them, and only a plain reader of the files sees them."""
+        return [(self.location / name).path for name in sorted(self._outdated_folders())]
+
+    def _outdated_folders(self) -> set[str]:
         noted = self._outdated.find(f"{self._pattern}/part-*")
-        outdated = {file.rpartition("/")[0] for file in noted if (self.location / file).exists()}
-        names = self.location.find(self._pattern if outdated else self._pattern.partition("/")[0])
-        return {partition_values(name): self.location / name for name in names if name not in outdated}
+        return {file.rpartition("/")[0] for file in noted if (self.location / file).exists()}
 
-    def _write(self, rows: DataFrame, levels: Sequence[str]) -> None:
-        # The very first attempt at a write has nothing to replace, and an append moves fewer folders.
-        mode = "overwrite" if self.exists() else "append"
-        self._declare(rows.schema)
-        writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", compression=COMPRESSION)
-        writer.partitionBy(*levels).parquet(self.location.path)
+    def _current_folders(self) -> list[str]:
+        outdated = self._outdated_folders()
+        return [name for name in self.location.find(self._pattern) if name not in outdated]
+
+    def _partitions(self, folders: Sequence[str]) -> set[Partition]:
+        """The exact values of the partitions in some folders."""
+        found = {_names_in(name)[: len(self.partition_by)] for name in folders if not _has_digest(name)}
+        if digests := list(filter(_has_digest, folders)):
+            found.update(map(tuple, self._scan(digests).select(*self.partition_by).distinct().collect()))
+        return found
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = self.schema()
+        if not folders:
+            return empty_frame(self.location.spark, schema)
+        reader = self.location.spark.read.schema(self._file_schema(schema)).option("basePath", self.location.path)
+        rows = reader.parquet(*[(self.location / name).path for name in folders])
+        if any(map(_has_digest, folders)):
+            return rows.selectExpr(*self._restored(schema))
+        return rows.selectExpr(*[f"`{name}`" for name in schema.names])
+
+    def _text_levels(self, schema: StructType) -> list[str]:
+        return [name for name in self.partition_by if schema[name].dataType == StringType()]
+
+    def _file_schema(self, schema: StructType) -> StructType:
+        return StructType([*schema, *(StructField(f"exact_{name}", StringType()) for name in self._text_levels(schema))])
+
+    def _as_in_files(self, rows: DataFrame) -> DataFrame:
+        names = {column: folder_name(column) for column in self._text_levels(rows.schema)}
+        exact = {f"exact_{column}": F.when(name != F.col(column), F.col(column)) for column, name in names.items()}
+        return rows.withColumns(exact).withColumns(names)
+
+    def _restored(self, schema: StructType) -> list[str]:
+        texts = self._text_levels(schema)
+        return [f"coalesce(exact_{name}, {name}) AS {name}" if name in texts else f"`{name}`" for name in schema.names]
 
     def _declare(self, schema: StructType) -> None:
         if self.exists():
@@ -146,5 +236,5 @@ class PartitionedTable:
         elif self.location.find("[!_.]*"):
             raise FileExistsError(f"{self.location.path} holds other data; a new table needs a folder of its own")
         else:
-            declared = {"schema": schema.toNullable().jsonValue(), "partition_by": self.partition_by}
+            declared = {"schema": schema.toNullable().jsonValue(), "partition_by": self._levels}
             self._declaration.create_text(json.dumps(declared))

@@ -25,6 +25,14 @@ _NO_BATCH = -1
 _SEGMENT = "table_segment"
 
 
+def files_sql(location: Location, folders: Sequence[str], schema: StructType) -> str:
+    """A query for the rows in some of a table's folders, which any session can run without this library."""
+    if not folders:
+        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+        return f"SELECT {nulls} WHERE false"
+    return f"SELECT {', '.join(schema.names)} FROM parquet.`{location.uri}/{{{','.join(folders)}}}`"
+
+
 class _Segment(NamedTuple):
     """The outcome of the writes numbered ``first`` to ``last``, folded together ``folds`` times."""
 
@@ -45,10 +53,11 @@ class _Segment(NamedTuple):
 
 
 class VersionedTable:
-    """A table that is replaced as a whole."""
+    """A table that is replaced as a whole. Its files are ``sorted_by`` a column if filters are to skip most of them."""
 
-    def __init__(self, location: Location, schema: str):
+    def __init__(self, location: Location, schema: str, sorted_by: str | None = None):
         self.location = location
+        self.sorted_by = sorted_by
         self.schema = StructType.fromDDL(schema)
         self._commits = location / "_commits"
         self._written: set[_Segment] = set()
@@ -60,6 +69,10 @@ class VersionedTable:
         """The current rows; none before the first write."""
         return self._scan(self._segments()).drop(_SEGMENT)
 
+    def as_sql(self) -> str:
+        """A query for the rows as they are now. It stays valid until the second write from now."""
+        return files_sql(self.location, [f"{_SEGMENT}={segment.name}" for segment in self._segments()], self.schema)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content."""
         current = self._segments()
@@ -94,7 +107,8 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, first: int, last: int, folds: int, batch_id: int) -> _Segment:
         segment = _Segment(first, last, folds, batch_id, uuid4().hex[:8])
         typed = rows.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema])
-        typed.write.option("compression", COMPRESSION).parquet(self._folder(segment).path)
+        arranged = typed.sortWithinPartitions(self.sorted_by) if self.sorted_by else typed
+        arranged.write.option("compression", COMPRESSION).parquet(self._folder(segment).path)
         (self._commits / segment.name).touch()
         self._written.add(segment)
         return segment
@@ -114,8 +128,8 @@ class KeyedTable(VersionedTable, ABC):
     so both their number and the times that a row is rewritten grow with the logarithm of the stream's age.
     """
 
-    def __init__(self, location: Location, keys: str, values: str):
-        super().__init__(location, f"{keys}, {values}")
+    def __init__(self, location: Location, keys: str, values: str, sorted_by: str | None = None):
+        super().__init__(location, f"{keys}, {values}", sorted_by)
         self.keys = StructType.fromDDL(keys).names
         self.values = self.schema.names[len(self.keys) :]
 
@@ -125,10 +139,18 @@ class KeyedTable(VersionedTable, ABC):
         rows = self._scan(segments).transform(restrict) if restrict else self._scan(segments)
         return (self._combine(rows) if len(segments) > 1 else rows).select(*self.schema.names)
 
-    def update(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply the changes of one stream batch, unless they were applied before."""
+    def as_sql(self) -> str:
+        segments = [f"{_SEGMENT}={segment.name}" for segment in self._segments()]
+        if len(segments) < 2:
+            return files_sql(self.location, segments, self.schema)
+        parts = (files_sql(self.location, [segment], self.schema) for segment in segments)
+        return self._combine_sql(" UNION ALL ".join(f"SELECT *, {n} AS {_SEGMENT} FROM ({p})" for n, p in enumerate(parts)))
+
+    def update(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Apply the changes of one stream batch, unless they were applied before. Without an id, they are the next."""
         current = self._segments()
         number, applied = (current[-1].last + 1, current[-1].batch_id) if current else (0, _NO_BATCH)
+        batch_id = applied + 1 if batch_id is None else batch_id
         if batch_id < applied:
             raise ValueError(f"{self.location.path} is ahead of the stream's checkpoint; start a new consumer group")
         if batch_id == applied:
@@ -150,6 +172,10 @@ class KeyedTable(VersionedTable, ABC):
     def _combine(self, rows: DataFrame) -> DataFrame:
         """One row per key from the rows of several segments."""
 
+    @abstractmethod
+    def _combine_sql(self, rows: str) -> str:
+        """The same in SQL, for rows whose segments are numbered."""
+
 
 class UpsertTable(KeyedTable):
     """A keyed table in which a changed row takes the place of the stored one."""
@@ -157,6 +183,10 @@ class UpsertTable(KeyedTable):
     def _combine(self, rows: DataFrame) -> DataFrame:
         return first_row(rows, self.keys, [F.substring_index(_SEGMENT, "_", 1).cast("bigint").desc()])
 
+    def _combine_sql(self, rows: str) -> str:
+        latest = [f"max_by({name}, {_SEGMENT}) AS {name}" for name in self.values]
+        return f"SELECT {', '.join([*self.keys, *latest])} FROM ({rows}) GROUP BY ALL"
+
 
 class TotalsTable(KeyedTable):
     """A keyed table in which changes are added to the stored numbers. A row whose numbers are all 0 is gone."""
@@ -164,3 +194,8 @@ class TotalsTable(KeyedTable):
     def _combine(self, rows: DataFrame) -> DataFrame:
         totals = rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in self.values])
         return totals.where(" OR ".join(f"{name} <> 0" for name in self.values))
+
+    def _combine_sql(self, rows: str) -> str:
+        totals = ", ".join([*self.keys, *(f"sum({name}) AS {name}" for name in self.values)])
+        present = " OR ".join(f"{name} <> 0" for name in self.values)
+        return f"SELECT * FROM (SELECT {totals} FROM ({rows}) GROUP BY ALL) WHERE {present}"

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from studylake.functions.days import Days
 from studylake.sources.schemas import LOGS, UNDATED_LOGS
 from studylake.storage.appended import AppendedTable, BucketedTable
+from studylake.storage.history import HistoryTable
 from studylake.storage.location import Location
 from studylake.storage.partitioned import DAY_AND_SITE, TABLE_FILE, PartitionedTable
 from studylake.storage.scratch import scratch_folder
-from studylake.storage.versioned import VersionedTable
 
+LAYERS = ("cleaned", "wide", "reports")
 HISTORY_SCHEMA = "uid bigint, paymoney decimal(20,4), vip_level string, start_time string, end_time string, dn string"
 
 
@@ -21,7 +22,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.location = Location(spark, path)
-        self.payment_history = VersionedTable(self.location / "wide" / "payment_history", HISTORY_SCHEMA)
+        self.payment_history = HistoryTable(self.location / "wide" / "payment_history", HISTORY_SCHEMA)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -55,11 +56,15 @@ class Warehouse:
         table = self.undated(log) if log in UNDATED_LOGS else self.cleaned(log)
         return table.read(days).selectExpr(*[f"`{name}`" for name in columns or LOGS[log]])
 
+    def tables(self) -> dict[tuple[str, str], PartitionedTable | HistoryTable]:
+        """Every stored table by its layer and name."""
+        found = (path.split("/")[:2] for path in self.location.find(f"{{{','.join(LAYERS)}}}/*/{TABLE_FILE}"))
+        tables = {(layer, name): PartitionedTable.stored_at(self.location / layer / name) for layer, name in found}
+        return tables | {("wide", "payment_history"): self.payment_history}
+
     def create_views(self) -> list[str]:
         """Make every stored table a temporary view named ``<layer>_<table>`` for Spark SQL, and return the names."""
-        folders = [path.rpartition("/")[0] for path in self.location.find(f"{{cleaned,wide,reports}}/*/{TABLE_FILE}")]
-        views = {name.replace("/", "_"): PartitionedTable.stored_at(self.location / name).read() for name in folders}
-        views["wide_payment_history"] = self.payment_history.read()
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
+        views = {f"{layer}_{name}": table for (layer, name), table in self.tables().items()}
+        for name, table in views.items():
+            table.read().createOrReplaceTempView(name)
         return sorted(views)

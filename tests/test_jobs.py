@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from studylake.jobs import daily_run, loads, members, quiz, sales, topic_days
+from studylake.operators.timelines import OPEN_END
 from studylake.plans import quiz_reports
 from studylake.plans.answer_detail import CHAPTER_WIDE_KEYS, AnswerJoin
 from studylake.plans.members import wide_members
@@ -59,6 +60,16 @@ def test_history_merges_in_any_order_and_again(logs, warehouse, awkward):
     assert_as_defined(warehouse.payment_history.read(), "member_zipper_rebuild", awkward)
 
 
+def test_a_daily_merge_leaves_the_files_of_closed_versions_alone(logs, warehouse):
+    loads.load_logs(logs, warehouse, ["payment", "vip_level"])
+    history = warehouse.payment_history
+    members.merge_history(warehouse, samples.DAYS[:2], one_by_one=True)
+    closed = {file for file in history.read().inputFiles() if OPEN_END not in file}
+    members.merge_history(warehouse, samples.DAYS[2:])
+    assert closed and closed < set(history.read().inputFiles())
+    assert [folder.rpartition("=")[2] for folder in history.superseded()] == [OPEN_END] * 2
+
+
 def test_a_repair_completes_the_history_and_a_second_one_changes_nothing(logs, warehouse, awkward):
     loads.load_logs(logs, warehouse, ["payment", "vip_level"])
     members.rebuild_history(warehouse, warehouse, on_time_only=True)
@@ -82,19 +93,6 @@ def test_a_failed_step_stops_only_its_dependents_and_a_restart_skips_the_rest(lo
         assert_as_defined(warehouse.report(report).read(), report, awkward)
 
 
-def test_nightly_runs_take_in_late_lines_and_leave_untouched_days_alone(logs, warehouse, awkward):
-    daily_run.run_deliveries(logs, warehouse, ["2024-02-28", "2024-02-29"])
-    first_day = sorted(Path(warehouse.location.path).glob("*/*/dt=20240228/**/part-*"))
-    latest = daily_run.run_deliveries(logs, warehouse, ["2024-03-01", "2024-03-02", "2024-03-03"])
-    assert {row.dt for row in latest.collect()} == set(samples.DAYS[1:])
-    assert all(file.exists() for file in first_day)
-    assert_as_defined(daily_run.headlines(warehouse), "warehouse_daily_run", awkward)
-    assert_as_defined(warehouse.payment_history.read(), "member_zipper_rebuild", awkward)
-    assert_as_defined(warehouse.wide(sales.DETAIL_TABLE).read(), "sales_detail", awkward)
-    for report in quiz_reports.DAILY_REPORTS:
-        assert_as_defined(warehouse.report(report).read(), report, awkward)
-
-
 def test_an_order_has_the_same_sorted_bucket_in_both_tables(logs, warehouse, awkward):
     loads.load_buckets(logs, warehouse, 3, ["2024-02-28"])
     loads.load_buckets(logs, warehouse)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from studylake.jobs import loads, sales
+from studylake.operators import joins
 from studylake.plans import members, quiz_reports, traffic, video
 from studylake.plans.answer_detail import AnswerJoin
 from studylake.sources.inputs import read_ip_regions
@@ -45,6 +46,11 @@ def test_large_dimensions_are_salted_instead_of_broadcast(spark_without_broadcas
     assert ["_salt" in line for line in plan.splitlines() if "SortMergeJoin" in line] == [True] * 5
 
 
+def test_the_audit_stores_the_answers_once_however_large_the_dimensions(spark_without_broadcast, awkward, monkeypatch):
+    monkeypatch.setattr(joins, "materialize", None)
+    assert AnswerJoin(RawLogs(spark_without_broadcast, awkward), columns=()).audit().count() > 0
+
+
 def test_addresses_are_located_by_a_hash_join(spark, awkward, plan_of):
     messages = FolderTopics(spark, awkward).read(PAGE_TOPIC)
     plan = plan_of(traffic.located_views(messages, read_ip_regions(spark, awkward)))
@@ -92,5 +98,8 @@ def test_bucketed_sales_need_no_shuffle_and_read_only_their_day(spark, warehouse
     assert "SortMergeJoin" in plan
     assert "Exchange hashpartitioning" not in plan
     assert detail.count() == 2000
+    both_days = sales.bucketed_detail(logs, warehouse)
+    assert "Exchange hashpartitioning" not in plan_of(both_days)
+    assert both_days.selectExpr("spark_partition_id()").distinct().count() == 2 * 2
     files = warehouse.bucketed("cart").read(samples.DAYS[:1]).inputFiles()
     assert [f"dt={samples.DAYS[0]}" in file for file in files] == [True] * 2

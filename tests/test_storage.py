@@ -37,6 +37,21 @@ def test_replacing_a_day_leaves_other_days_and_empties_vanished_sites(spark, fol
     assert table.days() == ["d2"]
 
 
+def test_a_published_table_shows_current_rows_and_reads_one_day_for_one_day(spark, folder):
+    rows = [(1, "d1", "a"), (2, "d2", None), (3, "d2", "x" * 300), (4, "d2", "it's")]
+    table = PartitionedTable(folder)
+    table.replace(spark.createDataFrame(rows, DAILY))
+    for _ in range(2):
+        table.publish("default.daily")
+        assert tuples(spark.newSession().table("daily")) == rows
+    PartitionedTable(folder).replace(spark.createDataFrame([(5, "d2", "b")], DAILY), ["d2"])
+    assert tuples(spark.newSession().table("daily")) == [(1, "d1", "a"), (5, "d2", "b")]
+    assert len(table.superseded()) == 3
+    # A deliberately broken file, made up to show that its day isn't read.
+    (folder / "dt=d1/dn=a/part-broken.parquet").create_text("not Parquet")
+    assert tuples(spark.newSession().table("daily").where("dt = 'd2'")) == [(5, "d2", "b")]
+
+
 def test_a_folder_with_other_data_is_left_alone(spark, folder):
     rows = spark.createDataFrame([(1, "d1", "a")], DAILY)
     rows.write.partitionBy("dt", "dn").parquet(folder.path)
@@ -48,6 +63,7 @@ def test_a_folder_with_other_data_is_left_alone(spark, folder):
 
 def test_partition_values_come_back_exactly(spark, folder):
     rows = [(0, None, None), (1, "00000000", "007"), (2, "2024/02 ", "a=b%20c"), (3, "x*{y}", "校园"), (4, "..", "_a")]
+    rows += [(5, "9" * 300, ""), (6, "__HIVE_DEFAULT_PARTITION__", "%" * 80)]
     table = PartitionedTable(folder)
     for _ in range(2):
         table.replace(spark.createDataFrame(rows, DAILY))
