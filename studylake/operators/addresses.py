@@ -36,6 +36,10 @@ class AddressBook:
             )
         )
 
+    @property
+    def is_small(self) -> bool:
+        return self._blocks.is_small
+
     def locate(self, rows: DataFrame, address: str = "ip") -> DataFrame:
         """Add the region's pieces to every row; ``unknown`` without a valid address, a range or that piece."""
         numbered = rows.withColumn("_address", ipv4_number(address))

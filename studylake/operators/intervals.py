@@ -39,26 +39,6 @@ def group_nested(rows: DataFrame, keys: Sequence[str], start: str, end: str, blo
     return blocks.withColumn("outer_end", F.max(end).over(so_far)).groupBy(*keys, "block", "outer_end")
 
 
-def merge_range_arrays(rows: DataFrame, starts: str, ends: str) -> DataFrame:
-    """Turn two arrays that hold the starts and ends of any intervals into those of their union, ascending.
-
-    With both arrays sorted on their own, the union has a gap wherever a start exceeds the end before it.
-    """
-    ordered = rows.withColumns({"_starts": F.sort_array(starts), "_ends": F.sort_array(ends)})
-    return ordered.withColumns(
-        {
-            starts: F.expr("filter(_starts, (position, i) -> i = 0 OR position > get(_ends, i - 1))"),
-            ends: F.expr("filter(_ends, (position, i) -> coalesce(get(_starts, i + 1) > position, true))"),
-        }
-    ).drop("_starts", "_ends")
-
-
-def overlap_length(starts: str, ends: str, start: str, end: str) -> Column:
-    """How much of the interval ``start`` to ``end`` the separate ranges in two arrays cover; 0 for null arrays."""
-    shared = f"zip_with({starts}, {ends}, (low, high) -> greatest(least(high, {end}) - greatest(low, {start}), 0))"
-    return F.expr(f"coalesce(aggregate({shared}, 0L, (total, length) -> total + length), 0)")
-
-
 def overlap_peaks(rows: DataFrame, keys: Sequence[str], start: str, end: str, width: int) -> DataFrame:
     """For each ``slot`` of ``width`` positions in which intervals start: ``starts``, ``peak`` and ``peak_at``.
 

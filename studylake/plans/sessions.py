@@ -6,6 +6,10 @@ exact when a late play joins two sessions, without holding a list of videos anyw
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import accumulate, pairwise
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +21,9 @@ SESSION = ["uid", "session_start", "session_end"]
 SPAN = [*SESSION, "cwareid", "videoid"]
 # Whatever starts within one slot belongs to one session, so a learner's timeline needs one row per slot.
 _SLOT = f"DIV {PAUSE_MILLIS // 2} AS slot"
-_LEAST_BIGINT = -(2**63)
+_LARGEST_BIGINT = 2**63 - 1
+_DAY_MILLIS = 86_400_000
+_MOST_PERIODS = 16
 
 
 def _sums() -> list[Column]:
@@ -36,18 +42,32 @@ def play_spans(messages: DataFrame) -> DataFrame:
     return spans.drop("slot")
 
 
-def within_reach(stored: DataFrame, new: DataFrame, first_start: int) -> DataFrame:
+def touched_periods(new: DataFrame) -> list[tuple[int, int]]:
+    """A few periods that cover one batch's spans: its days, merged but for the widest gaps between them."""
+    by_day = new.groupBy(F.expr(f"session_start DIV {_DAY_MILLIS}")).agg(F.min("session_start"), F.max("session_end"))
+    days = sorted(row[1:] for row in by_day.collect())
+    ends = list(accumulate((end for _, end in days), max))
+    widest = sorted(range(1, len(days)), key=lambda i: ends[i - 1] - days[i][0])[: _MOST_PERIODS - 1]
+    return [(days[first][0], ends[end - 1]) for first, end in pairwise(sorted({0, *widest, len(days)}))]
+
+
+def within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The stored spans that lie near enough to the same learner's new ones to be merged with them.
 
-    No new span begins before ``first_start``. That plain bound lets Parquet skip the older files unread.
+    Plain bounds for each touched period let Parquet skip all other times unread, so a play with a wrong clock doesn't
+    make the batch read everything between it and the present.
     """
     reach = new.groupBy(F.col("uid").alias("learner")).agg(
         F.expr(f"CAST(min(session_start) AS DECIMAL(20,0)) - {PAUSE_MILLIS} AS earliest"),
         F.expr(f"CAST(max(session_end) AS DECIMAL(20,0)) + {PAUSE_MILLIS} AS latest"),
     )
     is_near = F.expr("uid = learner AND session_end >= earliest AND session_start <= latest")
-    recent = stored.where(F.col("session_end") >= max(first_start - PAUSE_MILLIS, _LEAST_BIGINT))
-    return recent.join(reach, is_near, "left_semi")
+    in_periods = (
+        (F.col("session_end") >= max(start - PAUSE_MILLIS, -_LARGEST_BIGINT - 1))
+        & (F.col("session_start") <= min(end + PAUSE_MILLIS, _LARGEST_BIGINT))
+        for start, end in touched_periods(new)
+    )
+    return stored.where(reduce(or_, in_periods, F.lit(False))).join(reach, is_near, "left_semi")
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:

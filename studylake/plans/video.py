@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.functions.days import day_date, day_text
 from studylake.operators.coverage import first_coverage
-from studylake.operators.intervals import (
-    group_nested,
-    merge_range_arrays,
-    overlap_length,
-    overlap_peaks,
-    reached_before,
-    with_range_start,
-)
+from studylake.operators.intervals import group_nested, overlap_peaks, reached_before, with_range_start
 from studylake.sources.messages import plays
 from studylake.storage.scratch import materialize_measuring
 
@@ -59,45 +52,22 @@ def stretches(messages: DataFrame) -> DataFrame:
     return outer.drop("block").withColumnRenamed("outer_end", "pe")
 
 
-def _with_times(rows: DataFrame, new_length: Column, is_first: Column) -> DataFrame:
-    """Add a stretch's ``completetime``, its new length, and ``effecttime``, the share of its time spent on that."""
-    weighted = """coalesce(try_multiply(first_seconds, completetime) DIV (pe - ps),
-                           CAST(first_seconds AS DECIMAL(17,0)) * completetime DIV (pe - ps))"""
-    effective = F.when(F.expr("ps < pe"), F.expr(weighted)).when(is_first, F.col("first_seconds")).otherwise(0)
-    return rows.withColumn("completetime", new_length).withColumn("effecttime", effective)
-
-
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in (*VIDEO_TIMES, "plays")]
-
-
 def video_times(messages: DataFrame) -> DataFrame:
-    """Total, effective and covered seconds, and the number of plays, per learner and video."""
-    ordered = stretches(messages).withColumn("reached", reached_before(LEARNER_VIDEO, "ps", "pe"))
-    timed = _with_times(ordered, F.expr("greatest(pe - greatest(ps, reached), 0)"), F.isnull("reached"))
-    return timed.groupBy(*LEARNER_VIDEO).agg(*_sums())
+    """Total, effective and covered seconds, and the number of plays, per learner and video.
 
-
-def video_progress(new_stretches: DataFrame, watched: DataFrame) -> DataFrame:
-    """What new stretches add to :func:`video_times`, and each video's watched ranges afterwards.
-
-    ``watched`` has the ranges so far, as arrays ``range_starts`` and ``range_ends`` per learner and video.
+    A stretch's ``completetime`` is its new length, and its ``effecttime`` the share of its time spent on that.
     """
-    ordered = with_range_start(new_stretches, LEARNER_VIDEO, "ps", "pe").join(watched, LEARNER_VIDEO, "left")
-    new_length = F.expr("pe - fresh_from") - overlap_length("range_starts", "range_ends", "fresh_from", "pe")
-    timed = _with_times(
-        ordered.withColumn("fresh_from", F.expr("least(greatest(ps, reached), pe)")),
-        new_length,
-        F.isnull("reached") & F.isnull("range_starts"),
-    )
-    stored = [F.first(name).alias(name) for name in ("range_starts", "range_ends")]
-    ranges = timed.groupBy(*LEARNER_VIDEO, "range_start").agg(*_sums(), *stored, F.max("pe").alias("range_end"))
-    videos = ranges.groupBy(*LEARNER_VIDEO).agg(
-        *_sums(),
-        F.expr("concat(collect_list(range_start), coalesce(first(range_starts), array())) AS range_starts"),
-        F.expr("concat(collect_list(range_end), coalesce(first(range_ends), array())) AS range_ends"),
+    weighted = """coalesce(try_multiply(first_seconds, completetime) DIV (pe - ps),
+                           CAST(first_seconds AS DECIMAL(17,0)) * completetime DIV (pe - ps))"""
+    effective = f"CASE WHEN ps < pe THEN {weighted} WHEN reached IS NULL THEN first_seconds ELSE 0 END"
+    return (
+        stretches(messages)
+        .withColumn("reached", reached_before(LEARNER_VIDEO, "ps", "pe"))
+        .withColumn("completetime", F.expr("greatest(pe - greatest(ps, reached), 0)"))
+        .withColumn("effecttime", F.expr(effective))
+        .groupBy(*LEARNER_VIDEO)
+        .agg(*[F.sum(name).alias(name) for name in (*VIDEO_TIMES, "plays")])
     )
-    return merge_range_arrays(videos, "range_starts", "range_ends")
 
 
 def watched_ranges(messages: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.sources.inputs import read_ip_regions
 from studylake.sources.logs import RawLogs
 from studylake.sources.topics import PAGE_TOPIC, FolderTopics
 from studylake.streaming import archive, carts, hygiene, pages, practice, registrations, video
-from studylake.streaming.job import ConsumerGroup
+from studylake.streaming.job import ConsumerGroup, run_jobs
 
 
 def _new_reader(spark: SparkSession, folder: str) -> tuple[FolderTopics, ConsumerGroup]:
@@ -121,3 +124,30 @@ def topic_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     Messages are the same if their payloads are, in whichever partitions and however far apart they come.
     """
     return hygiene.DistinctMessages(*_new_reader(spark, folder)).catch_up()
+
+
+def serving_tables_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the practice, page and video jobs as one group; the keys and main figure of every row that they serve.
+
+    The rows are read through the group's views in the catalog, as any other session would read them.
+    """
+    reader, ranges = _new_reader(spark, folder), read_ip_regions(spark, folder)
+    served = {
+        "quiz_mastery_stream": (practice.PointMastery(*reader), "userid courseid pointid qz_sum"),
+        "page_conversion_stream": (pages.PageConversion(*reader), "page_id NULL NULL num"),
+        "page_transitions_stream": (pages.PagePaths(*reader), "last_page_id page_id next_page_id num"),
+        "province_views_stream": (pages.ProvinceViews(*reader, ranges), "province NULL NULL num"),
+        "province_leaders_stream": (pages.ProvinceLeaders(*reader, ranges), "province NULL NULL num"),
+        "video_learn_stream": (video.VideoProgress(*reader), "userid cwareid videoid totaltime"),
+        "play_time_stream": (video.PlayTime(*reader), "dimension label NULL totaltime"),
+    }
+    namespace = f"group_{uuid4().hex}"
+    views = {result: job.serve(namespace) for result, (job, _) in served.items()}
+    run_jobs([job for job, _ in served.values()], interval=None)
+
+    def summary(result: str) -> DataFrame:
+        *keys, amount = served[result][1].split()
+        texts = [f"string({key}) AS key{number}" for number, key in enumerate(keys, 1)]
+        return spark.table(views[result]).selectExpr(f"'{result}' AS result_name", *texts, f"{amount} AS amount")
+
+    return reduce(DataFrame.union, map(summary, served))

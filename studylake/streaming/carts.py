@@ -9,7 +9,7 @@ from studylake.sources.lines import json_records
 from studylake.sources.logs import RawLogs
 from studylake.sources.schemas import LOGS
 from studylake.storage.versioned import UpsertTable
-from studylake.streaming.job import ConsumerGroup, TableJob
+from studylake.streaming.job import ConsumerGroup, ResultQuery, TableJob
 
 PAYMENT_WAIT_SECONDS = 30 * 60
 _SLOT_SECONDS = 4 * PAYMENT_WAIT_SECONDS
@@ -58,5 +58,5 @@ class CartStatus(TableJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.status.update(batch, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.status.read()
+    def result_query(self) -> ResultQuery:
+        return "SELECT * FROM {status}", {"status": self.status}

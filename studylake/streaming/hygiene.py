@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from studylake.sources.messages import with_outcome
 from studylake.sources.topics import LEARN_TOPIC, MESSAGE_SCHEMA, TOPICS, FolderTopics, Topics
-from studylake.storage.partitioned import PartitionedTable
 from studylake.storage.versioned import TotalsTable, UpsertTable
-from studylake.streaming.job import ConsumerGroup, StreamJob, TableJob, cached
+from studylake.streaming.job import ConsumerGroup, ResultQuery, SideOutput, StreamJob, TableJob
+
+# The tasks over which the copies of one payload are spread before they meet.
+_COPY_LANES = 64
 
 
 class Positions(TableJob):
@@ -42,8 +42,8 @@ class Positions(TableJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.positions.update(batch.withColumn("consumer_group", F.lit(self.group.name)), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.positions.read().drop("consumer_group")
+    def result_query(self) -> ResultQuery:
+        return "SELECT * EXCEPT (consumer_group) FROM {positions}", {"positions": self.positions}
 
 
 class TopicQuarantine(TableJob):
@@ -55,25 +55,27 @@ class TopicQuarantine(TableJob):
         super().__init__(group)
         self.topics = topics
         self.outcomes = TotalsTable(group / self.name, "topic string, outcome string", "num bigint")
-        self.quarantine = PartitionedTable(group / "topic_quarantine", ["topic", "batch"])
+        self.quarantine = SideOutput(group, "topic_quarantine", lambda: self._checked().where("outcome <> 'ok'"))
+        self.side_outputs = [self.quarantine]
 
-    def rows(self) -> DataFrame:
+    def _checked(self) -> DataFrame:
         checked = (with_outcome(topic, self.topics.stream(topic)).withColumn("topic", F.lit(topic)) for topic in TOPICS)
-        return reduce(DataFrame.unionByName, checked).withColumn("payload", F.expr("if(outcome = 'ok', NULL, payload)"))
+        return reduce(DataFrame.unionByName, checked)
+
+    def rows(self) -> DataFrame:
+        return self._checked().select("topic", "outcome")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.quarantine.write(batch.where("outcome <> 'ok'").withColumn("batch", F.expr(f"{batch_id}L")))
-            self.outcomes.update(batch.groupBy("topic", "outcome").agg(F.count("*").alias("num")), batch_id)
+        self.outcomes.update(batch.groupBy("topic", "outcome").agg(F.count("*").alias("num")), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.outcomes.read()
+    def result_query(self) -> ResultQuery:
+        return "SELECT * FROM {outcomes}", {"outcomes": self.outcomes}
 
 
 class DistinctMessages(StreamJob):
     """Pass on each payload once, however far apart its copies arrive. ``output`` serves the result as a topic.
 
-    The state holds a SHA-256 digest per payload. Copies that lie near each other are dropped before the shuffle,
+    The state holds SHA-256 digests. Copies are first dropped within each of many lanes and only then across them,
     so a message that a producer repeats without end doesn't pile up in one task.
     """
 
@@ -88,14 +90,11 @@ class DistinctMessages(StreamJob):
         self._path = (group / "distinct" / f"{topic}.parquet").path
 
     def writer(self) -> DataStreamWriter:
-        def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                _, firsts = np.unique(batch["payload"].dictionary_encode().indices, return_index=True)
-                yield batch.take(firsts)
-
-        messages = self.topics.stream(self.topic).where("payload IS NOT NULL").mapInArrow(first_copies, MESSAGE_SCHEMA)
-        unseen = messages.withColumn("digest", F.unhex(F.sha2("payload", 256))).dropDuplicates(["digest"])
-        return unseen.drop("digest").writeStream.format("parquet").option("path", self._path)
+        messages = self.topics.stream(self.topic).where("payload IS NOT NULL")
+        lane = F.pmod(F.hash("msg_partition", "msg_offset"), F.lit(_COPY_LANES))
+        keyed = messages.withColumns({"digest": F.unhex(F.sha2("payload", 256)), "lane": lane})
+        unseen = keyed.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"])
+        return unseen.drop("digest", "lane").writeStream.format("parquet").option("path", self._path)
 
     def result(self) -> DataFrame:
         messages = self.group.spark.read.schema(MESSAGE_SCHEMA).parquet(self._path)

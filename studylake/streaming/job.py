@@ -8,20 +8,23 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
-from typing import ClassVar, Literal
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from studylake.functions.days import day_text
 from studylake.session import is_local, run_together, session_settings, task_slots
 from studylake.storage.location import Location
 from studylake.storage.scratch import scratch_folder
-from studylake.storage.versioned import KeyedTable
+from studylake.storage.versioned import KeyedTable, VersionedTable
 
 BATCH_INTERVAL = "3 seconds"
+SMALL_STATE_SETTING = "spark.studylake.smallStatePartitions"
 _POLL_SECONDS = 1
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _FEW_STATE_PARTITIONS = 4
+_SLOTS_PER_SMALL_PARTITION = 16
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,6 +34,9 @@ _ROCKSDB = {
 }
 _STARTING = Lock()
 
+ResultQuery = tuple[str, Mapping[str, VersionedTable]]
+"""SQL with a ``{placeholder}`` for each of some tables, and those tables."""
+
 
 @dataclass(frozen=True)
 class ConsumerGroup:
@@ -54,7 +60,9 @@ class StreamJob(ABC):
 
     name: str
     # What Spark's state store holds for the job: nothing, a few totals, or a row per learner, order or message.
-    state: ClassVar[Literal["none", "small", "large"]] = "none"
+    state: Literal["none", "small", "large"] = "none"
+    # Further queries that run whenever the job does.
+    side_outputs: Sequence[StreamJob] = ()
 
     def __init__(self, group: ConsumerGroup):
         self.group = group
@@ -83,7 +91,9 @@ class StreamJob(ABC):
 
     def _state_settings(self) -> dict[str, str]:
         if self.state == "small":
-            return {_PARTITIONS_SETTING: str(_FEW_STATE_PARTITIONS)}
+            spark = self.group.spark
+            few = max(_FEW_STATE_PARTITIONS, task_slots(spark) // _SLOTS_PER_SMALL_PARTITION)
+            return {_PARTITIONS_SETTING: spark.conf.get(SMALL_STATE_SETTING, str(few))}
         if self.state == "large":
             return {_PARTITIONS_SETTING: str(_state_partitions(self.group.spark)), **_ROCKSDB}
         return {}
@@ -110,7 +120,7 @@ def run_jobs(
     """
     with ExitStack() as stops:
         running: dict[StreamJob, StreamingQuery] = {}
-        for job in jobs:
+        for job in [*jobs, *(output for job in jobs for output in job.side_outputs)]:
             running[job] = job.start(interval)
             stops.callback(running[job].stop)
         reported = dict.fromkeys(jobs, -1)
@@ -118,7 +128,7 @@ def run_jobs(
             for job, query in list(running.items()):
                 if query.awaitTermination(_POLL_SECONDS / len(running)):
                     del running[job]
-                if after_batch and (batch_id := _last_filled_batch(query)) > reported[job]:
+                if after_batch and job in reported and (batch_id := _last_filled_batch(query)) > reported[job]:
                     reported[job] = batch_id
                     after_batch(job)
 
@@ -127,6 +137,25 @@ def _last_filled_batch(query: StreamingQuery) -> int:
     return max((progress.batchId for progress in query.recentProgress if progress.numInputRows), default=-1)
 
 
+class SideOutput(StreamJob):
+    """Messages that a job sets aside, each stored exactly once in a folder per UTC day of arrival."""
+
+    def __init__(self, group: ConsumerGroup, name: str, messages: Callable[[], DataFrame]):
+        super().__init__(group)
+        self.name = name
+        self.location = group / name
+        self._messages = messages
+
+    def _rows(self) -> DataFrame:
+        return self._messages().withColumn("dt", day_text("arrived_at"))
+
+    def writer(self) -> DataStreamWriter:
+        return self._rows().writeStream.format("parquet").partitionBy("dt").option("path", self.location.path)
+
+    def result(self) -> DataFrame:
+        return self.group.spark.read.schema(self._rows().schema).parquet(self.location.path)
+
+
 class TableJob(StreamJob):
     """A job that hands each batch's new or changed rows to :meth:`store`."""
 
@@ -138,8 +167,37 @@ class TableJob(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch to the job's tables. After a stop, the last batch may come again."""
 
+    @abstractmethod
+    def result_query(self) -> ResultQuery:
+        """How the job's tables give its result."""
+
+    def result(self) -> DataFrame:
+        query, tables = self.result_query()
+        return self.group.spark.sql(query, **{name: table.read() for name, table in tables.items()})
+
+    def serve(self, namespace: str) -> str:
+        """Offer the result to all sessions that share the catalog, as a view in ``namespace``; return its full name.
+
+        From then on every run of the job switches the view after each batch, so a reader sees all tables as of one.
+        """
+        name, spark = f"{namespace}.{self.name}", self.group.spark
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._current_result_sql()}")
+        (self.group / "served" / self.name / name).touch()
+        return name
+
     def writer(self) -> DataStreamWriter:
-        return self.rows().writeStream.outputMode("update").foreachBatch(self.store)
+        return self.rows().writeStream.outputMode("update").foreachBatch(self._handle)
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        self.store(batch, batch_id)
+        for name in filter(self.group.spark.catalog.tableExists, (self.group / "served" / self.name).find()):
+            # Replacing a view would drop it for a moment.
+            self.group.spark.sql(f"ALTER VIEW {name} AS {self._current_result_sql()}")
+
+    def _current_result_sql(self) -> str:
+        query, tables = self.result_query()
+        return query.format_map({name: f"({table.as_sql()})" for name, table in tables.items()})
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from studylake.plans.traffic import jump_rates, leading_provinces
 from studylake.sources.messages import PAGE_PATH, page_views
 from studylake.sources.topics import PAGE_TOPIC, Topics
 from studylake.storage.versioned import UpsertTable, VersionedTable
-from studylake.streaming.job import ConsumerGroup, TableJob
+from studylake.streaming.job import ConsumerGroup, ResultQuery, TableJob
 
 
 class _ViewCounts(TableJob):
@@ -35,8 +35,8 @@ class _ViewCounts(TableJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.update(batch, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.counts.read()
+    def result_query(self) -> ResultQuery:
+        return "SELECT * FROM {counts}", {"counts": self.counts}
 
 
 class PagePaths(_ViewCounts):
@@ -60,8 +60,8 @@ class PageConversion(_ViewCounts):
         super().store(batch, batch_id)
         self.rates.replace(jump_rates(self.counts.read()))
 
-    def result(self) -> DataFrame:
-        return self.counts.read().join(self.rates.read(), "page_id", "left")
+    def result_query(self) -> ResultQuery:
+        return "SELECT * FROM {counts} LEFT JOIN {rates} USING (page_id)", {"counts": self.counts, "rates": self.rates}
 
 
 class ProvinceViews(_ViewCounts):
@@ -75,7 +75,10 @@ class ProvinceViews(_ViewCounts):
         self.ranges = ranges
 
     def views(self) -> DataFrame:
-        return AddressBook(self.ranges, self.keys).locate(page_views(self.topics.stream(PAGE_TOPIC), "ip"))
+        addresses = AddressBook(self.ranges, self.keys)
+        # A list that is too large to broadcast is joined by a shuffle, which needs more than a few partitions.
+        self.state = "small" if addresses.is_small else "large"
+        return addresses.locate(page_views(self.topics.stream(PAGE_TOPIC), "ip"))
 
 
 class ProvinceLeaders(ProvinceViews):
@@ -91,5 +94,5 @@ class ProvinceLeaders(ProvinceViews):
         super().store(batch, batch_id)
         self.leaders.replace(leading_provinces(self.counts.read()))
 
-    def result(self) -> DataFrame:
-        return self.leaders.read()
+    def result_query(self) -> ResultQuery:
+        return "SELECT * FROM {leaders}", {"leaders": self.leaders}

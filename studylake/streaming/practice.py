@@ -9,7 +9,7 @@ from studylake.plans.practice import LEARNER_POINT, with_rates
 from studylake.sources.messages import practice_answers
 from studylake.sources.topics import QUIZ_TOPIC, Topics
 from studylake.storage.versioned import UpsertTable
-from studylake.streaming.job import ConsumerGroup, TableJob, cached, update_together
+from studylake.streaming.job import ConsumerGroup, ResultQuery, TableJob, cached, update_together
 
 _KEY = "userid bigint, courseid bigint, pointid bigint"
 _TIMES = "createtime string, updatetime timestamp"
@@ -48,6 +48,9 @@ class PointMastery(TableJob):
         with cached(batch):
             update_together({self.history: batch, self.detail: batch}, batch_id)
 
-    def result(self) -> DataFrame:
-        figures = self.detail.read().drop("createtime", "updatetime")
-        return figures.join(self.history.read().drop("updatetime"), LEARNER_POINT)
+    def result_query(self) -> ResultQuery:
+        query = """
+            SELECT detail.* EXCEPT (createtime, updatetime), questionids, history.createtime
+            FROM {detail} AS detail JOIN {history} AS history USING (userid, courseid, pointid)
+        """
+        return query, {"detail": self.detail, "history": self.history}

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from studylake.functions.days import utc_instant
 from studylake.sources.messages import registrations
 from studylake.sources.topics import REGISTER_TOPIC, Topics
-from studylake.storage.partitioned import PartitionedTable
 from studylake.storage.versioned import TotalsTable, UpsertTable
-from studylake.streaming.job import ConsumerGroup, TableJob, cached
+from studylake.streaming.job import ConsumerGroup, ResultQuery, SideOutput, TableJob
 
 WINDOW_SECONDS = 60
 SLIDE_SECONDS = 6
@@ -35,8 +34,8 @@ class RegisterTotals(TableJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.update(batch, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.totals.read()
+    def result_query(self) -> ResultQuery:
+        return "SELECT * FROM {totals}", {"totals": self.totals}
 
 
 def sliding_counts(sign_ups: DataFrame, time: str) -> DataFrame:
@@ -71,8 +70,8 @@ class RegisterWindows(TableJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.windows.update(sliding_counts(batch, "arrival"), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.windows.read()
+    def result_query(self) -> ResultQuery:
+        return "SELECT * FROM {windows}", {"windows": self.windows}
 
 
 class RegisterEventWindows(RegisterWindows):
@@ -86,15 +85,17 @@ class RegisterEventWindows(RegisterWindows):
 
     def __init__(self, topics: Topics, group: ConsumerGroup):
         super().__init__(topics, group)
-        self.set_aside = PartitionedTable(group / "register_set_aside", ["batch"])
+        self.set_aside = SideOutput(group, "register_set_aside", lambda: self._sign_ups(in_time=False))
+        self.side_outputs = [self.set_aside]
 
-    def rows(self) -> DataFrame:
+    def _sign_ups(self, in_time: bool) -> DataFrame:
         messages = self.topics.stream(REGISTER_TOPIC)
         delay = F.abs(F.unix_micros(utc_instant("arrived_at")) - F.unix_micros("event_time"))
-        in_time = F.coalesce(delay <= ALLOWED_DELAY_MINUTES * 60_000_000, F.lit(False))
-        return registrations(messages, *messages.columns, "app_name", "event_time").withColumn("in_time", in_time)
+        is_in_time = F.coalesce(delay <= ALLOWED_DELAY_MINUTES * 60_000_000, F.lit(False))
+        return registrations(messages, *messages.columns, "app_name", "event_time").where(is_in_time == in_time)
+
+    def rows(self) -> DataFrame:
+        return self._sign_ups(in_time=True).select("app_name", "event_time")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.set_aside.write(batch.where("NOT in_time").drop("in_time").withColumn("batch", F.expr(f"{batch_id}L")))
-            self.windows.update(sliding_counts(batch.where("in_time"), "event_time"), batch_id)
+        self.windows.update(sliding_counts(batch, "event_time"), batch_id)

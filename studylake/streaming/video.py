@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,8 @@ from studylake.sources.messages import plays
 from studylake.sources.topics import LEARN_TOPIC, Topics
 from studylake.storage.scratch import materialized
 from studylake.storage.versioned import TotalsTable, UpsertTable
-from studylake.streaming.job import ConsumerGroup, TableJob, cached, update_together
+from studylake.streaming import watched
+from studylake.streaming.job import ConsumerGroup, ResultQuery, TableJob, cached, update_together
 
 PLAY_DIMENSIONS = ("chapterid", "cwareid", "edutypeid", "sourceType", "subjectid")
 
@@ -46,37 +45,33 @@ class PlayTime(TableJob):
             changes = {table: batch.where(F.col("dimension") == name) for name, table in self.totals.items()}
             update_together(changes, batch_id)
 
-    def result(self) -> DataFrame:
-        named = (table.read().select(F.lit(name).alias("dimension"), "*") for name, table in self.totals.items())
-        return reduce(DataFrame.unionByName, named)
+    def result_query(self) -> ResultQuery:
+        named = (f"SELECT '{name}' AS dimension, * FROM {{{name}}}" for name in self.totals)
+        return " UNION ALL ".join(named), self.totals
 
 
 class VideoProgress(TableJob):
     """Per learner and video: the watched ranges, and the total, effective and covered seconds.
 
-    The ranges table is the job's state. It is written last, so a batch that is replayed after a stop between the
-    two writes finds the same ranges as before.
+    The ranges are keyed state, and the two tables are only written to, so a batch costs what it touches.
     """
 
     name = "video_progress"
+    state = "large"
 
     def __init__(self, topics: Topics, group: ConsumerGroup):
         super().__init__(group)
         self.topics = topics
         key = _bigints(*video.LEARNER_VIDEO)
         self.times = TotalsTable(group / "video_times", key, _bigints(*video.VIDEO_TIMES, "plays"))
-        self.ranges = UpsertTable(group / "video_ranges", key, "range_starts array<bigint>, range_ends array<bigint>")
+        self.ranges = UpsertTable(group / "video_ranges", key, watched.RANGES)
 
     def rows(self) -> DataFrame:
-        return self.topics.stream(LEARN_TOPIC).select("payload")
+        return watched.progress_per_batch(self.topics.stream(LEARN_TOPIC))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with materialized(video.stretches(batch)) as stretches:
-            touched = stretches.select(*video.LEARNER_VIDEO).distinct()
-            watched = self.ranges.read(lambda stored: stored.join(touched, video.LEARNER_VIDEO, "left_semi"))
-            with materialized(video.video_progress(stretches, watched)) as progress:
-                self.times.update(progress, batch_id)
-                self.ranges.update(progress, batch_id)
+        with cached(batch):
+            update_together({self.times: batch, self.ranges: batch}, batch_id)
 
     def rebuild_times(self) -> DataFrame:
         """Replace the time table with one computed from all plays at once, and return it.
@@ -87,10 +82,13 @@ class VideoProgress(TableJob):
         self.times.replace(video.video_times(self.topics.read(LEARN_TOPIC)))
         return self.times.read().drop("plays")
 
-    def result(self) -> DataFrame:
-        listed = "array_join(zip_with(range_starts, range_ends, (low, high) -> concat(low, '-', high)), ',')"
-        ranges = self.ranges.read().selectExpr(*video.LEARNER_VIDEO, f"{listed} AS play_interval")
-        return self.times.read().drop("plays").join(ranges, video.LEARNER_VIDEO)
+    def result_query(self) -> ResultQuery:
+        query = """
+            SELECT userid, cwareid, videoid, totaltime, effecttime, completetime,
+                array_join(zip_with(range_starts, range_ends, (low, high) -> low || '-' || high), ',') AS play_interval
+            FROM {times} JOIN {ranges} USING (userid, cwareid, videoid)
+        """
+        return query, {"times": self.times, "ranges": self.ranges}
 
 
 class StudySessions(TableJob):
@@ -106,18 +104,18 @@ class StudySessions(TableJob):
         self.topics = topics
         figures = _bigints("plays", "videos", "totaltime")
         self.sessions = TotalsTable(group / self.name, _bigints(*sessions.SESSION), figures)
-        self.spans = TotalsTable(group / "session_videos", _bigints(*sessions.SPAN), _bigints("plays", "totaltime"))
+        span, sums = _bigints(*sessions.SPAN), _bigints("plays", "totaltime")
+        self.spans = TotalsTable(group / "session_videos", span, sums, sorted_by="session_end")
 
     def rows(self) -> DataFrame:
         return self.topics.stream(LEARN_TOPIC).select("payload")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with materialized(sessions.play_spans(batch)) as new:
-            first_start = new.agg(F.min("session_start")).first()[0] or 0
-            nearby = self.spans.read(lambda stored: sessions.within_reach(stored, new, first_start))
+            nearby = self.spans.read(lambda stored: sessions.within_reach(stored, new))
             with materialized(sessions.span_changes(nearby, new)) as changes:
                 self.sessions.update(sessions.session_changes(changes), batch_id)
                 self.spans.update(changes, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.sessions.read()
+    def result_query(self) -> ResultQuery:
+        return "SELECT * FROM {sessions}", {"sessions": self.sessions}

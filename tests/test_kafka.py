@@ -6,12 +6,20 @@ import json
 from datetime import datetime, timezone
 from pathlib import Path
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from studylake.plans.traffic import app_code_counts
 from studylake.sources.topics import REGISTER_TOPIC, KafkaTopics
 from studylake.storage.location import Location
 from studylake.streaming.archive import replay_log
+from studylake.streaming.hygiene import Positions
+from studylake.streaming.job import ConsumerGroup
 from tests.comparison import tuples
 
 
@@ -30,6 +38,21 @@ def _stand_in() -> type[DataSource]:
             for offset, (partition, value) in enumerate(json.loads(self.file.read_text())):
                 yield value.encode(), partition, offset, datetime(2024, 3, 1, 23, 30, tzinfo=timezone.utc)
 
+    class Stream(SimpleDataSourceStreamReader):
+        def __init__(self, options):
+            assert options["startingOffsets"] == "earliest"
+            self.topic, self.most = Topic(options, "subscribe"), int(options["maxOffsetsPerTrigger"])
+
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def read(self, start):
+            records = list(self.readBetweenOffsets(start, {"offset": start["offset"] + self.most}))
+            return iter(records), {"offset": start["offset"] + len(records)}
+
+        def readBetweenOffsets(self, start, end):
+            return iter(list(self.topic.read(None))[start["offset"] : end["offset"]])
+
     class StandIn(DataSource):
         def schema(self):
             return "value binary, partition int, offset bigint, timestamp timestamp"
@@ -37,6 +60,9 @@ def _stand_in() -> type[DataSource]:
         def reader(self, schema):
             return Topic(self.options, "subscribe")
 
+        def simpleStreamReader(self, schema):
+            return Stream(self.options)
+
         def writer(self, schema, overwrite):
             return Topic(self.options, "topic")
 
@@ -53,3 +79,17 @@ def test_published_entries_come_back_as_messages(spark, tmp_path):
     assert tuples(messages, "msg_partition", "msg_offset") == [(0, 0), (0, 2), (1, 1)]
     assert set(tuples(messages, "arrived_at")) == {(datetime(2024, 3, 1, 23, 30),)}
     assert tuples(app_code_counts(messages)) == [("2", 2), ("é", 1)]
+
+
+def test_a_stream_reads_from_the_earliest_message_within_its_cap(spark, tmp_path):
+    spark.dataSource.register(_stand_in())
+    (tmp_path / REGISTER_TOPIC).write_text(json.dumps([(0, "1\t2\tt")] * 5))
+    topics = KafkaTopics(spark, str(tmp_path), messages_per_batch=2, connector="StandIn")
+    job = Positions(topics, ConsumerGroup(spark, str(tmp_path / "groups")), [REGISTER_TOPIC])
+    query = job.start("50 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [batch.numInputRows for batch in query.recentProgress if batch.numInputRows] == [2, 2, 1]
+    assert tuples(job.result()) == [(REGISTER_TOPIC, 0, 5, 5)]

@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections import Counter
 from math import ceil
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from studylake.plans import sessions
 from studylake.sources.inputs import read_ip_regions
 from studylake.sources.logs import RawLogs
 from studylake.sources.topics import LEARN_TOPIC, PAGE_TOPIC, QUIZ_TOPIC, REGISTER_TOPIC, FolderTopics
-from studylake.streaming import archive, carts, hygiene, pages, practice, registrations, video
-from studylake.streaming.job import ConsumerGroup, TableJob, run_jobs
+from studylake.streaming import archive, carts, hygiene, pages, practice, registrations, video, watched
+from studylake.streaming.job import SMALL_STATE_SETTING, ConsumerGroup, TableJob, run_jobs
 from tests import samples
 from tests.comparison import assert_as_defined, defined_rows, run_ahead, tuples
 from tests.samples import add_lines, add_messages, in_order, play
@@ -124,17 +126,18 @@ def test_each_payload_is_passed_on_once_to_a_topic_that_other_jobs_can_read(name
 @pytest.mark.parametrize("name", ["topic_quarantine_stream"])
 def test_the_quarantine_holds_exactly_the_unusable_messages(name, interrupted):
     job = interrupted[name].result()
-    rejected = job.quarantine.read()
+    rejected = job.quarantine.result()
     assert tuples(rejected.groupBy("topic", "outcome").count()) == tuples(job.result().where("outcome <> 'ok'"))
     sent = {(topic, *message) for topic, messages in samples.awkward_topics().items() for message in messages}
     assert set(tuples(rejected, "topic", "msg_partition", "msg_offset", "arrived_at", "payload")) <= sent
+    assert job.quarantine.location.find("*=*") == sorted({f"dt={row.arrived_at:%Y%m%d}" for row in rejected.collect()})
 
 
 @pytest.mark.parametrize("name", ["register_event_time_stream"])
 def test_every_sign_up_is_counted_ten_times_or_set_aside(name, interrupted, awkward):
     job = interrupted[name].result()
     counted = sum(row.num for row in job.result().collect())
-    assert counted / 10 + job.set_aside.read().count() == len(defined_rows("registrations", awkward))
+    assert counted / 10 + job.set_aside.result().count() == len(defined_rows("registrations", awkward))
 
 
 def test_a_crash_between_the_two_video_tables_counts_nothing_twice(reader, tmp_path):
@@ -151,6 +154,57 @@ def test_a_crash_between_the_two_video_tables_counts_nothing_twice(reader, tmp_p
     assert tuples(video.VideoProgress(*reader).catch_up()) == [(1, 1, 1, 68, 55, 35, "5-40")]
 
 
+def test_a_video_batch_touches_only_the_state_of_its_own_keys(reader, tmp_path):
+    add_messages(tmp_path, LEARN_TOPIC, in_order([play(0, 10, uid=uid) for uid in range(300)]))
+    video.VideoProgress(*reader).catch_up()
+    add_messages(tmp_path, LEARN_TOPIC, in_order([play(5, 15, uid=7)], 300))
+    job = video.VideoProgress(*reader)
+    job.ranges.read = job.times.read = None
+    query = job.start(None)
+    query.awaitTermination()
+    assert [state.numRowsUpdated for state in query.lastProgress.stateOperators] == [1]
+    assert tuples(video.VideoProgress(*reader).result().where("userid = 7"), "play_interval") == [("0-15",)]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_watched_ranges_equal_the_set_of_watched_half_seconds(seed):
+    random, starts, ends, seen, covered = Random(seed), [], [], set(), 0
+    for _ in range(4):
+        plays = [(ps, ps + random.choice((0, 1, 3, 9))) for ps in random.choices(range(60), k=5)]
+        covered += watched.watch(starts, ends, [watched.Stretch(*at, 0, 0, 1, 1, 1) for at in plays])["completetime"]
+        seen.update(half for ps, pe in plays for half in range(2 * ps, 2 * pe + 1))
+    assert [half for start, end in zip(starts, ends) for half in range(2 * start, 2 * end + 1)] == sorted(seen)
+    assert covered == sum(half % 2 for half in seen)
+
+
+def test_a_play_with_a_wrong_clock_doesnt_make_a_batch_read_the_time_between(spark):
+    now = samples.START_MILLIS
+    spans = spark.sql(f"VALUES (0L, 5L), ({now}L, {now + 9}L) AS spans(session_start, session_end)")
+    assert sessions.touched_periods(spans) == [(0, 5), (now, now + 9)]
+    scattered = spark.range(100).selectExpr("id * id * 86400000 AS session_start", "session_start + 1 AS session_end")
+    assert len(sessions.touched_periods(scattered)) == 16
+
+
+def test_the_partitions_of_a_small_state_are_a_setting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SMALL_STATE_SETTING, "3")
+    add_messages(tmp_path, REGISTER_TOPIC, in_order(["1\t1\tt"]))
+    job = registrations.RegisterTotals(FolderTopics(session, str(tmp_path)), ConsumerGroup(session, str(tmp_path)))
+    job.catch_up()
+    assert (job.group / "checkpoints" / job.name / "state/0").find("[0-9]") == ["0", "1", "2"]
+
+
+def test_a_served_view_follows_later_runs_for_other_sessions(spark, reader, tmp_path):
+    add_messages(tmp_path, LEARN_TOPIC, in_order([play(0, 10)]))
+    name, other = video.VideoProgress(*reader).serve("served"), spark.newSession()
+    assert other.table(name).isEmpty()
+    video.VideoProgress(*reader).catch_up()
+    assert tuples(other.table(name)) == [(1, 1, 1, 10, 10, 10, "0-10")]
+    add_messages(tmp_path, LEARN_TOPIC, in_order([play(5, 15)], 1))
+    video.VideoProgress(*reader).catch_up()
+    assert tuples(other.table(name)) == [(1, 1, 1, 20, 15, 15, "0-15")]
+
+
 def test_a_late_play_joins_two_sessions(reader, tmp_path):
     add_messages(tmp_path, LEARN_TOPIC, in_order([play(0, 60), play(0, 60, minute=62, videoid=2)]))
     assert tuples(video.StudySessions(*reader).catch_up(), "plays", "videos") == [(1, 1), (1, 1)]
