@@ -7,7 +7,7 @@ chart of all learners fills up. No pairs of learners or of coursewares are ever
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.operators.joins import lookup_join
@@ -30,15 +30,17 @@ def recommend(played: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     # A courseware that everyone plays says little about a learner's taste, so it gets a small vote.
     votes = seen.groupBy("cwareid").agg((1 / F.sqrt(F.count("*"))).cast("decimal(8,7)").alias("vote"))
     tastes = lookup_join(seen, votes, ["cwareid"]).groupBy("uid", "subjectid")
-    learners = materialize(
+    learners, most_known = materialize_measuring(
         tastes.agg(F.sum("vote").alias("votes"), F.count("*").alias("known"))
         .groupBy("uid")
-        .agg(F.expr("max_by(subjectid, struct(votes, subjectid)) AS subjectid"), F.sum("known").alias("known"))
+        .agg(F.expr("max_by(subjectid, struct(votes, subjectid)) AS subjectid"), F.sum("known").alias("known")),
+        F.max("known"),
     )
     audiences = seen.drop("subjectid").join(learners, "uid").selectExpr("cwareid", _BOTH_CHARTS)
-    place = F.row_number().over(Window.partitionBy(*_CHART).orderBy(F.desc("count"), "cwareid")).cast("bigint")
-    charts = audiences.groupBy(*_CHART, "cwareid").count().select(*_CHART, "cwareid", place.alias("place"))
     # Someone who knows n coursewares finds their best unseen ones within the first n + count places.
+    sizes = audiences.groupBy(*_CHART, "cwareid").count()
+    charts = top_rows(sizes, _CHART, [F.desc("count"), "cwareid"], most_known + count, "place").drop("count")
+    charts = charts.withColumn("place", F.col("place").cast("bigint"))
     places = learners.selectExpr("uid", "known", _BOTH_CHARTS).selectExpr(
         "uid", *_CHART, f"explode(sequence(1L, known + {count})) AS place"
     )
