@@ -11,9 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.functions.days import is_day
-from studylake.jobs import daily_run, loads, members, quiz, sales, topic_days
+from studylake.jobs import daily_run, loads, members, nightly, publish, quiz, sales, topic_days
 from studylake.models import answers, courseware, segments
 from studylake.models import carts as cart_model
+from studylake.plans.quiz_reports import DAILY_REPORTS, REPORTS
 from studylake.queries import named_queries
 from studylake.session import build_session
 from studylake.sources.inputs import read_ip_regions
@@ -23,7 +24,7 @@ from studylake.sources.topics import LEARN_TOPIC, FolderTopics, KafkaTopics, Top
 from studylake.storage.location import Location
 from studylake.storage.warehouse import Warehouse
 from studylake.streaming import archive, carts, hygiene, pages, practice, registrations, video
-from studylake.streaming.job import BATCH_INTERVAL, ConsumerGroup, StreamJob, run_jobs
+from studylake.streaming.job import BATCH_INTERVAL, ConsumerGroup, StreamJob, TableJob, run_jobs
 
 SHOWN_ROWS = 50
 
@@ -62,6 +63,12 @@ class Call:
         run_jobs(jobs, None if self.args.once else self.args.interval, after_batch)
 
 
+class _ResultsOnly(Call):
+    """A call whose stream jobs are never started, and so need no input."""
+
+    logs = topics = ranges = None
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=40)
 
@@ -105,7 +112,12 @@ ARGUMENTS = {
     "--buckets": {"type": int, "help": "number of buckets of new tables; ten by default"},
     "--with-history": _FLAG | {"help": "also merge the days' payments into the payment history"},
     "--whole-chapter": _FLAG | {"help": "repeat each answer for every question of its chapter"},
-    "--strategy": {"choices": (*sales.STRATEGIES, "bucketed"), "default": "adaptive", "help": "how to join"},
+    "--reload": _FLAG | {"help": "load a stored delivery again if it has gained lines"},
+    "--reports": {"nargs": "+", "choices": REPORTS, "default": list(DAILY_REPORTS), "help": "by default the daily seven"},
+    "--strategy": {"choices": (*sales.STRATEGIES, "bucketed"), "default": sales.DEFAULT_STRATEGY, "help": "how to join"},
+    "--prefix": {"default": "", "help": "put before the namespaces dwd, dws and ads"},
+    "--serve": {"metavar": "NAMESPACE", "help": "keep a view of each job's result in this namespace of the catalog"},
+    "--streams": {"metavar": "BASE", "help": "also offer the results of --group in this folder, like stream_page_paths"},
     "--brokers": {"help": "Kafka brokers; without them, topics are tables in the input folder"},
     "--batch-size": {"type": int, "help": "the most messages (Kafka) or files (folder) in one batch"},
     "--base": {"required": True, "help": "folder of the consumer groups' tables and checkpoints"},
@@ -146,22 +158,35 @@ def command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
 
 @command("daily-run", *_LOGS, *_DAYS, "--load-dates")
 def _daily_run(call: Call) -> DataFrame:
-    """Run every layer. With load dates and no days, rebuild the days that those deliveries touch."""
+    """Run every layer for some days or for all. With load dates and no days, do the same as refresh."""
     if call.args.load_dates and not call.args.days:
-        return daily_run.run_deliveries(call.logs, call.warehouse, call.args.load_dates)
+        return nightly.refresh_warehouse(call.logs, call.warehouse, call.args.load_dates)
     return daily_run.run_warehouse(call.logs, call.warehouse, call.args.days, call.args.load_dates)
 
 
-@command("load", "area", *_LOGS, "--warehouse", "--load-dates")
+@command("refresh", *_LOGS, "--warehouse", "--load-dates", "--reload")
+def _refresh(call: Call) -> DataFrame:
+    """Take in new deliveries one by one, and rebuild only the days that each affects."""
+    return nightly.refresh_warehouse(call.logs, call.warehouse, call.args.load_dates, reload=call.args.reload)
+
+
+@command("publish", "--warehouse", "--prefix")
+def _publish(call: Call) -> None:
+    """Register the warehouse's tables in the catalog, where later runs keep them current."""
+    print(*publish.publish_warehouse(call.warehouse, call.args.prefix).values(), sep="\n")
+
+
+@command("load", "area", *_LOGS, "--warehouse", "--load-dates", "--reload")
 def _load(call: Call) -> DataFrame:
     """Load the raw logs of one subject area into cleaned tables."""
-    return loads.load_logs(call.logs, call.warehouse, AREAS[call.args.area], call.args.load_dates)
+    names = AREAS[call.args.area]
+    return loads.load_logs(call.logs, call.warehouse, names, call.args.load_dates, reload=call.args.reload)
 
 
-@command("load-buckets", *_LOGS, "--warehouse", "--buckets", "--load-dates")
+@command("load-buckets", *_LOGS, "--warehouse", "--buckets", "--load-dates", "--reload")
 def _load_buckets(call: Call) -> DataFrame:
     """Load carts and course payments into tables with matching buckets by order id."""
-    loads.load_buckets(call.logs, call.warehouse, call.args.buckets, call.args.load_dates)
+    loads.load_buckets(call.logs, call.warehouse, call.args.buckets, call.args.load_dates, reload=call.args.reload)
     return loads.bucket_summary(call.warehouse)
 
 
@@ -203,11 +228,17 @@ def _quiz_wide(call: Call) -> None:
     quiz.write_detail(call.warehouse, call.args.days, whole_chapter=call.args.whole_chapter)
 
 
-@command("quiz-reports", *_DAYS)
+@command("quiz-reports", *_DAYS, "--reports")
 def _quiz_reports(call: Call) -> DataFrame:
-    """Write the seven quiz reports from the wide answer table."""
-    quiz.write_reports(call.warehouse, call.args.days)
-    return quiz.report_sizes(call.warehouse, call.args.days)
+    """Write quiz reports from the wide answer table."""
+    quiz.write_reports(call.warehouse, call.args.days, call.args.reports)
+    return quiz.report_sizes(call.warehouse, call.args.days, call.args.reports)
+
+
+@command("catalog-changes", *_DAYS)
+def _catalog_changes(call: Call) -> None:
+    """List the catalog entries that were added, removed or edited since the snapshot before."""
+    quiz.write_catalog_changes(call.warehouse, call.warehouse, call.args.days)
 
 
 @command("sales-detail", *_DAYS, "--strategy")
@@ -256,10 +287,14 @@ def _train(call: Call) -> DataFrame:
     return courseware.recommend_before_latest_day(call.topics.read(LEARN_TOPIC), courseware.CoursewareModel(folder))
 
 
-@command("stream", "jobs", *_TOPICS, "--format", *_RUNNING)
+@command("stream", "jobs", *_TOPICS, "--format", *_RUNNING, "--serve")
 def _stream(call: Call) -> None:
     """Keep one or more stream jobs running, each from where the consumer group left off."""
-    call.keep_running([STREAM_JOBS[name](call) for name in dict.fromkeys(call.args.jobs)])
+    jobs = [STREAM_JOBS[name](call) for name in dict.fromkeys(call.args.jobs)]
+    for job in jobs:
+        if call.args.serve and isinstance(job, TableJob):
+            job.serve(call.args.serve)
+    call.keep_running(jobs)
 
 
 @command("rebuild-video-times", *_TOPICS, "--base", "--group")
@@ -294,10 +329,15 @@ def _query(call: Call) -> DataFrame:
     return named_queries()[call.args.name](call.spark, call.args.input)
 
 
-@command("sql", "statement", "--warehouse", "--output")
+@command("sql", "statement", "--warehouse", "--streams", "--group", "--output")
 def _sql(call: Call) -> DataFrame:
-    """Run a statement over the warehouse's tables."""
+    """Run a statement over the warehouse's tables and a consumer group's results."""
     call.warehouse.create_views()
+    if call.args.streams:
+        reading = _ResultsOnly(call.spark, argparse.Namespace(base=call.args.streams, group=call.args.group))
+        for job in (make(reading) for make in STREAM_JOBS.values()):
+            if isinstance(job, TableJob):
+                job.result().createOrReplaceTempView(f"stream_{job.name}")
     return call.spark.sql(call.args.statement)
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,23 +17,42 @@ from studylake.jobs import members, quiz, sales
 from studylake.jobs.loads import load_deliveries
 from studylake.session import run_together
 from studylake.sources.logs import RawLogs
-from studylake.sources.schemas import LOGS, MEMBER_LOGS, QUIZ_LOGS, SALES_LOGS, UNDATED_LOGS
+from studylake.sources.schemas import LOGS, MEMBER_LOGS, QUIZ_LOGS, SALES_LOGS
+from studylake.storage.appended import Deliveries
 from studylake.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
+class Scope(NamedTuple):
+    """The days to build of each table. A report has the days of its wide table."""
+
+    members: Days
+    history: Days
+    dimensions: Days
+    answers: Days
+    sales: Days
+
+
 def run_warehouse(
     logs: RawLogs, warehouse: Warehouse, days: Days = None, load_dates: Collection[str] | None = None
 ) -> DataFrame:
-    """Run every layer for the given days, each from the stored layer before it, and return :func:`headlines`.
+    """Run every layer for the given days, each from the stored layer before it, and return :func:`headlines`."""
+    scope = Scope(*[None if days is None else sorted(days)] * len(Scope._fields))
+    run_steps(warehouse, scope, logs.deliveries(LOGS, load_dates), logs)
+    return headlines(warehouse, days)
+
+
+def run_steps(
+    warehouse: Warehouse, scope: Scope, deliveries: Mapping[str, Deliveries], logs: RawLogs | None = None
+) -> None:
+    """Load the deliveries from ``logs``, unless the caller has done so, and build the days of ``scope``.
 
     The three subject areas run side by side, and a failed step stops only the steps that build on it. Finished
     steps are recorded for this set of days and deliveries: a restart skips them, and a new delivery starts afresh.
     """
-    deliveries = logs.deliveries(LOGS, load_dates)
-    scope = json.dumps([None if days is None else sorted(days), deliveries], sort_keys=True)
-    record = warehouse.location / "runs" / "daily" / hashlib.sha256(scope.encode()).hexdigest()[:16]
+    purpose = json.dumps([scope, deliveries], sort_keys=True)
+    record = warehouse.location / "runs" / "daily" / hashlib.sha256(purpose.encode()).hexdigest()[:16]
 
     def step(name: str, action: Callable[[], None], *dependents: Callable[[], None]) -> Callable[[], None]:
         def run() -> None:
@@ -47,30 +67,22 @@ def run_warehouse(
         return run
 
     def load(names: Collection[str]) -> Callable[[], None]:
-        return partial(load_deliveries, logs, warehouse, {log: deliveries[log] for log in names})
-
-    member_reports = step("member_reports", partial(members.write_reports, warehouse, days))
-    member_wide = step("member_wide", partial(members.write_wide, warehouse, warehouse, days), member_reports)
-    history = step("payment_history", partial(members.merge_history, warehouse, days))
-    quiz_reports = step("quiz_reports", partial(quiz.write_reports, warehouse, days))
-    quiz_detail = step("quiz_detail", partial(quiz.write_detail, warehouse, days), quiz_reports)
-    dimensions = step("quiz_dimensions", partial(quiz.write_dimensions, warehouse, warehouse, days), quiz_detail)
-    sales_detail = step("sales_detail", partial(sales.write_detail, warehouse, warehouse, days))
+        return lambda: logs and load_deliveries(logs, warehouse, {log: deliveries[log] for log in names})
+
+    stored = warehouse, warehouse
+    member_reports = step("member_reports", partial(members.write_reports, warehouse, scope.members))
+    member_wide = step("member_wide", partial(members.write_wide, *stored, scope.members), member_reports)
+    history = step("payment_history", partial(members.merge_history, warehouse, scope.history))
+    quiz_reports = step("quiz_reports", partial(quiz.write_reports, warehouse, scope.answers))
+    quiz_detail = step("quiz_detail", partial(quiz.write_detail, warehouse, scope.answers), quiz_reports)
+    dimensions = step("quiz_dimensions", partial(quiz.write_dimensions, *stored, scope.dimensions), quiz_detail)
+    sales_detail = step("sales_detail", partial(sales.write_detail, *stored, scope.sales))
     loads = [
         step("quiz_logs", load(QUIZ_LOGS), dimensions),
         step("member_logs", load(MEMBER_LOGS), member_wide, history),
         step("sales_logs", load(SALES_LOGS), sales_detail),
     ]
     run_together(warehouse.spark, loads)
-    return headlines(warehouse, days)
-
-
-def run_deliveries(logs: RawLogs, warehouse: Warehouse, load_dates: Collection[str]) -> DataFrame:
-    """Load some deliveries and run the warehouse for every day that they have a record of, so late lines count."""
-    load_deliveries(logs, warehouse, logs.deliveries(LOGS, load_dates))
-    tables = [warehouse.cleaned(log) for log in LOGS if log not in UNDATED_LOGS]
-    days = {day for table in tables for date in load_dates for day, _ in table.partitions_of(date) if day is not None}
-    return run_warehouse(logs, warehouse, sorted(days), load_dates)
 
 
 def headlines(warehouse: Warehouse, days: Days = None) -> DataFrame:

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions.days import Days
-from studylake.plans.answer_detail import CHAPTER_WIDE_KEYS, DETAIL_COLUMNS, AnswerJoin
+from studylake.plans.answer_detail import CHAPTER_WIDE_KEYS, AnswerJoin
+from studylake.plans.catalog_changes import catalog_changes
 from studylake.plans.quiz_catalog import DIMENSIONS, Dimension
-from studylake.plans.quiz_reports import DAILY_REPORTS
+from studylake.plans.quiz_reports import DAILY_REPORTS, REPORTS
 from studylake.session import run_together
 from studylake.sources.logs import RawLogs, RecordSource
-from studylake.storage.partitioned import cluster_for_writing
+from studylake.storage.partitioned import cluster_for_writing, folder_name
 from studylake.storage.scratch import materialize
 from studylake.storage.warehouse import Warehouse
 
 DETAIL_TABLE = "quiz_answer_detail"
+CHANGES_TABLE = "catalog_changes"
 
 
 def write_dimensions(
@@ -32,9 +34,15 @@ def write_dimensions(
     run_together(warehouse.spark, [partial(write, dimension) for dimension in dimensions or DIMENSIONS.values()])
 
 
+def write_catalog_changes(source: RecordSource, warehouse: Warehouse, days: Days = None) -> None:
+    """Replace the given days of the list of added, removed and edited catalog entries."""
+    warehouse.report(CHANGES_TABLE).replace(catalog_changes(source, days), days)
+
+
 def _write_detail(join: AnswerJoin, warehouse: Warehouse, days: Days) -> None:
     # The answers are arranged for writing while they are narrow, so the wide rows are never shuffled or sorted.
-    rows = join.detail(lambda answers: cluster_for_writing(answers).sortWithinPartitions("dt", "dn", "questionid"))
+    order = folder_name("dt"), folder_name("dn"), "questionid"
+    rows = join.detail(lambda answers: cluster_for_writing(answers).sortWithinPartitions(*order))
     warehouse.wide(DETAIL_TABLE).replace(rows, days, clustered=True)
 
 
@@ -52,35 +60,31 @@ def write_detail(warehouse: Warehouse, days: Days = None, *, whole_chapter: bool
     _write_detail(join, warehouse, days)
 
 
-def write_detail_from_logs(
-    logs: RawLogs, warehouse: Warehouse, days: Days = None, columns: Sequence[str] = tuple(DETAIL_COLUMNS)
-) -> None:
-    """Like :func:`write_detail`, straight from the raw logs, with all columns or only some."""
-    _write_detail(AnswerJoin(logs, columns, days), warehouse, days)
+def write_detail_from_logs(logs: RawLogs, warehouse: Warehouse, days: Days = None) -> None:
+    """Like :func:`write_detail`, straight from the raw logs."""
+    _write_detail(AnswerJoin(logs, days=days), warehouse, days)
 
 
-def write_reports(warehouse: Warehouse, days: Days = None) -> None:
-    """Replace the given days of all seven reports. Each reads only its own columns of the stored wide table."""
+def write_reports(warehouse: Warehouse, days: Days = None, names: Iterable[str] = tuple(DAILY_REPORTS)) -> None:
+    """Replace the given days of the seven daily reports, or of others. Each reads only its own stored columns."""
     detail = warehouse.wide(DETAIL_TABLE).read(days)
 
     def write(name: str) -> None:
-        report = DAILY_REPORTS[name]
+        report = REPORTS[name]
         warehouse.report(name).replace(report.build(detail.select(*report.columns, "dt", "dn")), days)
 
-    run_together(warehouse.spark, [partial(write, name) for name in DAILY_REPORTS])
+    run_together(warehouse.spark, [partial(write, name) for name in names])
 
 
 def write_report_from_logs(logs: RawLogs, warehouse: Warehouse, name: str, days: Days = None) -> None:
     """Replace the given days of one report without storing the wide table, parsing only the fields that it needs."""
-    report = DAILY_REPORTS[name]
+    report = REPORTS[name]
     join = AnswerJoin(logs, report.columns, days)
     detail = join.detail(materialize) if report.passes > 1 else join.detail()
     warehouse.report(name).replace(report.build(detail), days)
 
 
-def report_sizes(warehouse: Warehouse, days: Days = None) -> DataFrame:
+def report_sizes(warehouse: Warehouse, days: Days = None, names: Iterable[str] = tuple(DAILY_REPORTS)) -> DataFrame:
     """The number of stored rows per report, day and site."""
-    stored = (
-        warehouse.report(name).read(days).selectExpr(f"'{name}' AS report", "dt", "dn") for name in DAILY_REPORTS
-    )
+    stored = (warehouse.report(name).read(days).selectExpr(f"'{name}' AS report", "dt", "dn") for name in names)
     return reduce(DataFrame.union, stored).groupBy("report", "dt", "dn").agg(F.count("*").alias("row_count"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +10,11 @@ from pyspark.sql import functions as F
 from studylake.functions.days import Days, day_text
 from studylake.operators.addresses import AddressBook
 from studylake.plans import practice, traffic, video
-from studylake.session import run_together
 from studylake.sources.messages import page_views, practice_answers
 from studylake.sources.topics import LEARN_TOPIC, PAGE_TOPIC, QUIZ_TOPIC, Topics
 from studylake.storage.partitioned import PartitionedTable
 from studylake.storage.scratch import materialize, materialize_measuring
+from studylake.storage.versioned import UpsertTable
 from studylake.storage.warehouse import Warehouse
 
 BY_DAY = ("dt",)
@@ -43,29 +42,38 @@ def _split_days(table: PartitionedTable, days: Days) -> tuple[Sequence[str], Day
     return [day for day in stored if day < min(days)], sorted({*days, *(day for day in stored if day > min(days))})
 
 
+def question_sets(warehouse: Warehouse) -> UpsertTable:
+    """The current row of :func:`practice.point_states` for each learner and point."""
+    return UpsertTable(
+        warehouse.location / "wide" / QUESTION_SETS_TABLE,
+        ", ".join(f"{name} bigint" for name in practice.LEARNER_POINT),
+        "first_tried array<struct<questionid string, dt string>>, "
+        "answers_per_day array<struct<dt string, answers bigint>>",
+    )
+
+
 def merge_practice_progress(topics: Topics, warehouse: Warehouse, days: Days = None) -> DataFrame:
     """Merge practice answers into the stored question sets and counts, and return the progress table.
 
-    The sets are stored as one row per question, under the day on which it was first answered. A merge builds only
-    on earlier days and replaces its own, so merging a day again changes nothing.
+    A merge takes one stored row for each learner and point that it touches, and upserts it. It builds only on the
+    row's entries of earlier days and replaces its own, so merging a day again changes nothing.
     """
-    question = [*practice.LEARNER_POINT, "questionid"]
-    sets, progress = warehouse.wide(QUESTION_SETS_TABLE, BY_DAY), warehouse.report(PROGRESS_TABLE, BY_DAY)
-    earlier, days = _split_days(progress, days)
-    answers = practice_answers(_arrived_on(topics, QUIZ_TOPIC, days), *question, "arrived_at")
-    answered = answers.groupBy(*question, day_text("arrived_at").alias("dt")).agg(F.count("*").alias("answers"))
-    known = so_far = None
-    if earlier:
-        answered = materialize(answered)
-        known = sets.read(earlier).join(answered, question, "left_semi")
-        learners = answered.select(*practice.LEARNER_POINT).distinct()
-        so_far = progress.read(earlier).join(learners, practice.LEARNER_POINT, "left_semi")
-    marked = materialize(practice.first_answered(answered, known))
-    writes = [
-        partial(sets.replace, marked.where("is_new").select(*question, "dt"), days),
-        partial(progress.replace, practice.daily_progress(marked, so_far), days),
-    ]
-    run_together(warehouse.spark, writes)
+    key = practice.LEARNER_POINT
+    sets, progress = question_sets(warehouse), warehouse.report(PROGRESS_TABLE, BY_DAY)
+    _, days = _split_days(progress, days)
+    answers = practice_answers(_arrived_on(topics, QUIZ_TOPIC, days), *key, "questionid", "arrived_at")
+    by_day = answers.groupBy(*key, "questionid", day_text("arrived_at").alias("dt"))
+    answered = materialize(by_day.agg(F.count("*").alias("answers")))
+
+    first_day = min(days or [""])
+    touched = sets.read(lambda stored: stored.join(answered.select(*key).distinct(), key, "left_semi"))
+    earlier = materialize(touched.withColumns({c: F.filter(c, lambda entry: entry.dt < first_day) for c in sets.values}))
+    marked = materialize(practice.first_answered(answered, earlier.select(*key, F.inline("first_tried"))))
+    total = "aggregate(answers_per_day.answers, 0L, (total, more) -> total + more) AS answers"
+    so_far = earlier.selectExpr(*key, "'' AS dt", total, "bigint(size(first_tried)) AS new_questions")
+    # The progress table names the days that a later merge must cover, so it must not lag behind the sets.
+    progress.replace(practice.daily_progress(marked, so_far), days)
+    sets.update(practice.point_states(marked, earlier))
     return progress.read()
 
 

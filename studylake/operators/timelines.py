@@ -1,4 +1,4 @@
-"""Series with at most one row per key and day: versioned histories and daily balances.
+"""Series with at most one row per key and day or second: versioned histories, balances and as-of totals.
 
 A key's rows are bounded by the calendar, so the windows here stay small whatever the traffic behind them.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # The end of a version that is still in force.
 OPEN_END = "9999-12-31"
+_SECONDS_PER_SLOT_BITS = 16
 
 
 def build_versions(days: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
@@ -64,3 +65,19 @@ def daily_balances(
     moves = [name for name in changes.columns if name not in (*keys, day)]
     on_own_day = {name: F.when(F.col(day) == F.col("_changed"), F.col(name)).otherwise(0) for name in moves}
     return running.withColumn(day, F.explode(unchanged)).withColumns(on_own_day).drop("_changed", "_next")
+
+
+def totals_before(steps: DataFrame, keys: Sequence[str], second: str, amounts: Sequence[str]) -> DataFrame:
+    """For each key and ``second`` that ``steps`` has, the sums of its ``amounts`` over all earlier seconds.
+
+    Sums run within slots of about eighteen hours and are then shifted by those of all earlier slots, so a task sorts
+    one slot, or one row per slot, however busy a key is.
+    """
+    sums = [F.sum(name).alias(name) for name in amounts]
+    seconds = steps.groupBy(*keys, second).agg(*sums).withColumn("_slot", F.shiftright(second, _SECONDS_PER_SLOT_BITS))
+    within = Window.partitionBy(*keys, "_slot").orderBy(second)
+    across = Window.partitionBy(*keys).orderBy("_slot")
+    slots = seconds.groupBy(*keys, "_slot").agg(*sums)
+    carried = slots.select(*keys, "_slot", *[(F.sum(n).over(across) - F.col(n)).alias(f"_before_{n}") for n in amounts])
+    totals = [(F.col(f"_before_{n}") + F.sum(n).over(within) - F.col(n)).alias(n) for n in amounts]
+    return seconds.join(carried, [*keys, "_slot"]).select(*keys, second, *totals)

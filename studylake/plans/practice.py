@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from studylake.functions.days import utc_instant
+from studylake.functions.parsing import utc_time
 from studylake.functions.ratios import fraction_order
-from studylake.operators.joins import lookup_join
+from studylake.operators.joins import lookup_join, salted_join
 from studylake.operators.ranking import top_rows
+from studylake.operators.timelines import totals_before
+from studylake.sources.logs import RecordSource
 from studylake.sources.messages import practice_answers
 from studylake.storage.scratch import materialize
 
@@ -15,6 +19,8 @@ LEARNER_POINT = ["userid", "courseid", "pointid"]
 # Mastery takes every knowledge point to have this many questions.
 QUESTIONS_PER_POINT = 30
 WEAK_POINTS = 3
+# The site whose catalog the ids of practice answers refer to.
+PRACTICE_SITE = "campus"
 
 
 def with_rates(points: DataFrame, questions_per_point: int = QUESTIONS_PER_POINT) -> DataFrame:
@@ -46,6 +52,33 @@ def weak_points(messages: DataFrame, limit: int = WEAK_POINTS) -> DataFrame:
     return weakest.select(*LEARNER_POINT, "mastery_rate", "point_mean", "rk")
 
 
+def mastery_before_exams(source: RecordSource, messages: DataFrame) -> DataFrame:
+    """Each exam answer, once per knowledge point of its question, with the practice that had arrived before it.
+
+    Practice and exams meet on one timeline per learner and point, which has at most one row per second.
+    """
+    on_site = F.col("dn") == PRACTICE_SITE
+    points = source.records("point_question", "pointid", "questionid", "dt", "dn").where(on_site).drop("dn").distinct()
+    answers = source.records("answer", "userid", "paperviewid", "questionid", "lasttime", "question_answer", "dt", "dn")
+    timed = answers.where(on_site).withColumn("answered_at", utc_time("lasttime")).where("answered_at IS NOT NULL")
+    exams = materialize(lookup_join(timed, points, ["questionid", "dt"]).withColumn("second", F.unix_seconds("answered_at")))
+
+    key, counts = ["userid", "pointid"], ["qz_sum", "qz_count", "qz_istrue"]
+    practised = practice_answers(messages, *key, "questionid", "is_right", "arrived_at")
+    practised = materialize(practised.withColumn("second", F.unix_seconds(utc_instant("arrived_at"))).drop("arrived_at"))
+    first_tries = practised.groupBy(*key, "questionid").agg(F.min("second").alias("second"))
+    steps = (
+        practised.selectExpr(*key, "second", "1", "0", "int(is_right IS TRUE)")
+        .union(first_tries.selectExpr(*key, "second", "0", "1", "0"))
+        .union(exams.selectExpr(*key, "second", "0", "0", "0"))
+        .toDF(*key, "second", *counts)
+    )
+    known = totals_before(steps, key, "second", counts).where("qz_sum > 0")
+    mastery = f"qz_count / {QUESTIONS_PER_POINT} * (qz_istrue / qz_sum) AS mastery_rate"
+    exam = ["userid", "paperviewid", "questionid", "pointid", "answered_at", "question_answer"]
+    return salted_join(exams, known, [*key, "second"], "left").selectExpr(*exam, *counts, mastery, "dt").fillna(0, counts)
+
+
 def first_answered(answered: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Add ``is_new`` to one row per learner, point, question and day: whether no earlier day had the question.
 
@@ -68,3 +101,16 @@ def daily_progress(answered: DataFrame, earlier: DataFrame | None = None) -> Dat
         {"qz_count": F.sum("new_questions").over(timeline), "qz_sum": F.sum("answers").over(timeline)}
     )
     return running.where("is_added").drop("is_added")
+
+
+def point_states(marked: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per learner and point: the day on which each question was ``first_tried``, and the ``answers_per_day``.
+
+    ``marked`` comes from :func:`first_answered`, and ``earlier`` holds the states before its first day.
+    """
+    days = marked.groupBy(*LEARNER_POINT, "dt").agg(
+        F.sum("answers").alias("answers"), F.expr("collect_list((questionid, dt)) FILTER (WHERE is_new) AS tried")
+    )
+    added = days.selectExpr(*LEARNER_POINT, "tried AS first_tried", "array((dt, answers)) AS answers_per_day")
+    lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("first_tried", "answers_per_day")]
+    return added.unionByName(earlier).groupBy(*LEARNER_POINT).agg(*lists)

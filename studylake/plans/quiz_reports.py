@@ -135,4 +135,4 @@ DAILY_REPORTS = {
     "paper_pass_rate": Report(pass_rate, (*_PAPER, "score")),
     "question_error_rate": Report(error_rate, ("questionid", "user_question_answer")),
 }
-REPORT_COLUMNS = tuple(dict.fromkeys(column for report in DAILY_REPORTS.values() for column in report.columns))
+REPORTS = DAILY_REPORTS | {"paper_score_segment_parts": Report(score_segment_parts, (*_PAPER, "score", "userid"))}

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.jobs import loads
 from studylake.jobs.daily_run import run_warehouse
+from studylake.jobs.nightly import refresh_warehouse
+from studylake.jobs.publish import publish_warehouse, published_sizes
 from studylake.plans.log_quality import field_profile
 from studylake.sources.logs import RawLogs
 from studylake.sources.schemas import MEMBER_LOGS, QUIZ_LOGS, SALES_LOGS
@@ -98,3 +102,18 @@ def warehouse_daily_run(spark: SparkSession, folder: str) -> DataFrame:
     The figures are counted from the stored tables, so a day that failed to load shows at a glance.
     """
     return run_warehouse(RawLogs(spark, folder), Warehouse.temporary(spark))
+
+
+def warehouse_nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in one delivery after another; the warehouse's figures per day and site as they stood after each.
+
+    Only the days that a delivery affects are rebuilt, which includes the earlier days of members who pay or register.
+    """
+    return refresh_warehouse(RawLogs(spark, folder), Warehouse.temporary(spark))
+
+
+def warehouse_catalog_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the warehouse and publish its tables in the catalog; the rows per name, day and site."""
+    warehouse = Warehouse.temporary(spark)
+    run_warehouse(RawLogs(spark, folder), warehouse)
+    return published_sizes(spark, publish_warehouse(warehouse, f"trial_{uuid4().hex}_"))

@@ -8,7 +8,7 @@ from studylake.jobs import quiz as jobs
 from studylake.jobs.topic_days import merge_practice_progress
 from studylake.plans import exams, practice, quiz_catalog
 from studylake.plans.answer_detail import AnswerJoin
-from studylake.plans.quiz_reports import REPORT_COLUMNS, ROLLUP_COLUMNS, hierarchy_rollup
+from studylake.plans.quiz_reports import ROLLUP_COLUMNS, hierarchy_rollup
 from studylake.sources.logs import RawLogs
 from studylake.sources.topics import QUIZ_TOPIC, FolderTopics
 from studylake.storage.warehouse import Warehouse
@@ -89,12 +89,9 @@ def answer_join_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quiz_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all seven daily quiz reports from the stored wide answer table; their numbers of rows.
-
-    The temporary warehouse serves nothing else, so its wide table holds only the columns that the reports read.
-    """
+    """Write all seven daily quiz reports from the stored wide answer table; their numbers of rows."""
     warehouse = Warehouse.temporary(spark)
-    jobs.write_detail_from_logs(RawLogs(spark, folder), warehouse, columns=REPORT_COLUMNS)
+    jobs.write_detail_from_logs(RawLogs(spark, folder), warehouse)
     jobs.write_reports(warehouse)
     return jobs.report_sizes(warehouse)
 
@@ -136,6 +133,14 @@ def paper_score_segments(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder, "paper_score_segments")
 
 
+def paper_score_segment_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The lists of :func:`paper_score_segments` in numbered parts, for papers with too many learners for one text.
+
+    A part holds the ids of one range of 4,096. Joined in the order of ``part``, they give the whole list.
+    """
+    return _report(spark, folder, "paper_score_segment_parts")
+
+
 def paper_pass_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Each paper's passes, fails and pass rate per day.
 
@@ -209,3 +214,21 @@ def quiz_progress_merge(spark: SparkSession, folder: str) -> DataFrame:
     One row per learner, knowledge point and day with an answer, with the running counts through that day.
     """
     return merge_practice_progress(FolderTopics(spark, folder), Warehouse.temporary(spark))
+
+
+def catalog_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The courses, papers, questions and other catalog entries that were added, removed or edited each day.
+
+    Each snapshot of a log and site is compared with the latest one before it. An edit lists its changed fields.
+    """
+    warehouse = Warehouse.temporary(spark)
+    jobs.write_catalog_changes(RawLogs(spark, folder), warehouse)
+    return warehouse.report(jobs.CHANGES_TABLE).read()
+
+
+def mastery_at_exam(spark: SparkSession, folder: str) -> DataFrame:
+    """Every exam answer with the learner's practice mastery of its knowledge point just before it.
+
+    It shows whether mastery foretells results. Practice that arrives later never changes a row.
+    """
+    return practice.mastery_before_exams(RawLogs(spark, folder), FolderTopics(spark, folder).read(QUIZ_TOPIC))

@@ -1,5 +1,5 @@
 -- Practice messages with exactly six fields; ids that aren't integers are null.
-SELECT strftime(arrived_at, '%Y%m%d') AS dt,
+SELECT arrived_at, strftime(arrived_at, '%Y%m%d') AS dt,
        try_cast(regexp_extract(fields[1], '^-?[0-9]+$') AS BIGINT) AS userid,
        try_cast(regexp_extract(fields[2], '^-?[0-9]+$') AS BIGINT) AS courseid,
        try_cast(regexp_extract(fields[3], '^-?[0-9]+$') AS BIGINT) AS pointid,

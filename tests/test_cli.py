@@ -74,10 +74,14 @@ def test_topic_commands(spark, awkward, warehouse, tmp_path):
 
 
 def test_all_stream_jobs_run_together_in_one_group(spark, awkward, tmp_path, capsys):
-    run(f"stream --input {awkward} --base {tmp_path} --group all --once --show", *cli.STREAM_JOBS)
+    run(f"stream --input {awkward} --base {tmp_path} --group all --once --show --serve everything", *cli.STREAM_JOBS)
     printed = capsys.readouterr().out
     assert all(column in printed for column in ("jump_rate", "window_start", "mastery_rate", "abandoned"))
     job = VideoProgress(FolderTopics(spark, awkward), ConsumerGroup(spark, str(tmp_path), "all"))
+    assert_as_defined(spark.newSession().table("everything.page_paths"), "page_transitions_stream", awkward)
+    where = f"--warehouse {tmp_path}/none --streams {tmp_path} --group all"
+    run(f"sql {where} --output {tmp_path}/sessions", "SELECT * FROM stream_study_sessions")
+    assert_as_defined(spark.read.parquet(f"{tmp_path}/sessions"), "study_sessions_stream", awkward)
     run(f"rebuild-video-times --input {awkward} --base {tmp_path} --group all")
     assert_as_defined(job.result(), "video_learn_stream", awkward)
 
