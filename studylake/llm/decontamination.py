@@ -279,4 +279,5 @@ class BenchmarkIndex:
         fields = {name: np.ascontiguousarray(matches[name]) for name in _MATCH.names}
         by_row = np.searchsorted(fields.pop("row"), np.arange(len(offsets)))
         item_ids = pa.array(fields.pop("item_id"), mask=fields.pop("unnamed"))
-        return {"contaminated": np.diff(by_row) > 0, "matches": to_lists(to_structs(item_id=item_ids, **fields), by_row)}
+        listed = to_lists(to_structs(item_id=item_ids, **fields), by_row)
+        return {"contaminated": np.diff(by_row) > 0, "matches": listed}

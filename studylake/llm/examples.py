@@ -19,6 +19,7 @@ def bounded_sample(examples: DataFrame, label: str, bytes_per_label: int) -> Dat
     """
     drawn = examples.select("text", label, (F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53).alias("draw"))
     size = F.sum(F.octet_length("text") + _BYTES_PER_ROW)
-    rates = drawn.groupBy(label).agg(F.least(F.lit(1.0), bytes_per_label / size).alias("rate"), F.min("draw").alias("first"))
+    rate = F.least(F.lit(1.0), bytes_per_label / size)
+    rates = drawn.groupBy(label).agg(rate.alias("rate"), F.min("draw").alias("first"))
     sample = Lookup.of(rates).join_to(drawn, [label], stored=drawn).where("draw <= greatest(rate, first)")
     return sample.selectExpr("text", label, "rate", "draw = first AS is_first").distinct()

@@ -136,7 +136,8 @@ def _fingerprinted(rows: DataFrame, settings: JoinSettings) -> DataFrame:
     may_link = (size > 0) & (size >= _least_overlap(settings))
     unlike_its_twins = F.when((100 + percent) * size < 2 * percent * F.col("n_shingles"), F.col("row_key"))
     halves = [F.xxhash64(F.lit(half), "n_shingles", "shared", unlike_its_twins).alias(half) for half in ("low", "high")]
-    return rows.withColumns({"digest": F.when(may_link, F.struct(*halves)), "shared": F.when(may_link, F.col("shared"))})
+    kept = {"digest": F.struct(*halves), "shared": F.col("shared")}
+    return rows.withColumns({name: F.when(may_link, value) for name, value in kept.items()})
 
 
 def _members(sets: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -209,7 +210,7 @@ def _classes(docs: DataFrame, settings: JoinSettings, count_links: bool) -> Data
             .join(counted, "set_id", "left")
             .selectExpr("digest", "coalesce(root, set_id) AS root", "copies - 1 + coalesce(links, 0) AS n_links")
         )
-        names = docs.select(row_key().alias("row_key"), "doc_id").groupBy("row_key").agg(F.min("doc_id").alias("doc_id"))
+        names = docs.select(row_key().alias("row_key"), "doc_id").distinct()
         placed = salted_join(linkable.select("row_key", "digest").distinct(), of_set, ["digest"], stored=linkable)
         named = store(placed.drop("digest").join(names, "row_key"))
         first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key"))

@@ -90,7 +90,8 @@ class Calibration:
         return replace(fitted, limit=np.quantile(fitted.deviation(truth, lengths, bits[own]), 1 - false_rejections))
 
     def deviation(self, languages: np.ndarray, lengths: np.ndarray, bits: np.ndarray) -> np.ndarray:
-        return (bits / lengths - np.take(self.usual, languages)) / np.sqrt(self.variance[0] + self.variance[1] / lengths)
+        spread = np.sqrt(self.variance[0] + self.variance[1] / lengths)
+        return (bits / lengths - np.take(self.usual, languages)) / spread
 
 
 @dataclass(frozen=True)

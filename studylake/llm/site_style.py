@@ -72,7 +72,7 @@ def _with_ancestors(nodes: list[Node]) -> set[Node]:
 
 
 def _furniture(page: Page) -> set[Node]:
-    """The nodes that markup calls furniture, and all below them. A wrapper around the article isn't, whatever its name."""
+    """The nodes that markup calls furniture, and all below them, except for wrappers around the article."""
     around_main = _with_ancestors([node for node in page.nodes if node.tag == "main"])
     around_headline = _with_ancestors([block.node for block in page.blocks if block.tag == "h1"])
     branch_chars = {node: node.chars for node in page.nodes}
@@ -128,14 +128,16 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     rows = pages.select(url_host(text_column("url")).alias("host"), text_column("html")).where("host <> ''")
     path = ["host", "node", "parent", "depth", "label"]
     features = map_chunks(rows, _features, _FEATURES, sized_by="html").groupBy(*path, "is_style", "feature")
-    features = features.agg(F.count("*").alias("seen"), F.sum("chars").alias("chars"), F.min("is_furniture").alias("all"))
+    features = features.agg(
+        F.count("*").alias("seen"), F.sum("chars").alias("chars"), F.min("is_furniture").alias("is_furniture")
+    )
     merged = features.groupBy(*path).agg(
         F.expr("sum(seen) FILTER (WHERE is_style) AS pages"),
         F.expr("count_if(is_style) AS styles"),
         F.expr("sum(seen * ln(seen)) FILTER (WHERE is_style) AS style_order"),
         F.expr("avg(ln(seen)) FILTER (WHERE NOT is_style) AS text_spread"),
         F.sum("chars").alias("chars"),
-        F.min("all").alias("is_furniture"),
+        F.min("is_furniture").alias("is_furniture"),
     )
     entropies = {
         "presentation": F.expr(f"1 - style_order / pages / ln(pages + {_UNSEEN_PAGES})"),
@@ -231,7 +233,9 @@ def _extract(threshold: float, rows: pa.RecordBatch) -> dict[str, Any]:
     return {"text": [main_text(read_page(html), sites[site], threshold) for html, site in pages]}
 
 
-def extract_main_text(pages: DataFrame, trees: DataFrame | None = None, threshold: float = NOISE_THRESHOLD) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, trees: DataFrame | None = None, threshold: float = NOISE_THRESHOLD
+) -> DataFrame:
     """For each row: ``page_id``, ``url`` and the main ``text`` of its whole ``html``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by a line

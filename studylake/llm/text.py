@@ -109,7 +109,7 @@ class Words:
 
     @classmethod
     def normalized(cls, texts: pa.Array, classes: str = "LMN") -> Words:
-        """Runs of letters, marks and digits, or of other Unicode classes, in lower case. Positions count code points."""
+        """Runs of letters, marks and digits, or of other classes, in lower case. Positions count code points."""
         points, bounds = code_points(decoded(texts))
         folded = folding(classes)[points]
         return cls.of_runs(folded, bounds, folded > 0)

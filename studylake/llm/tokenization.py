@@ -48,7 +48,8 @@ class Encoder:
         return self._encode_words(texts) if self.by_word else self._encode_texts(texts)
 
     def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) for text in decoded(texts)]
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded(texts))
+        ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
         return np.concatenate(ids), offsets_of([len(text) for text in ids])
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

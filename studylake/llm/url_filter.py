@@ -19,7 +19,7 @@ from studylake.llm.tasks import row_key, text_column
 from studylake.operators.joins import Lookup, lookup_join
 
 # Words that mark a host name as one of gambling, pill shops, pornography or pirated software.
-UNWANTED_HOST_WORDS = ("adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "viagra", "warez", "xxx")
+UNWANTED_HOST_WORDS = "adult bets betting casino escort pills poker porn viagra warez xxx".split()
 
 _HOST_START = r"\A(?:[^/?]*\.)?"
 _WILDCARDS = {"*": "(?s:.*)", "#": "[^/?]*", "^": "(?:(?<![A-Za-z0-9])|(?![A-Za-z0-9]))", "|": r"\z"}

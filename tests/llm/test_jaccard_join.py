@@ -62,7 +62,7 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     rows = [(5, " ".join(words)), (3, " ".join(edited(words, 50))), (None, " ".join(words).upper()), *ODD_DOCUMENTS]
     docs = frame(spark, rows)
     kept = drop_near_duplicates(docs)
-    assert [n for n, in tuples(kept, "doc_id")] == [None, None, -(2**63), 3, 900, 901, 902, 903, 904, 905, 906, 907, 907]
+    assert [n for n, in tuples(kept, "doc_id")] == [None, None, -(2**63), 3, *range(900, 908), 907]
     assert_only_text_changed(docs, kept)
 
 
@@ -73,6 +73,7 @@ def test_texts_without_words_link_with_nothing(spark):
 def test_further_orders_rule_out_pairs_that_the_first_lets_through():
     rare_shingle_in_common = np.concatenate([[0, *range(100 * n + 1, 100 * n + 100)] for n in range(40)])
     sets = rare_shingle_in_common, np.arange(41) * 100
-    in_prefix = [(prefixes(sets, np.full(40, 100), 80, order)[0].reshape(40, 21) == 0).any(axis=1) for order in range(3)]
+    found = [prefixes(sets, np.full(40, 100), 80, order)[0].reshape(40, 21) for order in range(3)]
+    in_prefix = [(prefix == 0).any(axis=1) for prefix in found]
     assert in_prefix[0].all()
     assert np.logical_and.reduce(in_prefix).sum() < 5

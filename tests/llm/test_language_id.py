@@ -43,7 +43,8 @@ def test_the_confidence_in_single_words_is_their_accuracy(spark, models):
 
 
 def test_unknown_languages_are_rejected_and_a_whole_text_counts(spark, models):
-    rows = [(1, text("strange", 40)), (2, "漢字だけの文"), (3, f"{_written_in('aa', 0, 5000)} {_written_in('bb', 0, 90_000)}")]
+    mostly_bb = f"{_written_in('aa', 0, 5000)} {_written_in('bb', 0, 90_000)}"
+    rows = [(1, text("strange", 40)), (2, "漢字だけの文"), (3, mostly_bb)]
     found = models.identify(frame(spark, rows)).orderBy("doc_id").collect()
     assert [(row.language, row.best_language in models.languages) for row in found[:2]] == [("und", True)] * 2
     assert found[2].best_language == "bb"
@@ -55,11 +56,14 @@ def test_only_texts_without_a_letter_have_no_best_language(spark, models):
     assert len(found) == len(rows)
     for row in found:
         has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.best_language != "und") == (0 < row.confidence <= 1) == (row.cross_entropy is not None) == has_letter
+        assert (row.best_language != "und") == (row.cross_entropy is not None) == has_letter
+        assert 0 < row.confidence <= 1 if has_letter else row.confidence == 0
 
 
 @pytest.mark.parametrize(
-    ("training", "expected"), [([], ("und", 0)), ([(1, "same", "y"), (2, "same", "x")], ("x", 0.5))], ids=["empty", "tie"]
+    ("training", "expected"),
+    [([], ("und", 0)), ([(1, "same", "y"), (2, "same", "x")], ("x", 0.5))],
+    ids=["empty", "tie"],
 )
 def test_nothing_to_learn_and_ties(spark, training, expected):
     found = LanguageModels.fit(frame(spark, training, LABELLED)).identify(frame(spark, [(1, "some")]))

@@ -84,5 +84,6 @@ def test_similar_documents_become_neighbours_however_the_input_is_partitioned(sp
 
 
 def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
-    sequences = assemble_sequences(pack_pieces(frame(spark, [(n, None) for n in range(4)]), pack_settings()), pack_settings())
+    pieces = pack_pieces(frame(spark, [(n, None) for n in range(4)]), pack_settings())
+    sequences = assemble_sequences(pieces, pack_settings())
     assert np.frombuffer(sequences.first().ids, "<u4").tolist() == [2] * 4

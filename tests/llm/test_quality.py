@@ -28,7 +28,8 @@ FLAWS = [
 
 @pytest.fixture(scope="module")
 def ledger(spark):
-    return spark.createDataFrame(quality.build_ledger(frame(spark, [(n, row[0]) for n, row in enumerate(FLAWS)])).toArrow())
+    docs = frame(spark, [(n, row[0]) for n, row in enumerate(FLAWS)])
+    return spark.createDataFrame(quality.build_ledger(docs).toArrow())
 
 
 def test_each_flaw_sets_its_own_bits(ledger):
@@ -39,7 +40,8 @@ def test_each_flaw_sets_its_own_bits(ledger):
     ("policy", "kept"), [(quality.BASE, [0, 2, *range(4, 11)]), (quality.STANDARD, [0, 2, 9]), (quality.STRICT, [0])]
 )
 def test_policies_decide_from_the_ledger_alone(ledger, policy, kept):
-    assert tuples(quality.apply_policy(ledger, policy).where("kept"), "doc_id", "policy") == [(n, policy.version) for n in kept]
+    decided = quality.apply_policy(ledger, policy)
+    assert tuples(decided.where("kept"), "doc_id", "policy") == [(n, policy.version) for n in kept]
 
 
 def test_ablations_equal_applying_the_policy_without_each_rule(ledger):

@@ -55,7 +55,7 @@ def sample_results(request, spark, tables):
 
 @pytest.fixture(scope="module")
 def odd_results(request, spark, tmp_path_factory):
-    pages = [(1, "HTTP://A.Example.NET/en/?q", "<p>a"), (1, "http://net/", None), (None, None, ""), (2, "net/", "b")] * 2
+    pages = [(1, "HTTP://A.Example.NET/en/?q", "<p>a"), (1, "http://net/", None), (None, None, ""), (2, "net", "b")] * 2
     labels = [(904, 1), (904, 0), (906, 0), (906, 0), (900, 1), (901, None), (None, 1), (5, 1)]
     benchmark = [(None, None), (1, text("same id", 20))] * 2
     folder = _write_tables(spark, tmp_path_factory.mktemp("odd"), ODD_DOCUMENTS, pages, benchmark, labels)
@@ -106,7 +106,10 @@ def test_sample_pages_give_their_articles(name, sample_results):
 
 @pytest.mark.parametrize(
     ("name", "table", "label", "prediction", "least"),
-    [("toxicity_scores", "labels", "toxic", "predicted", 0.92), ("language_predictions", "documents", "lang", "lang_pred", 0.99)],
+    [
+        ("toxicity_scores", "labels", "toxic", "predicted", 0.92),
+        ("language_predictions", "documents", "lang", "lang_pred", 0.99),
+    ],
 )
 def test_held_out_accuracy(name, sample_results, table, label, prediction, least):
     result, folder = sample_results[name].result()

@@ -13,7 +13,8 @@ PAGE = "page_id url html"
 
 
 def _article(seed):
-    return [text((seed, "title"), 4), *(text((seed, n), 25) for n in range(1 + len(str(seed)) % 4)), "Thanks for reading."]
+    paragraphs = [text((seed, n), 25) for n in range(1 + len(str(seed)) % 4)]
+    return [text((seed, "title"), 4), *paragraphs, "Thanks for reading."]
 
 
 def _paragraphs(blocks):
@@ -25,7 +26,8 @@ def _unnamed_layout(n, blocks):
     return f"""<div class=a><h1>The Daily Example</h1><p>Edition of {n} March</p></div>
         <div class=b><div class=c><p>{text("about", 200)}</p><p>{text("terms", 50)}</p></div>
         <div class=d>{_paragraphs(blocks[:-1])}<div class=e>Support us today</div><p>{blocks[-1]}</p></div>
-        <div class=f><div class=g><p>{text((n, "reader"), 12)}</p></div><div class=g><p>{text((n, "reply"), 9)}</p></div>
+        <div class=f><div class=g><p>{text((n, "reader"), 12)}</p></div>
+        <div class=g><p>{text((n, "reply"), 9)}</p></div>
         </div></div><div class=h>{text("legal", 30)}</div>"""
 
 
@@ -48,7 +50,8 @@ def _classed_layout(n, blocks):
 
 
 def _site(host, layout, seeds):
-    return [(f"http://{host}/{n}", layout(n, _article(seed)), "\n".join(_article(seed))) for n, seed in enumerate(seeds)]
+    articles = enumerate(map(_article, seeds))
+    return [(f"http://{host}/{n}", layout(n, blocks), "\n".join(blocks)) for n, blocks in articles]
 
 
 PAGES = [

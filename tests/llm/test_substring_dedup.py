@@ -17,9 +17,11 @@ PASSAGES = "passage bigint, copies bigint, text binary"
 
 def _corpus(window):
     random, shared = Random(window), prose("shared", 150)
-    texts = [prose(n, n % 7) + shared[random.randrange(60) : 150 - random.randrange(60)] + prose(-n, n % 5) for n in range(30)]
+    excerpts = [shared[random.randrange(60) : 150 - random.randrange(60)] for _ in range(30)]
+    texts = [prose(n, n % 7) + excerpt + prose(-n, n % 5) for n, excerpt in enumerate(excerpts)]
     texts += [edited(prose("family", 300), *random.sample(range(300), 5), mark=n) for n in range(4)]
-    texts += [prose((n, "a"), 9) + prose(size, size) + prose((n, "b"), 9) for size in (window - 1, window) for n in (size, -size - 1)]
+    for size in (window - 1, window):
+        texts += [prose((size, n, "a"), 9) + prose((size, "same"), size) + prose((size, n, "b"), 9) for n in (1, 2)]
     texts += [prose("own", window) + ["between"] + prose("own", window), ["la"] * (window + 1), ["lo"] * window]
     texts += [["tick", "tock", "tack"] * 40, prose("halves", 2 * window)[:window], prose("halves", 2 * window)[window:]]
     texts += [prose("halves", 2 * window)[1:-1], *(random.choices("ab", [9, 1], k=120) for _ in range(20))]
@@ -45,7 +47,8 @@ def test_exactly_the_words_of_repeated_windows_go(spark, window):
 
 
 def test_what_is_left_keeps_its_layout_and_columns(spark):
-    docs = frame(spark, [(1, f"Title\n\nfirst  line\n{text(1, 35)}\nlast\tline"), (2, f"{text(1, 35)} é"), (3, " as is ")])
+    passage = text(1, 35)
+    docs = frame(spark, [(1, f"Title\n\nfirst  line\n{passage}\nlast\tline"), (2, f"{passage} é"), (3, " as is ")])
     cut = remove_repeated_spans(docs, report=False)
     assert tuples(cut, "doc_id", "text") == [(1, "Title\n\nfirst  line\nlast\tline"), (2, "é"), (3, " as is ")]
     assert_only_text_changed(docs, cut)
@@ -55,7 +58,7 @@ def test_paths_end_only_where_the_graph_branches(spark):
     words = prose("path", 1000)
     texts = [words, ["x", *words, "y"], words[400:600]]
     passages = spark.createDataFrame([(n, 1, " ".join(found).encode()) for n, found in enumerate(texts)], PASSAGES)
-    edges = spark.createDataFrame(substring_dedup.repeated_edges(substring_dedup.edge_occurrences(passages, 10)).toArrow())
+    edges = substring_dedup.repeated_edges(substring_dedup.edge_occurrences(passages, 10))
     assert tuples(substring_dedup.compact_paths(edges), "n_edges") == [(191,), (400,), (400,)]
 
 

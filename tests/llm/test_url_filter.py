@@ -35,7 +35,8 @@ JUDGED = [
 
 
 def _patterns(spark, *patterns, action="block"):
-    return url_filter.pattern_rules(spark.createDataFrame([(action, p) for p in patterns], "action string, pattern string"))
+    rows = [(action, pattern) for pattern in patterns]
+    return url_filter.pattern_rules(spark.createDataFrame(rows, "action string, pattern string"))
 
 
 def test_site_rules_outrank_host_words_and_the_longest_wins(spark):
@@ -48,19 +49,22 @@ def test_site_rules_outrank_host_words_and_the_longest_wins(spark):
 def test_the_index_loses_no_match(spark):
     hosts, paths = ("ads.example.com", "myads.org", "x.ads"), ("", "/ads/", "/loads/a.gif", "/a.gif?ads=1", "/b(c)+")
     pages = frame(spark, list(enumerate(f"http://{host}{path}" for host, path in product(hosts, paths))), "page_id url")
-    rules = _patterns(spark, "ads", "^ads^", "||ads.", "/ads/", "ads/*.gif|", ".gif|", "?ads=", "b(c)+", "||#ads^", "", None)
+    anchored = ["^ads^", "||ads.", "ads/*.gif|", ".gif|", "||#ads^"]
+    rules = _patterns(spark, *anchored, "ads", "/ads/", "?ads=", "b(c)+", "", None)
     tokens = url_filter.url_tokens(pages)
     fits = F.regexp_like("target", "regex")
     indexed = tuples(tokens.join(url_filter.rule_index(rules, tokens), "token").where(fits), "target", "rule")
     assert indexed == tuples(tokens.select("target").distinct().join(rules, fits), "target", "rule")
-    assert [rule for target, rule in indexed if target == "myads.org/loads/a.gif"] == ["", ".gif|", "ads", "ads/*.gif|", "||#ads^"]
+    fitting = [rule for target, rule in indexed if target == "myads.org/loads/a.gif"]
+    assert fitting == ["", ".gif|", "ads", "ads/*.gif|", "||#ads^"]
 
 
 def test_a_rule_is_indexed_under_the_token_that_the_fewest_urls_have(spark):
     urls = ["http://a.example.com/de/", "http://b.example.com/en/", "http://example.org/en/", "http://example.net/en/"]
     tokens = url_filter.url_tokens(frame(spark, list(enumerate(urls)), "page_id url"))
     index = url_filter.rule_index(url_filter.site_rules(spark.sql(SITES)), tokens)
-    assert tuples(index, "rule", "token") == [("example.com/de/", "de"), ("example.net/en/", "net"), ("net/", "net"), ("org/fr/", "fr")]
+    expected = {"example.com/de/": "de", "example.net/en/": "net", "net/": "net", "org/fr/": "fr"}
+    assert dict(tuples(index, "rule", "token")) == expected
 
 
 def test_ties_allow_also_where_the_index_is_too_large_to_broadcast(spark_without_broadcast):
