@@ -113,11 +113,11 @@ ARGUMENTS = {
     "--with-history": _FLAG | {"help": "also merge the days' payments into the payment history"},
     "--whole-chapter": _FLAG | {"help": "repeat each answer for every question of its chapter"},
     "--reload": _FLAG | {"help": "load a stored delivery again if it has gained lines"},
-    "--reports": {"nargs": "+", "choices": REPORTS, "default": list(DAILY_REPORTS), "help": "by default the daily seven"},
-    "--strategy": {"choices": (*sales.STRATEGIES, "bucketed"), "default": sales.DEFAULT_STRATEGY, "help": "how to join"},
+    "--reports": {"nargs": "+", "choices": REPORTS, "default": list(DAILY_REPORTS), "help": "default: the daily ones"},
+    "--strategy": {"choices": (*sales.STRATEGIES, "bucketed"), "default": sales.DEFAULT_STRATEGY, "help": "the join"},
     "--prefix": {"default": "", "help": "put before the namespaces dwd, dws and ads"},
     "--serve": {"metavar": "NAMESPACE", "help": "keep a view of each job's result in this namespace of the catalog"},
-    "--streams": {"metavar": "BASE", "help": "also offer the results of --group in this folder, like stream_page_paths"},
+    "--streams": {"metavar": "BASE", "help": "folder whose --group offers its results, like stream_page_paths"},
     "--brokers": {"help": "Kafka brokers; without them, topics are tables in the input folder"},
     "--batch-size": {"type": int, "help": "the most messages (Kafka) or files (folder) in one batch"},
     "--base": {"required": True, "help": "folder of the consumer groups' tables and checkpoints"},

@@ -36,10 +36,11 @@ def _digest(line: str) -> Column:
 
 def _rival_deliveries(table: AppendedTable, version: Column, new: DataFrame) -> list[str]:
     """The stored deliveries that have a record of the same version as one of the new records."""
-    stored = table.read()
+    days = None
     if "dt" in new.schema["version"].dataType.names:
-        stored = table.read([row.dt for row in new.select("dt").where(F.col("dt").isin(table.days())).distinct().collect()])
-    rivals = stored.select(version, "load_date").distinct().join(new.select("version").distinct(), "version", "left_semi")
+        days = [row.dt for row in new.select("dt").where(F.col("dt").isin(table.days())).distinct().collect()]
+    versions = table.read(days).select(version, "load_date").distinct()
+    rivals = versions.join(new.select("version").distinct(), "version", "left_semi")
     return [row.load_date.isoformat() for row in rivals.select("load_date").distinct().collect()]
 
 
@@ -70,7 +71,8 @@ def _records(logs: RawLogs, log: str, table: AppendedTable | None, load: Load) -
     contenders = Lookup.of(contested.join_to(claims, ["version"], "left_semi", stored=claims).distinct())
     lines = logs.all_lines([log]).where(delivered_on([*load.dates, *rivals])).select("raw_line", _digest("raw_line"))
     by_version = contenders.join_to(lines, ["line"], stored=lines).groupBy("version")
-    with_winner = lookup_join(records, by_version.agg(F.max_by("line", "raw_line").alias("winner")), ["version"], "left")
+    winners = by_version.agg(F.max_by("line", "raw_line").alias("winner"))
+    with_winner = lookup_join(records, winners, ["version"], "left")
     return with_winner.selectExpr(*columns, f"if(line <> winner, -1, {load.number}) AS {TIE_BREAK}")
 
 

@@ -67,7 +67,8 @@ def merge_practice_progress(topics: Topics, warehouse: Warehouse, days: Days = N
 
     first_day = min(days or [""])
     touched = sets.read(lambda stored: stored.join(answered.select(*key).distinct(), key, "left_semi"))
-    earlier = materialize(touched.withColumns({c: F.filter(c, lambda entry: entry.dt < first_day) for c in sets.values}))
+    before = {name: F.filter(name, lambda entry: entry.dt < first_day) for name in sets.values}
+    earlier = materialize(touched.withColumns(before))
     marked = materialize(practice.first_answered(answered, earlier.select(*key, F.inline("first_tried"))))
     total = "aggregate(answers_per_day.answers, 0L, (total, more) -> total + more) AS answers"
     so_far = earlier.selectExpr(*key, "'' AS dt", total, "bigint(size(first_tried)) AS new_questions")

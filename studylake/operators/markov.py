@@ -53,19 +53,22 @@ def eliminations(moves: DataFrame, target: str, block_states: int = BLOCK_STATES
             others, ["next_state"], "left", stored=remaining
         )
         own = leaving.selectExpr("*", "true AS is_own", "explode(sequence(0L, tasks - 1)) AS task")
-        led_in = entering.where("block IS NOT NULL").selectExpr("*", "false AS is_own", "pmod(hash(state), tasks) AS task")
+        led_in = entering.where("block IS NOT NULL")
+        led_in = led_in.selectExpr("*", "false AS is_own", "pmod(hash(state), tasks) AS task")
         replaced = own.unionByName(led_in).groupBy("block", "task").applyInPandas(_eliminate, _MOVES)
         untouched = entering.where("block IS NULL").selectExpr(*remaining.columns, "false AS is_exit")
-        summed = replaced.unionByName(untouched).groupBy("state", "next_state", "is_exit").agg(F.sum("share").alias("share"))
+        parallel = replaced.unionByName(untouched).groupBy("state", "next_state", "is_exit")
+        summed = parallel.agg(F.sum("share").alias("share"))
         stored, n_moves = materialize_measuring(summed, F.count_if(~F.col("is_exit")))
         remaining = stored.where("NOT is_exit").drop("is_exit")
         yield stored.where("is_exit").drop("is_exit")
 
 
 def _pivots(moves: DataFrame, target: str, block_states: int, blocks: int) -> Lookup:
-    """The states of one pass, each with its ``block`` and that block's number of ``tasks``. No move links two blocks."""
+    """The states of one pass, each with its ``block`` and that block's ``tasks``. No move links two blocks."""
     ends = moves.selectExpr("explode(array(state, next_state)) AS state").where(F.col("state") != target)
-    ranks = Lookup.of(ends.groupBy("state").count().selectExpr("state", "(count, xxhash64(state) AS lot, state) AS rank"))
+    rank = "(count, xxhash64(state) AS lot, state) AS rank"
+    ranks = Lookup.of(ends.groupBy("state").count().selectExpr("state", rank))
     links = ranks.join_to(moves.where("state <> next_state"), ["state"], stored=moves)
     links = ranks.select(next_state="state", next_rank="rank").join_to(links, ["next_state"], stored=moves)
     outranked = links.selectExpr("greatest(rank, next_rank).state AS state").distinct()

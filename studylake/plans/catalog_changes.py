@@ -24,7 +24,8 @@ def _entries(source: RecordSource, log: str, days: Days) -> DataFrame:
     values = ", ".join(f"'{name}', string(`{name}`)" for name in fields)
     records = source.records(log, days=days).where(day_date().isNotNull() & F.col("dn").isNotNull())
     second_id = f"bigint({_SECOND_IDS.get(log, 'NULL')}) AS second_id"
-    return records.selectExpr(f"'{log}' AS log_name", "dn", "dt", f"{first_id} AS entry_id", second_id, f"map({values}) AS fields")
+    entry = [f"'{log}' AS log_name", "dn", "dt", f"{first_id} AS entry_id", second_id]
+    return records.selectExpr(*entry, f"map({values}) AS fields")
 
 
 def _all_entries(source: RecordSource, days: Days) -> DataFrame:
@@ -35,7 +36,8 @@ def _comparisons(entries: DataFrame, days: Days) -> Lookup:
     """For each snapshot ``dt``, the comparisons that it is the newer or the older side of."""
     previous = F.lag("dt").over(Window.partitionBy("log_name", "dn").orderBy("dt"))
     pairs = on_days(entries.select(*_SNAPSHOT).distinct().withColumn("previous_dt", previous), days).dropna()
-    return Lookup.of(pairs.withColumn("newer_dt", F.col("dt")).withColumn("dt", F.explode(F.array("dt", "previous_dt"))))
+    sides = F.explode(F.array("dt", "previous_dt"))
+    return Lookup.of(pairs.withColumn("newer_dt", F.col("dt")).withColumn("dt", sides))
 
 
 def catalog_changes(source: RecordSource, days: Days = None) -> DataFrame:
@@ -58,8 +60,9 @@ def catalog_changes(source: RecordSource, days: Days = None) -> DataFrame:
         .agg(F.bool_or("is_new").alias("in_new"), F.expr("bool_or(NOT is_new) AS in_old"))
     )
     changes = values.groupBy(*entry).agg(
-        F.expr("CASE WHEN NOT any(in_old) THEN 'added' WHEN any(in_new) THEN 'edited' ELSE 'removed' END AS change_kind"),
+        F.expr("if(any(in_old), if(any(in_new), 'edited', 'removed'), 'added') AS change_kind"),
         F.expr("sort_array(collect_set(field) FILTER (WHERE in_new <> in_old)) AS changed"),
     )
     listed = "if(change_kind = 'edited', array_join(changed, ','), NULL) AS changed_fields"
-    return changes.where("size(changed) > 0").selectExpr(*entry, "change_kind", listed).withColumnRenamed("newer_dt", "dt")
+    feed = changes.where("size(changed) > 0").selectExpr(*entry, "change_kind", listed)
+    return feed.withColumnRenamed("newer_dt", "dt")

@@ -61,11 +61,12 @@ def mastery_before_exams(source: RecordSource, messages: DataFrame) -> DataFrame
     points = source.records("point_question", "pointid", "questionid", "dt", "dn").where(on_site).drop("dn").distinct()
     answers = source.records("answer", "userid", "paperviewid", "questionid", "lasttime", "question_answer", "dt", "dn")
     timed = answers.where(on_site).withColumn("answered_at", utc_time("lasttime")).where("answered_at IS NOT NULL")
-    exams = materialize(lookup_join(timed, points, ["questionid", "dt"]).withColumn("second", F.unix_seconds("answered_at")))
+    timed = timed.withColumn("second", F.unix_seconds("answered_at"))
+    exams = materialize(lookup_join(timed, points, ["questionid", "dt"]))
 
     key, counts = ["userid", "pointid"], ["qz_sum", "qz_count", "qz_istrue"]
     practised = practice_answers(messages, *key, "questionid", "is_right", "arrived_at")
-    practised = materialize(practised.withColumn("second", F.unix_seconds(utc_instant("arrived_at"))).drop("arrived_at"))
+    practised = materialize(practised.withColumn("second", F.unix_seconds(utc_instant("arrived_at"))))
     first_tries = practised.groupBy(*key, "questionid").agg(F.min("second").alias("second"))
     steps = (
         practised.selectExpr(*key, "second", "1", "0", "int(is_right IS TRUE)")
@@ -76,7 +77,8 @@ def mastery_before_exams(source: RecordSource, messages: DataFrame) -> DataFrame
     known = totals_before(steps, key, "second", counts).where("qz_sum > 0")
     mastery = f"qz_count / {QUESTIONS_PER_POINT} * (qz_istrue / qz_sum) AS mastery_rate"
     exam = ["userid", "paperviewid", "questionid", "pointid", "answered_at", "question_answer"]
-    return salted_join(exams, known, [*key, "second"], "left").selectExpr(*exam, *counts, mastery, "dt").fillna(0, counts)
+    paired = salted_join(exams, known, [*key, "second"], "left")
+    return paired.selectExpr(*exam, *counts, mastery, "dt").fillna(0, counts)
 
 
 def first_answered(answered: DataFrame, known: DataFrame | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ Deliveries = Mapping[str, int]
 
 
 class Load(NamedTuple):
-    """The deliveries that a table takes in together. Loads and reloads are numbered in the order in which they begin."""
+    """The deliveries that a table takes in together. Loads and reloads are numbered as they begin."""
 
     number: int
     dates: list[str]

@@ -218,7 +218,8 @@ class PartitionedTable:
         return [name for name in self.partition_by if schema[name].dataType == StringType()]
 
     def _file_schema(self, schema: StructType) -> StructType:
-        return StructType([*schema, *(StructField(f"exact_{name}", StringType()) for name in self._text_levels(schema))])
+        exact = [StructField(f"exact_{name}", StringType()) for name in self._text_levels(schema)]
+        return StructType([*schema, *exact])
 
     def _as_in_files(self, rows: DataFrame) -> DataFrame:
         names = {column: folder_name(column) for column in self._text_levels(rows.schema)}

@@ -144,7 +144,8 @@ class KeyedTable(VersionedTable, ABC):
         if len(segments) < 2:
             return files_sql(self.location, segments, self.schema)
         parts = (files_sql(self.location, [segment], self.schema) for segment in segments)
-        return self._combine_sql(" UNION ALL ".join(f"SELECT *, {n} AS {_SEGMENT} FROM ({p})" for n, p in enumerate(parts)))
+        numbered = (f"SELECT *, {number} AS {_SEGMENT} FROM ({part})" for number, part in enumerate(parts))
+        return self._combine_sql(" UNION ALL ".join(numbered))
 
     def update(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Apply the changes of one stream batch, unless they were applied before. Without an id, they are the next."""

@@ -23,16 +23,17 @@ PLACE = {"dt": "20240228", "dn": "campus"}
 @pytest.mark.parametrize(
     ("log", "key", "field", "cases"),
     [
-        ("answer", "userid", "score", {"60.049999999999997": "60.0", "999.94999999999999999": "999.9", "60.05": "60.1"}),
+        ("answer", "userid", "score", {"60.049999999999997": "60", "999.94999999999999999": "999.9", "60.05": "60.1"}),
         ("answer", "userid", "score", {"-0.05": "-0.1", "999.95": None}),
-        ("payment", "uid", "paymoney", {"1.00004999999999999999": "1", "0.000049999999999999999999": "0", "0.00005": "0.0001"}),
+        ("payment", "uid", "paymoney", {"1.00004999999999999999": "1", "0.00004" + "9" * 20: "0", "0.00005": "0.0001"}),
     ],
 )
 def test_a_decimal_is_rounded_once_with_or_without_quotes(spark, tmp_path, log, key, field, cases):
     written = [*cases, *(f'"{text}"' for text in cases), '"1,299.00"', '"1,2.05"']
     lines = [(DAY, f'{{"{key}": {number}, "{field}": {text}}}') for number, text in enumerate(written)]
     records = RawLogs(spark, samples.write_input(tmp_path, {log: lines})).records(log, key, field)
-    assert [value for _, value in tuples(records)] == [value and Decimal(value) for value in cases.values()] * 2 + [None] * 2
+    rounded = [value and Decimal(value) for value in cases.values()]
+    assert [value for _, value in tuples(records)] == rounded * 2 + [None] * 2
 
 
 def test_no_day_or_site_blocks_a_load(spark, warehouse, tmp_path):
@@ -56,7 +57,8 @@ def test_ties_are_settled_across_loads_and_reloads_without_storing_raw_lines(spa
         return {"appkey": appkey, "uid": 1, "sdk": "undeclared"} | PLACE
 
     ads = [(DAY, {"adid": 0, "adname": name, "sdk": "undeclared", "dn": "campus"}) for name in "acb"]
-    lines = {"member": [(DAY, {"uid": 1} | PLACE)], "regtype": [(DAY, registration("a")), (NEXT_DAY, registration("b"))]}
+    registrations = [(DAY, registration("a")), (NEXT_DAY, registration("b"))]
+    lines = {"member": [(DAY, {"uid": 1} | PLACE)], "regtype": registrations}
     logs = RawLogs(spark, samples.write_input(tmp_path / "input", lines | {"base_ad": ads}))
     loads.load_logs(logs, warehouse, MEMBER_LOGS, [DAY])
     loads.load_logs(logs, warehouse, ["regtype"])
@@ -106,7 +108,7 @@ def test_only_practice_that_arrived_before_an_exam_answer_counts(spark, tmp_path
         (datetime(2024, 2, 28, 12), "1\t1\t5\tq2\t1\tt"),
         (datetime(2024, 2, 20), "2\t1\t5\tq3\t1\tt"),
     ]
-    answers = [answer("2024-02-28 12:00:00"), answer("2024-02-28 12:00:01"), answer("2024-02-01 00:00:00"), answer("noon")]
+    answers = list(map(answer, ["2024-02-28 12:00:00", "2024-02-28 12:00:01", "2024-02-01 00:00:00", "noon"]))
     lines = {"answer": answers, "point_question": [(DAY, {"pointid": 5, "questionid": 7} | PLACE)] * 2}
     folder = samples.write_input(tmp_path, lines, {"quiz_topic": [(0, n, *sent) for n, sent in enumerate(practice)]})
     found = tuples(quiz_queries.mastery_at_exam(spark, folder), "qz_sum", "qz_count", "qz_istrue", "mastery_rate")

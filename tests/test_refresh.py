@@ -30,7 +30,8 @@ def refreshed(spark, tmp_path_factory):
         log: [(FIRST if day <= SECOND else "2024-03-03", line) for day, line in found]
         for log, found in samples.awkward_logs().items()
     }
-    logs, warehouse = RawLogs(spark, samples.write_input(tmp_path_factory.mktemp("two"), lines)), Warehouse.temporary(spark)
+    logs = RawLogs(spark, samples.write_input(tmp_path_factory.mktemp("deliveries"), lines))
+    warehouse = Warehouse.temporary(spark)
     nightly.refresh_warehouse(logs, warehouse, [FIRST])
     first_day = [file for file in _files(warehouse, "*/*/dt=20240228/**/part-*") if "/member" not in str(file)]
     names = publish.publish_warehouse(warehouse, "refreshed_")
