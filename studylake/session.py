@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
+# For each changed setting of a session: its former value, followed by those of the blocks that are open.
+_SETTING_STACKS: dict[tuple[SparkSession, str], list[str | None]] = {}
+_CHANGING_SETTINGS = Lock()
 
 
 def build_session(
@@ -52,18 +56,24 @@ def input_bytes(frame: DataFrame) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a ``with`` block and restore the former values afterwards."""
-    former = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings for the length of a ``with`` block. The blocks of several threads may end in any order."""
+    with _CHANGING_SETTINGS:
         for key, value in settings.items():
+            _SETTING_STACKS.setdefault((spark, key), [spark.conf.get(key, None)]).append(value)
             spark.conf.set(key, value)
+    try:
         yield
     finally:
-        for key, value in former.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _CHANGING_SETTINGS:
+            for key, value in settings.items():
+                stack = _SETTING_STACKS[spark, key]
+                del stack[stack.index(value, 1)]
+                if stack[-1] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, stack[-1])
+                if len(stack) == 1:
+                    del _SETTING_STACKS[spark, key]
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

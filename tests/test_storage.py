@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from studylake.session import session_settings
 from studylake.storage.appended import AppendedTable, BucketedTable
 from studylake.storage.partitioned import PartitionedTable
 from studylake.storage.scratch import materialize, materialized, shared_folder
@@ -152,6 +153,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert shared_folder(spark).find() == before
 
 
+def test_overlapping_blocks_of_settings_leave_nothing_behind(spark):
+    first, second = (session_settings(spark, {"spark.studylake.madeUp": value}) for value in "ab")
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.studylake.madeUp") == "b"
+    assert spark.conf.get("spark.studylake.madeUp", None) is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
