@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from studylake.llm import queries
+from studylake.llm.__main__ import main
 from studylake.llm.definitions import sql_definition
 from tests.comparison import assert_same_table, run_ahead, tuples
 from tests.llm.corpus import ODD_DOCUMENTS, edited, frame, prose, text
@@ -144,6 +145,14 @@ def test_no_input_gives_no_rows(name, empty_results):
     assert empty_results[name].result()[0].num_rows == 0
 
 
+def test_the_command_line_explains_itself_and_writes_a_result(spark, tables, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert "find-near-duplicates" in capsys.readouterr().out
+    main(["check-quality", "--input", str(tables / "sf0.001"), "--output", f"{tmp_path}/ledger"])
+    _assert_as_defined("quality_verdicts", spark.read.parquet(f"{tmp_path}/ledger").toArrow(), tables / "sf0.001")
+
+
 def test_each_stage_of_the_pipeline_catches_its_own_case(spark, tmp_path):
     original, passage, item = prose("original", 200), text("passage", 60), text("item", 20)
     documents = [
