@@ -53,6 +53,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _DIGITS = re.compile("[0-9]+")
+_SERIAL_NUMBER = re.compile("(?<=[-_])[0-9]+")
 
 
 def stable_hash(text: str, seed: int = 0) -> int:
@@ -73,7 +74,7 @@ class Block(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """A layout element. ``key`` stands for its path from the root, and ``kind`` for that path without positions.
+    """A layout element. ``key`` stands for its path of labels and positions, and ``kind`` for that of tags and classes.
 
     ``chars`` and ``link_chars`` count its own text, and ``first`` to ``end`` are the blocks of its whole branch.
     """
@@ -81,6 +82,7 @@ class Node:
     parent: Node | None
     tag: str
     label: str
+    classes: str = ""
     is_furniture: bool = False
     key: int = 0
     kind: int = 0
@@ -100,18 +102,30 @@ class Page(NamedTuple):
     nodes: list[Node]
     blocks: list[Block]
 
+    def headlines(self) -> list[Block]:
+        return [block for block in self.blocks if block.tag == "h1"]
+
+
+class _Element(NamedTuple):
+    """What a start tag says. The ``label`` leaves out the numbers by which names differ from page to page."""
+
+    label: str
+    classes: str
+    furniture_words: frozenset[str]
+    is_hidden: bool
+
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
-    """An element's label, what its markup calls it of the furniture words, and whether it is hidden."""
+def _describe(tag: str, attributes: str) -> _Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = _STATE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    classes, name = _STATE_CLASS.sub("", f"{values.get('class', '')} {values.get('role', '')}"), values.get("id", "")
+    words = {word.lower() for word in _NAME_WORD.findall(f"{classes} {name}")}
     marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
     if words & {"article", "entry", "post"}:
         marks -= {"header"}
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    return ".".join([tag, *sorted(set(_DIGITS.sub("", names).split()))]), frozenset(marks), bool(hidden)
+    names = {*_SERIAL_NUMBER.sub("", classes).split(), *_DIGITS.sub("", name).split()}
+    return _Element(".".join([tag, *sorted(names)]), " ".join(classes.split()), frozenset(marks), bool(hidden))
 
 
 class _Reader:
@@ -129,7 +143,7 @@ class _Reader:
         if self.hidden or not self.pieces:
             return
         text = "".join(self.pieces)
-        if text := " ".join((unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text).split()):
+        if text := " ".join((unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text).split()):
             self.page.blocks.append(Block(text, self.node, self.open[-1][0]))
             self.node.chars += len(text)
             self.node.link_chars += min(self.link_chars, len(text))
@@ -144,7 +158,7 @@ class _Reader:
         return tag
 
     def start(self, tag: str, attributes: str) -> None:
-        label, marks, hidden = _describe(tag, attributes)
+        label, classes, marks, hidden = _describe(tag, attributes)
         if tag in _BLOCK_TAGS:
             self.end_block()
             while self.open[-1][0] == "p" or self.open[-1][0] in _ENDS_SIBLINGS.get(tag, ()):
@@ -161,15 +175,24 @@ class _Reader:
             parent.style.append(label)
         if label != "p":
             position = parent.children[label] = parent.children.get(label, 0) + 1
-            is_furniture = bool(marks - {"header"} if self.open_tags["article"] or self.open_tags["main"] else marks)
-            key, kind = stable_hash(f"{label} {position}", parent.key), stable_hash(label, parent.kind)
-            self.node = Node(parent, tag, label, is_furniture, key, kind, parent.depth + 1, len(self.page.blocks))
+            in_article = self.open_tags["article"] or self.open_tags["main"]
+            self.node = Node(
+                parent,
+                tag,
+                label,
+                classes,
+                is_furniture=bool(marks - {"header"} if in_article else marks),
+                key=stable_hash(f"{label} {position}", parent.key),
+                kind=stable_hash(f"{tag} {classes}", parent.kind),
+                depth=parent.depth + 1,
+                first=len(self.page.blocks),
+            )
             self.page.nodes.append(self.node)
 
 
 def read_page(html: str) -> Page:
     """The page without scripts, styles, comments, form controls and hidden elements, in time linear in its length."""
-    reader, parts = _Reader(), _MARKUP.split(html.removeprefix("﻿"))
+    reader, parts = _Reader(), _MARKUP.split(html.removeprefix("\ufeff"))
     reader.pieces.append(parts[0])
     for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         tag = tag and tag.lower()

@@ -36,6 +36,7 @@ _LEAST_PAGE_SHARE = 0.01
 _UNSEEN_PAGES = 4
 _ATTENUATION = 0.9
 _MOSTLY_LINKS = 0.8
+_HEADLINE_FACTOR = 3
 # A template accompanies the main node on most of its pages. What is rarer may just be part of a much copied article.
 _TEMPLATE_SHARE = 0.6
 
@@ -74,7 +75,7 @@ def _with_ancestors(nodes: list[Node]) -> set[Node]:
 def _furniture(page: Page) -> set[Node]:
     """The nodes that markup calls furniture, and all below them, except for wrappers around the article."""
     around_main = _with_ancestors([node for node in page.nodes if node.tag == "main"])
-    around_headline = _with_ancestors([block.node for block in page.blocks if block.tag == "h1"])
+    around_headline = _with_ancestors([block.node for block in page.headlines()])
     branch_chars = {node: node.chars for node in page.nodes}
     for node in reversed(page.nodes[1:]):
         branch_chars[node.parent] += branch_chars[node]
@@ -169,13 +170,18 @@ def _weights(nodes: list[Node], ratings: Mapping[Node, Rating]) -> dict[Node, fl
 
 
 def _main_node(page: Page, weights: Mapping[Node, float], furniture: set[Node]) -> Node:
-    """The weightiest container. If the markup declares a main part that has a headline, those within it come first."""
+    """The weightiest container, with a bonus for a headline. A declared main part that has one is looked at first."""
     declared = set()
     for node in page.nodes:
         if (node.tag in ("article", "main") or node.parent in declared) and node not in furniture:
             declared.add(node)
-    is_headed = any(block.tag == "h1" and block.node in declared for block in page.blocks)
-    return max(weights, key=lambda node: (is_headed and node in declared and weights[node] > 0, weights[node]))
+    headed = {block.node.parent if _is_paragraph(block.node) else block.node for block in page.headlines()}
+    preferred = declared if headed & declared else set()
+
+    def claim(node: Node) -> tuple[bool, float]:
+        return node in preferred and weights[node] > 0, weights[node] * (_HEADLINE_FACTOR if node in headed else 1)
+
+    return max(weights, key=claim)
 
 
 def _article_range(page: Page, main: Node, weights: Mapping[Node, float], is_kept: list[bool]) -> range:
@@ -186,12 +192,11 @@ def _article_range(page: Page, main: Node, weights: Mapping[Node, float], is_kep
     if top:
         first, end = top.first, top.end
     else:
-        is_named = main.label not in ("div", "td")
-        parts = [
-            node
-            for node, weight in weights.items()
-            if is_named and node.kind == main.kind or node.parent is main.parent and 2 * weight >= weights[main]
-        ]
+        parts = [main]
+        if main.classes or main.tag == "section":
+            parts += [node for node in weights if node.kind == main.kind]
+        if not any(block.tag == "h1" for block in page.blocks[main.first : main.end]):
+            parts += [node for node in weights if node.parent is main.parent and 2 * weights[node] >= weights[main]]
         first, end = min(node.first for node in parts), max(node.end for node in parts)
         if main.depth > 1:
             beside = [i for i, block in enumerate(page.blocks) if block.node is main.parent and is_kept[i]]

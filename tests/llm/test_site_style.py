@@ -39,6 +39,14 @@ def _named_layout(n, blocks):
         <aside>{text((n, "side"), 40)}</aside></div><form><label>Name</label><input></form>"""
 
 
+def _numbered_layout(n, blocks):
+    """Meaningless names, a notice on some pages, and more text in ever new comments than in the article."""
+    notice = f"<div class=c7><p>{text('notice', 40)}</p></div>" * (n % 3 == 0)
+    comments = "".join(f"<p>{text((n, 'reader', i), 30)}</p>" for i in range(4))
+    return f"""{notice}<div class=c1><p>{text((n, "advert"), 12)}</p></div><div class=c2>{_paragraphs(blocks)}</div>
+        <div class=c3>{comments}</div>"""
+
+
 def _table_layout(n, blocks):
     links = "".join(f"<a href='/{i}'>{text((n, i), 3)}</a><br>" for i in range(9))
     return f"<table><tr><td>{links}<td>{_paragraphs(blocks)}<tr><td>{text('imprint', 90)}</table>"
@@ -59,6 +67,7 @@ PAGES = [
     *_site("named.example", _named_layout, range(95, 105)),
     *_site("lone.example", _named_layout, [1]),
     *_site("copies.example", _named_layout, [2] * 12),
+    *_site("numbered.example", _numbered_layout, range(40, 55)),
     *_site("table.example", _table_layout, range(995, 1005)),
     *_site("classed.example", _classed_layout, [*range(10, 30), *[100] * 10]),
     (None, "<p>No address</p>", "No address"),
