@@ -4,7 +4,8 @@ If two sets are similar enough, then under any order of all shingles their first
 puts rare shingles first, and decides which sets meet: each prefix shingle names one of its sets as its hub, and a set
 goes to the hubs of its prefix. There, a pair must share a prefix shingle under every order before it is verified.
 
-Copies are one set. A crowded hub is cut into tiles of bounded size, and a tile returns a row per set, not per pair.
+Copies are one set, and so are texts that fill one template with as many words of their own. A crowded hub is cut into
+tiles of bounded size, and a tile returns a row per set, not per pair.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studylake.llm.arrays import find, from_lists, mix, offsets_of, owners_of, ranges
+from studylake.llm.arrays import find, from_lists, mix, narrowed, offsets_of, owners_of, ranges
 from studylake.llm.shingle_sets import shared_shingles
 from studylake.llm.tasks import Store, map_groups, row_key, spare_name, stored, working_tables
 from studylake.operators.graphs import least_connected
@@ -58,15 +59,17 @@ def _overlaps(lists: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many values each left list has in common with each right one."""
     sides = [_pick(lists, left), _pick(lists, right)]
     common = np.intersect1d(sides[0][0], sides[1][0])
-    cells = []
+    slab_bounds, cells = np.arange(0, len(common) + _SLAB_COLUMNS, _SLAB_COLUMNS), []
     for values, offsets in sides:
         columns, is_common = find(common, values)
-        cells.append((owners_of(offsets)[is_common], *np.divmod(columns[is_common], _SLAB_COLUMNS)))
+        order = np.argsort(narrowed(columns[is_common]), kind="stable")
+        rows, columns = owners_of(offsets)[is_common][order], columns[is_common][order]
+        cells.append((rows, columns % _SLAB_COLUMNS, np.searchsorted(columns, slab_bounds)))
     counts = np.zeros((len(left), len(right)))
-    for slab in range(-(-len(common) // _SLAB_COLUMNS)):
+    for slab in range(len(slab_bounds) - 1):
         matrices = [np.zeros((size, min(len(common), _SLAB_COLUMNS)), np.float32) for size in counts.shape]
-        for matrix, (rows, slabs, columns) in zip(matrices, cells):
-            matrix[rows[slabs == slab], columns[slabs == slab]] = 1
+        for matrix, (rows, columns, bounds) in zip(matrices, cells):
+            matrix[rows[bounds[slab] : bounds[slab + 1]], columns[bounds[slab] : bounds[slab + 1]]] = 1
         counts += matrices[0] @ matrices[1].T
     return counts
 
@@ -131,11 +134,9 @@ def _least_overlap(settings: JoinSettings) -> Column:
 
 
 def _fingerprinted(rows: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Rows that link with each other and share the same with all others get one ``digest``; loners get none."""
-    size, percent = F.size("shared").cast("bigint"), settings.percent
-    may_link = (size > 0) & (size >= _least_overlap(settings))
-    unlike_its_twins = F.when((100 + percent) * size < 2 * percent * F.col("n_shingles"), F.col("row_key"))
-    halves = [F.xxhash64(F.lit(half), "n_shingles", "shared", unlike_its_twins).alias(half) for half in ("low", "high")]
+    """Rows of one size that share the same shingles link with the same others. They get one ``digest``."""
+    may_link = (F.size("shared") > 0) & (F.size("shared") >= _least_overlap(settings))
+    halves = [F.xxhash64(F.lit(half), "n_shingles", "shared").alias(half) for half in ("low", "high")]
     kept = {"digest": F.struct(*halves), "shared": F.col("shared")}
     return rows.withColumns({name: F.when(may_link, value) for name, value in kept.items()})
 
@@ -194,22 +195,29 @@ def _links(sets: DataFrame, settings: JoinSettings, count_links: bool, store: St
     return first.unionByName(store(_join_at_hubs(rest, sets, settings, False)))
 
 
+def _linked_sets(rows: DataFrame, settings: JoinSettings, count_links: bool, store: Store) -> DataFrame:
+    """For each ``digest`` whose rows link with any other: the ``root`` of their class, and each one's ``n_links``."""
+    distinct = rows.groupBy("digest", "n_shingles", "commonness", "shared").agg(F.count("*").alias("copies"))
+    # The rows of one set link with each other unless too many of their shingles are each one's own.
+    alike = f"{100 + settings.percent}L * size(shared) >= {2 * settings.percent} * n_shingles"
+    added = {"set_id": F.monotonically_increasing_id(), "own_links": F.expr(f"if({alike}, copies - 1, 0)")}
+    sets = store(distinct.withColumns(added))
+    links = _links(sets, settings, count_links, store)
+    roots = least_connected(links, "set_id", "peer").rows.withColumnRenamed("node", "set_id")
+    return (
+        sets.join(roots, "set_id", "left")
+        .join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
+        .selectExpr("digest", "coalesce(root, set_id) AS root", "own_links + coalesce(links, 0) AS n_links")
+        .where("n_links > 0")
+    )
+
+
 def _classes(docs: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
-    """By ``row_key``: ``n_shingles``, and for rows that may link, ``n_links`` and the ``leader`` of their class."""
+    """By ``row_key``: ``n_shingles``, and for linked rows ``n_links`` and the ``leader`` of their class."""
     with working_tables() as store:
         rows = store(_fingerprinted(shared_shingles(docs, settings.shingle_words), settings))
         linkable = rows.where("digest IS NOT NULL")
-        distinct = linkable.groupBy("digest", "n_shingles", "commonness", "shared").agg(F.count("*").alias("copies"))
-        sets = store(distinct.withColumn("set_id", F.monotonically_increasing_id()))
-
-        links = _links(sets, settings, count_links, store)
-        roots = least_connected(links, "set_id", "peer").rows.withColumnRenamed("node", "set_id")
-        counted = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-        of_set = (
-            sets.join(roots, "set_id", "left")
-            .join(counted, "set_id", "left")
-            .selectExpr("digest", "coalesce(root, set_id) AS root", "copies - 1 + coalesce(links, 0) AS n_links")
-        )
+        of_set = _linked_sets(linkable, settings, count_links, store)
         names = docs.select(row_key().alias("row_key"), "doc_id").distinct()
         placed = salted_join(linkable.select("row_key", "digest").distinct(), of_set, ["digest"], stored=linkable)
         named = store(placed.drop("digest").join(names, "row_key"))

@@ -24,6 +24,8 @@ def _corpus():
     chain = [long[start : start + 100] for start in range(0, 300, 6)]
     # The same words are missing from each, and what stands in their place is each one's own.
     twins = [edited(prose(gap, 90), *range(40, 40 + gap), mark=f"{gap}.{n}") for gap in (1, 9) for n in range(3)]
+    # These don't link with each other, but each does with the bare template.
+    twins += [prose("template", 90) + prose(("filling", n), 15 * bool(n)) for n in range(4)]
     at_the_limit = [prose("limit", 14), prose("limit", 12), prose("below", 14), prose("below", 11)]
     small_alphabet = [random.choices("abA", k=random.randint(1, 30)) for _ in range(60)]
     texts = [*family, *cousins, *chain, *twins, *at_the_limit, *small_alphabet, *[base] * 40]
