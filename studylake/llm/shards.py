@@ -15,7 +15,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from studylake.llm.arrays import mix, narrowed, offsets_of, run_offsets
 from studylake.llm.tasks import map_groups
@@ -25,6 +26,7 @@ BLOCKS = "cell bigint, block binary"
 # A chunk of text that is dealt at once, and the most text that stands behind one shard.
 DEALT_BYTES = 4 << 20
 SHARD_TEXT_BYTES = 7 << 20
+_MOST_TASKS = 1 << 17
 
 Records = Sequence[np.ndarray]
 """Columns of non-negative integers, all of one length."""
@@ -96,12 +98,18 @@ class Shards:
     def reduce(self, blocks: DataFrame, kernel: Callable[[int, Records], Mapping[str, Any]], schema: str) -> DataFrame:
         """The rows that a kernel makes of each shard's number and records. Empty shards are left out."""
         for hop in range(2, -(-self.bits // self.hop_bits) + 1):
-            blocks = map_groups(blocks.groupBy("cell"), partial(self._forward, hop), BLOCKS)
+            blocks = map_groups(self._cells(blocks), partial(self._forward, hop), BLOCKS)
 
         def each_shard(rows: pa.RecordBatch) -> Mapping[str, Any]:
             return kernel(rows["cell"][0].as_py(), _unpack(rows["block"].to_pylist())[1:])
 
-        return map_groups(blocks.groupBy("cell"), each_shard, schema)
+        return map_groups(self._cells(blocks), each_shard, schema)
+
+    def _cells(self, blocks: DataFrame) -> GroupedData:
+        """Cells go to tasks in turn. Hashing so few keys would give some tasks several times their share."""
+        tasks = min(len(self), _MOST_TASKS)
+        numbered = blocks.withColumn("task", (F.col("cell") % tasks).cast("int"))
+        return numbered.repartitionById(tasks, "task").groupBy("task", "cell")
 
     def _forward(self, hop: int, rows: pa.RecordBatch) -> dict[str, Any]:
         shards, *records = _unpack(rows["block"].to_pylist())
