@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 import numpy as np
@@ -104,17 +104,18 @@ class KneserNey:
     @classmethod
     def estimate(cls, blocks: DataFrame, shards: Shards, order: int, models: int = 1) -> KneserNey:
         """Build the tables from the blocks that :func:`deal_counts` made of the longest n-grams."""
-        spark, tables, found = blocks.sparkSession, [], []
+        spark, parts, tables, found = blocks.sparkSession, [blocks], [], []
         with working_tables() as store:
             for length in range(order, -1, -1):
                 table = HashTable(ArrayFiles.create(spark), shards, 1 if length == order else _STATISTICS)
-                kernel = partial(_count_shard, table, length)
-                counted = store(shards.reduce(blocks, kernel, f"{BLOCKS}, spectrum array<bigint>"))
+                kernel, schema = partial(_count_shard, table, length), f"{BLOCKS}, spectrum array<bigint>"
+                counted = reduce(DataFrame.union, [store(shards.reduce(part, kernel, schema)) for part in parts])
                 spectra = [F.coalesce(F.sum(F.get("spectrum", i)), F.lit(0)) for i in range(4 * models)]
                 written, *spectrum = counted.where("spectrum IS NOT NULL").agg(F.count("*"), *spectra).first()
                 tables.insert(0, table.finished(spark, written))
                 found.insert(0, tuple(discounts(spectrum[4 * model : 4 * model + 4]) for model in range(models)))
-                blocks = counted.where("cell IS NOT NULL").select("cell", "block")
+                # These blocks are on disk already. Shuffled in halves, they need only half as much again.
+                parts = shards.halves(counted.select("cell", "block"))
         return cls(tuple(tables), tuple(found))
 
     def probabilities(self, grams: Sequence[np.ndarray], model: int = 0, alphabet: int | None = None) -> np.ndarray:

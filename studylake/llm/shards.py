@@ -105,6 +105,11 @@ class Shards:
 
         return map_groups(self._cells(blocks), each_shard, schema)
 
+    def halves(self, blocks: DataFrame) -> list[DataFrame]:
+        """The blocks for the lower and for the upper shards, which can be reduced one after the other."""
+        is_lower = F.col("cell") < len(self) // 2
+        return [blocks.where(is_lower), blocks.where(~is_lower)]
+
     def _cells(self, blocks: DataFrame) -> GroupedData:
         """Cells go to tasks in turn. Hashing so few keys would give some tasks several times their share."""
         tasks = min(len(self), _MOST_TASKS)
