@@ -75,19 +75,23 @@ class Calibration:
 
     @classmethod
     def fit(cls, truth: np.ndarray, lengths: np.ndarray, bits: np.ndarray, false_rejections: float) -> Calibration:
-        n_languages, own = bits.shape[1], (np.arange(len(truth)), truth)
-        if len(truth) < _FEWEST_PIECES:
+        n_languages, is_right = bits.shape[1], bits.argmin(axis=1) == truth
+        if is_right.sum() < _FEWEST_PIECES:
             return cls((np.inf,) * n_languages)
+        chances = (_posteriors(bits, temperature)[np.arange(len(truth)), truth] for temperature in _TEMPERATURES)
+        temperature = _TEMPERATURES[np.argmax([np.log(np.maximum(chance, 1e-3)).sum() for chance in chances])]
+
+        # The other pieces are mostly quotations in another language, which would make any text look usual.
+        truth, lengths, bits = truth[is_right], lengths[is_right], bits[is_right].min(axis=1)
         seen = np.bincount(truth, lengths, n_languages)
-        usual = np.bincount(truth, bits[own], n_languages) / np.maximum(seen, 1)
+        usual = np.bincount(truth, bits, n_languages) / np.maximum(seen, 1)
         # A language without held-back texts is judged like the hardest one that has some.
         usual[seen == 0] = usual.max()
-        excess = bits[own] / lengths - usual[truth]
+        excess = bits / lengths - usual[truth]
         # Multiplied by the length, the squared excess is linear in it, and short pieces don't drown the long ones.
         line = np.linalg.lstsq(np.column_stack([lengths, np.ones(len(lengths))]), excess**2 * lengths, rcond=None)[0]
-        losses = [-np.log(np.maximum(_posteriors(bits, heat)[own], 1e-6)).sum() for heat in _TEMPERATURES]
-        fitted = cls(tuple(usual), tuple(np.maximum(line, 1e-3)), temperature=_TEMPERATURES[np.argmin(losses)])
-        return replace(fitted, limit=np.quantile(fitted.deviation(truth, lengths, bits[own]), 1 - false_rejections))
+        fitted = cls(tuple(usual), tuple(np.maximum(line, 1e-3)), temperature=temperature)
+        return replace(fitted, limit=np.quantile(fitted.deviation(truth, lengths, bits), 1 - false_rejections))
 
     def deviation(self, languages: np.ndarray, lengths: np.ndarray, bits: np.ndarray) -> np.ndarray:
         spread = np.sqrt(self.variance[0] + self.variance[1] / lengths)
@@ -104,12 +108,18 @@ class LanguageModels:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, order: int = 4, bytes_per_language: int = 16 << 20, false_rejections: float = 0.005
+        cls,
+        docs: DataFrame,
+        order: int = 4,
+        bytes_per_language: int = 16 << 20,
+        calibration_pieces: int = 50_000,
+        false_rejections: float = 0.005,
     ) -> LanguageModels:
         """Learn from ``text`` and ``lang``, where neither is null, in a sample of about ``bytes_per_language`` each.
 
-        Repeated rows count once. A tenth of the sample is held back and cut into pieces of 1 to 256 words, of which the
-        share ``false_rejections`` will be rejected. With too few such pieces, no text is rejected as unusual.
+        Repeated rows count once. A tenth of the sample is held back and cut into pieces of 1 to 256 words. Up to
+        ``calibration_pieces`` of them set the limit that rejects the share ``false_rejections`` of those identified
+        rightly. With too few pieces, no text is rejected as unusual.
         """
         spark, labelled = docs.sparkSession, docs.select(text_column(), text_column("lang")).dropna()
         with working_tables() as store:
@@ -123,7 +133,8 @@ class LanguageModels:
 
             grams = map_chunks(sample.where(~held_back), partial(_deal_ngrams, shards, order), BLOCKS)
             models = cls(languages, KneserNey.estimate(grams, shards, order, len(languages)), Calibration(()))
-            pieces = map_chunks(sample.where(held_back), models._measure_pieces, "piece array<double>").collect()
+            pieces = map_chunks(sample.where(held_back), models._measure_pieces, "piece array<double>")
+            pieces = pieces.orderBy(F.xxhash64("piece")).take(calibration_pieces)
         measured = np.array([row.piece for row in pieces]).reshape(-1, 2 + len(languages))
         truth, lengths, bits = measured[:, 0].astype(np.int64), measured[:, 1], measured[:, 2:]
         return replace(models, calibration=Calibration.fit(truth, lengths, bits, false_rejections))
