@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Sequence
+from itertools import pairwise
 from math import log
 
 import numpy as np
@@ -55,3 +56,19 @@ def area_under_curve(cases: Sequence[tuple[float, bool]]) -> float:
 
 def log_loss(cases: Sequence[tuple[float, bool]]) -> float:
     return -sum(log(chance if is_hit else 1 - chance) for chance, is_hit in cases) / len(cases)
+
+
+def catalog_changes(log_name: str, records: Sequence[dict], ids: Sequence[str]) -> list[tuple]:
+    """The differences between each site's consecutive snapshots of one log, from sets of values."""
+    snapshots = defaultdict(lambda: defaultdict(set))
+    for record in records:
+        entry = tuple(record.get(name) for name in ids)
+        snapshots[record["dn"], record["dt"]][entry].update(item for item in record.items() if item[0] != "dt")
+    changes = []
+    for older, newer in pairwise(sorted(snapshots)):
+        for entry in {*snapshots[older], *snapshots[newer]} if older[0] == newer[0] else ():
+            old, new = snapshots[older][entry], snapshots[newer][entry]
+            fields = ",".join(sorted({name for name, _ in old ^ new}))
+            change = ("edited", fields) if old and new else ("added" if new else "removed", None)
+            changes += [(log_name, *newer, older[1], *entry, *change)] * (old != new)
+    return changes

@@ -116,6 +116,7 @@ _VALUES: dict[Any, tuple[list, list]] = {
     "userid": _PEOPLE,
     "parentid": ([0, 1, 2, 3], [9]),
     "spendtime": (list(range(1, 90)), [0, -5, 2**62]),
+    "lasttime": (_TIMES[1::3], [*_TEXTS[1][:-1], "2024-02-30 10:00:00"]),
     "question_answer": ([0, 1], [2, "1"]),
     "orderid": ([f"o{number}" for number in range(60)], ["", "O1", "o1 ", 1]),
     "phone": (["10012345678"], ["", "1001234567", "100123456789012"]),

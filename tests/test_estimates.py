@@ -9,7 +9,9 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from studylake.functions.days import is_day
 from studylake.models import answers, carts, courseware, ratings, segments
+from studylake.plans.catalog_changes import SNAPSHOT_LOGS
 from studylake.queries import models, quiz, traffic, video
 from studylake.sources.logs import RawLogs
 from studylake.sources.topics import LEARN_TOPIC, MESSAGE_SCHEMA, FolderTopics
@@ -38,6 +40,17 @@ def _graded_answers(folder):
     return [a for a in defined_rows("answer_clean", folder) if a["dn"] is not None and a["question_answer"] in (0, 1)]
 
 
+def test_catalog_changes(spark, awkward):
+    expected = []
+    for log in SNAPSHOT_LOGS:
+        records = RawLogs(spark, awkward).records(log).toArrow()
+        dated = [record for record in records.to_pylist() if record["dn"] and is_day(record["dt"] or "")]
+        second_id = {"point_question": "questionid", "center_paper": "centerid"}.get(log)
+        expected += brute_force.catalog_changes(log, dated, [records.column_names[0], second_id])
+    assert len(SNAPSHOT_LOGS) == 17
+    assert Counter(tuples(quiz.catalog_change_feed(spark, awkward))) == Counter(expected)
+
+
 def test_device_groups(spark, data):
     links = [(("uid", row["uid"]), ("device", row["device_id"])) for row in defined_rows("device_links", data)]
     expected = []

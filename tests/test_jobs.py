@@ -14,6 +14,7 @@ from studylake.plans import quiz_reports
 from studylake.plans.answer_detail import CHAPTER_WIDE_KEYS, AnswerJoin
 from studylake.plans.members import wide_members
 from studylake.plans.quiz_catalog import DIMENSIONS
+from studylake.queries import quiz as quiz_queries
 from studylake.sources.inputs import read_ip_regions
 from studylake.sources.logs import RawLogs
 from studylake.sources.schemas import MEMBER_LOGS, QUIZ_LOGS
@@ -145,6 +146,14 @@ def test_an_answer_can_be_repeated_for_its_whole_chapter(spark, warehouse, tmp_p
     assert warehouse.wide("quiz_chapter").read().isEmpty()
 
 
+def test_the_reports_read_the_whole_stored_wide_table(spark, empty, monkeypatch):
+    read = []
+    monkeypatch.setattr(quiz, "write_reports", lambda stored: read.append(stored.wide(quiz.DETAIL_TABLE).schema()))
+    monkeypatch.setattr(quiz, "report_sizes", lambda stored: None)
+    quiz_queries.quiz_reports(spark, empty)
+    assert [len(schema) for schema in read] == [119]
+
+
 def test_papers_with_only_passes_are_kept_on_request(spark):
     detail = spark.sql("VALUES (1, 60.0), (1, 60.1), (2, 99.0), (3, -1.0) AS detail(paperviewid, score)").selectExpr(
         "*", "'name' AS paperviewname", "'20240228' AS dt", "'campus' AS dn"
