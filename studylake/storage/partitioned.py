@@ -98,7 +98,9 @@ class PartitionedTable:
 
     @staticmethod
     def stored_at(location: Location) -> PartitionedTable:
-        """An existing table, however it is partitioned."""
+        """A table as it is partitioned, or one by day and site if there is none yet."""
+        if not (location / TABLE_FILE).exists():
+            return PartitionedTable(location)
         return PartitionedTable(location, json.loads((location / TABLE_FILE).read_text())["partition_by"])
 
     def exists(self) -> bool:
@@ -116,7 +118,8 @@ class PartitionedTable:
     def read(self, days: Days = None) -> DataFrame:
         """The stored rows. With ``days``, no other day's files are even listed."""
         wanted = set(map(folder_name_of, days or ()))
-        return self._scan([name for name in self._current_folders() if days is None or _names_in(name)[0] in wanted])
+        folders = [name for name in self._current_folders() if days is None or _names_in(name)[0] in wanted]
+        return self._scan(folders, whole_days=not self._outdated.exists())
 
     def write(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace the partitions that ``rows`` has anything for, and leave all others alone.
@@ -204,12 +207,14 @@ class PartitionedTable:
             found.update(map(tuple, self._scan(digests).select(*self.partition_by).distinct().collect()))
         return found
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], whole_days: bool = False) -> DataFrame:
+        """The rows in some folders. If they make up ``whole_days``, Spark is given the fewer paths of those."""
         schema = self.schema()
         if not folders:
             return empty_frame(self.location.spark, schema)
         reader = self.location.spark.read.schema(self._file_schema(schema)).option("basePath", self.location.path)
-        rows = reader.parquet(*[(self.location / name).path for name in folders])
+        names = dict.fromkeys(name.partition("/")[0] for name in folders) if whole_days else folders
+        rows = reader.parquet(*[(self.location / name).path for name in names])
         if any(map(_has_digest, folders)):
             return rows.selectExpr(*self._restored(schema))
         return rows.selectExpr(*[f"`{name}`" for name in schema.names])

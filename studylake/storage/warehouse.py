@@ -9,13 +9,17 @@ from studylake.sources.schemas import LOGS, UNDATED_LOGS
 from studylake.storage.appended import AppendedTable, BucketedTable
 from studylake.storage.history import HistoryTable
 from studylake.storage.location import Location
-from studylake.storage.partitioned import DAY_AND_SITE, TABLE_FILE, PartitionedTable
+from studylake.storage.partitioned import TABLE_FILE, PartitionedTable
 from studylake.storage.scratch import scratch_folder
 
 LAYERS = ("cleaned", "wide", "reports")
 HISTORY_SCHEMA = "uid bigint, paymoney decimal(20,4), vip_level string, start_time string, end_time string, dn string"
 
 
+def _table(location: Location, partition_by: tuple[str, ...] | None) -> PartitionedTable:
+    return PartitionedTable(location, partition_by) if partition_by else PartitionedTable.stored_at(location)
+
+
 class Warehouse:
     """The tables under one folder. It is also a record source, so each layer can be built from the one before."""
 
@@ -41,11 +45,11 @@ class Warehouse:
         """The cleaned records of a sales log, in buckets by order id."""
         return BucketedTable(self.location / "bucketed" / log, "orderid", buckets)
 
-    def wide(self, name: str, partition_by: tuple[str, ...] = DAY_AND_SITE) -> PartitionedTable:
-        return PartitionedTable(self.location / "wide" / name, partition_by)
+    def wide(self, name: str, partition_by: tuple[str, ...] | None = None) -> PartitionedTable:
+        return _table(self.location / "wide" / name, partition_by)
 
-    def report(self, name: str, partition_by: tuple[str, ...] = DAY_AND_SITE) -> PartitionedTable:
-        return PartitionedTable(self.location / "reports" / name, partition_by)
+    def report(self, name: str, partition_by: tuple[str, ...] | None = None) -> PartitionedTable:
+        return _table(self.location / "reports" / name, partition_by)
 
     def model(self, name: str) -> Location:
         """The folder of a trained model, its scores and its test quality."""
