@@ -106,6 +106,8 @@ def _positions(tokenized: DataFrame) -> DataFrame:
 
 
 def _cut(length: int, id_type: str, rows: pa.RecordBatch) -> dict[str, Any]:
+    # All texts are tokenized by now, so the worker has no more use for the tokenizer and the words that it remembers.
+    encoder.cache_clear()
     position, tokens = rows["position"].to_numpy(), rows["doc_tokens"].to_numpy()
     n_pieces = (position + tokens - 1) // length - position // length + 1
     owners, sequences = owners_of(offsets_of(n_pieces)), ranges(position // length, n_pieces)

@@ -22,8 +22,10 @@ from studylake.storage.scratch import materialize, materialized, ship_library
 CHUNK_BYTES = 2 << 20
 ROW_KEY_TYPE = "struct<id_hash: bigint, text_hash: bigint>"
 _CHUNK_ROWS = 4096
-# Once a step's result is stored, its shuffle files are of no more use.
 _STORE_SETTINGS = {
+    # Kernels take a few megabytes at a time, so larger batches would only lie in memory on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # Once a step's result is stored, its shuffle files are of no more use.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
@@ -42,6 +44,12 @@ def _chunks(batch: pa.RecordBatch, sized_by: str, chunk_bytes: int) -> Iterator[
         yield batch.slice(first, end - first)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back, so that a worker doesn't keep the peaks of all the operators that it has run."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _typed(spark: SparkSession, kernel: Kernel, schema: str) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
     ship_library(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -57,6 +65,7 @@ def map_chunks(
     def each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from map(run, _chunks(batch, sized_by, chunk_bytes))
+            _release_memory()
 
     return rows.mapInArrow(each_chunk, schema)
 
@@ -77,7 +86,9 @@ def kernel_column(spark: SparkSession, kernel: Kernel, schema: str, **inputs: Co
 
     def each_row(*columns: pa.Array) -> pa.Array:
         chunks = _chunks(pa.record_batch(list(columns), names), names[0], CHUNK_BYTES)
-        return pa.concat_arrays([run(chunk).to_struct_array() for chunk in chunks])
+        results = pa.concat_arrays([run(chunk).to_struct_array() for chunk in chunks])
+        _release_memory()
+        return results
 
     # Without the mark, a filter on one field would run the kernel a second time.
     return F.arrow_udf(each_row, schema).asNondeterministic()(*inputs.values())
