@@ -255,7 +255,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, report: b
     with working_tables() as store:
         found = stored(_repeated_spans(docs, window, store))
     key, spans = spare_name(docs, "_row_key"), spare_name(docs, "_spans")
-    joined = docs.join(found.toDF(key, spans), row_key() == F.col(key), "left")
+    # The spans are tiny beside the texts, and a hash join spares sorting those.
+    joined = docs.join(found.toDF(key, spans).hint("shuffle_hash"), row_key() == F.col(key), "left")
     schema = "text string" + (f", n_words bigint, n_removed bigint, removed_spans {_SPANS_TYPE}" if report else "")
     cut = kernel_column(docs.sparkSession, _cut, schema, text=text_column(), spans=F.col(spans))
     return with_fields(joined, cut).drop(key, spans)
