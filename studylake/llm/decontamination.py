@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.llm.arrays import find, mix, offsets_of, owners_of, ranges, to_lists, to_structs, totals
-from studylake.llm.mapped import ArrayFiles
+from studylake.llm.mapped import FILES, ArrayFiles
 from studylake.llm.tasks import kernel_column, map_chunks, map_groups, text_column, with_fields, working_tables
 from studylake.llm.text import Words
 
@@ -150,8 +150,7 @@ def _write_part(
         "known": known,
         "known_weights": _weights(*stock, known)[0],
     }
-    files.write(part, arrays)
-    return {"part": [part]}
+    return files.write(part, arrays)
 
 
 def within_radius(part: Arrays, settings: MatchSettings, fingerprints: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
@@ -234,8 +233,8 @@ class BenchmarkIndex:
 
         Repeated rows count once. Null, empty and too short texts are left out, and an empty index matches nothing.
         """
-        spark, rows = benchmark.sparkSession, benchmark.select(F.col("item_id").cast("bigint"), text_column())
-        files = ArrayFiles.create(spark)
+        rows = benchmark.select(F.col("item_id").cast("bigint"), text_column())
+        files = ArrayFiles.create(benchmark.sparkSession)
         with working_tables() as store:
             schema = "item_id bigint, shingles array<bigint>"
             items = store(map_chunks(rows.distinct(), partial(_item_shingles, settings), schema))
@@ -243,8 +242,7 @@ class BenchmarkIndex:
             n_parts = (8 * (n_shingles or 0) + _BYTES_PER_ITEM * n_items) // settings.part_bytes + 1
             parts = items.withColumn("part", F.pmod(F.xxhash64("item_id", "shingles"), F.lit(n_parts))).groupBy("part")
             write = partial(_write_part, files, settings, _stock_phrases(items, n_items))
-            written = store(map_groups(parts, write, "part bigint")).count()
-        return cls(files.finished(spark, written), settings)
+            return cls(files.finished(store(map_groups(parts, write, FILES))), settings)
 
     def mark(self, docs: DataFrame) -> DataFrame:
         """Every row with ``contaminated`` and its ``matches``. Columns of these names are replaced.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.llm.arrays import hash_rows, mix, narrowed, owners_of, run_offsets, sort_order, totals
-from studylake.llm.mapped import ArrayFiles, HashTable
+from studylake.llm.mapped import FILES, ArrayFiles, HashTable
 from studylake.llm.shards import BLOCKS, Records, Shards, all_blocks
 from studylake.llm.tasks import working_tables
 
@@ -64,7 +64,7 @@ def _count_shard(table: HashTable, length: int, shard: int, records: Records) ->
     hashes = hashes[order]
     runs = run_offsets(hashes)
     sums = [narrowed(totals(column[order], runs)) for column in counts]
-    table.write_shard(shard, hashes[runs[:-1]], sums)
+    file = table.write_shard(shard, hashes[runs[:-1]], sums)
 
     seen = np.flatnonzero(sums[0])
     count, first = sums[0][seen], order[runs[seen]]
@@ -77,7 +77,7 @@ def _count_shard(table: HashTable, length: int, shard: int, records: Records) ->
     rare = count <= 4
     spectrum = np.bincount(model[rare].astype(np.int64) * 4 + count[rare].astype(np.int64) - 1).tolist()
     return all_blocks(shorter, {"cell": [None], "block": [None]}) | {
-        "spectrum": [None] * len(shorter["cell"]) + [spectrum]
+        name: [None] * len(shorter["cell"]) + value for name, value in (file | {"spectrum": [spectrum]}).items()
     }
 
 
@@ -108,11 +108,11 @@ class KneserNey:
         with working_tables() as store:
             for length in range(order, -1, -1):
                 table = HashTable(ArrayFiles.create(spark), shards, 1 if length == order else _STATISTICS)
-                kernel, schema = partial(_count_shard, table, length), f"{BLOCKS}, spectrum array<bigint>"
+                kernel, schema = partial(_count_shard, table, length), f"{FILES}, {BLOCKS}, spectrum array<bigint>"
                 counted = reduce(DataFrame.union, [store(shards.reduce(part, kernel, schema)) for part in parts])
                 spectra = [F.coalesce(F.sum(F.get("spectrum", i)), F.lit(0)) for i in range(4 * models)]
-                written, *spectrum = counted.where("spectrum IS NOT NULL").agg(F.count("*"), *spectra).first()
-                tables.insert(0, table.finished(spark, written))
+                spectrum = counted.where("spectrum IS NOT NULL").agg(*spectra).first()
+                tables.insert(0, table.finished(counted))
                 found.insert(0, tuple(discounts(spectrum[4 * model : 4 * model + 4]) for model in range(models)))
                 # These blocks are on disk already. Shuffled in halves, they need only half as much again.
                 parts = shards.halves(counted.select("cell", "block"))

@@ -5,7 +5,7 @@ They never pass through the application's own process, and all workers of a mach
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import pairwise
@@ -14,36 +14,46 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from studylake.llm.arrays import distinct, hash_rows, narrowed, offsets_of, owners_of, run_offsets, sort_order, to_lists
 from studylake.llm.shards import Shards
 from studylake.storage.scratch import scratch_folder
 
+FILES = "file int, content binary"
 _MOUNTED = "file:"
 _KEYS_PER_BUCKET_BITS = 4
 
 
 @lru_cache(maxsize=64)
-def _numbers_in(folder: Path, expected: int) -> frozenset[int]:
-    numbers = frozenset(int(file.stem) for file in folder.glob("*.arrow"))
-    if len(numbers) != expected:
-        raise FileNotFoundError(f"{folder} has {len(numbers)} of {expected} files; is it shared by all executors?")
-    return numbers
+def _files_in(folder: Path, expected: int) -> dict[int, Path]:
+    files = {int(file.parent.name.removeprefix("file=")): file for file in folder.glob("file=*/part-*")}
+    if len(files) != expected:
+        raise FileNotFoundError(f"{folder} has {len(files)} of {expected} files; is it shared by all executors?")
+    return files
 
 
 @lru_cache(maxsize=1 << 15)
-def _map_file(folder: Path, number: int) -> dict[str, np.ndarray]:
-    with pa.memory_map(f"{folder}/{number}.arrow") as file:
-        row = pa.ipc.open_file(file).get_batch(0)
+def _map_file(path: Path) -> dict[str, np.ndarray]:
+    with pa.memory_map(str(path)) as file:
+        row = pa.ipc.open_stream(file).read_next_batch()
     return {name: row[name].values.to_numpy(zero_copy_only=True) for name in row.schema.names}
 
 
+def _serialize(arrays: Mapping[str, np.ndarray], sink: pa.NativeFile) -> None:
+    row = pa.record_batch({name: to_lists(values, np.array([0, len(values)])) for name, values in arrays.items()})
+    with pa.ipc.new_stream(sink, row.schema) as stream:
+        stream.write_batch(row)
+
+
 @dataclass(frozen=True)
 class ArrayFiles:
-    """A folder of numbered Arrow files, each with some named arrays. It lasts until the application ends."""
+    """A folder of numbered Arrow files, each with some named arrays. It lasts until the application ends.
+
+    Where the shared folder is mounted, tasks write and map the files in place. On any other file system Spark does
+    the writing and copies them to each executor, so Python needs neither a client nor credentials for it.
+    """
 
     uri: str
     count: int = 0
@@ -52,31 +62,42 @@ class ArrayFiles:
     def create(cls, spark: SparkSession) -> ArrayFiles:
         return cls(scratch_folder(spark).uri)
 
-    def write(self, number: int, arrays: Mapping[str, np.ndarray]) -> None:
-        """In a task: write one file. It appears whole or not at all, and a retry writes the same again."""
-        file_system, folder = pyarrow.fs.FileSystem.from_uri(self.uri.removeprefix(_MOUNTED))
-        row = pa.record_batch({name: to_lists(values, np.array([0, len(values)])) for name, values in arrays.items()})
-        draft = f"{folder}/{uuid4().hex}.draft"
-        with file_system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, row.schema) as file:
-            file.write_batch(row)
-        file_system.move(draft, f"{folder}/{number}.arrow")
-
-    def finished(self, spark: SparkSession, count: int) -> ArrayFiles:
-        """Make ``count`` written files readable. Unless the folder is mounted, Spark copies it to each executor."""
-        if not self.uri.startswith(_MOUNTED):
-            spark.sparkContext.addFile(self.uri, recursive=True)
-        return replace(self, count=count)
+    def write(self, number: int, arrays: Mapping[str, np.ndarray]) -> dict[str, list]:
+        """In a task: make one file and return its ``FILES`` row. It appears whole or not at all, also on a retry."""
+        if not self._is_mounted:
+            _serialize(arrays, content := pa.BufferOutputStream())
+            return {"file": [number], "content": [content.getvalue().to_pybytes()]}
+        draft = self._local_folder / f"file={number}" / f"{uuid4().hex}.draft"
+        draft.parent.mkdir(exist_ok=True)
+        with pa.OSFile(str(draft), "wb") as file:
+            _serialize(arrays, file)
+        draft.replace(draft.with_name("part-0.arrows"))
+        return {"file": [number], "content": [None]}
+
+    def finished(self, stored_rows: DataFrame) -> ArrayFiles:
+        """Make the files readable, given a stored table with the rows that :meth:`write` returned."""
+        written = stored_rows.where("file IS NOT NULL")
+        if not self._is_mounted:
+            # The text format writes a value's bytes as they are. Its line feed comes after the end of the Arrow stream.
+            writer = written.selectExpr("file", "string(content)").write.mode("append").partitionBy("file")
+            writer.text(self.uri, compression="none")
+            written.sparkSession.sparkContext.addFile(self.uri, recursive=True)
+        return replace(self, count=written.count())
+
+    @property
+    def _is_mounted(self) -> bool:
+        return self.uri.startswith(_MOUNTED)
 
     @property
     def _local_folder(self) -> Path:
-        mounted = self.uri.startswith(_MOUNTED)
-        return Path(self.uri.removeprefix(_MOUNTED) if mounted else SparkFiles.get(self.uri.rpartition("/")[2]))
+        name = self.uri.rpartition("/")[2]
+        return Path(self.uri.removeprefix(_MOUNTED) if self._is_mounted else SparkFiles.get(name))
 
-    def numbers(self) -> frozenset[int]:
-        return _numbers_in(self._local_folder, self.count)
+    def numbers(self) -> Collection[int]:
+        return _files_in(self._local_folder, self.count).keys()
 
     def mapped(self, number: int) -> dict[str, np.ndarray]:
-        return _map_file(self._local_folder, number)
+        return _map_file(_files_in(self._local_folder, self.count)[number])
 
 
 @dataclass(frozen=True)
@@ -98,16 +119,16 @@ class HashTable:
         keys = (within_shard << np.uint64(bucket_bits)) >> np.uint64(64 - self.key_bits)
         return (within_shard >> np.uint64(64 - bucket_bits)).view(np.int64), keys.astype(f"uint{self.key_bits}")
 
-    def write_shard(self, shard: int, sorted_hashes: np.ndarray, columns: Sequence[np.ndarray]) -> None:
+    def write_shard(self, shard: int, sorted_hashes: np.ndarray, columns: Sequence[np.ndarray]) -> dict[str, list]:
         bucket_bits = max(1, len(sorted_hashes).bit_length() - _KEYS_PER_BUCKET_BITS)
         buckets, keys = self._split(sorted_hashes, bucket_bits)
         directory = offsets_of(np.bincount(buckets, minlength=1 << bucket_bits)).astype(np.int32)
         samples, codes = distinct(hash_rows(columns))
         rows = narrowed(np.column_stack([column[samples] for column in columns]).ravel())
-        self.files.write(shard, {"directory": directory, "keys": keys, "codes": narrowed(codes), "rows": rows})
+        return self.files.write(shard, {"directory": directory, "keys": keys, "codes": narrowed(codes), "rows": rows})
 
-    def finished(self, spark: SparkSession, written_shards: int) -> HashTable:
-        return replace(self, files=self.files.finished(spark, written_shards))
+    def finished(self, stored_rows: DataFrame) -> HashTable:
+        return replace(self, files=self.files.finished(stored_rows))
 
     def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the distinct hashes, with zeros for absent ones, and each given hash's index among them."""

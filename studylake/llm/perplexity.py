@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from studylake.llm.arrays import narrowed, run_offsets, sort_order, totals
 from studylake.llm.kneser_ney import START, KneserNey, deal_counts, ngrams
-from studylake.llm.mapped import ArrayFiles, HashTable
+from studylake.llm.mapped import FILES, ArrayFiles, HashTable
 from studylake.llm.shards import BLOCKS, DEALT_BYTES, Records, Shards
 from studylake.llm.tasks import kernel_column, map_chunks, text_bytes, text_column, with_fields, working_tables
 from studylake.llm.text import Words
@@ -44,8 +44,8 @@ def _store_vocabulary(table: HashTable, shard: int, records: Records) -> dict[st
     counts = totals(records[1][order], runs)
     ranks = np.argsort(np.argsort(-counts, kind="stable"))
     numbers = START + 1 + shard + ranks * len(table.shards)
-    table.write_shard(shard, tokens[runs[:-1]], [narrowed(counts), narrowed(numbers)])
-    return {"tokens": [counts.sum()], "types": [len(counts)]}
+    file = table.write_shard(shard, tokens[runs[:-1]], [narrowed(counts), narrowed(numbers)])
+    return file | {"tokens": [counts.sum()], "types": [len(counts)]}
 
 
 def _deal_ngrams(vocabulary: HashTable, order: int, rows: pa.RecordBatch) -> dict[str, Any]:
@@ -76,9 +76,10 @@ class WordModel:
         vocabulary = HashTable(ArrayFiles.create(spark), shards, width=2, key_bits=64)
         tokens = map_chunks(texts, partial(_deal_tokens, shards), BLOCKS, chunk_bytes=DEALT_BYTES)
         with working_tables() as store:
-            sizes = store(shards.reduce(tokens, partial(_store_vocabulary, vocabulary), "tokens bigint, types bigint"))
-            written, train_tokens, train_types = sizes.agg(F.count("*"), F.sum("tokens"), F.sum("types")).first()
-        vocabulary = vocabulary.finished(spark, written)
+            schema = f"{FILES}, tokens bigint, types bigint"
+            sizes = store(shards.reduce(tokens, partial(_store_vocabulary, vocabulary), schema))
+            train_tokens, train_types = sizes.agg(F.sum("tokens"), F.sum("types")).first()
+            vocabulary = vocabulary.finished(sizes)
         grams = map_chunks(texts, partial(_deal_ngrams, vocabulary, order), BLOCKS, chunk_bytes=DEALT_BYTES)
         return cls(vocabulary, KneserNey.estimate(grams, shards, order), train_tokens or 0, train_types or 0)
 
