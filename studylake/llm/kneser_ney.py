@@ -7,7 +7,7 @@ it has been summed within the task, so no frequent word or context makes a large
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.llm.arrays import hash_rows, mix, narrowed, owners_of, run_offsets, sort_order, totals
-from studylake.llm.mapped import FILES, ArrayFiles, HashTable
-from studylake.llm.shards import BLOCKS, Records, Shards, all_blocks
+from studylake.llm.mapped import ArrayFiles, HashTable, TableFile
+from studylake.llm.shards import BLOCKS, Records, Shards
 from studylake.llm.tasks import working_tables
 
 START = 1
@@ -56,7 +56,7 @@ def deal_counts(shards: Shards, keys: Sequence[np.ndarray], counts: Sequence[np.
     return shards.deal(shards.of(hashes[runs[:-1]]), [*(key[first] for key in keys), *sums])
 
 
-def _count_shard(table: HashTable, length: int, shard: int, records: Records) -> dict[str, Any]:
+def _count_shard(shards: Shards, length: int, file: TableFile, _: int, records: Records) -> Iterator[dict[str, Any]]:
     """Store one shard of the n-grams of one length, and pass on what they add to the shorter ones."""
     keys, counts = records[: length + 1], records[length + 1 :]
     hashes = _hashes(keys)
@@ -64,21 +64,16 @@ def _count_shard(table: HashTable, length: int, shard: int, records: Records) ->
     hashes = hashes[order]
     runs = run_offsets(hashes)
     sums = [narrowed(totals(column[order], runs)) for column in counts]
-    file = table.write_shard(shard, hashes[runs[:-1]], sums)
+    file.add(hashes[runs[:-1]], sums)
 
     seen = np.flatnonzero(sums[0])
     count, first = sums[0][seen], order[runs[seen]]
     model, *symbols = (key[first] for key in keys)
     del hashes, order, runs, seen, first
-    shorter = all_blocks(
-        deal_counts(table.shards, [model, *symbols[1:]], [np.ones(len(count), np.uint8), None, None, None, None]),
-        deal_counts(table.shards, [model, *symbols[:-1]], [None, count, count == 1, count == 2, count > 2]),
-    )
+    yield deal_counts(shards, [model, *symbols[1:]], [np.ones(len(count), np.uint8), None, None, None, None])
+    yield deal_counts(shards, [model, *symbols[:-1]], [None, count, count == 1, count == 2, count > 2])
     rare = count <= 4
-    spectrum = np.bincount(model[rare].astype(np.int64) * 4 + count[rare].astype(np.int64) - 1).tolist()
-    return all_blocks(shorter, {"cell": [None], "block": [None]}) | {
-        name: [None] * len(shorter["cell"]) + value for name, value in (file | {"spectrum": [spectrum]}).items()
-    }
+    yield {"spectrum": [np.bincount(model[rare].astype(np.int64) * 4 + count[rare].astype(np.int64) - 1).tolist()]}
 
 
 def discounts(spectrum: Sequence[int]) -> tuple[float, ...]:
@@ -108,8 +103,8 @@ class KneserNey:
         with working_tables() as store:
             for length in range(order, -1, -1):
                 table = HashTable(ArrayFiles.create(spark), shards, 1 if length == order else _STATISTICS)
-                kernel, schema = partial(_count_shard, table, length), f"{FILES}, {BLOCKS}, spectrum array<bigint>"
-                counted = reduce(DataFrame.union, [store(shards.reduce(part, kernel, schema)) for part in parts])
+                kernel, schema = partial(_count_shard, shards, length), f"{BLOCKS}, spectrum array<bigint>"
+                counted = reduce(DataFrame.union, [store(table.fill(part, kernel, schema)) for part in parts])
                 spectra = [F.coalesce(F.sum(F.get("spectrum", i)), F.lit(0)) for i in range(4 * models)]
                 spectrum = counted.where("spectrum IS NOT NULL").agg(*spectra).first()
                 tables.insert(0, table.finished(counted))

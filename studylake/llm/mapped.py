@@ -5,11 +5,12 @@ They never pass through the application's own process, and all workers of a mach
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
+from typing import Any
 from uuid import uuid4
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.llm.arrays import distinct, hash_rows, narrowed, offsets_of, owners_of, run_offsets, sort_order, to_lists
-from studylake.llm.shards import Shards
+from studylake.llm.shards import Records, Shards
 from studylake.storage.scratch import scratch_folder
 
 FILES = "file int, content binary"
@@ -102,11 +103,11 @@ class ArrayFiles:
 
 @dataclass(frozen=True)
 class HashTable:
-    """Rows of ``width`` counts under 64-bit hashes, as one sorted array of hashes per shard.
+    """Rows of ``width`` counts under 64-bit hashes, as one sorted array of hashes per bundle of shards.
 
     A directory finds a bucket of about a dozen hashes by their leading bits, so only the next ``key_bits`` of each
     are stored. With 32, one absent hash in some 300 million is taken for a present one; with 64, none is. Equal rows
-    are stored once.
+    are stored once. A lookup has a fixed cost for each file that it touches, which is why a file holds a whole bundle.
     """
 
     files: ArrayFiles
@@ -114,18 +115,24 @@ class HashTable:
     width: int
     key_bits: int = 32
 
-    def _split(self, hashes: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-        within_shard = hashes << np.uint64(self.shards.bits)
-        keys = (within_shard << np.uint64(bucket_bits)) >> np.uint64(64 - self.key_bits)
-        return (within_shard >> np.uint64(64 - bucket_bits)).view(np.int64), keys.astype(f"uint{self.key_bits}")
+    def split(self, hashes: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's bucket within its file, and the key that is stored for it."""
+        within_file = hashes << np.uint64(self.shards.bundles.bits)
+        keys = (within_file << np.uint64(bucket_bits)) >> np.uint64(64 - self.key_bits)
+        return (within_file >> np.uint64(64 - bucket_bits)).view(np.int64), keys.astype(f"uint{self.key_bits}")
 
-    def write_shard(self, shard: int, sorted_hashes: np.ndarray, columns: Sequence[np.ndarray]) -> dict[str, list]:
-        bucket_bits = max(1, len(sorted_hashes).bit_length() - _KEYS_PER_BUCKET_BITS)
-        buckets, keys = self._split(sorted_hashes, bucket_bits)
-        directory = offsets_of(np.bincount(buckets, minlength=1 << bucket_bits)).astype(np.int32)
-        samples, codes = distinct(hash_rows(columns))
-        rows = narrowed(np.column_stack([column[samples] for column in columns]).ravel())
-        return self.files.write(shard, {"directory": directory, "keys": keys, "codes": narrowed(codes), "rows": rows})
+    def fill(
+        self, blocks: DataFrame, kernel: Callable[[TableFile, int, Records], Iterator[Mapping[str, Any]]], schema: str
+    ) -> DataFrame:
+        """Have a kernel add each shard's records to a file. Its own rows come back together with the ``FILES`` rows."""
+
+        def each_bundle(bundle: int, shards: Iterator[tuple[int, Records]]) -> Iterator[Mapping[str, Any]]:
+            file = TableFile(self)
+            for shard, records in shards:
+                yield from kernel(file, shard, records)
+            yield self.files.write(bundle, file.arrays())
+
+        return self.shards.reduce_bundles(blocks, each_bundle, f"{FILES}, {schema}")
 
     def finished(self, stored_rows: DataFrame) -> HashTable:
         return replace(self, files=self.files.finished(stored_rows))
@@ -137,15 +144,16 @@ class HashTable:
         runs = run_offsets(ordered)
         wanted, index = ordered[runs[:-1]], np.empty(len(hashes), np.int64)
         index[order] = owners_of(runs)
-        rows, shards, written = np.zeros((len(wanted), self.width)), self.shards.of(wanted), self.files.numbers()
-        for first, end in pairwise(run_offsets(shards).tolist()):
-            if (shard := int(shards[first])) in written:
-                self._search(self.files.mapped(shard), wanted[first:end], rows[first:end])
+        rows, bundles = np.zeros((len(wanted), self.width)), self.shards.bundles.of(wanted)
+        written = self.files.numbers()
+        for first, end in pairwise(run_offsets(bundles).tolist()):
+            if (bundle := int(bundles[first])) in written:
+                self._search(self.files.mapped(bundle), wanted[first:end], rows[first:end])
         return rows, index
 
     def _search(self, arrays: Mapping[str, np.ndarray], hashes: np.ndarray, rows: np.ndarray) -> None:
         directory, stored = arrays["directory"], arrays["keys"]
-        buckets, keys = self._split(hashes, len(directory).bit_length() - 1)
+        buckets, keys = self.split(hashes, len(directory).bit_length() - 1)
         at, last = directory[buckets].astype(np.int64), directory[buckets + 1].astype(np.int64) - 1
         # A binary search in all buckets at once: `at` moves to the last key that isn't above the wanted one.
         for bit in reversed(range(int((last - at).max(initial=0)).bit_length())):
@@ -154,3 +162,35 @@ class HashTable:
         present = (at <= last) & (stored.take(at, mode="clip") == keys)
         rows[:] = arrays["rows"].reshape(-1, self.width).take(arrays["codes"].take(at, mode="clip"), axis=0)
         rows[np.flatnonzero(~present)] = 0
+
+
+class TableFile:
+    """One file of a :class:`HashTable` while a task builds it. Each shard is kept only in its compact form."""
+
+    def __init__(self, table: HashTable) -> None:
+        self._table = table
+        self._bucket_sizes = np.zeros(0, np.int64)
+        self._shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def add(self, sorted_hashes: np.ndarray, columns: Sequence[np.ndarray]) -> None:
+        """Append the next shard. Shards are about equally large, so the first decides on the number of buckets."""
+        if not self._shards:
+            expected_bits = len(sorted_hashes).bit_length() + self._table.shards.bundle_bits
+            self._bucket_sizes = np.zeros(1 << max(1, expected_bits - _KEYS_PER_BUCKET_BITS), np.int64)
+        buckets, keys = self._table.split(sorted_hashes, len(self._bucket_sizes).bit_length() - 1)
+        runs = run_offsets(buckets)
+        self._bucket_sizes[buckets[runs[:-1]]] += np.diff(runs)
+        samples, codes = distinct(hash_rows(columns))
+        self._shards.append((keys, narrowed(codes), np.column_stack([column[samples] for column in columns])))
+
+    def arrays(self) -> dict[str, np.ndarray]:
+        keys, codes, rows = zip(*self._shards)
+        all_rows = np.concatenate(rows)
+        samples, shared_codes = distinct(hash_rows(all_rows.T))
+        recodings = np.split(narrowed(shared_codes), offsets_of([len(own) for own in rows])[1:-1])
+        return {
+            "directory": offsets_of(self._bucket_sizes).astype(np.int32),
+            "keys": np.concatenate(keys),
+            "codes": np.concatenate([recoding[own] for recoding, own in zip(recodings, codes)]),
+            "rows": narrowed(all_rows[samples].ravel()),
+        }

@@ -5,6 +5,7 @@ Tokens are the words between ASCII white space, with A-Z in lower case, and one
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from studylake.llm.arrays import narrowed, run_offsets, sort_order, totals
 from studylake.llm.kneser_ney import START, KneserNey, deal_counts, ngrams
-from studylake.llm.mapped import FILES, ArrayFiles, HashTable
+from studylake.llm.mapped import ArrayFiles, HashTable, TableFile
 from studylake.llm.shards import BLOCKS, DEALT_BYTES, Records, Shards
 from studylake.llm.tasks import kernel_column, map_chunks, text_bytes, text_column, with_fields, working_tables
 from studylake.llm.text import Words
@@ -36,16 +37,16 @@ def _deal_tokens(shards: Shards, rows: pa.RecordBatch) -> dict[str, Any]:
     return shards.deal(shards.of(tokens[runs[:-1]]), [tokens[runs[:-1]], np.diff(runs)])
 
 
-def _store_vocabulary(table: HashTable, shard: int, records: Records) -> dict[str, Any]:
+def _store_vocabulary(shards: Shards, file: TableFile, shard: int, records: Records) -> Iterator[dict[str, Any]]:
     """Store each token's count and number. Frequent tokens get small numbers, which keeps n-grams short."""
     order = sort_order(records[0].astype(np.uint64))
     tokens = records[0][order].astype(np.uint64)
     runs = run_offsets(tokens)
     counts = totals(records[1][order], runs)
     ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    numbers = START + 1 + shard + ranks * len(table.shards)
-    file = table.write_shard(shard, tokens[runs[:-1]], [narrowed(counts), narrowed(numbers)])
-    return file | {"tokens": [counts.sum()], "types": [len(counts)]}
+    numbers = START + 1 + shard + ranks * len(shards)
+    file.add(tokens[runs[:-1]], [narrowed(counts), narrowed(numbers)])
+    yield {"tokens": [counts.sum()], "types": [len(counts)]}
 
 
 def _deal_ngrams(vocabulary: HashTable, order: int, rows: pa.RecordBatch) -> dict[str, Any]:
@@ -76,8 +77,7 @@ class WordModel:
         vocabulary = HashTable(ArrayFiles.create(spark), shards, width=2, key_bits=64)
         tokens = map_chunks(texts, partial(_deal_tokens, shards), BLOCKS, chunk_bytes=DEALT_BYTES)
         with working_tables() as store:
-            schema = f"{FILES}, tokens bigint, types bigint"
-            sizes = store(shards.reduce(tokens, partial(_store_vocabulary, vocabulary), schema))
+            sizes = store(vocabulary.fill(tokens, partial(_store_vocabulary, shards), "tokens bigint, types bigint"))
             train_tokens, train_types = sizes.agg(F.sum("tokens"), F.sum("types")).first()
             vocabulary = vocabulary.finished(sizes)
         grams = map_chunks(texts, partial(_deal_ngrams, vocabulary, order), BLOCKS, chunk_bytes=DEALT_BYTES)

@@ -6,10 +6,11 @@ the same shard into one compressed block, Spark shuffles the blocks, and another
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.llm.arrays import mix, narrowed, offsets_of, run_offsets
-from studylake.llm.tasks import map_groups
+from studylake.llm.tasks import map_groups, map_tasks
 from studylake.session import task_slots
 
 BLOCKS = "cell bigint, block binary"
@@ -27,6 +28,9 @@ BLOCKS = "cell bigint, block binary"
 DEALT_BYTES = 4 << 20
 SHARD_TEXT_BYTES = 7 << 20
 _MOST_TASKS = 1 << 17
+# Shards form 32 bundles, until a bundle has 16 of them and stands for about as much text as an input split.
+_FEW_BUNDLES_BITS = 5
+_LARGEST_BUNDLE_BITS = 4
 
 Records = Sequence[np.ndarray]
 """Columns of non-negative integers, all of one length."""
@@ -67,16 +71,24 @@ class Shards:
 
     A task makes at most ``2 ** hop_bits`` blocks of its records. Where there are more shards than that, records take
     several shuffles, each of which narrows down their range, so that blocks stay large at any size of corpus.
+
+    A bundle is ``2 ** bundle_bits`` neighbouring shards, for results that are best kept in few large pieces.
     """
 
     bits: int
     hop_bits: int = 9
+    bundle_bits: int = 0
 
     @classmethod
     def for_text(cls, spark: SparkSession, text_bytes: int) -> Shards:
         """Enough shards to keep every core busy and each shard at about a million words."""
         wanted = max(2, task_slots(spark), -(-text_bytes // SHARD_TEXT_BYTES))
-        return cls((wanted - 1).bit_length())
+        bits = (wanted - 1).bit_length()
+        return cls(bits, bundle_bits=min(max(0, bits - _FEW_BUNDLES_BITS), _LARGEST_BUNDLE_BITS))
+
+    @property
+    def bundles(self) -> Shards:
+        return Shards(self.bits - self.bundle_bits)
 
     def __len__(self) -> int:
         return 1 << self.bits
@@ -97,19 +109,42 @@ class Shards:
 
     def reduce(self, blocks: DataFrame, kernel: Callable[[int, Records], Mapping[str, Any]], schema: str) -> DataFrame:
         """The rows that a kernel makes of each shard's number and records. Empty shards are left out."""
-        for hop in range(2, -(-self.bits // self.hop_bits) + 1):
-            blocks = map_groups(self._cells(blocks), partial(self._forward, hop), BLOCKS)
 
         def each_shard(rows: pa.RecordBatch) -> Mapping[str, Any]:
             return kernel(rows["cell"][0].as_py(), _unpack(rows["block"].to_pylist())[1:])
 
-        return map_groups(self._cells(blocks), each_shard, schema)
+        return map_groups(self._cells(self._addressed(blocks)), each_shard, schema)
+
+    def reduce_bundles(
+        self,
+        blocks: DataFrame,
+        kernel: Callable[[int, Iterator[tuple[int, Records]]], Iterator[Mapping[str, Any]]],
+        schema: str,
+    ) -> DataFrame:
+        """The rows that a generator makes of each bundle's number and shards, which are unpacked in turn."""
+
+        def each_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, Any]]:
+            rows = (row for batch in batches for row in zip(batch["cell"].to_pylist(), batch["block"]))
+            for bundle, own in groupby(rows, lambda row: row[0] >> self.bundle_bits):
+                packed = ((shard, [block.as_py() for _, block in run]) for shard, run in groupby(own, itemgetter(0)))
+                yield from kernel(bundle, ((shard, _unpack(parts)[1:]) for shard, parts in packed))
+
+        tasks = min(len(self.bundles), _MOST_TASKS)
+        task = (F.shiftright("cell", self.bundle_bits) % tasks).cast("int")
+        in_turn = self._addressed(blocks).repartitionById(tasks, task).sortWithinPartitions("cell")
+        return map_tasks(in_turn, each_task, schema)
 
     def halves(self, blocks: DataFrame) -> list[DataFrame]:
         """The blocks for the lower and for the upper shards, which can be reduced one after the other."""
         is_lower = F.col("cell") < len(self) // 2
         return [blocks.where(is_lower), blocks.where(~is_lower)]
 
+    def _addressed(self, blocks: DataFrame) -> DataFrame:
+        """The blocks after all shuffles but the last, when each one's cell is its shard."""
+        for hop in range(2, -(-self.bits // self.hop_bits) + 1):
+            blocks = map_groups(self._cells(blocks), partial(self._forward, hop), BLOCKS)
+        return blocks
+
     def _cells(self, blocks: DataFrame) -> GroupedData:
         """Cells go to tasks in turn. Hashing so few keys would give some tasks several times their share."""
         tasks = min(len(self), _MOST_TASKS)

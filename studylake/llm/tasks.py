@@ -70,6 +70,22 @@ def map_chunks(
     return rows.mapInArrow(each_chunk, schema)
 
 
+def map_tasks(
+    rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[Mapping[str, Any]]], schema: str
+) -> DataFrame:
+    """The rows that a generator makes of all batches of each task. Columns that a result leaves out are null."""
+    ship_library(rows.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def each_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in kernel(batches):
+            nulls = dict.fromkeys(arrow_schema.names, [None] * max(map(len, columns.values())))
+            yield pa.RecordBatch.from_pydict({**nulls, **columns}, arrow_schema)
+        _release_memory()
+
+    return rows.mapInArrow(each_task, schema)
+
+
 def map_groups(groups: GroupedData, kernel: Kernel, schema: str) -> DataFrame:
     """The rows that a kernel makes of each group. The caller sees to it that groups are of bounded size."""
     run = _typed(groups.session, kernel, schema)

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from studylake.llm.arrays import mix, sort_order
-from studylake.llm.mapped import ArrayFiles, HashTable
+from studylake.llm.mapped import ArrayFiles, HashTable, TableFile
 from studylake.llm.shards import BLOCKS, Shards
 from studylake.llm.tasks import map_chunks
 from studylake.llm.text import Words
@@ -58,15 +58,42 @@ def test_every_record_reaches_its_shard_once(spark, shards):
     assert Counter(number for row in found for number in row.numbers) == Counter(range(3000))
 
 
+@pytest.mark.parametrize("shards", [Shards(3), Shards(5, hop_bits=3, bundle_bits=3)], ids=["single", "in eights"])
+def test_a_bundle_gets_its_own_shards_whole_and_in_order(spark, shards):
+    def deal(rows):
+        return shards.deal(shards.of(mix(rows["id"].to_numpy())), [rows["id"].to_numpy()])
+
+    def listed(bundle, own):
+        in_turn = [(shard, numbers.tolist()) for shard, (numbers,) in own]
+        yield {"bundle": [bundle], "shards": [[shard for shard, _ in in_turn]]}
+        yield {"number": [number for _, numbers in in_turn for number in numbers]}
+
+    blocks = map_chunks(spark.range(3000).selectExpr("id", "'x' AS text"), deal, BLOCKS, chunk_bytes=100)
+    found = shards.reduce_bundles(blocks, listed, "bundle int, shards array<int>, number int").collect()
+    expected = np.arange(len(shards)).reshape(len(shards.bundles), -1).tolist()
+    assert sorted((row.bundle, row.shards) for row in found if row.number is None) == list(enumerate(expected))
+    assert Counter(row.number for row in found if row.bundle is None) == Counter(range(3000))
+
+
+@pytest.mark.parametrize(("gigabytes", "n_shards", "n_files"), [(0.5, 128, 32), (3, 512, 32), (27, 4096, 256)])
+def test_a_larger_corpus_gets_larger_files_before_it_gets_more(spark, gigabytes, n_shards, n_files):
+    shards = Shards.for_text(spark, int(gigabytes * 2**30))
+    assert (len(shards), len(shards.bundles)) == (n_shards, n_files)
+
+
+@pytest.mark.parametrize("shards", [Shards(2), Shards(5, bundle_bits=3)], ids=["single", "in eights"])
 @pytest.mark.parametrize("key_bits", [32, 64])
 @pytest.mark.parametrize("size", [1, 5, 20_000])
-def test_a_mapped_table_finds_exactly_its_own_rows(tmp_path, key_bits, size):
-    shards, hashes = Shards(2), np.sort(mix(np.arange(size)))
-    written = np.unique(shards.of(hashes)).tolist()
+def test_a_mapped_table_finds_exactly_its_own_rows(tmp_path, shards, key_bits, size):
+    hashes = np.sort(mix(np.arange(size)))
+    written = np.unique(shards.bundles.of(hashes)).tolist()
     table = HashTable(ArrayFiles(f"file:{tmp_path}", len(written)), shards, 2, key_bits)
-    for shard in written:
-        own = hashes[shards.of(hashes) == shard]
-        table.write_shard(shard, own, [own % np.uint64(1000) + np.uint64(1), own >> np.uint64(20)])
+    for bundle in written:
+        file = TableFile(table)
+        for shard in np.unique(shards.of(hashes[shards.bundles.of(hashes) == bundle])):
+            own = hashes[shards.of(hashes) == shard]
+            file.add(own, [own % np.uint64(1000) + np.uint64(1), own >> np.uint64(20)])
+        table.files.write(bundle, file.arrays())
     wanted = mix(np.arange(size + 3000) // 2 * 2)
     rows, index = table.lookup(wanted)
     stored = set(hashes.tolist())

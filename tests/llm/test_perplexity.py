@@ -9,6 +9,7 @@ from random import Random
 import pytest
 
 from studylake.llm.perplexity import WordModel
+from studylake.llm.shards import Shards
 from tests.comparison import tuples
 from tests.llm.corpus import ODD_DOCUMENTS, frame, lower_ascii, words_of
 
@@ -70,6 +71,15 @@ def test_scores_equal_those_of_a_plain_model(spark, order):
     assert (perplexity[201] > 5 * perplexity[100]) == (order > 1)
 
 
+def test_the_layout_of_a_large_corpus_gives_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(Shards, "for_text", lambda *_: Shards(5, hop_bits=3, bundle_bits=3))
+    docs = [(n, _chained_text(n)) for n in range(65)]
+    plain, model = PlainModel([text for _, text in docs[:60]], 2), WordModel.fit(frame(spark, docs[:60]), 2)
+    assert model.vocabulary.files.count == model.ngrams.tables[2].files.count == 4
+    expected = [(n, pytest.approx(sum(map(log10, map(plain.probability, plain.grams(text)))))) for n, text in docs]
+    assert tuples(model.score(frame(spark, docs)), "doc_id", "log10_probability") == expected
+
+
 @pytest.mark.parametrize(("training", "known"), [([], 0), ([(1, None), (2, "")], 1)], ids=["no rows", "no words"])
 def test_a_model_of_nothing_still_scores(spark, training, known):
     scored = WordModel.fit(frame(spark, training)).score(frame(spark, [(1, "a b")]))
