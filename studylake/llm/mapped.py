@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studylake.llm.arrays import distinct, hash_rows, narrowed, offsets_of, owners_of, run_offsets, sort_order, to_lists
 from studylake.llm.shards import Records, Shards
+from studylake.storage.location import Location
 from studylake.storage.scratch import scratch_folder
 
 FILES = "file int, content binary"
@@ -48,9 +49,14 @@ def _serialize(arrays: Mapping[str, np.ndarray], sink: pa.NativeFile) -> None:
         stream.write_batch(row)
 
 
+def _write_contents(files: DataFrame, uri: str) -> None:
+    """The text format writes a value's bytes as they are. Its line feed comes after the end of the Arrow stream."""
+    files.selectExpr("file", "string(content)").write.mode("append").partitionBy("file").text(uri, compression="none")
+
+
 @dataclass(frozen=True)
 class ArrayFiles:
-    """A folder of numbered Arrow files, each with some named arrays. It lasts until the application ends.
+    """A folder of numbered Arrow files, each with some named arrays.
 
     Where the shared folder is mounted, tasks write and map the files in place. On any other file system Spark does
     the writing and copies them to each executor, so Python needs neither a client nor credentials for it.
@@ -61,6 +67,7 @@ class ArrayFiles:
 
     @classmethod
     def create(cls, spark: SparkSession) -> ArrayFiles:
+        """A new folder, which lasts until the application ends."""
         return cls(scratch_folder(spark).uri)
 
     def write(self, number: int, arrays: Mapping[str, np.ndarray]) -> dict[str, list]:
@@ -79,11 +86,22 @@ class ArrayFiles:
         """Make the files readable, given a stored table with the rows that :meth:`write` returned."""
         written = stored_rows.where("file IS NOT NULL")
         if not self._is_mounted:
-            # The text format writes a value's bytes as they are. Its line feed comes after the end of the Arrow stream.
-            writer = written.selectExpr("file", "string(content)").write.mode("append").partitionBy("file")
-            writer.text(self.uri, compression="none")
-            written.sparkSession.sparkContext.addFile(self.uri, recursive=True)
-        return replace(self, count=written.count())
+            _write_contents(written, self.uri)
+        return replace(self, count=written.count()).attached(written.sparkSession)
+
+    def attached(self, spark: SparkSession) -> ArrayFiles:
+        """Let an application's workers map the finished files."""
+        if self.count and not self._is_mounted:
+            spark.sparkContext.addFile(self.uri, recursive=True)
+        return self
+
+    def copy_into(self, parent: Location) -> str:
+        """Have tasks copy the files to a new folder inside ``parent``, and return its name."""
+        name = f"arrays-{uuid4().hex}"
+        if self.count:
+            files = parent.spark.read.format("binaryFile").load(self.uri, pathGlobFilter="part-*")
+            _write_contents(files, (parent / name).uri)
+        return name
 
     @property
     def _is_mounted(self) -> bool:
@@ -95,7 +113,7 @@ class ArrayFiles:
         return Path(self.uri.removeprefix(_MOUNTED) if self._is_mounted else SparkFiles.get(name))
 
     def numbers(self) -> Collection[int]:
-        return _files_in(self._local_folder, self.count).keys()
+        return _files_in(self._local_folder, self.count).keys() if self.count else ()
 
     def mapped(self, number: int) -> dict[str, np.ndarray]:
         return _map_file(_files_in(self._local_folder, self.count)[number])
