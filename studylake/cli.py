@@ -23,7 +23,7 @@ from studylake.sources.schemas import MEMBER_LOGS, QUIZ_LOGS, SALES_LOGS
 from studylake.sources.topics import LEARN_TOPIC, FolderTopics, KafkaTopics, Topics
 from studylake.storage.location import Location
 from studylake.storage.warehouse import Warehouse
-from studylake.streaming import archive, carts, hygiene, pages, practice, registrations, video
+from studylake.streaming import archive, backlog, carts, hygiene, pages, practice, registrations, video
 from studylake.streaming.job import BATCH_INTERVAL, ConsumerGroup, StreamJob, TableJob, run_jobs
 
 SHOWN_ROWS = 50
@@ -126,6 +126,8 @@ ARGUMENTS = {
     "--once": _FLAG | {"help": "handle the messages that are there now and end"},
     "--show": _FLAG | {"help": "print a job's table whenever it has changed"},
     "--topic": {"required": True, "help": "name of the topic"},
+    "--rate": {"type": int, "default": backlog.DEFAULT_RATE, "help": "the most messages a second and partition"},
+    "--unpaced": _FLAG | {"help": "keep the size of the batches, but don't wait between them"},
     "--source": {"required": True, "help": "folder to read"},
     "--target": {"required": True, "help": "folder to write"},
     "--file-megabytes": {"type": int, "default": archive.TARGET_FILE_BYTES >> 20, "help": "payload per file"},
@@ -309,6 +311,13 @@ def _archive(call: Call) -> None:
     call.keep_running([archive.RawLanding(call.topics, call.group, call.args.topic)])
 
 
+@command("catch-up", "--topic", "--input", "--base", "--group", "--rate", "--unpaced")
+def _catch_up(call: Call) -> None:
+    """Work off a topic's backlog in offset order, at a limited rate for each partition."""
+    waiting = backlog.Backlog(FolderTopics(call.spark, call.args.input), call.group, call.args.topic, call.args.rate)
+    waiting.work_off(paced=not call.args.unpaced)
+
+
 @command("compact", "--source", "--target", "--days", "--file-megabytes")
 def _compact(call: Call) -> None:
     """Copy days of an archive into a few large files each."""

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studylake.sources.inputs import read_ip_regions
 from studylake.sources.logs import RawLogs
-from studylake.sources.topics import PAGE_TOPIC, FolderTopics
-from studylake.streaming import archive, carts, hygiene, pages, practice, registrations, video
+from studylake.sources.topics import PAGE_TOPIC, QUIZ_TOPIC, FolderTopics
+from studylake.streaming import archive, backlog, carts, hygiene, pages, practice, registrations, video
 from studylake.streaming.job import ConsumerGroup, run_jobs
 
 
@@ -126,6 +126,15 @@ def topic_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     return hygiene.DistinctMessages(*_new_reader(spark, folder)).catch_up()
 
 
+def topic_catch_up_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The practice topic's backlog, each message with the batch that delivered it.
+
+    At 100 messages a second and partition, a batch of three seconds takes each partition's next 300 offsets.
+    """
+    taken = backlog.Backlog(*_new_reader(spark, folder), QUIZ_TOPIC).work_off(paced=False)
+    return taken.select("msg_partition", "msg_offset", "payload", "batch_no")
+
+
 def serving_tables_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the practice, page and video jobs as one group; the keys and main figure of every row that they serve.
 
