@@ -45,15 +45,18 @@ Arrays = Mapping[str, np.ndarray]
 class MatchSettings:
     """A window matches an item within ``radius`` bits of its fingerprint and with ``percent`` similarity or more.
 
+    At 70% similarity, fingerprints differ in about 12 bits, give or take 3. The default radius therefore takes in 19 of
+    20 windows that barely pass, and nearly all closer ones. A lower ``percent`` needs a wider radius.
+
     Items of fewer than ``min_item_words`` are ignored, because they turn up by chance. ``blocks`` and ``part_bytes``,
     the amount of benchmark text in one part of the index, change only the cost.
     """
 
     shingle_words: int = 2
     percent: int = 70
-    radius: int = 14
+    radius: int = 17
     min_item_words: int = 5
-    blocks: int = 5
+    blocks: int = 6
     part_bytes: int = 8 << 20
 
     def __post_init__(self) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import pyarrow as pa
@@ -63,6 +64,26 @@ def test_every_window_within_the_radius_and_similar_enough_is_found(spark, setti
     assert all(found[n, n] == 1 for n in range(len(ITEMS))) and 2 * len(ITEMS) < len(found) < 66
 
 
+def test_recall_is_high_even_for_leaks_that_are_barely_similar_enough(spark):
+    def best_similarity(words, item):
+        theirs, ours = Counter(pairwise(item)), list(pairwise(words))
+        windows = (Counter(ours[start : start + len(item) - 1]) for start in range(len(words) - len(item) + 1))
+        return max((window & theirs).total() / (window | theirs).total() for window in windows)
+
+    random = Random(8)
+    # The items share no word pairs, so all pairs weigh the same.
+    items = [prose(f"item {n}", random.randrange(20, 70)) for n in range(600)]
+    leaks = [edited(item, *random.sample(range(len(item)), random.randrange(len(item) // 9 + 1))) for item in items]
+    documents = [prose(n, 5) + leak + prose(-n, 5) for n, leak in enumerate(leaks)]
+    similarities = list(map(best_similarity, documents, items))
+    index = BenchmarkIndex.build(frame(spark, list(enumerate(map(" ".join, items))), "item_id text"))
+    marked = index.mark(frame(spark, list(enumerate(map(" ".join, documents)))))
+    found = {doc_id for doc_id, in tuples(marked.where("contaminated"), "doc_id")}
+    expected, barely = ({n for n, value in enumerate(similarities) if 0.7 <= value < top} for top in (2, 0.75))
+    assert found <= expected and len(found) >= 0.98 * len(expected)
+    assert len(barely) > 50 and len(found & barely) >= 0.9 * len(barely)
+
+
 def test_matches_are_located_despite_case_and_punctuation_and_odd_rows_are_clean(spark):
     item = " ".join(ITEMS[2])
     disguised = " ,\n".join(ITEMS[2]).upper()
