@@ -141,7 +141,8 @@ def pack_pieces(docs: DataFrame, settings: PackSettings) -> DataFrame:
     document = f"doc_id {rows.dtypes[0][1]}, doc_tokens bigint, curve_key bigint, ids binary"
     tokenized = map_chunks(rows, kernel, f"{document}, text_hash bigint")
     tokenized = stored(tokenized.withColumn("row", F.monotonically_increasing_id()))
-    placed = tokenized.join(_positions(tokenized), "row").drop("row", "text_hash")
+    # The positions are tiny beside the token ids, and a hash join spares holding those in a sort.
+    placed = tokenized.join(_positions(tokenized).hint("shuffle_hash"), "row").drop("row", "text_hash")
     schema = f"{document}, start bigint, length bigint, sequence_id bigint, offset bigint"
     return map_chunks(placed, partial(_cut, settings.sequence_length, id_type), schema, sized_by="ids")
 
