@@ -10,28 +10,29 @@ each time, and so no entropy; an article differs from page to page. Each merged
 Each page then loses its branches of low importance. Entropy can't expose what is new on every page, like reader
 comments, nor anything on a host with a page or two. So a branch that the markup itself calls furniture has importance
 0, and of what is left only the run of blocks around the weightiest node is kept.
+
+A page's ``layout`` stands for its list of nodes. No group and no value holds more nodes than one layout has, so a
+host's tree may be of any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+import json
+from collections.abc import Iterator, Mapping
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.llm.html_tree import LIST_TAGS, TEXT_TAGS, Node, Page, read_page, stable_hash
-from studylake.llm.tasks import kernel_column, map_chunks, map_groups, stored, text_column
+from studylake.llm.tasks import Store, kernel_column, map_chunks, map_groups, stored, text_column, working_tables
 from studylake.llm.text import decoded
 from studylake.llm.url_filter import url_host
 from studylake.operators.joins import Lookup
 
 NOISE_THRESHOLD = 0.35
-# A node belongs to a host's tree if it is on this share of its pages, so a tree is at most as large as 100 of them.
-_LEAST_PAGE_SHARE = 0.01
 # Entropies are taken as if there were so many pages more, since a few pages can agree by chance.
 _UNSEEN_PAGES = 4
 _ATTENUATION = 0.9
@@ -41,13 +42,17 @@ _HEADLINE_FACTOR = 3
 _TEMPLATE_SHARE = 0.6
 
 _FEATURES = (
-    "host string, node bigint, parent bigint, depth int, label string, is_furniture boolean, "
+    "host string, layout bigint, node bigint, parent bigint, depth int, label string, is_furniture boolean, "
     "is_style boolean, feature bigint, chars bigint"
 )
 _TREE = (
     "host string, node bigint, parent bigint, label string, pages bigint, mean_chars double, "
     "presentation double, content double, importance double"
 )
+_BRANCHES = (
+    f"{_TREE}, home bigint, depth int, styles bigint, chars bigint, "
+    "waiting bigint, branch_chars bigint, weighted double, is_top boolean"
+)
 
 
 class Rating(NamedTuple):
@@ -60,7 +65,18 @@ class Rating(NamedTuple):
 
 
 _UNRATED = Rating()
-_RATINGS = np.dtype([("node", "<i8"), *((name, "<f8") for name in Rating._fields)])
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(",")]
+
+
+def _host() -> Column:
+    return F.coalesce(url_host(text_column("url")), F.lit("")).alias("host")
+
+
+def _layout(page: Page) -> int:
+    return stable_hash(" ".join(str(node.key) for node in page.nodes))
 
 
 def _with_ancestors(nodes: list[Node]) -> set[Node]:
@@ -93,44 +109,76 @@ def _features(rows: pa.RecordBatch) -> dict[str, Any]:
     found = []
     for host, html in zip(decoded(rows["host"]), decoded(rows["html"])):
         page = read_page(html)
-        furniture = _furniture(page)
-        paths = {n: (host, n.key, n.parent and n.parent.key, n.depth, n.label, n in furniture) for n in page.nodes}
+        furniture, site = _furniture(page), (host, _layout(page))
+        paths = {n: (*site, n.key, n.parent and n.parent.key, n.depth, n.label, n in furniture) for n in page.nodes}
         found += [(*path, True, stable_hash(" ".join(node.style)), node.chars) for node, path in paths.items()]
         found += [(*paths[node], False, text, 0) for node, text in {(b.node, b.feature) for b in page.blocks}]
-    return dict(zip((column.split()[0] for column in _FEATURES.split(",")), zip(*found)))
+    return dict(zip(_names(_FEATURES), zip(*found)))
+
+
+def _page_features(pages: DataFrame) -> DataFrame:
+    return map_chunks(pages.select(_host(), text_column("html")), _features, _FEATURES, sized_by="html")
 
 
 def _rate_branches(nodes: pa.RecordBatch) -> dict[str, Any]:
-    """One host's composite importances, from the leaves up. Each child counts by the amount of text in its branch."""
+    """Composite importances, from the leaves up. Each child counts by the amount of text in its branch.
+
+    A node that is still ``waiting`` for children gets none yet. One that ``is_top`` has no parent in this group.
+    """
     tree = nodes.sort_by([("depth", "descending"), ("node", "ascending")]).to_pydict()
     numbers = {key: number for number, key in enumerate(tree["node"])}
-    chars, content = np.array(tree["chars"], float), np.array(tree["content"])
-    # Measured against the host's best text, so that a host whose pages are all copies keeps its article.
-    best = content[(chars > 0) & ~np.array(tree["is_furniture"])].max(initial=0) or 1.0
-    content, branch_chars = np.minimum(content / best, 1), chars.copy()
-    weighted, importance = chars * content, np.ones(len(chars))
+    chars, waiting, branch_chars, weighted = (tree[name] for name in ("chars", "waiting", "branch_chars", "weighted"))
+    importance = [None] * len(chars)
     for number, parent in enumerate(tree["parent"]):
+        if waiting[number]:
+            continue
+        importance[number] = 1.0
         if branch_chars[number]:
             below = weighted[number] / branch_chars[number]
             own_share = 1 - _ATTENUATION ** tree["styles"][number] if branch_chars[number] > chars[number] else 0
             importance[number] = max(below, own_share * tree["presentation"][number] + (1 - own_share) * below)
         if parent in numbers:
+            waiting[numbers[parent]] -= 1
             branch_chars[numbers[parent]] += branch_chars[number]
             weighted[numbers[parent]] += branch_chars[number] * importance[number]
-    return tree | {"mean_chars": chars / tree["pages"], "content": content, "importance": importance}
+    return tree | {"importance": importance, "is_top": [parent not in numbers for parent in tree["parent"]]}
 
 
-def site_style_trees(pages: DataFrame) -> DataFrame:
-    """One row for each ``node`` of each ``host``'s tree, from the ``url`` and ``html`` of all pages.
+def _add_to_parents(nodes: DataFrame, children: DataFrame, **amounts: str) -> DataFrame:
+    """The nodes with each named column raised by the sum of an expression over their children."""
+    sums = children.groupBy("host", F.col("parent").alias("node")).agg(
+        *(F.expr(f"sum({amount}) AS more_{name}") for name, amount in amounts.items())
+    )
+    raised = {name: F.expr(f"{name} + coalesce(more_{name}, 0)") for name in amounts}
+    return nodes.join(sums, ["host", "node"], "left").withColumns(raised).select(*nodes.columns)
 
-    It has the node's ``parent``, ``label``, number of ``pages``, ``mean_chars`` of own text, and its importances. Pages
-    without a host belong to no tree. Spark's aggregates do the merging, so a host may have any number of pages.
+
+def _rate_trees(nodes: DataFrame, store: Store) -> DataFrame:
+    """Each pass rates the nodes of one ``home`` together, and then sums finished branches into their parents.
+
+    A node's home is the least of its layouts. Layouts are hashes and a parent is in all those of its children, so the
+    home changes only about ln(layouts) times along a path. Hence a few passes suffice, however deep the pages are.
     """
-    rows = pages.select(url_host(text_column("url")).alias("host"), text_column("html")).where("host <> ''")
+    start = {"waiting": F.expr("0L"), "branch_chars": F.col("chars"), "weighted": F.expr("chars * content")}
+    unrated, rated = _add_to_parents(nodes.withColumns(start), nodes, waiting="1"), []
+    while True:
+        branches = store(map_groups(unrated.groupBy("host", "home"), _rate_branches, _BRANCHES))
+        rated.append(branches.where("waiting = 0"))
+        unrated = branches.where("waiting > 0")
+        if unrated.isEmpty():
+            return reduce(lambda rows, more: rows.unionByName(more), rated).select(*_names(_TREE))
+        amounts = {"waiting": "-1", "branch_chars": "branch_chars", "weighted": "branch_chars * importance"}
+        unrated = _add_to_parents(unrated, rated[-1].where("is_top"), **amounts)
+
+
+def _merge_trees(features: DataFrame, store: Store) -> DataFrame:
     path = ["host", "node", "parent", "depth", "label"]
-    features = map_chunks(rows, _features, _FEATURES, sized_by="html").groupBy(*path, "is_style", "feature")
+    features = features.where("host <> ''").groupBy(*path, "is_style", "feature")
     features = features.agg(
-        F.count("*").alias("seen"), F.sum("chars").alias("chars"), F.min("is_furniture").alias("is_furniture")
+        F.count("*").alias("seen"),
+        F.sum("chars").alias("chars"),
+        F.min("is_furniture").alias("is_furniture"),
+        F.min("layout").alias("home"),
     )
     merged = features.groupBy(*path).agg(
         F.expr("sum(seen) FILTER (WHERE is_style) AS pages"),
@@ -139,15 +187,28 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
         F.expr("avg(ln(seen)) FILTER (WHERE NOT is_style) AS text_spread"),
         F.sum("chars").alias("chars"),
         F.min("is_furniture").alias("is_furniture"),
+        F.min("home").alias("home"),
     )
     entropies = {
         "presentation": F.expr(f"1 - style_order / pages / ln(pages + {_UNSEEN_PAGES})"),
         "content": F.expr(f"1 - coalesce(text_spread, 0) / ln(pages + {_UNSEEN_PAGES})"),
     }
-    nodes = stored(merged.where("pages > 1").withColumns(entropies))
-    hosts = Lookup.of_stored(nodes.where("depth = 0").selectExpr("host", "pages AS host_pages"))
-    usual = hosts.join_to(nodes, ["host"], also=F.expr(f"pages >= {_LEAST_PAGE_SHARE} * host_pages"), stored=nodes)
-    return map_groups(usual.groupBy("host"), _rate_branches, _TREE)
+    nodes = store(merged.where("pages > 1").withColumns(entropies))
+    # Measured against the host's best text, so that a host whose pages are all copies keeps its article.
+    best = nodes.where("chars > 0 AND NOT is_furniture").groupBy("host").agg(F.max("content").alias("best"))
+    scaled = {"content": F.expr("least(content / coalesce(best, 1), 1)"), "mean_chars": F.expr("chars / pages")}
+    nodes = Lookup.of_stored(store(best)).join_to(nodes, ["host"], "left", stored=nodes)
+    return _rate_trees(nodes.withColumns(scaled), store)
+
+
+def site_style_trees(pages: DataFrame) -> DataFrame:
+    """One row for each ``node`` that two or more pages of a ``host`` have, from the ``url`` and ``html`` of all pages.
+
+    It has the node's ``parent``, ``label``, number of ``pages``, ``mean_chars`` of own text, and its importances. Pages
+    without a host belong to no tree. Spark's aggregates do the merging, so a host may have any number of pages.
+    """
+    with working_tables() as store:
+        return stored(_merge_trees(store(_page_features(pages)), store))
 
 
 def _is_paragraph(node: Node) -> bool:
@@ -223,19 +284,34 @@ def main_text(page: Page, site: Mapping[int, Rating], threshold: float = NOISE_T
     return "\n".join(page.blocks[i].text for i in _article_range(page, main, weights, is_kept) if is_kept[i])
 
 
-def _pack_ratings(tree: pa.RecordBatch) -> dict[str, Any]:
-    ratings = np.rec.fromarrays([tree[name].to_numpy() for name in _RATINGS.names], _RATINGS)
-    return {"host": tree["host"][:1], "ratings": [ratings.tobytes()]}
+def _layouts(rows: pa.RecordBatch) -> dict[str, Any]:
+    return {"layout": [_layout(read_page(html)) for html in decoded(rows["html"])]}
 
 
-def _extract(threshold: float, rows: pa.RecordBatch) -> dict[str, Any]:
-    packed = rows["ratings"].fill_null(b"").dictionary_encode()
-    sites = [
-        {node: Rating(*rating) for node, *rating in np.frombuffer(site, _RATINGS).tolist()}
-        for site in packed.dictionary.to_pylist()
+def _with_ratings(rows: DataFrame, features: DataFrame, trees: DataFrame, store: Store) -> DataFrame:
+    """Rows of ``host`` and ``html`` with the ``ratings`` of their own nodes, which are gathered once per layout."""
+    nodes = store(features.where("is_style").select("host", "layout", "node").distinct())
+    rating = F.array(*(F.col(name).cast("double") for name in Rating._fields)).alias("rating")
+    known = Lookup.of_stored(store(trees.select("host", "node", rating)))
+    rated = known.join_to(nodes, ["host", "node"], stored=nodes).groupBy("host", "layout")
+    layouts = Lookup.of(rated.agg(F.expr("to_json(map_from_entries(collect_list(struct(node, rating)))) AS ratings")))
+    layout = kernel_column(rows.sparkSession, _layouts, "layout bigint", html=F.col("html"))["layout"]
+    roots = features.where("is_style AND depth = 0")
+    return layouts.join_to(rows.withColumn("layout", layout), ["host", "layout"], "left", stored=roots)
+
+
+def _rated_pages(rows: pa.RecordBatch) -> Iterator[tuple[Page, Mapping[int, Rating]]]:
+    packed = rows["ratings"].fill_null("{}").dictionary_encode()
+    layouts = [
+        {int(node): Rating(*rating) for node, rating in json.loads(ratings).items()}
+        for ratings in packed.dictionary.to_pylist()
     ]
-    pages = zip(decoded(rows["html"]), packed.indices.to_pylist())
-    return {"text": [main_text(read_page(html), sites[site], threshold) for html, site in pages]}
+    for html, layout in zip(decoded(rows["html"]), packed.indices.to_pylist()):
+        yield read_page(html), layouts[layout]
+
+
+def _extract(threshold: float, rows: pa.RecordBatch) -> dict[str, Any]:
+    return {"text": [main_text(page, site, threshold) for page, site in _rated_pages(rows)]}
 
 
 def extract_main_text(
@@ -249,9 +325,10 @@ def extract_main_text(
     Null or empty html gives an empty text. A page without a host or tree is judged by its own markup, and of equally
     weighty nodes the first wins. Repeated rows and null ids each keep their row, and other columns are ignored.
     """
-    trees = site_style_trees(pages) if trees is None else trees
-    sites = Lookup.of(map_groups(trees.groupBy("host"), _pack_ratings, "host string, ratings binary"))
-    rows = pages.select("page_id", text_column("url"), text_column("html"), url_host(text_column("url")).alias("host"))
+    rows = pages.select("page_id", text_column("url"), text_column("html"), _host())
+    with working_tables() as store:
+        features = store(_page_features(pages))
+        rows = _with_ratings(rows, features, _merge_trees(features, store) if trees is None else trees, store)
     inputs = {"html": F.col("html"), "ratings": F.col("ratings")}
     found = kernel_column(pages.sparkSession, partial(_extract, threshold), "text string", **inputs)
-    return sites.join_to(rows, ["host"], "left", stored=rows).select("page_id", "url", found["text"].alias("text"))
+    return rows.select("page_id", "url", found["text"].alias("text"))

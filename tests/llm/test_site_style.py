@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from math import log
+from string import ascii_lowercase
+
 import pytest
 
 from studylake.llm.html_tree import read_page
@@ -94,6 +97,34 @@ def test_it_takes_the_hosts_other_pages_to_see_an_unnamed_template(spark):
     assert nodes["body"].presentation < 0.1
 
 
+def _frame(spark, pages):
+    return frame(spark, [(n, url, html) for n, (url, html, _) in enumerate(pages)], PAGE)
+
+
+def _assert_articles(spark, pages):
+    extracted = tuples(extract_main_text(_frame(spark, pages)), "page_id", "text")
+    assert extracted == [(n, article) for n, (_, _, article) in enumerate(pages)]
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcast"])
+def test_a_rare_layout_of_a_large_host_loses_its_template(request, session):
+    rare = _site("large.example", _unnamed_layout, range(5, 25))
+    usual = _site("large.example", _classed_layout, range(1000, 3500))
+    _assert_articles(request.getfixturevalue(session), rare + usual)
+
+
+def test_branches_of_different_layouts_add_up_through_a_deep_tree(spark):
+    def layout(n, _):
+        return "<div>" * 1000 + f"<div class=k{n % 6}><div>same</div><div>{ascii_lowercase[n] * 12}</div></div>"
+
+    nodes = site_style_trees(_frame(spark, _site("deep.example", layout, range(24)))).collect()
+    below = (4 * (1 - log(4) / log(8)) + 12) / 16
+    own_share = 1 - 0.9**6
+    expected = max(below, own_share * (1 - log(4) / log(28)) + (1 - own_share) * below)
+    assert len(nodes) == 1001 + 6 * 3
+    assert [node.importance for node in nodes if node.pages == 24] == pytest.approx([expected] * 1001)
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
