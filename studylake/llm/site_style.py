@@ -20,15 +20,18 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping
 from functools import partial, reduce
+from math import log
 from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studylake.llm.arrays import mix, owners_of
 from studylake.llm.html_tree import LIST_TAGS, TEXT_TAGS, Node, Page, read_page, stable_hash
 from studylake.llm.tasks import Store, kernel_column, map_chunks, map_groups, stored, text_column, working_tables
-from studylake.llm.text import decoded
+from studylake.llm.text import Words, decoded
 from studylake.llm.url_filter import url_host
 from studylake.operators.joins import Lookup
 
@@ -38,8 +41,11 @@ _UNSEEN_PAGES = 4
 _ATTENUATION = 0.9
 _MOSTLY_LINKS = 0.8
 _HEADLINE_FACTOR = 3
-# A template accompanies the main node on most of its pages. What is rarer may just be part of a much copied article.
+# What is on fewer of the main node's pages may be part of a much copied article, so there copies count only once.
 _TEMPLATE_SHARE = 0.6
+# Articles are told apart by so many MinHashes of their phrases, so that edited copies count about once too.
+_SKETCH_SIZE = 5
+_PHRASE_WORDS = 3
 
 _FEATURES = (
     "host string, layout bigint, node bigint, parent bigint, depth int, label string, is_furniture boolean, "
@@ -62,6 +68,12 @@ class Rating(NamedTuple):
     content: float = 1.0
     mean_chars: float = 0.0
     pages: float = 0.0
+    articles: float = 1.0
+
+    def without_copies(self) -> Rating:
+        """The rating, but no lower than that of a text that is repeated once for each different article."""
+        least = 1 - log(self.articles) / log(self.articles + _UNSEEN_PAGES)
+        return self._replace(importance=max(self.importance, least), content=max(self.content, least))
 
 
 _UNRATED = Rating()
@@ -201,14 +213,54 @@ def _merge_trees(features: DataFrame, store: Store) -> DataFrame:
     return _rate_trees(nodes.withColumns(scaled), store)
 
 
+def _sketches(rows: pa.RecordBatch) -> dict[str, Any]:
+    """For each page, its rarer nodes that repeat anything, and a sketch of what is left once all repeats are gone."""
+    nodes, texts = [], []
+    for page, site in _rated_pages(rows):
+        most = _TEMPLATE_SHARE * site.get(page.nodes[0].key, _UNRATED).pages
+        nodes.append([key for key, r in site.items() if r.pages < most and min(r.importance, r.content) < 1])
+        texts.append(main_text(page, site) if nodes[-1] else "")
+    words = Words.normalized(pa.array(texts), "LM")
+    first, offsets = words.windows(_PHRASE_WORDS)
+    phrases, owners = words.phrase_hashes(first, _PHRASE_WORDS), owners_of(offsets)
+    sketches = np.full((_SKETCH_SIZE, len(texts)), np.iinfo(np.int64).max)
+    for least in sketches:
+        phrases = mix(phrases)
+        np.minimum.at(least, owners, phrases.view(np.int64))
+    return {"host": rows["host"], "nodes": nodes, "sketch": sketches.T.tolist()}
+
+
+def _with_articles(trees: DataFrame, pages: DataFrame, features: DataFrame, store: Store) -> DataFrame:
+    """The trees with the number of different ``articles`` beside each node, counted wherever it can matter."""
+    trees = trees.withColumn("articles", F.col("pages").cast("double"))
+    has_rare = F.expr(f"min(pages) FILTER (WHERE least(importance, content) < 1) < {_TEMPLATE_SHARE} * max(pages)")
+    hosts = Lookup.of_stored(store(trees.groupBy("host").agg(has_rare.alias("has_rare")).where("has_rare")))
+    if hosts.is_empty:
+        return trees
+    rows = pages.select(_host(), text_column("html"))
+    rows = _with_ratings(hosts.join_to(rows, ["host"], "left_semi", stored=rows), features, trees, store)
+    sketches = map_chunks(rows, _sketches, "host string, nodes array<bigint>, sketch array<bigint>", sized_by="html")
+    by_node = sketches.select("host", F.explode("nodes").alias("node"), "sketch")
+    hashes = by_node.select("host", "node", F.posexplode("sketch")).distinct().groupBy("host", "node", "pos").count()
+    counted = store(hashes.groupBy("host", "node").agg(F.median("count").alias("counted")))
+    trees = trees.join(counted, ["host", "node"], "left")
+    return trees.withColumn("articles", F.coalesce("counted", "articles")).drop("counted")
+
+
+def _trees(pages: DataFrame, features: DataFrame, store: Store) -> DataFrame:
+    return _with_articles(_merge_trees(features, store), pages, features, store)
+
+
 def site_style_trees(pages: DataFrame) -> DataFrame:
     """One row for each ``node`` that two or more pages of a ``host`` have, from the ``url`` and ``html`` of all pages.
 
     It has the node's ``parent``, ``label``, number of ``pages``, ``mean_chars`` of own text, and its importances. Pages
     without a host belong to no tree. Spark's aggregates do the merging, so a host may have any number of pages.
+
+    ``articles`` is the number of pages too, but copies count about once if the node is rare and repeats anything.
     """
     with working_tables() as store:
-        return stored(_merge_trees(store(_page_features(pages)), store))
+        return stored(_trees(pages, store(_page_features(pages)), store))
 
 
 def _is_paragraph(node: Node) -> bool:
@@ -221,7 +273,7 @@ def _weights(nodes: list[Node], ratings: Mapping[Node, Rating]) -> dict[Node, fl
     """How much important prose each container holds, on this page and on the host's average page."""
     weights = dict.fromkeys(nodes, 0.0)
     for node in reversed(nodes):
-        importance, content, mean_chars, pages = ratings[node]
+        importance, content, mean_chars, pages, _ = ratings[node]
         if node.chars:
             amount = (node.chars + (mean_chars if pages else node.chars)) / 2
             weights[node] += amount * (1 - node.link_chars / node.chars) * importance * content
@@ -272,7 +324,7 @@ def main_text(page: Page, site: Mapping[int, Rating], threshold: float = NOISE_T
     weights = _weights([node for node in page.nodes if node not in dropped], ratings)
     main = _main_node(page, weights, dropped)
     trunk, least_pages = _with_ancestors([main]), _TEMPLATE_SHARE * ratings[main].pages
-    ratings = {node: rating if rating.pages >= least_pages else _UNRATED for node, rating in ratings.items()}
+    ratings = {node: r if r.pages >= least_pages else r.without_copies() for node, r in ratings.items()}
     for node in page.nodes:
         is_noise = node.tag == "article" or ratings[node].importance < threshold
         if node.parent in dropped or is_noise and node not in trunk:
@@ -328,7 +380,7 @@ def extract_main_text(
     rows = pages.select("page_id", text_column("url"), text_column("html"), _host())
     with working_tables() as store:
         features = store(_page_features(pages))
-        rows = _with_ratings(rows, features, _merge_trees(features, store) if trees is None else trees, store)
+        rows = _with_ratings(rows, features, _trees(pages, features, store) if trees is None else trees, store)
     inputs = {"html": F.col("html"), "ratings": F.col("ratings")}
     found = kernel_column(pages.sparkSession, partial(_extract, threshold), "text string", **inputs)
     return rows.select("page_id", "url", found["text"].alias("text"))

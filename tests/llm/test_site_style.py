@@ -10,7 +10,7 @@ import pytest
 from studylake.llm.html_tree import read_page
 from studylake.llm.site_style import extract_main_text, main_text, site_style_trees
 from tests.comparison import tuples
-from tests.llm.corpus import frame, text
+from tests.llm.corpus import edited, frame, prose, text
 
 PAGE = "page_id url html"
 
@@ -113,6 +113,20 @@ def test_a_rare_layout_of_a_large_host_loses_its_template(request, session):
     _assert_articles(request.getfixturevalue(session), rare + usual)
 
 
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcast"])
+def test_a_notice_in_some_articles_goes_and_the_table_of_a_much_copied_one_stays(request, session):
+    def layout(n, blocks):
+        notice = f"<div class=n>{text('notice', 20)}</div>" * (n % 2)
+        advert = f"<div class=v>{text('advert', 20)}</div>" * (n % 7 == 0)
+        table = "".join(f"<table><tr><td>{cell}</table>" for cell in blocks[2:])
+        return f"<div class=s>{_paragraphs(blocks[:2])}{notice}{table}{advert}</div><div>{text((n, 'reader'), 9)}</div>"
+
+    articles = [[text((n, "title"), 4), text(n, 200)] for n in range(30)]
+    articles += [["Copied", " ".join(edited(prose("copied", 200), 15 * n)), text("table", 20)] for n in range(12)]
+    pages = [(f"http://some.example/{n}", layout(n, blocks), "\n".join(blocks)) for n, blocks in enumerate(articles)]
+    _assert_articles(request.getfixturevalue(session), pages)
+
+
 def test_branches_of_different_layouts_add_up_through_a_deep_tree(spark):
     def layout(n, _):
         return "<div>" * 1000 + f"<div class=k{n % 6}><div>same</div><div>{ascii_lowercase[n] * 12}</div></div>"
