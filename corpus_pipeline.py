@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studylake.llm.decontamination import BenchmarkIndex
+from studylake.llm.decontamination import WITH_EXCERPTS, BenchmarkIndex
 from studylake.llm.jaccard_join import JoinSettings, drop_near_duplicates
 from studylake.llm.packing import pack_pieces
 from studylake.llm.quality import STANDARD, keep_passing
@@ -37,8 +37,9 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no item of the folder's ``benchmark`` table. Null and empty texts stay."""
-    return BenchmarkIndex.build(spark.read.parquet(f"{sf_dir}/benchmark.parquet")).drop_contaminated(docs)
+    """The documents that hold no item of the folder's ``benchmark``, nor half of one. Null and empty texts stay."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return BenchmarkIndex.build(benchmark, WITH_EXCERPTS).drop_contaminated(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

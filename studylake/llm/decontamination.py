@@ -1,4 +1,4 @@
-"""Find benchmark items inside documents, verbatim or lightly edited.
+"""Find benchmark items inside documents, verbatim or lightly edited, whole or in part.
 
 Texts are compared as bags of word shingles, without regard to case or punctuation. A shingle weighs 4, or down to 1 the
 more items have it, so that the stock phrases of a benchmark count for little.
@@ -34,6 +34,9 @@ _WEIGHT_BASE = 4
 # What an item's block variants take in the index, as bytes of text that would take as much.
 _BYTES_PER_ITEM = 1000
 _SHINGLES_AT_ONCE = 1 << 16
+# With so many evenly spaced halves, any other half of an item has about seven eighths in common with one of them.
+_EXCERPTS = 5
+_MIN_EXCERPT_WORDS = 8
 _MATCH = np.dtype(
     [("row", "i8"), ("start", "i8"), ("end", "i8"), ("item_id", "i8"), ("unnamed", "?"), ("similarity", "f8")]
 )
@@ -50,6 +53,8 @@ class MatchSettings:
 
     Items of fewer than ``min_item_words`` are ignored, because they turn up by chance. ``blocks`` and ``part_bytes``,
     the amount of benchmark text in one part of the index, change only the cost.
+
+    With ``excerpts``, a window may match half of an item in the same way. No excerpt has fewer than eight words.
     """
 
     shingle_words: int = 2
@@ -58,6 +63,7 @@ class MatchSettings:
     min_item_words: int = 5
     blocks: int = 6
     part_bytes: int = 8 << 20
+    excerpts: bool = False
 
     def __post_init__(self) -> None:
         if not (1 <= self.shingle_words <= self.min_item_words and 0 < self.percent <= 100 and 1 <= self.blocks <= 64):
@@ -67,6 +73,9 @@ class MatchSettings:
         return [range(*ends) for ends in pairwise(64 * block // self.blocks for block in range(self.blocks + 1))]
 
 
+WITH_EXCERPTS = MatchSettings(excerpts=True)
+
+
 def simhashes(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The fingerprints of windows with rising starts and ends. A bit is set if more than half the weight has it."""
     own = np.minimum(np.append(starts[1:], ends[-1:]), ends) - starts
@@ -124,11 +133,21 @@ def _stock_phrases(items: DataFrame, n_items: int) -> tuple[np.ndarray, np.ndarr
     return shingles.astype(np.uint64)[order], weights[order]
 
 
+def _passages(settings: MatchSettings, sizes: np.ndarray) -> np.ndarray:
+    """The item, first shingle and size of all that is indexed: the whole items in their order, then their excerpts."""
+    items, starts = np.arange(len(sizes)), offsets_of(sizes)[:-1]
+    half_words = np.maximum((sizes + settings.shingle_words) // 2, max(_MIN_EXCERPT_WORDS, settings.min_item_words))
+    halves = half_words - settings.shingle_words + 1
+    spaced = [[items, starts + (sizes - halves) * step // (_EXCERPTS - 1), halves] for step in range(_EXCERPTS)]
+    excerpts = np.hstack(np.array(spaced)[:, :, (halves < sizes) & settings.excerpts])
+    return np.hstack([[items, starts, sizes], np.unique(excerpts, axis=1)])
+
+
 def _write_part(
     files: ArrayFiles, settings: MatchSettings, stock: tuple[np.ndarray, np.ndarray], items: pa.RecordBatch
 ) -> dict[str, Any]:
-    shingles = items["shingles"].flatten().to_numpy().view(np.uint64)
-    sizes = items["shingles"].value_lengths().to_numpy().astype(np.int64)
+    wholes, starts, sizes = _passages(settings, items["shingles"].value_lengths().to_numpy().astype(np.int64))
+    shingles = items["shingles"].flatten().to_numpy().view(np.uint64)[ranges(starts, sizes)]
     offsets, weights = offsets_of(sizes), _weights(*stock, shingles)[0]
     fingerprints = simhashes(shingles, weights, offsets[:-1], offsets[1:])
     variants = []
@@ -143,6 +162,7 @@ def _write_part(
     arrays = {
         "item_ids": items["item_id"].fill_null(0).to_numpy(),
         "unnamed": items["item_id"].is_null().cast(pa.uint8()).to_numpy(),
+        "wholes": wholes,
         "sizes": np.unique(sizes),
         "fingerprints": fingerprints,
         "item_weights": totals(weights, offsets),
@@ -194,11 +214,11 @@ def _promising_windows(gain: np.ndarray, offsets: np.ndarray, size: int) -> Iter
 
 
 def _best_apart(starts: np.ndarray, ends: np.ndarray, items: np.ndarray, similarities: np.ndarray) -> list[int]:
-    """From the most similar window down, those that overlap no window already taken for the same item."""
+    """From the longest and most similar window down, those that overlap none already taken for the same item."""
     chosen, taken = [], set()
-    for window in np.lexsort((starts, -similarities)).tolist():
+    for window in np.lexsort((starts, -similarities, starts - ends)).tolist():
         item, span = int(items[window]), range(starts[window], ends[window])
-        # An item's windows in one text are equally long, so two that overlap do so at an end.
+        # No window is longer than those taken before it, so it can overlap them only with an end.
         if (item, span[0]) not in taken and (item, span[-1]) not in taken:
             chosen.append(window)
             taken.update((item, place) for place in span)
@@ -217,7 +237,10 @@ def _search_part(part: Arrays, settings: MatchSettings, shingles: np.ndarray, of
             if len(items):
                 overlap, union = _overlap_and_union(part, shingles, weights, starts[windows], ends[windows], items)
                 passes = 100 * overlap >= settings.percent * union
-                found.append([column[passes] for column in (starts[windows], ends[windows], items, overlap / union)])
+                windows, items = windows[passes], part["wholes"][items[passes]]
+            if len(items):
+                overlap, union = _overlap_and_union(part, shingles, weights, starts[windows], ends[windows], items)
+                found.append([starts[windows], ends[windows], items, overlap / union])
     columns = [np.concatenate(column) for column in zip(*found)]
     best = _best_apart(*columns)
     return [column[best] for column in columns]
@@ -242,7 +265,9 @@ class BenchmarkIndex:
             schema = "item_id bigint, shingles array<bigint>"
             items = store(map_chunks(rows.distinct(), partial(_item_shingles, settings), schema))
             n_items, n_shingles = items.agg(F.count("*"), F.sum(F.size("shingles"))).first()
-            n_parts = (8 * (n_shingles or 0) + _BYTES_PER_ITEM * n_items) // settings.part_bytes + 1
+            halves = _EXCERPTS * settings.excerpts
+            n_bytes = (8 + 4 * halves) * (n_shingles or 0) + _BYTES_PER_ITEM * (1 + halves) * n_items
+            n_parts = n_bytes // settings.part_bytes + 1
             parts = items.withColumn("part", F.pmod(F.xxhash64("item_id", "shingles"), F.lit(n_parts))).groupBy("part")
             write = partial(_write_part, files, settings, _stock_phrases(items, n_items))
             return cls(files.finished(store(map_groups(parts, write, FILES))), settings)
@@ -250,9 +275,10 @@ class BenchmarkIndex:
     def mark(self, docs: DataFrame) -> DataFrame:
         """Every row with ``contaminated`` and its ``matches``. Columns of these names are replaced.
 
-        A match has the ``item_id``, the ``start`` and ``end`` in code points of ``text``, and the ``similarity``. Of
-        overlapping windows that match one item, the most similar and then the first is reported. Each row is judged by
-        its whole text alone, and a null or empty one has no match.
+        A match has the ``item_id``, the ``start`` and ``end`` in code points of ``text``, and the ``similarity`` to
+        the whole item, which is about a half for an excerpt. Of overlapping windows that match one item, the longest,
+        then the most similar and then the first is reported. Each row is judged by its whole text alone, and a null or
+        empty one has no match.
         """
         return with_fields(docs, self._findings(docs))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.llm import quality
-from studylake.llm.decontamination import BenchmarkIndex
+from studylake.llm.decontamination import WITH_EXCERPTS, BenchmarkIndex
 from studylake.llm.jaccard_join import JoinSettings, similarity_classes
 from studylake.llm.language_id import LanguageModels
 from studylake.llm.packing import PackSettings, pack_pieces
@@ -73,8 +73,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Each place where a document holds a benchmark item, with their similarity. Clean documents have no row."""
-    index = BenchmarkIndex.build(_table(spark, folder, "benchmark", "item_id", "text"))
+    """Each place that holds a benchmark item or half of one, with their similarity. Clean documents have no row."""
+    index = BenchmarkIndex.build(_table(spark, folder, "benchmark", "item_id", "text"), WITH_EXCERPTS)
     return index.mark(_table(spark, folder, "documents", "doc_id", "text")).select("doc_id", F.inline("matches"))
 
 

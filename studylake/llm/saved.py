@@ -25,7 +25,7 @@ from studylake.storage.location import Location
 Model = WordModel | LanguageModels | ToxicityModel | BenchmarkIndex
 
 # Raise it whenever a model's fields, its hashes or the layout of its arrays change.
-FORMAT = 1
+FORMAT = 2
 _DESCRIPTION = f"model-{FORMAT}.json"
 _PARTS = (Calibration, Curve, ExtremeValueLaw, HashTable, KneserNey, Lexicon, MatchSettings, Shards)
 _KINDS = {kind.__name__: kind for kind in (*get_args(Model), *_PARTS)}

@@ -9,7 +9,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from studylake.llm.decontamination import BenchmarkIndex, MatchSettings
+from studylake.llm.decontamination import WITH_EXCERPTS, BenchmarkIndex, MatchSettings
 from studylake.llm.text import Words
 from tests.comparison import tuples
 from tests.llm.corpus import ODD_DOCUMENTS, assert_only_text_changed, edited, frame, prose, text
@@ -84,6 +84,22 @@ def test_recall_is_high_even_for_leaks_that_are_barely_similar_enough(spark):
     assert len(barely) > 50 and len(found & barely) >= 0.9 * len(barely)
 
 
+def test_half_of_an_item_is_found_wherever_it_starts_and_a_quarter_is_not(spark):
+    random, documents = Random(5), []
+    items = [prose(f"item {n}", random.randrange(16, 70)) for n in range(300)]
+    for eighths in (2, 4, 6, 8):
+        for n, item in enumerate(items):
+            length = -(-len(item) * eighths // 8)
+            start = random.randint(0, len(item) - length)
+            documents.append((1000 * eighths + n, " ".join(prose(n, 80) + item[start:][:length] + prose(-n, 80))))
+    index = BenchmarkIndex.build(frame(spark, list(enumerate(map(" ".join, items))), "item_id text"), WITH_EXCERPTS)
+    rows = index.mark(frame(spark, documents)).where("contaminated").collect()
+    found = Counter(row.doc_id // 1000 for row in rows)
+    assert found[2] == 0 and found[4] >= 0.98 * len(items) and found[6] == found[8] == len(items)
+    assert all(match.item_id == row.doc_id % 1000 for row in rows for match in row.matches)
+    assert all([match.similarity for match in row.matches] == [1] for row in rows if row.doc_id >= 8000)
+
+
 def test_matches_are_located_despite_case_and_punctuation_and_odd_rows_are_clean(spark):
     item = " ".join(ITEMS[2])
     disguised = " ,\n".join(ITEMS[2]).upper()

@@ -153,6 +153,15 @@ def test_the_command_line_explains_itself_and_writes_a_result(spark, tables, tmp
     _assert_as_defined("quality_verdicts", spark.read.parquet(f"{tmp_path}/ledger").toArrow(), tables / "sf0.001")
 
 
+def test_part_of_an_item_inside_a_longer_text_is_reported_and_dropped(spark, tmp_path):
+    item = prose("item", 59)
+    documents = [(1, " ".join(prose(1, 80) + item[7:52] + prose(-1, 80))), (2, text("clean", 200))]
+    folder = str(_write_tables(spark, tmp_path, documents, benchmark=[(5, " ".join(item))]))
+    found = queries.benchmark_contamination(spark, folder)
+    assert tuples(found, "doc_id", "item_id", "similarity") == [(1, 5, 0.5)]
+    assert tuples(corpus_pipeline.drop_benchmark_leaks(spark, frame(spark, documents), folder), "doc_id") == [(2,)]
+
+
 def test_each_stage_of_the_pipeline_catches_its_own_case(spark, tmp_path):
     original, passage, item = prose("original", 200), text("passage", 60), text("item", 20)
     documents = [
