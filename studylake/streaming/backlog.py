@@ -1,37 +1,56 @@
 """Work off a topic's backlog in offset order, at a limited rate for each partition.
 
 Spark's stream sources cap only a batch as a whole, by files or by a total of messages, so one full partition could
-take all of it. Here a batch is one range of offsets per partition, which Spark pushes down into the scan.
+take all of it. Here a batch is one range of offsets per partition. Unlike a broker, a topic table can't be read by
+offset, because its files mix all partitions. So the waiting messages are first laid out in segments by offset, which
+stand in for the broker's log, and each batch reads one segment and nothing else.
 """
 
 from __future__ import annotations
 
 import json
 import time
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from contextlib import closing
+from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from studylake.operators.ranking import top_rows
-from studylake.session import session_settings
+from studylake.session import MAX_CONCURRENT_ACTIONS, run_in_order, session_settings, task_slots
 from studylake.sources.inputs import read_table
 from studylake.sources.topics import MESSAGE_SCHEMA, FolderTopics
-from studylake.storage.partitioned import COMPRESSION, empty_frame
+from studylake.storage.partitioned import COMPRESSION, cluster_for_writing, empty_frame
+from studylake.storage.scratch import materialized, passing_folder
 from studylake.streaming.job import ConsumerGroup
 
 DEFAULT_RATE = 100
 BATCH_SECONDS = 3
 _TAKEN = f"{MESSAGE_SCHEMA}, batch_no bigint"
-# How far one look at the waiting offsets reaches, in batches and in messages of a partition.
+# The stored positions mark a batch as finished, so its folder needs no marker.
+_WRITE_OPTIONS = {"compression": COMPRESSION, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# How many planned batches are fetched at a time.
 _BATCHES_AHEAD = 256
-_MESSAGES_AHEAD = 1 << 20
+_BLOCK_BITS = 18
 
-Ranges = Mapping[int, tuple[int, int]]
-"""The first and the last offset that a batch takes from each partition."""
+
+class Batch(NamedTuple):
+    """A planned batch, with the offset at which each of its partitions goes on afterwards."""
+
+    number: int
+    positions: dict[int, int]
+
+
+def _planned_batches(ends: DataFrame, first: int) -> Iterator[Batch]:
+    """The batches from number ``first`` on, given the ``last`` offset of each segment and partition."""
+    while fetched := ends.where(F.col("segment").between(first, first + _BATCHES_AHEAD - 1)).collect():
+        for number, rows in groupby(sorted(fetched), lambda row: row.segment):
+            yield Batch(number, {row.msg_partition: row.last + 1 for row in rows})
+        first += _BATCHES_AHEAD
 
 
 class Backlog:
@@ -63,21 +82,30 @@ class Backlog:
         finished = self._finished()
         return dict(json.loads((self._ledger / finished[-1]).read_text())) if finished else {}
 
-    def batches(self) -> Iterator[int]:
-        """Store one batch after another until no message is waiting, and yield the number of each, counted from 1."""
-        number, positions = len(self._finished()), self.positions()
-        while planned := self._plan(messages := self._messages(), positions):
-            for ranges in planned:
-                number += 1
-                positions |= {partition: last + 1 for partition, (_, last) in ranges.items()}
-                name = self._write(messages, ranges, number)
-                (self._ledger / name).create_text(json.dumps(sorted(positions.items())))
-                yield number
+    def batches(self, at_once: int = 1) -> Iterator[int]:
+        """Store one batch after another until no message is waiting, and yield the number of each, counted from 1.
+
+        Up to ``at_once`` batches are read and written side by side. They still count one by one, in their order.
+        """
+        spark, number, positions = self.topics.spark, len(self._finished()), self.positions()
+        while True:
+            waiting = self._waiting(positions, number + 1)
+            last_offsets = waiting.groupBy("segment", "msg_partition").agg(F.max("msg_offset").alias("last"))
+            with materialized(last_offsets.sortWithinPartitions("segment")) as ends, passing_folder(spark) as segments:
+                if ends.isEmpty():
+                    return
+                cluster_for_writing(waiting, ["segment"]).write.partitionBy("segment").parquet(segments.path)
+                writes = (partial(self._write, segments, batch) for batch in _planned_batches(ends, number + 1))
+                with closing(run_in_order(spark, writes, at_once)) as written:
+                    for (number, reached), name in written:
+                        positions |= reached
+                        (self._ledger / name).create_text(json.dumps(sorted(positions.items())))
+                        yield number
 
     def work_off(self, *, paced: bool = True) -> DataFrame:
         """Take all waiting messages and return :meth:`result`. Unless ``paced``, batches don't wait for the clock."""
         started = time.monotonic()
-        for _ in self.batches():
+        for _ in self.batches(1 if paced else MAX_CONCURRENT_ACTIONS):
             if paced:
                 time.sleep(max(0, started + self.batch_seconds - time.monotonic()))
                 started = time.monotonic()
@@ -87,7 +115,10 @@ class Backlog:
         """Every message taken so far, unchanged, with the ``batch_no`` that delivered it."""
         folders = [(self.location / name).path for name in self._finished()]
         spark, schema = self.topics.spark, StructType.fromDDL(_TAKEN)
-        return spark.read.schema(schema).parquet(*folders) if folders else empty_frame(spark, schema)
+        # By default, Spark starts a task for each folder that it lists.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
+        with session_settings(spark, listing):
+            return spark.read.schema(schema).parquet(*folders) if folders else empty_frame(spark, schema)
 
     def _finished(self) -> list[str]:
         return self._ledger.find("[0-9]*")
@@ -96,29 +127,24 @@ class Backlog:
         """The topic's files as they are now. Later arrivals can't slip into the ranges that were planned on them."""
         return read_table(self.topics.spark, self.topics.folder, self.topic, MESSAGE_SCHEMA)
 
-    def _plan(self, messages: DataFrame, positions: Mapping[int, int]) -> list[Ranges]:
-        """The ranges of the next batches. Offsets may have gaps, so they are counted; no payload is read for that."""
+    def _waiting(self, positions: Mapping[int, int], first_number: int) -> DataFrame:
+        """The messages after ``positions``, each with its ``segment``: the next ``limit`` offsets of every partition.
+
+        Offsets may have gaps, so they are counted, block by block to spread a full partition over many tasks.
+        """
         waiting = [f"(msg_partition <> {partition} OR msg_offset > {at - 1})" for partition, at in positions.items()]
-        offsets = messages.select("msg_partition", "msg_offset").where(" AND ".join(waiting) or "true")
-        reach = self.limit * max(1, min(_BATCHES_AHEAD, _MESSAGES_AHEAD // self.limit))
-        ranges = (
-            top_rows(offsets, ["msg_partition"], ["msg_offset"], reach, "place")
-            .groupBy(F.expr(f"(place - 1) div {self.limit}"), "msg_partition")
-            .agg(F.min("msg_offset"), F.max("msg_offset"))
-        )
-        planned = defaultdict(dict)
-        # By default, Spark cuts a ranking before the shuffle only if it has a thousand places or fewer.
-        with session_settings(self.topics.spark, {"spark.sql.optimizer.windowGroupLimitThreshold": str(reach)}):
-            for batch, partition, first, last in sorted(ranges.collect()):
-                planned[batch][partition] = first, last
-        return list(planned.values())
-
-    def _write(self, messages: DataFrame, ranges: Ranges, number: int) -> str:
-        name = f"{number:012d}-{uuid4().hex[:8]}"
-        within = [
-            f"msg_partition = {partition} AND msg_offset >= {first} AND msg_offset <= {last}"
-            for partition, (first, last) in ranges.items()
-        ]
-        batch = messages.where(" OR ".join(within)).withColumn("batch_no", F.lit(number).cast("bigint"))
-        batch.write.option("compression", COMPRESSION).parquet((self.location / name).path)
-        return name
+        messages = self._messages().where(" AND ".join(waiting) or "true")
+        blocks = messages.withColumn("block", F.shiftright("msg_offset", _BLOCK_BITS))
+        block = ["msg_partition", "block"]
+        earlier = "sum(count) OVER (PARTITION BY msg_partition ORDER BY block) - count AS earlier"
+        place = "earlier + row_number() OVER (PARTITION BY msg_partition, block ORDER BY msg_offset) - 1"
+        counted = blocks.join(blocks.groupBy(*block).count().selectExpr(*block, earlier), block)
+        return counted.selectExpr(*messages.columns, f"{first_number} + ({place}) div {self.limit} AS segment")
+
+    def _write(self, segments: Location, batch: Batch) -> tuple[Batch, str]:
+        name = f"{batch.number:012d}-{uuid4().hex[:8]}"
+        reader = self.topics.spark.read.schema(f"{MESSAGE_SCHEMA}, segment bigint").option("basePath", segments.path)
+        # With the number as a column instead of a literal, Spark compiles its code once for all batches.
+        rows = reader.parquet((segments / f"segment={batch.number}").path).withColumnRenamed("segment", "batch_no")
+        rows.write.options(**_WRITE_OPTIONS).parquet((self.location / name).path)
+        return batch, name

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from threading import Barrier
 
 import pytest
 
@@ -86,3 +87,29 @@ def test_the_sample_topic_comes_whole_and_within_the_limit(spark, tables):
     in_offset_order = [(partition, batch) for partition, _, _, batch in taken]
     assert in_offset_order == sorted(in_offset_order)
     assert max(Counter(in_offset_order).values()) == 300
+
+
+def test_unpaced_batches_are_written_side_by_side_and_count_in_order(restarted, monkeypatch):
+    write, all_begun = Backlog._write, Barrier(3, timeout=60)
+
+    def write_all_but_the_second(self, segments, batch):
+        all_begun.wait()
+        if batch.number == 2:
+            raise RuntimeError("made-up crash")
+        return write(self, segments, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr(Backlog, "_write", write_all_but_the_second)
+        restarted().work_off(paced=False)
+    assert _taken(restarted().result()) == [row for row in IN_THREES if row[-1] == 1]
+    assert _taken(restarted().work_off(paced=False)) == IN_THREES
+
+
+def test_a_batch_reads_its_own_segment_and_does_not_scan_the_topic_again(restarted, tmp_path):
+    batches = restarted().batches()
+    assert next(batches) == 1
+    for file in (tmp_path / f"{QUIZ_TOPIC}.parquet").iterdir():
+        file.unlink()
+    assert [next(batches), next(batches)] == [2, 3]
+    batches.close()
+    assert _taken(restarted().result()) == IN_THREES
