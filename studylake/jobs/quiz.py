@@ -15,7 +15,7 @@ from studylake.plans.quiz_catalog import DIMENSIONS, Dimension
 from studylake.plans.quiz_reports import DAILY_REPORTS, REPORTS
 from studylake.session import run_together
 from studylake.sources.logs import RawLogs, RecordSource
-from studylake.storage.partitioned import cluster_for_writing, folder_name
+from studylake.storage.partitioned import sort_for_writing
 from studylake.storage.scratch import materialize
 from studylake.storage.warehouse import Warehouse
 
@@ -41,8 +41,7 @@ def write_catalog_changes(source: RecordSource, warehouse: Warehouse, days: Days
 
 def _write_detail(join: AnswerJoin, warehouse: Warehouse, days: Days) -> None:
     # The answers are arranged for writing while they are narrow, so the wide rows are never shuffled or sorted.
-    order = folder_name("dt"), folder_name("dn"), "questionid"
-    rows = join.detail(lambda answers: cluster_for_writing(answers).sortWithinPartitions(*order))
+    rows = join.detail(lambda answers: sort_for_writing(answers, "paperviewid", "questionid"))
     warehouse.wide(DETAIL_TABLE).replace(rows, days, clustered=True)
 
 

@@ -85,7 +85,7 @@ class AnswerJoin:
         """One row per answer and combination of matches. An answer without a match in any dimension is left out.
 
         Dimensions too large to broadcast are joined first. Then ``prepare`` may store or rearrange the rows while
-        they are still narrow, and the remaining joins leave them in place.
+        they are still narrow, and the remaining joins leave them in place. Columns that it adds come last.
         """
         lookups = run_together(self._source.spark, [partial(self._lookup, name) for name in self._keys])
         joins = [(lookup, [*keys, *SNAPSHOT]) for lookup, keys in zip(lookups, self._keys.values())]
@@ -93,13 +93,14 @@ class AnswerJoin:
         rows = answers = materialize(self.answers()) if large else self.answers()
         for lookup, keys in large:
             rows = lookup.join_to(rows, keys, stored=answers)
-        rows = prepare(rows)
+        joined, rows = rows.columns, prepare(rows)
+        added = [name for name in rows.columns if name not in joined]
         for lookup, keys in joins:
             if lookup.is_small:
                 rows = lookup.join_to(rows, keys)
         tables = {name: DETAIL_COLUMNS[name].table for name in self._columns}
         unpacked = [name if table == "answer" else f"{table}.{name}" for name, table in tables.items()]
-        return rows.selectExpr(*unpacked, *SNAPSHOT)
+        return rows.selectExpr(*unpacked, *SNAPSHOT, *added)
 
     def audit(self) -> DataFrame:
         """Per day, site and outcome: the answers that the join loses, keeps or multiplies, and the rows they give."""

@@ -26,6 +26,7 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Even with every character escaped, a value of this length fits into a folder name.
 _LONGEST_PLAIN_VALUE = 80
 _DIGEST_MARK = "__"
+_FOLDER_COLUMNS = {column: f"_folder_{column}" for column in DAY_AND_SITE}
 
 Partition = tuple[str | None, ...]
 
@@ -77,6 +78,17 @@ def cluster_for_writing(rows: DataFrame, columns: Sequence[str] = DAY_AND_SITE)
     return rows.hint("rebalance", max(task_slots(rows.sparkSession), _FEWEST_SHUFFLE_PARTITIONS), *columns)
 
 
+def sort_for_writing(rows: DataFrame, *order: str) -> DataFrame:
+    """Cluster rows by day and site and sort them as their files will be, before broadcast joins make them wide.
+
+    Spark sorts whatever it writes by folder, unless it sees that the very same columns are sorted already. So the
+    folder names are added here as columns. Keep them until the write, which uses them in place of its own.
+    """
+    named = cluster_for_writing(rows).withColumns({name: folder_name(of) for of, name in _FOLDER_COLUMNS.items()})
+    # Spark drops a sort below a join unless something in between depends on the order. This keeps every row.
+    return named.sortWithinPartitions(*_FOLDER_COLUMNS.values(), *order).where(F.monotonically_increasing_id() >= 0)
+
+
 class PartitionedTable:
     """A table whose partitions are replaced as a whole by Spark's dynamic overwrite, so every write is repeatable.
 
@@ -179,7 +191,7 @@ class PartitionedTable:
         former_files = [f"{name}/{file}" for name in folders for file in (self.location / name).find("part-*")[:1]]
         # The very first attempt at a write has nothing to replace, and an append moves fewer folders.
         mode = "overwrite" if self.exists() else "append"
-        self._declare(rows.schema)
+        self._declare(rows.drop(*_FOLDER_COLUMNS.values()).schema)
         arranged = self._as_in_files(rows if clustered else cluster_for_writing(rows, self.partition_by))
         writer = arranged.write.mode(mode).options(partitionOverwriteMode="dynamic", compression=COMPRESSION)
         writer.partitionBy(*self._levels).parquet(self.location.path)
@@ -228,8 +240,9 @@ class PartitionedTable:
 
     def _as_in_files(self, rows: DataFrame) -> DataFrame:
         names = {column: folder_name(column) for column in self._text_levels(rows.schema)}
+        names |= {column: F.col(name) for column, name in _FOLDER_COLUMNS.items() if name in rows.columns}
         exact = {f"exact_{column}": F.when(name != F.col(column), F.col(column)) for column, name in names.items()}
-        return rows.withColumns(exact).withColumns(names)
+        return rows.withColumns(exact).withColumns(names).drop(*_FOLDER_COLUMNS.values())
 
     def _restored(self, schema: StructType) -> list[str]:
         texts = self._text_levels(schema)
