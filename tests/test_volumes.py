@@ -44,3 +44,9 @@ def _questions_per_file(warehouse):
 def test_answers_are_sorted_before_they_become_wide(with_detail, quiz_logs):
     assert _questions_per_file(with_detail) == SORTED_WHILE_NARROW
     assert_as_defined(with_detail.wide(quiz.DETAIL_TABLE).read(), "quiz_answer_detail", quiz_logs.folder)
+
+
+def test_the_reports_are_made_from_answers_sorted_while_narrow(with_detail, quiz_logs):
+    quiz.write_reports(with_detail)
+    assert _questions_per_file(with_detail) == SORTED_WHILE_NARROW
+    assert_as_defined(quiz.report_sizes(with_detail), "quiz_reports", quiz_logs.folder)
