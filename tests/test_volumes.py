@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from studylake.jobs import quiz
+from studylake.jobs import loads, quiz
 from studylake.sources.logs import RawLogs
 from studylake.sources.schemas import QUIZ_LOGS
 from studylake.storage.warehouse import Warehouse
@@ -50,3 +50,11 @@ def test_the_reports_are_made_from_answers_sorted_while_narrow(with_detail, quiz
     quiz.write_reports(with_detail)
     assert _questions_per_file(with_detail) == SORTED_WHILE_NARROW
     assert_as_defined(quiz.report_sizes(with_detail), "quiz_reports", quiz_logs.folder)
+
+
+def test_stored_answers_are_sorted_while_narrow_also_when_their_day_is_replaced(quiz_logs, warehouse):
+    loads.load_deliveries(quiz_logs, warehouse, quiz_logs.deliveries(["answer"]))
+    quiz.write_dimensions(quiz_logs, warehouse)
+    for days in (None, [ON_DAY["dt"]]):
+        quiz.write_detail(warehouse, days)
+        assert _questions_per_file(warehouse) == SORTED_WHILE_NARROW
