@@ -58,3 +58,10 @@ def test_stored_answers_are_sorted_while_narrow_also_when_their_day_is_replaced(
     for days in (None, [ON_DAY["dt"]]):
         quiz.write_detail(warehouse, days)
         assert _questions_per_file(warehouse) == SORTED_WHILE_NARROW
+
+
+def test_the_published_answers_are_the_sorted_ones_without_helper_columns(spark, with_detail):
+    with_detail.wide(quiz.DETAIL_TABLE).publish("sorted_answers")
+    published = spark.table("sorted_answers")
+    assert [[row.questionid for row in published.select("questionid").collect()]] == SORTED_WHILE_NARROW
+    assert len(published.columns) == 119
