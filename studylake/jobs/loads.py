@@ -34,14 +34,15 @@ def _digest(line: str) -> Column:
     return F.unhex(F.sha2(line, 256)).alias("line")
 
 
-def _rival_deliveries(table: AppendedTable, version: Column, new: DataFrame) -> list[str]:
-    """The stored deliveries that have a record of the same version as one of the new records."""
+def _rivals(table: AppendedTable, version: Column, new: DataFrame) -> tuple[Lookup, list[str]]:
+    """The versions that the new records share with stored ones, and the stored deliveries that have them."""
     days = None
     if "dt" in new.schema["version"].dataType.names:
         days = [row.dt for row in new.select("dt").where(F.col("dt").isin(table.days())).distinct().collect()]
     versions = table.read(days).select(version, "load_date").distinct()
-    rivals = versions.join(new.select("version").distinct(), "version", "left_semi")
-    return [row.load_date.isoformat() for row in rivals.select("load_date").distinct().collect()]
+    shared = Lookup.of(versions.join(new.select("version").distinct(), "version", "left_semi"))
+    dates = [row.load_date.isoformat() for row in shared.rows.select("load_date").distinct().collect()]
+    return shared.select("version"), dates
 
 
 def _records(logs: RawLogs, log: str, table: AppendedTable | None, load: Load) -> DataFrame:
@@ -59,10 +60,10 @@ def _records(logs: RawLogs, log: str, table: AppendedTable | None, load: Load) -
     parsed = logs.records(log, *columns, TIE_BREAK, load_dates=load.dates)
     records = materialize(parsed.select(*columns, _digest(TIE_BREAK))).select("*", version)
     claims = records.select("version", "line")
-    rivals = _rival_deliveries(table, version, records) if table and table.exists() else []
+    shared, rivals = _rivals(table, version, records) if table and table.exists() else (None, [])
     if rivals:
         earlier = logs.records(log, *_VERSIONS[log], TIE_BREAK, load_dates=rivals).select(version, _digest(TIE_BREAK))
-        claims = claims.unionByName(materialize(earlier))
+        claims = claims.unionByName(materialize(shared.join_to(earlier, ["version"], "left_semi", stored=claims)))
     differ = F.expr("min(xxhash64(line)) <> max(xxhash64(line)) AS differ")
     contested = Lookup.of(claims.groupBy("version").agg(differ).where("differ"))
     if contested.is_empty:

@@ -8,13 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from studylake.jobs import loads, quiz
+from studylake.plans.members import wide_members
 from studylake.sources.logs import RawLogs
-from studylake.sources.schemas import QUIZ_LOGS
+from studylake.sources.schemas import MEMBER_LOGS, QUIZ_LOGS
+from studylake.storage.scratch import materialize
 from studylake.storage.warehouse import Warehouse
 from tests import samples
-from tests.comparison import assert_as_defined
+from tests.comparison import assert_as_defined, tuples
 
-FIRST = "2024-02-28"
+FIRST, SECOND = "2024-02-28", "2024-02-29"
 ON_DAY = {"dt": "20240228", "dn": "campus"}
 QUESTIONS = [5, 1, 4, 2, 3]
 # Spark's own sort of the wide rows goes by folder alone, so this order shows that the narrow ones were sorted.
@@ -65,3 +67,30 @@ def test_the_published_answers_are_the_sorted_ones_without_helper_columns(spark,
     published = spark.table("sorted_answers")
     assert [[row.questionid for row in published.select("questionid").collect()]] == SORTED_WHILE_NARROW
     assert len(published.columns) == 119
+
+
+def test_stored_profiles_are_shuffled_once_and_a_hot_account_is_thinned_out_first(spark, warehouse, tmp_path, capsys):
+    profiles = [(FIRST, {"uid": uid, "qq": "only"} | ON_DAY) for uid in range(2000)]
+    profiles += [(FIRST, {"uid": 7, "qq": f"{n:03}"} | ON_DAY | {"dt": "20240229"}) for n in range(500)]
+    logs = RawLogs(spark, samples.write_input(tmp_path / "input", {"member": profiles}))
+    loads.load_deliveries(logs, warehouse, logs.deliveries(MEMBER_LOGS))
+
+    def shuffles_by_day(days):
+        wide_members(warehouse, days).explain()
+        plan = capsys.readouterr().out
+        return sum("Exchange hashpartitioning" in line and "dt#" in line for line in plan.splitlines())
+
+    assert (shuffles_by_day([ON_DAY["dt"]]), shuffles_by_day(None)) == (0, 1)
+    assert tuples(wide_members(warehouse), "uid", "qq") == sorted([(7, "499"), *((uid, "only") for uid in range(2000))])
+
+
+def test_a_tie_stores_only_the_earlier_lines_of_its_own_version(spark, warehouse, tmp_path, monkeypatch):
+    lines = [(FIRST, {"uid": uid, "appkey": "b"} | ON_DAY) for uid in range(50)]
+    lines.append((SECOND, {"uid": 7, "appkey": "a"} | ON_DAY))
+    logs = RawLogs(spark, samples.write_input(tmp_path / "input", {"regtype": lines}))
+    loads.load_deliveries(logs, warehouse, logs.deliveries(["regtype"], [FIRST]))
+    stored = []
+    monkeypatch.setattr(loads, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    loads.load_deliveries(logs, warehouse, logs.deliveries(["regtype"], [SECOND]))
+    assert [rows.count() for rows in stored] == [1, 1]
+    assert tuples(warehouse.cleaned("regtype").read().where("uid = 7"), "appkey", "tie_break") == [("a", -1), ("b", 0)]
