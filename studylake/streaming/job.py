video_learn_stream: keep watched ranges in buckets

Symptom: Catching up on video plays took 8,018 CPU seconds per GB, 7,290 of them in Python workers.
Evidence: On 524,084 messages the stateful stage took 132 of 145 task seconds but only 5 s of JVM CPU. Spark built pandas frames and a state round trip for each of 114,042 learner and video keys.
Fix: Keys share a state row per hash bucket, 1,024 buckets per state partition, fixed by the first run, and cross to Python as compact JSON. A batch rewrites the buckets it touches, so size the partitions for the final number of keys. The state layout changes: existing video-progress checkpoints need a new consumer group.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1775 -> 725 s, shuffle 0.18 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.36 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8863 -> 2315 s, shuffle 1.45 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 2.09 GB, longest task 39 -> 33 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1745 -> 843 s, shuffle 0.18 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.36 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -95,11 +95,11 @@ class StreamJob(ABC):
             few = max(_FEW_STATE_PARTITIONS, task_slots(spark) // _SLOTS_PER_SMALL_PARTITION)
             return {_PARTITIONS_SETTING: spark.conf.get(SMALL_STATE_SETTING, str(few))}
         if self.state == "large":
-            return {_PARTITIONS_SETTING: str(_state_partitions(self.group.spark)), **_ROCKSDB}
+            return {_PARTITIONS_SETTING: str(state_partitions(self.group.spark)), **_ROCKSDB}
         return {}
 
 
-def _state_partitions(spark: SparkSession) -> int:
+def state_partitions(spark: SparkSession) -> int:
     """The number of parts of a large state, which its first batch fixes for good.
 
     A value that the session sets is kept. Otherwise a cluster, which may still grow, gets at least Spark's default.

@@ -11,7 +11,7 @@ from studylake.sources.topics import LEARN_TOPIC, Topics
 from studylake.storage.scratch import materialized
 from studylake.storage.versioned import TotalsTable, UpsertTable
 from studylake.streaming import watched
-from studylake.streaming.job import ConsumerGroup, ResultQuery, TableJob, cached, update_together
+from studylake.streaming.job import ConsumerGroup, ResultQuery, TableJob, cached, state_partitions, update_together
 
 PLAY_DIMENSIONS = ("chapterid", "cwareid", "edutypeid", "sourceType", "subjectid")
 
@@ -53,7 +53,7 @@ class PlayTime(TableJob):
 class VideoProgress(TableJob):
     """Per learner and video: the watched ranges, and the total, effective and covered seconds.
 
-    The ranges are keyed state, and the two tables are only written to, so a batch costs what it touches.
+    The ranges are keyed state, and the two tables are only written to, so a batch costs the buckets that it touches.
     """
 
     name = "video_progress"
@@ -67,7 +67,14 @@ class VideoProgress(TableJob):
         self.ranges = UpsertTable(group / "video_ranges", key, watched.RANGES)
 
     def rows(self) -> DataFrame:
-        return watched.progress_per_batch(self.topics.stream(LEARN_TOPIC))
+        return watched.progress_per_batch(self.topics.stream(LEARN_TOPIC), self._buckets())
+
+    def _buckets(self) -> int:
+        """The number of the state's buckets. It follows that of its partitions, and the first run fixes both."""
+        noted = self.group / "checkpoints" / self.name / "_buckets"
+        if not noted.exists():
+            noted.create_text(str(state_partitions(self.group.spark) * watched.BUCKETS_PER_PARTITION))
+        return int(noted.read_text())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -1,4 +1,7 @@
-"""The watched ranges of each learner and video, kept in Spark's state store so that a batch reads only its own keys.
+"""The watched ranges of each learner and video, kept in Spark's state store.
+
+Handing a row of state to Python and back costs far more than merging a few plays. Keys therefore share a row per hash
+bucket, and a batch reads and writes only the buckets of its own keys.
 
 Plays travel as JSON lists. That keeps positions and times exact at any size, and a group's fixed cost small.
 """
@@ -7,6 +10,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -21,6 +25,11 @@ from studylake.plans.video import LEARNER_VIDEO, VIDEO_TIMES, learner_plays
 from studylake.storage.scratch import ship_library
 
 RANGES = "range_starts array<bigint>, range_ends array<bigint>"
+# This bounds a task's Python calls in a batch, and keeps a bucket at about a thousandth of the task's state.
+BUCKETS_PER_PARTITION = 1024
+# The starts and ends of the ranges of each key in a bucket.
+_STATE = "ranges map<string, string>"
+_to_json = json.JSONEncoder(separators=(",", ":")).encode
 
 
 class Stretch(NamedTuple):
@@ -64,27 +73,41 @@ def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per key and batch of rows, so that a busy learner's plays are few before they meet in one task."""
     width = len(LEARNER_VIDEO)
     for batch in batches:
-        rows = sorted(zip(*(column.to_pylist() for column in batch.columns)))
+        rows = sorted(zip(*(column.to_numpy().tolist() for column in batch.columns)))
         thinned = {
-            json.dumps(key): json.dumps(outermost(Stretch(*row[width:], 1, row[-1]) for row in plays))
+            _to_json(key): _to_json(outermost(Stretch(*row[width:], 1, row[-1]) for row in plays))
             for key, plays in groupby(rows, lambda row: row[:width])
         }
         yield pa.record_batch({"key": list(thinned), "stretches": list(thinned.values())})
 
 
-def _advance(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    starts, ends = map(list, state.get) if state.exists else ([], [])
-    stretches = (Stretch(*row) for frame in frames for rows in frame["stretches"] for row in json.loads(rows))
-    progress = dict(zip(LEARNER_VIDEO, json.loads(key[0]))) | watch(starts, ends, stretches)
-    state.update((starts, ends))
-    yield pd.DataFrame({"progress": [json.dumps(progress | {"range_starts": starts, "range_ends": ends})]})
-
-
-def progress_per_batch(messages: DataFrame) -> DataFrame:
-    """For each learner and video of a stream's batch: what it adds to the times and plays, and the ranges after it."""
+def _advance(_: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply a batch to one bucket. The ranges of keys without plays are passed on without being parsed."""
+    played = defaultdict(list)
+    for frame in frames:
+        for key, stretches in zip(frame["key"], frame["stretches"]):
+            played[key].append(stretches)
+    ranges = state.get[0] if state.exists else {}
+    progress = []
+    for key, parts in played.items():
+        starts, ends = json.loads(ranges[key]) if key in ranges else ([], [])
+        stretches = (Stretch(*row) for part in parts for row in json.loads(part))
+        added = dict(zip(LEARNER_VIDEO, json.loads(key))) | watch(starts, ends, stretches)
+        ranges[key] = _to_json((starts, ends))
+        progress.append(_to_json(added | {"range_starts": starts, "range_ends": ends}))
+    state.update((ranges,))
+    yield pd.DataFrame({"progress": progress})
+
+
+def progress_per_batch(messages: DataFrame, buckets: int) -> DataFrame:
+    """For each learner and video of a stream's batch: what it adds to the times and plays, and the ranges after it.
+
+    ``buckets`` must be the same in every run from one checkpoint.
+    """
     ship_library(messages.sparkSession)
     plays = learner_plays(messages, "ts", "te", "seconds").select(*LEARNER_VIDEO, *Stretch._fields[:5])
-    by_key = plays.mapInArrow(_thin, "key string, stretches string").groupBy("key")
-    advanced = by_key.applyInPandasWithState(_advance, "progress string", RANGES, "update", GroupStateTimeout.NoTimeout)
+    thinned = plays.mapInArrow(_thin, "key string, stretches string")
+    groups = thinned.withColumn("bucket", F.pmod(F.xxhash64("key"), buckets)).groupBy("bucket")
+    advanced = groups.applyInPandasWithState(_advance, "progress string", _STATE, "update", GroupStateTimeout.NoTimeout)
     numbers = ", ".join(f"{name} bigint" for name in (*LEARNER_VIDEO, *VIDEO_TIMES, "plays"))
     return advanced.select(F.inline(F.from_json("progress", f"array<struct<{numbers}, {RANGES}>>")))

@@ -166,6 +166,37 @@ def test_a_video_batch_touches_only_the_state_of_its_own_keys(reader, tmp_path):
     assert tuples(video.VideoProgress(*reader).result().where("userid = 7"), "play_interval") == [("0-15",)]
 
 
+def _video_job(spark, folder, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return video.VideoProgress(FolderTopics(session, str(folder)), ConsumerGroup(session, str(folder / "groups")))
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_video_buckets_follow_the_partitions_and_outlast_a_change_of_them(spark, tmp_path, partitions):
+    # All plays are one learner's, and still reach every bucket.
+    videos = range(0, 6000 * 10**12, 10**12)
+    add_messages(tmp_path, LEARN_TOPIC, in_order([play(0, 10, videoid=n) for n in videos]))
+    query = _video_job(spark, tmp_path, partitions).start(None)
+    query.awaitTermination()
+    assert ceil(query.lastProgress.stateOperators[0].numRowsUpdated / watched.BUCKETS_PER_PARTITION) == partitions
+    add_messages(tmp_path, LEARN_TOPIC, in_order([play(0, 10, videoid=n) for n in videos[::2]], 6000))
+    _video_job(spark, tmp_path, 2).catch_up()
+    add_messages(tmp_path, LEARN_TOPIC, in_order([play(5, 15, videoid=n) for n in videos], 9000))
+    figures = tuples(_video_job(spark, tmp_path, 2).catch_up(), "effecttime", "completetime", "play_interval")
+    assert figures == [(15, 15, "0-15")] * len(videos)
+
+
+def test_video_state_is_exact_for_odd_ids_huge_positions_and_repeats(reader, tmp_path):
+    ids, far = [-(2**63), -1, None, 2**53 + 1, 2**63 - 1], 2**62 + 1
+    for number, ps in enumerate((far, far + 5)):
+        plays = [play(ps, ps + 10, uid=n, cwareid=n, videoid=n) for n in ids]
+        # The broken payloads are made up for the test.
+        add_messages(tmp_path, LEARN_TOPIC, in_order([*plays, *plays, None, "", "{"], 100 * number))
+        result = video.VideoProgress(*reader).catch_up()
+    assert tuples(result) == [(*[n or 0] * 3, 40, 15, 15, f"{far}-{far + 15}") for n in ids]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_watched_ranges_equal_the_set_of_watched_half_seconds(seed):
     random, starts, ends, seen, covered = Random(seed), [], [], set(), 0
