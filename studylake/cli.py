@@ -117,6 +117,7 @@ ARGUMENTS = {
     "--strategy": {"choices": (*sales.STRATEGIES, "bucketed"), "default": sales.DEFAULT_STRATEGY, "help": "the join"},
     "--prefix": {"default": "", "help": "put before the namespaces dwd, dws and ads"},
     "--serve": {"metavar": "NAMESPACE", "help": "keep a view of each job's result in this namespace of the catalog"},
+    "--share-views": _FLAG | {"help": "run the page and province jobs as one query; a group can't change this later"},
     "--streams": {"metavar": "BASE", "help": "folder whose --group offers its results, like stream_page_paths"},
     "--brokers": {"help": "Kafka brokers; without them, topics are tables in the input folder"},
     "--batch-size": {"type": int, "help": "the most messages (Kafka) or files (folder) in one batch"},
@@ -289,14 +290,14 @@ def _train(call: Call) -> DataFrame:
     return courseware.recommend_before_latest_day(call.topics.read(LEARN_TOPIC), courseware.CoursewareModel(folder))
 
 
-@command("stream", "jobs", *_TOPICS, "--format", *_RUNNING, "--serve")
+@command("stream", "jobs", *_TOPICS, "--format", *_RUNNING, "--serve", "--share-views")
 def _stream(call: Call) -> None:
     """Keep one or more stream jobs running, each from where the consumer group left off."""
     jobs = [STREAM_JOBS[name](call) for name in dict.fromkeys(call.args.jobs)]
     for job in jobs:
         if call.args.serve and isinstance(job, TableJob):
             job.serve(call.args.serve)
-    call.keep_running(jobs)
+    call.keep_running(pages.sharing_views(jobs) if call.args.share_views else jobs)
 
 
 @command("rebuild-video-times", *_TOPICS, "--base", "--group")

serving_tables_stream: read the page topic once

Symptom: Serving the seven tables took 3,341 CPU seconds per GB and read 4,239,932 rows for 1,676,777 messages.
Evidence: Besides the video state, four separate queries each scanned and parsed all 558,768 page messages, and two of them located the same addresses. Those four stages took 9.6 s of JVM CPU.
Fix: The page and province jobs can run as one query that counts by all their keys with grouping sets, while each still stores and serves its own tables. The serving query does so, and the stream command offers it as --share-views. A group that changes which jobs share a checkpoint is refused.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2674 -> 972 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.71 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 10945 -> 2890 s, shuffle 1.71 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 4.11 GB, longest task 41 -> 32 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2044 -> 984 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.71 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -152,7 +152,7 @@ def serving_tables_stream(spark: SparkSession, folder: str) -> DataFrame:
     }
     namespace = f"group_{uuid4().hex}"
     views = {result: job.serve(namespace) for result, (job, _) in served.items()}
-    run_jobs([job for job, _ in served.values()], interval=None)
+    run_jobs(pages.sharing_views([job for job, _ in served.values()]), interval=None)
 
     def summary(result: str) -> DataFrame:
         *keys, amount = served[result][1].split()

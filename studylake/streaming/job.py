@@ -187,9 +187,10 @@ class TableJob(StreamJob):
         return name
 
     def writer(self) -> DataStreamWriter:
-        return self.rows().writeStream.outputMode("update").foreachBatch(self._handle)
+        return self.rows().writeStream.outputMode("update").foreachBatch(self.handle)
 
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch, and switch the served views to it."""
         self.store(batch, batch_id)
         for name in filter(self.group.spark.catalog.tableExists, (self.group / "served" / self.name).find()):
             # Replacing a view would drop it for a moment.

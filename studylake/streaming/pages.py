@@ -3,16 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from studylake.operators.addresses import AddressBook
 from studylake.plans.traffic import jump_rates, leading_provinces
+from studylake.session import run_together
 from studylake.sources.messages import PAGE_PATH, page_views
 from studylake.sources.topics import PAGE_TOPIC, Topics
 from studylake.storage.versioned import UpsertTable, VersionedTable
-from studylake.streaming.job import ConsumerGroup, ResultQuery, TableJob
+from studylake.streaming.job import ConsumerGroup, ResultQuery, StreamJob, TableJob, cached
+
+# Stands between the names of jobs that share a checkpoint.
+_NAME_SEPARATOR = "-"
+
+
+def _refuse_second_checkpoint(job: StreamJob) -> None:
+    """A table goes by the batch numbers of one checkpoint, so a group must always run a job in the same company."""
+    names = set(job.name.split(_NAME_SEPARATOR))
+    for other in (job.group / "checkpoints").find():
+        if other != job.name and names.intersection(other.split(_NAME_SEPARATOR)):
+            raise ValueError(f"{job.name} can't go on from the checkpoint of {other}; start a new consumer group")
 
 
 class _ViewCounts(TableJob):
@@ -26,8 +40,9 @@ class _ViewCounts(TableJob):
         self.topics = topics
         self.counts = UpsertTable(group / self.name, ", ".join(f"{key} string" for key in self.keys), "num bigint")
 
-    def views(self) -> DataFrame:
-        return page_views(self.topics.stream(PAGE_TOPIC), *self.keys)
+    def views(self, *fields: str) -> DataFrame:
+        """The stream of views with the job's keys and any further fields."""
+        return page_views(self.topics.stream(PAGE_TOPIC), *self.keys, *fields)
 
     def rows(self) -> DataFrame:
         return self.views().groupBy(*self.keys).agg(F.count("*").alias("num"))
@@ -35,6 +50,10 @@ class _ViewCounts(TableJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.update(batch, batch_id)
 
+    def writer(self) -> DataStreamWriter:
+        _refuse_second_checkpoint(self)
+        return super().writer()
+
     def result_query(self) -> ResultQuery:
         return "SELECT * FROM {counts}", {"counts": self.counts}
 
@@ -74,11 +93,11 @@ class ProvinceViews(_ViewCounts):
         super().__init__(topics, group)
         self.ranges = ranges
 
-    def views(self) -> DataFrame:
+    def views(self, *fields: str) -> DataFrame:
         addresses = AddressBook(self.ranges, self.keys)
         # A list that is too large to broadcast is joined by a shuffle, which needs more than a few partitions.
         self.state = "small" if addresses.is_small else "large"
-        return addresses.locate(page_views(self.topics.stream(PAGE_TOPIC), "ip"))
+        return addresses.locate(page_views(self.topics.stream(PAGE_TOPIC), "ip", *fields))
 
 
 class ProvinceLeaders(ProvinceViews):
@@ -96,3 +115,48 @@ class ProvinceLeaders(ProvinceViews):
 
     def result_query(self) -> ResultQuery:
         return "SELECT * FROM {leaders}", {"leaders": self.leaders}
+
+
+class SharedViewCounts(StreamJob):
+    """Several jobs' view counts in one query, which reads, parses and locates each view once.
+
+    The jobs have the same topics, group and address ranges. Each still stores and serves its own tables.
+    """
+
+    def __init__(self, jobs: Sequence[_ViewCounts]):
+        super().__init__(jobs[0].group)
+        self.jobs = sorted(jobs, key=lambda job: job.name)
+        self.name = _NAME_SEPARATOR.join(job.name for job in self.jobs)
+
+    def rows(self) -> DataFrame:
+        """The counts by each job's keys. No key of a view is null, so nulls mark the keys that a row isn't by."""
+        groupings = list(dict.fromkeys(job.keys for job in self.jobs))
+        keys = list(dict.fromkeys(key for grouping in groupings for key in grouping))
+        reader = next((job for job in self.jobs if isinstance(job, ProvinceViews)), self.jobs[0])
+        views = reader.views(*[key for key in keys if key not in reader.keys])
+        self.state = reader.state
+        return views.groupingSets(groupings, *keys).agg(F.count("*").alias("num"))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        def hand_to(job: _ViewCounts) -> None:
+            tests = (f"{key} IS {'NOT NULL' if key in job.keys else 'NULL'}" for key in batch.columns[:-1])
+            job.handle(batch.where(" AND ".join(tests)), batch_id)
+
+        with cached(batch):
+            run_together(self.group.spark, [partial(hand_to, job) for job in self.jobs])
+
+    def writer(self) -> DataStreamWriter:
+        _refuse_second_checkpoint(self)
+        return self.rows().writeStream.outputMode("update").foreachBatch(self.store)
+
+    def result(self) -> DataFrame:
+        results = (job.result().selectExpr(f"'{job.name}' AS job", "*") for job in self.jobs)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results)
+
+
+def sharing_views(jobs: Sequence[StreamJob]) -> list[StreamJob]:
+    """The jobs of one group, with those that count page views as one :class:`SharedViewCounts`."""
+    counting = [job for job in jobs if isinstance(job, _ViewCounts)]
+    if len(counting) < 2:
+        return list(jobs)
+    return [*(job for job in jobs if job not in counting), SharedViewCounts(counting)]

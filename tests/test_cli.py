@@ -86,6 +86,15 @@ def test_all_stream_jobs_run_together_in_one_group(spark, awkward, tmp_path, cap
     assert_as_defined(job.result(), "video_learn_stream", awkward)
 
 
+def test_page_jobs_share_one_query_on_request(spark, awkward, tmp_path, capsys):
+    jobs = "page-paths", "province-views"
+    run(f"stream --input {awkward} --base {tmp_path} --once --show --serve both --share-views", *jobs)
+    assert "last_page_id" in capsys.readouterr().out
+    assert len(list((tmp_path / "default" / "checkpoints").iterdir())) == 1
+    assert_as_defined(spark.table("both.page_paths"), "page_transitions_stream", awkward)
+    assert_as_defined(spark.table("both.province_views"), "province_views_stream", awkward)
+
+
 def test_archive_compact_and_replay_give_back_every_payload(spark, awkward, tmp_path):
     run(f"archive --topic {PAGE_TOPIC} --input {awkward} --base {tmp_path} --group raw --once")
     run(f"compact --source {tmp_path}/raw/archive/{PAGE_TOPIC} --target {tmp_path}/compacted")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from studylake.plans import sessions
+from studylake.queries.streams import serving_tables_stream
 from studylake.sources.inputs import read_ip_regions
 from studylake.sources.logs import RawLogs
 from studylake.sources.topics import LEARN_TOPIC, PAGE_TOPIC, QUIZ_TOPIC, REGISTER_TOPIC, FolderTopics
@@ -236,6 +237,34 @@ def test_a_served_view_follows_later_runs_for_other_sessions(spark, reader, tmp_
     assert tuples(other.table(name)) == [(1, 1, 1, 20, 15, 15, "0-15")]
 
 
+def test_the_served_tables_come_from_one_reading_of_the_page_topic(spark, awkward, monkeypatch):
+    read, stream = [], FolderTopics.stream
+    monkeypatch.setattr(FolderTopics, "stream", lambda topics, topic: read.append(topic) or stream(topics, topic))
+    assert_as_defined(serving_tables_stream(spark, awkward), "serving_tables_stream", awkward)
+    assert read.count(PAGE_TOPIC) == 1
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcast"])
+def test_shared_view_counts_survive_a_crash_between_their_jobs(session, request, awkward, tmp_path):
+    spark, messages = request.getfixturevalue(session), samples.awkward_topics()[PAGE_TOPIC]
+    folder = samples.write_input(tmp_path, topics={PAGE_TOPIC: messages[::2]})
+    reader = FolderTopics(spark, folder), ConsumerGroup(spark, str(tmp_path / "groups"))
+    names = [name for name in JOBS if name.startswith(("page_", "province_"))]
+    jobs = [JOBS[name](*reader) for name in names]
+    views = [job.serve(f"shared_{session}") for job in jobs]
+    run_jobs(pages.sharing_views(jobs), None)
+    add_messages(folder, PAGE_TOPIC, messages[1::2])
+    jobs[0].store = _crashing(lambda *_: None)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        run_jobs(pages.sharing_views(jobs), None)
+    run_jobs(pages.sharing_views([JOBS[name](*reader) for name in reversed(names)]), None)
+    for name, view in zip(names, views):
+        assert_as_defined(spark.newSession().table(view), name, awkward)
+    for fewer in (jobs[:1], jobs[:2]):
+        with pytest.raises(ValueError, match="start a new consumer group"):
+            run_jobs(pages.sharing_views(fewer), None)
+
+
 def test_a_late_play_joins_two_sessions(reader, tmp_path):
     add_messages(tmp_path, LEARN_TOPIC, in_order([play(0, 60), play(0, 60, minute=62, videoid=2)]))
     assert tuples(video.StudySessions(*reader).catch_up(), "plays", "videos") == [(1, 1), (1, 1)]
