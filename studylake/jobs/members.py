@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions.days import Days, is_day
+from studylake.operators.tallies import tallies
 from studylake.plans import members, payment_history
 from studylake.session import run_together
 from studylake.sources.logs import RecordSource
@@ -27,10 +28,12 @@ def write_wide(source: RecordSource, warehouse: Warehouse, days: Days = None) ->
 def write_reports(warehouse: Warehouse, days: Days = None) -> None:
     """Replace the given days of the six head count reports and of the top payers, from the stored wide table."""
     wide = warehouse.wide(WIDE_TABLE).read(days)
-    reports = {f"members_by_{column}": members.head_counts(wide, column) for column in members.HEAD_COUNT_REPORTS}
-    reports[TOP_PAYERS_TABLE] = members.top_payers(wide)
-    writes = [partial(warehouse.report(name).replace, rows, days) for name, rows in reports.items()]
-    run_together(warehouse.spark, writes)
+    with tallies(wide, [(column, "dt", "dn") for column in members.HEAD_COUNT_REPORTS]) as counted:
+        tally_by = dict(zip(members.HEAD_COUNT_REPORTS, counted))
+        reports = {f"members_by_{column}": members.head_counts(tally, column) for column, tally in tally_by.items()}
+        reports[TOP_PAYERS_TABLE] = members.top_payers(wide)
+        writes = [partial(warehouse.report(name).replace, rows, days) for name, rows in reports.items()]
+        run_together(warehouse.spark, writes)
 
 
 def read_head_counts(warehouse: Warehouse, days: Days = None) -> DataFrame:

@@ -12,7 +12,7 @@ from studylake.functions.days import Days
 from studylake.plans.answer_detail import CHAPTER_WIDE_KEYS, AnswerJoin
 from studylake.plans.catalog_changes import catalog_changes
 from studylake.plans.quiz_catalog import DIMENSIONS, Dimension
-from studylake.plans.quiz_reports import DAILY_REPORTS, REPORTS
+from studylake.plans.quiz_reports import DAILY_REPORTS, REPORTS, reports_together
 from studylake.session import run_together
 from studylake.sources.logs import RawLogs, RecordSource
 from studylake.storage.partitioned import sort_for_writing
@@ -65,14 +65,11 @@ def write_detail_from_logs(logs: RawLogs, warehouse: Warehouse, days: Days = Non
 
 
 def write_reports(warehouse: Warehouse, days: Days = None, names: Iterable[str] = tuple(DAILY_REPORTS)) -> None:
-    """Replace the given days of the seven daily reports, or of others. Each reads only its own stored columns."""
+    """Replace the given days of the seven daily reports, or of others. Only their own stored columns are read."""
     detail = warehouse.wide(DETAIL_TABLE).read(days)
-
-    def write(name: str) -> None:
-        report = REPORTS[name]
-        warehouse.report(name).replace(report.build(detail.select(*report.columns, "dt", "dn")), days)
-
-    run_together(warehouse.spark, [partial(write, name) for name in names])
+    with reports_together(detail, names) as reports:
+        writes = [partial(warehouse.report(name).replace, rows, days) for name, rows in reports.items()]
+        run_together(warehouse.spark, writes)
 
 
 def write_report_from_logs(logs: RawLogs, warehouse: Warehouse, name: str, days: Days = None) -> None:

@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from studylake.operators.joins import lookup_join
 
 
-def top_values(rows: DataFrame, keys: Sequence[str], value: str, limit: int, *, highest: bool) -> DataFrame:
-    """All rows with one of their group's ``limit`` highest or lowest non-null values, and its dense rank ``rk``."""
+def top_values(
+    rows: DataFrame, keys: Sequence[str], value: str, limit: int, *, highest: bool, tally: DataFrame | None = None
+) -> DataFrame:
+    """All rows with one of their group's ``limit`` highest or lowest non-null values, and its dense rank ``rk``.
+
+    The values are taken from ``tally`` if there is one: a smaller table with the same keys and values.
+    """
     order = Window.partitionBy(*keys).orderBy(F.desc(value) if highest else F.asc(value))
-    values = rows.select(*keys, value).where(f"{value} IS NOT NULL").distinct()
+    values = (rows if tally is None else tally).select(*keys, value).where(f"{value} IS NOT NULL").distinct()
     ranks = values.withColumn("rk", F.dense_rank().over(order)).where(f"rk <= {limit}")
     return lookup_join(rows, ranks, [*keys, value])
 

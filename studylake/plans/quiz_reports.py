@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from studylake.functions.labels import score_segment
 from studylake.functions.ratios import rounded_ratio
+from studylake.operators.tallies import count_where, key_sum, tallies
 from studylake.operators.ties import top_values
 from studylake.plans.quiz_catalog import SNAPSHOT
 
@@ -21,6 +23,8 @@ HIERARCHY = ("dn", "businessid", "majorid", "courseid", "chapterid")
 ROLLUP_COLUMNS = (*HIERARCHY[1:], "userid", "score")
 
 _PAPER = ("paperviewid", "paperviewname")
+_PAPER_SCORE = (*_PAPER, "score")
+_QUESTION_RESULT = ("questionid", "user_question_answer")
 _SCORE_DETAILS = (
     "userid",
     *_PAPER,
@@ -29,12 +33,16 @@ _SCORE_DETAILS = (
 _LEARNERS_PER_PART_BITS = 12
 
 
+def _time_spent() -> Column:
+    return F.sum(F.col("spendtime").cast("decimal(30,0)"))
+
+
 def averages(detail: DataFrame) -> DataFrame:
     """Each paper's mean score and mean answering time per day, rounded half up from the exact means."""
-    time_spent = F.sum(F.col("spendtime").cast("decimal(20,0)"))
+    scores = count_where(detail, "score IS NOT NULL")
     means = detail.groupBy(*_PAPER, *SNAPSHOT).agg(
-        rounded_ratio(F.sum("score"), F.count("score"), "decimal(4,1)").alias("avgscore"),
-        rounded_ratio(time_spent, F.count("*"), "decimal(10,1)").alias("avgspendtime"),
+        rounded_ratio(key_sum(detail, "score"), scores, "decimal(4,1)").alias("avgscore"),
+        rounded_ratio(_time_spent(), count_where(detail), "decimal(10,1)").alias("avgspendtime"),
     )
     return means.select(*_PAPER, "avgscore", "avgspendtime", *SNAPSHOT)
 
@@ -45,10 +53,15 @@ def score_range(detail: DataFrame) -> DataFrame:
     return ends.select(*_PAPER, "maxscore", "minscore", *SNAPSHOT)
 
 
-def extreme_scores(detail: DataFrame, *, highest: bool, limit: int = EXTREME_SCORES) -> DataFrame:
-    """The answers with each paper's highest or lowest distinct scores of a day, over all sites. Ties all stay."""
+def extreme_scores(
+    detail: DataFrame, *, highest: bool, limit: int = EXTREME_SCORES, tally: DataFrame | None = None
+) -> DataFrame:
+    """The answers with each paper's highest or lowest distinct scores of a day, over all sites. Ties all stay.
+
+    A ``tally`` of the answers by paper and score spares one of the two passes over them.
+    """
     answers = detail.select(*_SCORE_DETAILS, *SNAPSHOT)
-    ranked = top_values(answers, ["dt", "paperviewid"], "score", limit, highest=highest)
+    ranked = top_values(answers, ["dt", "paperviewid"], "score", limit, highest=highest, tally=tally)
     return ranked.select(*_SCORE_DETAILS, "rk", *SNAPSHOT)
 
 
@@ -80,7 +93,7 @@ def _two_way_rate(
 ) -> DataFrame:
     """Two ``counts``, each of the rows that meet its condition, and the share of the ``rated`` one, in one pass."""
     one, other = counts
-    groups = detail.groupBy(*keys, *SNAPSHOT).agg(*[F.expr(f"count_if({test}) AS {n}") for n, test in counts.items()])
+    groups = detail.groupBy(*keys, *SNAPSHOT).agg(*[count_where(detail, test).alias(n) for n, test in counts.items()])
     kept = groups.where(f"{one} + {other} > 0" if keep_all else f"{one} > 0 AND {other} > 0")
     rate = rounded_ratio(F.col(rated), F.col(one) + F.col(other), "decimal(4,2)")
     return kept.select(*keys, one, other, rate.alias("rate"), *SNAPSHOT)
@@ -119,20 +132,45 @@ def hierarchy_rollup(detail: DataFrame) -> DataFrame:
 
 
 class Report(NamedTuple):
-    """A daily report, the columns of the wide answer table that it reads, and how often it reads them."""
+    """A daily report, the columns of the wide answer table that it reads, and how often it reads them.
 
-    build: Callable[[DataFrame], DataFrame]
+    Its first pass can read a tally of each day and site by the columns ``counted_by`` instead.
+    """
+
+    build: Callable[..., DataFrame]
     columns: tuple[str, ...]
     passes: int = 1
+    counted_by: tuple[str, ...] = ()
 
 
 DAILY_REPORTS = {
-    "paper_averages": Report(averages, (*_PAPER, "score", "spendtime")),
-    "paper_score_range": Report(score_range, (*_PAPER, "score")),
-    "paper_best_scores": Report(partial(extreme_scores, highest=True), _SCORE_DETAILS, passes=2),
-    "paper_worst_scores": Report(partial(extreme_scores, highest=False), _SCORE_DETAILS, passes=2),
+    "paper_averages": Report(averages, (*_PAPER_SCORE, "spendtime"), counted_by=_PAPER_SCORE),
+    "paper_score_range": Report(score_range, _PAPER_SCORE, counted_by=_PAPER_SCORE),
+    "paper_best_scores": Report(partial(extreme_scores, highest=True), _SCORE_DETAILS, 2, _PAPER_SCORE),
+    "paper_worst_scores": Report(partial(extreme_scores, highest=False), _SCORE_DETAILS, 2, _PAPER_SCORE),
     "paper_score_segments": Report(score_segments, (*_PAPER, "score", "userid")),
-    "paper_pass_rate": Report(pass_rate, (*_PAPER, "score")),
-    "question_error_rate": Report(error_rate, ("questionid", "user_question_answer")),
+    "paper_pass_rate": Report(pass_rate, _PAPER_SCORE, counted_by=_PAPER_SCORE),
+    "question_error_rate": Report(error_rate, _QUESTION_RESULT, counted_by=_QUESTION_RESULT),
 }
 REPORTS = DAILY_REPORTS | {"paper_score_segment_parts": Report(score_segment_parts, (*_PAPER, "score", "userid"))}
+
+
+@contextmanager
+def reports_together(detail: DataFrame, names: Iterable[str]) -> Iterator[dict[str, DataFrame]]:
+    """The named reports, for one ``with`` block. If several of them count the answers, they share one pass for that."""
+    reports = {name: REPORTS[name] for name in names}
+    counting = [report.counted_by for report in reports.values() if report.counted_by]
+
+    def build(report: Report, tally: DataFrame | None = None) -> DataFrame:
+        answers = detail.select(*report.columns, *SNAPSHOT)
+        if tally is None:
+            return report.build(answers)
+        return report.build(tally) if report.passes == 1 else report.build(answers, tally=tally)
+
+    if len(counting) < 2:
+        yield {name: build(report) for name, report in reports.items()}
+        return
+    groupings = list(dict.fromkeys(counting))
+    with tallies(detail, [(*keys, *SNAPSHOT) for keys in groupings], spendtime=_time_spent()) as counted:
+        tally_by = dict(zip(groupings, counted))
+        yield {name: build(report, tally_by.get(report.counted_by)) for name, report in reports.items()}

@@ -6,15 +6,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from studylake.jobs import loads, quiz
-from studylake.plans.members import wide_members
+from studylake.jobs import loads, members, quiz
+from studylake.operators.tallies import tallies
+from studylake.plans.members import head_counts, wide_members
+from studylake.plans.quiz_reports import DAILY_REPORTS, reports_together
 from studylake.sources.logs import RawLogs
 from studylake.sources.schemas import MEMBER_LOGS, QUIZ_LOGS
 from studylake.storage.scratch import materialize
 from studylake.storage.warehouse import Warehouse
 from tests import samples
-from tests.comparison import assert_as_defined, tuples
+from tests.comparison import assert_as_defined, assert_same_table, tuples
 
 FIRST, SECOND = "2024-02-28", "2024-02-29"
 ON_DAY = {"dt": "20240228", "dn": "campus"}
@@ -54,6 +57,44 @@ def test_the_reports_are_made_from_answers_sorted_while_narrow(with_detail, quiz
     assert_as_defined(quiz.report_sizes(with_detail), "quiz_reports", quiz_logs.folder)
 
 
+def test_reports_share_their_passes_over_the_wide_tables(spark, with_detail, awkward, monkeypatch):
+    members.write_wide(RawLogs(spark, awkward), with_detail)
+    inputs, write = [], DataFrameWriter.parquet
+
+    def noting_input(writer, path):
+        inputs.append(" ".join(writer._df.inputFiles()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_input)
+    quiz.write_reports(with_detail)
+    members.write_reports(with_detail)
+    passes = [sum(f"/wide/{table}/" in files for files in inputs) for table in (quiz.DETAIL_TABLE, members.WIDE_TABLE)]
+    assert passes == [4, 2]
+    assert_as_defined(members.read_head_counts(with_detail), "member_reports", awkward)
+
+
+@pytest.mark.parametrize("size", [0, 900])
+def test_reports_from_tallies_equal_those_from_rows_with_nulls_and_repeats(spark, size):
+    names = "paperviewname chaptername pointname sitecoursename coursename majorname shortname papername".split()
+    detail = spark.range(size).selectExpr(
+        "id % 4 AS userid",
+        "nullif(id % 3, 0) AS paperviewid",
+        "nullif(id % 2, 0) AS questionid",
+        "nullif(id % 11 % 3, 2) AS user_question_answer",
+        "CAST(if(id % 5 < 4, nullif(id % 7, 3) * 20.1 - 20.4, NULL) AS DECIMAL(4,1)) AS score",
+        f"if(id % 3 = 1, {2**63 - 1}, nullif(id % 13, 0)) AS spendtime",
+        *[f"if(id % 4 = 0, NULL, '') AS {name}" for name in names],
+        "string(nullif(id % 5, 0)) AS dt",
+        "if(id < 300, NULL, 'campus') AS dn",
+    )
+    with reports_together(detail, DAILY_REPORTS) as reports:
+        for name, report in DAILY_REPORTS.items():
+            assert_same_table(reports[name], report.build(detail))
+    with tallies(detail, [(name, "dt", "dn") for name in names[:2]]) as counted:
+        for name, tally in zip(names, counted):
+            assert_same_table(head_counts(tally, name), head_counts(detail, name))
+
+
 def test_stored_answers_are_sorted_while_narrow_also_when_their_day_is_replaced(quiz_logs, warehouse):
     loads.load_deliveries(quiz_logs, warehouse, quiz_logs.deliveries(["answer"]))
     quiz.write_dimensions(quiz_logs, warehouse)
